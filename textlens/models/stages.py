@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from textlens.functions.arrays import bind, constant, first_largest
 from textlens.functions.sparse import ml_vector
 from textlens.models.training import TrainingSet
+from textlens.operators.labels import Labels
 from textlens.operators.ranking import collect_first
 from textlens.operators.stage import SavableStage
 
@@ -83,3 +84,12 @@ class FixedScores(SavableStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return with_scores(dataset, constant(self.getOrDefault(self.scores), "array<double>"))
+
+
+class CategoryName(SavableStage):
+    """Adds the name of the `predicted` category."""
+
+    names = Param(Params._dummy(), "names", "the categories in the order of their codes")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("predicted", Labels(self.getOrDefault(self.names)).name(F.col("prediction")))

@@ -3,11 +3,11 @@
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.config import DEFAULTS, Config
+from textlens.models.stages import CategoryName
 from textlens.operators import merging
 from textlens.operators.features import RAW_FEATURES, add_features
 from textlens.operators.frequencies import revise_word_counts
@@ -102,7 +102,7 @@ def classify_arrivals(spark: SparkSession, data_dir: str, config: Config = DEFAU
 
     def build(snapshot: Snapshot) -> None:
         forest = config.random_forest.fit(corpus.training_set(corpus.vectors("tfidf_word")))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=corpus.labels.names)
+        naming = CategoryName(names=corpus.labels.names)
         stages = [*normalizer(corpus.stop_words).stages, corpus.vectorizer("tfidf_word"), *forest.stages, naming]
         PipelineModel(stages).save(snapshot.part("model"))
 
