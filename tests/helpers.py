@@ -3,7 +3,9 @@
 import math
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -62,6 +64,12 @@ def side_by_side(actions: dict[str, Callable]) -> dict[str, Future]:
         return {name: pool.submit(action) for name, action in actions.items()}
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, in a fixed order."""
     collected = (frame.select(*columns) if columns else frame).collect()

@@ -17,20 +17,6 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def count_items(items: Column) -> Column:
-    """The distinct strings of an array as (term, occurrences), in code point order. Needs no shuffle."""
-
-    def runs(ordered: Column) -> Column:
-        ends = F.transform(ordered, lambda item, at: F.when(~item.eqNullSafe(F.get(ordered, at + 1)), at + 1))
-        return bind(F.array_compact(ends), lambda ends: F.transform(ends, lambda end, at: run(ordered, ends, end, at)))
-
-    def run(ordered: Column, ends: Column, end: Column, at: Column) -> Column:
-        start = F.coalesce(F.get(ends, at - 1), F.lit(0))
-        return F.struct(ordered[start].alias("term"), (end - start).alias("occurrences"))
-
-    return bind(F.sort_array(items), runs)
-
-
 def first_largest(values: Column) -> Column:
     """Zero-based position of the largest element, the first on ties."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

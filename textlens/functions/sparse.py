@@ -3,6 +3,8 @@
 These are the per-row steps for which Spark SQL has no efficient expression. They work on whole Arrow batches.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +21,11 @@ def row_numbers(lists: pa.Array) -> np.ndarray:
     return pc.list_parent_indices(lists).to_numpy()
 
 
+def matrix_rows(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a list array."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def to_dense(batch: pa.RecordBatch, width: int, dtype: type = np.float64) -> np.ndarray:
     """The matrix of a few rows with `indices` and `values`."""
     matrix = np.zeros((batch.num_rows, width), dtype)
@@ -26,6 +33,37 @@ def to_dense(batch: pa.RecordBatch, width: int, dtype: type = np.float64) -> np.
     return matrix
 
 
+def _counted(cells: np.ndarray, row_count: int, width: int, weigh: Callable) -> pa.Array:
+    """Vectors from one number `row * width + column` per occurrence; `weigh` turns rows, columns and counts to values."""
+    cells, counts = np.unique(cells, return_counts=True)
+    offsets = np.searchsorted(cells, np.arange(row_count + 1) * width)
+    rows = np.repeat(np.arange(row_count), np.diff(offsets))
+    columns = cells - rows * width
+    lists = [pa.ListArray.from_arrays(offsets, part) for part in (columns, weigh(rows, columns, counts))]
+    return pa.StructArray.from_arrays(lists, ["indices", "values"])
+
+
+def _vector_function(vectors: Callable[[pa.Array], pa.Array]) -> Callable[[Column], Column]:
+    """A few texts at a time keep the intermediate arrays small enough for the processor's cache."""
+
+    def sparse_vectors(batch: pa.Array) -> pa.Array:
+        starts = range(0, max(len(batch), 1), TEXTS_AT_A_TIME)
+        return pa.concat_arrays([vectors(batch.slice(start, TEXTS_AT_A_TIME)) for start in starts])
+
+    return F.arrow_udf(sparse_vectors, VECTOR)
+
+
+def count_indices(occurrences: Column) -> Column:
+    """The count vector of an array that holds a column's index once per occurrence, in any order; null is empty."""
+
+    def vectors(some: pa.Array) -> pa.Array:
+        columns = some.flatten().to_numpy()
+        width = columns.max(initial=0) + 1
+        return _counted(row_numbers(some) * width + columns, len(some), width, lambda _, __, counts: counts * 1.0)
+
+    return _vector_function(vectors)(occurrences)
+
+
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The words of word arrays, or the code points of strings, with the row number of each."""
     if pa.types.is_list(texts.type):
@@ -43,41 +81,35 @@ def weigh_terms(texts: Column, terms: pa.Array, factors: list[float], unit_lengt
     """
     term_rows, term_symbols = _symbols(terms)
     alphabet, width, by_column = term_symbols.unique(), max(len(terms), 1), np.array(factors, np.float64)
-    sizes, base = np.bincount(term_rows), len(alphabet) + 2
-    longest = int(sizes.max(initial=1))
-    if base**longest >= 2**63:
-        raise ValueError(f"terms of {longest} words need a smaller vocabulary")
+    term_sizes, base = np.bincount(term_rows), len(alphabet) + 2
+    sizes = np.unique(term_sizes).tolist() or [1]
+    if base ** sizes[-1] >= 2**63:
+        raise ValueError(f"terms of {sizes[-1]} words need a smaller vocabulary")
 
     def digits(symbols: pa.Array) -> np.ndarray:
         return pc.index_in(symbols, alphabet).fill_null(len(alphabet)).to_numpy().astype(np.int64) + 1
 
     term_codes = np.zeros(len(terms), np.int64)
-    places = sizes.cumsum()[term_rows] - 1 - np.arange(len(term_rows))
+    places = term_sizes.cumsum()[term_rows] - 1 - np.arange(len(term_rows))
     np.add.at(term_codes, term_rows, digits(term_symbols) * base**places)
 
+    def weigh(rows: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        values = counts * by_column[columns]
+        return values / np.sqrt(np.bincount(rows, values * values))[rows] if unit_length else values
+
     def vectors(some: pa.Array) -> pa.Array:
         rows, symbols = _symbols(some)
         codes = text = digits(symbols)
         found = []
-        for extra in range(longest):
+        for extra in range(sizes[-1]):
             codes = codes[:-1] * base + text[extra:] if extra else codes
-            columns = pc.index_in(codes, pa.array(term_codes)).fill_null(-1).to_numpy()
-            in_one_text = rows[extra:] == rows[: len(codes)]
-            found.append((rows[extra:] * width + columns)[(columns >= 0) & in_one_text])
-        cells, counts = np.unique(np.concatenate(found), return_counts=True)
-        rows, columns = np.divmod(cells, width)
-        values = counts * by_column[columns]
-        if unit_length:
-            values /= np.sqrt(np.bincount(rows, values * values))[rows]
-        offsets = np.searchsorted(rows, np.arange(len(some) + 1))
-        lists = [pa.ListArray.from_arrays(offsets, part) for part in (columns, values)]
-        return pa.StructArray.from_arrays(lists, ["indices", "values"])
-
-    def term_weights(batch: pa.Array) -> pa.Array:
-        starts = range(0, max(len(batch), 1), TEXTS_AT_A_TIME)
-        return pa.concat_arrays([vectors(batch.slice(start, TEXTS_AT_A_TIME)) for start in starts])
+            if extra + 1 in sizes:
+                columns = pc.index_in(codes, pa.array(term_codes)).fill_null(-1).to_numpy()
+                in_one_text = rows[extra:] == rows[: len(codes)]
+                found.append((rows[extra:] * width + columns)[(columns >= 0) & in_one_text])
+        return _counted(np.concatenate(found), len(some), width, weigh)
 
-    return F.arrow_udf(term_weights, VECTOR)(texts)
+    return _vector_function(vectors)(texts)
 
 
 def _retyped(vectors: pa.Array) -> pa.Array:

@@ -31,7 +31,6 @@ DOUBLE_SUFFIXES = {
 }
 DERIVATIONS = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
 RESIDUES = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), "")
-LONGEST_SUFFIX = 7
 
 
 def _shape(word: str) -> str:
@@ -55,10 +54,11 @@ def _is_short(word: str) -> bool:
 
 def _replace_suffix(word: str, table: dict[str, str], least_measure: int) -> str:
     """Apply the rule of the longest suffix in `table`, provided that enough of the word stays."""
-    for cut in range(max(len(word) - LONGEST_SUFFIX, 0), len(word)):
-        if word[cut:] in table:
-            return word[:cut] + table[word[cut:]] if _measure(word[:cut]) >= least_measure else word
-    return word
+    if not word.endswith(tuple(table)):
+        return word
+    suffix = max(filter(word.endswith, table), key=len)
+    base = word[: -len(suffix)]
+    return base + table[suffix] if least_measure == 0 or _measure(base) >= least_measure else word
 
 
 def _strip_participle(word: str) -> str:

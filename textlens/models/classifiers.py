@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
@@ -20,7 +20,8 @@ from textlens.models.training import TrainingSet, lay_out
 from textlens.session import concurrently
 from textlens.sources.schemas import KEY
 
-PROBABILITY = "probability"
+# Trees split a column at one of this many levels.
+BINS = 16
 
 
 def _nominal(classes: int) -> dict:
@@ -28,17 +29,31 @@ def _nominal(classes: int) -> dict:
     return {"ml_attr": {"type": "nominal", "num_vals": classes}}
 
 
+def _fit(estimator: Estimator, rows: DataFrame, margin: str = "") -> Transformer:
+    """A model that adds one column: its margins under the given name, or else its probabilities."""
+    model = estimator.copy().fit(rows).setPredictionCol("").setRawPredictionCol(margin)
+    if margin and model.hasParam("probabilityCol"):
+        model.setProbabilityCol("")
+    if getattr(model, "hasSummary", False):
+        # The summary takes the session along to every task, which fails once the session has observed any metric.
+        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
+def _all_classes(estimator: Estimator, rows: DataFrame) -> list[Transformer]:
+    return [_fit(estimator, rows), ClassScores(inputCols=["probability"])]
+
+
 def _one_against_rest(estimator: Estimator, rows: DataFrame, classes: int) -> list[Transformer]:
     """One binary model per class. Unlike with PySpark's OneVsRest, predicting stays inside the JVM."""
+    margins = [f"margin_{label}" for label in range(classes)]
 
     def fit_one(label: int) -> Transformer:
         target = (F.col("label") == label).cast("double").alias("label", metadata=_nominal(2))
-        model = estimator.copy().fit(rows.select(target, FEATURES))
-        model.setRawPredictionCol(f"margin_{label}").setPredictionCol("")
-        return model.setProbabilityCol("") if model.hasParam("probabilityCol") else model
+        return _fit(estimator, rows.select(target, FEATURES), margins[label])
 
     models = concurrently(rows.sparkSession, [partial(fit_one, label) for label in range(classes)])
-    return [*models, ClassScores(inputCols=[model.getRawPredictionCol() for model in models])]
+    return [*models, ClassScores(inputCols=margins)]
 
 
 class PipelineLearner:
@@ -47,7 +62,7 @@ class PipelineLearner:
     def _features(self, train: TrainingSet) -> Transformer:
         raise NotImplementedError
 
-    def _fit(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
+    def _scorers(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
         raise NotImplementedError
 
     def fit(self, train: TrainingSet) -> PipelineModel:
@@ -56,43 +71,42 @@ class PipelineLearner:
         features = self._features(train)
         label = F.col("label").cast("double").alias("label", metadata=_nominal(train.classes))
         rows = lay_out(features.transform(train.rows).select(*KEY, label, FEATURES), train.size)
-        return PipelineModel([features, *self._fit(rows, train)])
+        return PipelineModel([features, *self._scorers(rows, train)])
 
 
 @dataclass(frozen=True)
 class RandomForest(PipelineLearner):
     """A random forest on the `columns` most telling columns."""
 
-    trees: int = 30
+    trees: int = 20
     depth: int = 8
-    columns: int = 200
+    columns: int = 150
     seed: int = 0
 
     def _features(self, train: TrainingSet) -> Transformer:
         return ChosenColumns.most_telling(train, self.columns)
 
-    def _fit(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
-        forest = RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, maxBins=16, seed=self.seed)
-        model = forest.fit(rows).setRawPredictionCol("").setPredictionCol("")
-        return [model, ClassScores(inputCols=[PROBABILITY])]
+    def _scorers(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
+        forest = RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, maxBins=BINS, seed=self.seed)
+        return _all_classes(forest, rows)
 
 
 @dataclass(frozen=True)
 class BoostedTrees(PipelineLearner):
     """Gradient-boosted trees, one ensemble per class, on the `columns` most telling columns."""
 
-    trees: int = 8
-    depth: int = 4
-    learning_rate: float = 0.3
-    columns: int = 200
+    trees: int = 6
+    depth: int = 3
+    learning_rate: float = 0.5
+    columns: int = 150
     seed: int = 0
 
     def _features(self, train: TrainingSet) -> Transformer:
         return ChosenColumns.most_telling(train, self.columns)
 
-    def _fit(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
+    def _scorers(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
         boosting = GBTClassifier(
-            maxIter=self.trees, maxDepth=self.depth, stepSize=self.learning_rate, maxBins=16, seed=self.seed
+            maxIter=self.trees, maxDepth=self.depth, stepSize=self.learning_rate, maxBins=BINS, seed=self.seed
         )
         return _one_against_rest(boosting, rows, train.classes)
 
@@ -107,7 +121,7 @@ class SupportVector(PipelineLearner):
     def _features(self, train: TrainingSet) -> Transformer:
         return AllColumns(width=train.width)
 
-    def _fit(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
+    def _scorers(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
         machine = LinearSVC(maxIter=self.iterations, regParam=self.regularization, standardization=False)
         return _one_against_rest(machine, rows, train.classes)
 
@@ -123,16 +137,15 @@ class Perceptron(PipelineLearner):
     def _features(self, train: TrainingSet) -> Transformer:
         return DenseColumns(width=train.width)
 
-    def _fit(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
-        scaler = StandardScaler(inputCol=FEATURES, outputCol="standardized", withMean=True)
+    def _scorers(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
+        scaler = StandardScaler(inputCol=FEATURES, outputCol="standardized", withMean=True).fit(rows)
         network = MultilayerPerceptronClassifier(
             featuresCol="standardized",
             layers=[train.width, *self.hidden, train.classes],
             maxIter=self.iterations,
             seed=self.seed,
         )
-        scaled, model = Pipeline(stages=[scaler, network]).fit(rows).stages
-        return [scaled, model.setRawPredictionCol("").setPredictionCol(""), ClassScores(inputCols=[PROBABILITY])]
+        return [scaler, *_all_classes(network, scaler.transform(rows))]
 
 
 @dataclass(frozen=True)
@@ -145,7 +158,6 @@ class Logistic(PipelineLearner):
     def _features(self, train: TrainingSet) -> Transformer:
         return DenseColumns(width=train.width)
 
-    def _fit(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
+    def _scorers(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
         regression = LogisticRegression(family="multinomial", maxIter=self.iterations, regParam=self.regularization)
-        model = regression.fit(rows).setRawPredictionCol("").setPredictionCol("")
-        return [model, ClassScores(inputCols=[PROBABILITY])]
+        return _all_classes(regression, rows)

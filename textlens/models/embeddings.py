@@ -18,7 +18,7 @@ from textlens.operators.projection import principal_axes
 from textlens.operators.sequences import PADDING
 from textlens.operators.vectorizers import CELLS
 from textlens.session import checkpoint
-from textlens.sources.schemas import KEY
+from textlens.sources.schemas import BY_LETTER, KEY
 
 # Raising context counts to this power keeps rare neighbours from dominating.
 CONTEXT_SMOOTHING = 0.75
@@ -49,9 +49,10 @@ class WordEmbedding:
             f"{self.window + 1} - abs(shift) AS weight", f"inline(arrays_zip({words}, {neighbours})) AS (word_id, other)"
         )
         half = self.contexts // 2
-        context = F.expr(f"if(other <= {half}, other - 1, {half} + other % {half}) AS context")
-        counts = pairs.where(F.col("word_id") <= learned).groupBy("word_id", context)
-        cells = counts.agg(F.expr("double(sum(weight)) AS value")).groupBy("word_id")
+        cell = F.expr(f"word_id * {self.contexts}L + if(other <= {half}, other - 1, {half} + other % {half}) AS cell")
+        counts = pairs.where(F.col("word_id") <= learned).groupBy(cell).agg(F.expr("double(sum(weight)) AS value"))
+        cells = counts.selectExpr(f"int(cell div {self.contexts}) AS word_id", f"cell % {self.contexts} AS context", "value")
+        cells = cells.groupBy("word_id")
         cells = cells.agg(F.expr("sort_array(collect_list(struct(context, value))) AS cells"))
         return checkpoint(cells.selectExpr("word_id", "cells.context AS indices", "cells.value AS values"))
 
@@ -114,8 +115,8 @@ class WordVectors:
             return sequences.withColumn("rare_words", constant([], "array<struct<word_id: int, embedding: array<float>>>"))
         rare = f"array_distinct(filter(word_ids, id -> id > {self.head_words} AND id <= {self.learned_words}))"
         used = sequences.selectExpr(*KEY, f"explode({rare}) AS word_id").join(embeddings, "word_id")
-        listed = used.groupBy(KEY).agg(F.expr("sort_array(collect_list(struct(word_id, embedding))) AS rare_words"))
-        return sequences.join(listed, KEY, "left")
+        listed = used.groupBy(BY_LETTER).agg(F.expr("sort_array(collect_list(struct(word_id, embedding))) AS rare_words"))
+        return sequences.join(listed, BY_LETTER, "left")
 
     def of_letters(self, batch: pa.RecordBatch):
         """Inside a task: for each row, the matrix of its words' vectors."""

@@ -15,13 +15,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.functions.sparse import to_dense
+from textlens.functions.sparse import matrix_rows, to_dense
 from textlens.models import layers
 from textlens.models.embeddings import WordVectors
 from textlens.models.stages import with_scores
 from textlens.models.training import TrainingSet, lay_out
 from textlens.operators.summation import sum_over_partitions
-from textlens.session import scratch_folder
+from textlens.session import core_count, scratch_folder
 from textlens.sources.schemas import KEY
 
 Weights = dict[str, np.ndarray]
@@ -106,7 +106,7 @@ class Network:
     def _segments(self, train: TrainingSet) -> list[DataFrame]:
         """The train rows in as many parts as it takes to average the copies often enough; one for most corpora."""
         rows, spark = train.rows.select(*KEY, "label", *self.input_columns), train.rows.sparkSession
-        count = math.ceil(train.size / (spark.sparkContext.defaultParallelism * self.batch_size * MOST_STEPS_APART))
+        count = math.ceil(train.size / (core_count(spark) * self.batch_size * MOST_STEPS_APART))
         parts = [rows] * count
         if count > 1:
             folder = scratch_folder(spark)
@@ -134,14 +134,15 @@ class NetworkModel:
     weights: Weights
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        network, weights = self.network, self.weights
+        # Worked out in double precision and kept in single, a letter's logits don't depend on the rows around it.
+        network, weights = self.network, {name: matrix.astype(np.float64) for name, matrix in self.weights.items()}
 
         def class_probabilities(inputs: pa.Array) -> pa.Array:
             batch = pa.RecordBatch.from_struct_array(inputs)
-            logits = np.empty((batch.num_rows, weights["output"].shape[1]))
+            logits = np.empty((batch.num_rows, weights["output"].shape[1]), np.float32)
             for group in network.group_rows(batch, LETTERS_PER_PREDICTION):
                 logits[group], _ = network.forward(weights, batch.take(group))
-            return pa.ListArray.from_arrays(np.arange(len(logits) + 1) * logits.shape[1], layers.softmax(logits).ravel())
+            return matrix_rows(layers.softmax(logits.astype(np.float64)))
 
         return with_scores(rows, F.arrow_udf(class_probabilities, "array<double>")(F.struct(*network.input_columns)))
 
@@ -198,10 +199,11 @@ class Recurrent(Network):
 
     def initial_weights(self, width: int, classes: int) -> Weights:
         weights = super().initial_weights(width, classes)
-        # Units start with memories from two words to a whole letter long (Tallec and Ollivier, 2018).
-        spans = np.log(np.geomspace(2, 500, self.units))
+        # Units start with memories from two words to a typical letter long (Tallec and Ollivier, 2018).
+        spans = np.log(np.geomspace(2, 200, self.units))
         for direction in self._directions:
-            biases = [spans, -spans] if self.cell == "lstm" else [spans]
+            # An LSTM whose input gates start nearly shut just adds its words up, and is slow to notice their order.
+            biases = [spans, -spans / 2] if self.cell == "lstm" else [spans]
             weights[direction][-1, : self.units * len(biases)] = np.concatenate(biases)
         return weights
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from textlens.models.training import Learner, TrainingSet
 from textlens.operators.labels import stratified_folds
 from textlens.session import checkpoint, concurrently
-from textlens.sources.schemas import KEY
+from textlens.sources.schemas import BY_LETTER, KEY
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ def stack(bases: dict[str, BaseModel], final: Learner, folds: int) -> DataFrame:
         for fold in range(folds):
             fits.append(partial(score, name, train.where(f"fold != {fold}"), train.rows.where(f"fold = {fold}")))
     scored = reduce(DataFrame.union, concurrently(spark, fits))
-    by_letter = scored.groupBy(*KEY, "category", "label").pivot("base", list(bases))
+    by_letter = scored.groupBy(*BY_LETTER, "category", "label").pivot("base", list(bases))
     side_by_side = by_letter.agg(F.first("scores").alias("scores"), F.first("prediction").alias("prediction"))
     base_scores = [f"{name}_scores" for name in bases]
     rows = checkpoint(side_by_side.withColumn("values", F.concat(*base_scores)).drop(*base_scores))

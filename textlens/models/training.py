@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.operators.vectorizers import CELLS
-from textlens.session import checkpoint
-from textlens.sources.schemas import KEY
+from textlens.session import checkpoint, core_count
+from textlens.sources.schemas import BY_LETTER, KEY
 
 # Iterative learners run many short jobs, so a task should have enough rows to be worth starting, yet fit in memory.
 LEAST_ROWS_PER_TASK = 2_000
@@ -30,7 +30,7 @@ class TrainingSet:
 
     def joined(self, columns: DataFrame) -> "TrainingSet":
         """With more columns of the same letters, checkpointed because the result is about to be read many times."""
-        return replace(self, rows=checkpoint(self.rows.join(columns, KEY)))
+        return replace(self, rows=checkpoint(self.rows.join(columns, BY_LETTER)))
 
     @cached_property
     def class_sizes(self) -> list[int]:
@@ -63,6 +63,6 @@ def lay_out(rows: DataFrame, count: int, least_rows: int = LEAST_ROWS_PER_TASK)
 
     A seeded learner then gives the same model however the input was stored, and whichever executors were lost.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(rows.sparkSession)
     tasks = max(min(cores, count // least_rows), math.ceil(count / MOST_ROWS_PER_TASK), 1)
-    return checkpoint(rows.repartition(tasks, *KEY).sortWithinPartitions(F.xxhash64(*KEY)))
+    return checkpoint(rows.repartition(tasks, *BY_LETTER).sortWithinPartitions(F.xxhash64(*KEY)))

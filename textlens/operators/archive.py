@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.operators.features import attach_features
-from textlens.sources.schemas import KEY
+from textlens.sources.schemas import BY_LETTER, KEY
 
 # How a value of each type must be written. Nine digits always fit an int.
 WELL_FORMED = {"int": r"[0-9]{1,9}", "double": r"[0-9]{1,9}(\.[0-9]+)?", "boolean": r"True|False"}
@@ -38,7 +38,7 @@ def attach_archived(letters: DataFrame, archive: DataFrame, features: list[Archi
         *KEY, *(F.when(feature.matches(), feature.parse(text)).alias(feature.name) for feature in features)
     )
     malformed = F.count("*") - sum(F.count(feature.name) for feature in features)
-    values = typed.groupBy(KEY).agg(
+    values = typed.groupBy(BY_LETTER).agg(
         *(F.max(feature.name).alias(feature.name) for feature in features), malformed.cast("int").alias("malformed")
     )
     return attach_features(letters, values).fillna({"malformed": 0})
@@ -46,7 +46,7 @@ def attach_archived(letters: DataFrame, archive: DataFrame, features: list[Archi
 
 def coverage(letters: DataFrame, archive: DataFrame) -> DataFrame:
     """Per version and feature: rows stored, rows without a value, rows of no letter, and letters without a row."""
-    matched = archive.join(letters.select(*KEY, F.lit(True).alias("listed")), KEY, "left")
+    matched = archive.join(letters.select(*KEY, F.lit(True).alias("listed")), BY_LETTER, "left")
     counts = matched.groupBy("store_version", "feature").agg(
         F.expr("count(*) AS stored"),
         F.expr("count_if(feature_value IS NULL) AS null_values"),

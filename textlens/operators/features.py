@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions import text as T
 from textlens.functions.arrays import bind, constant
-from textlens.sources.schemas import KEY
+from textlens.sources.schemas import BY_LETTER, KEY
 from textlens.sources.store import quoted
 
 TextFunction = Callable[[Column], Column]
@@ -87,7 +87,8 @@ def add_features(texts: DataFrame, features: Features = RAW_FEATURES) -> DataFra
 
 def attach_features(letters: DataFrame, *features: DataFrame) -> DataFrame:
     """Match loaded features to letters by key; a letter without a value gets null."""
-    return reduce(lambda attached, more: attached.join(more, KEY, "left"), features, letters)
+    attached = reduce(lambda joined, more: joined.join(more, BY_LETTER, "left"), features, letters)
+    return attached.select(*KEY, *map(quoted, attached.drop(*KEY).columns))
 
 
 def check_one_value_per_letter(features: DataFrame, letter_count: int) -> None:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.arrays import constant, count_items
+from textlens.functions.arrays import constant
 from textlens.functions.tokens import ngrams, tokenize, windows
 from textlens.operators.ranking import first_in_each
 from textlens.session import checkpoint
@@ -51,28 +51,32 @@ def words_of(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("w1").alias("word")).agg(F.sum("occurrences").alias("occurrences"))
 
 
-def tally_terms(texts: DataFrame, term_counts: Column, *groups: str) -> DataFrame:
-    """Per group and term: its `occurrences`, the `letters` that hold it and the sum of its squared counts."""
-    counted = texts.select(*groups, F.inline(term_counts))
-    return counted.groupBy(*groups, "term").agg(
-        F.expr("sum(occurrences) AS occurrences"),
-        F.expr("count(*) AS letters"),
-        F.expr("sum(bigint(occurrences) * occurrences) AS squares"),
-    )
+def count_bigrams(texts: DataFrame) -> DataFrame:
+    return bigrams_of(count_pairs(texts))
+
+
+def _tally(texts: DataFrame, terms: Column, *groups: str) -> DataFrame:
+    """Per group and `term` of the texts' term arrays: its `occurrences`, and the `letters` that hold it.
+
+    Each text's distinct terms are counted along after its terms, which spares a shuffle of (letter, term) pairs.
+    """
+    listed = texts.select(*groups, terms.alias("terms")).selectExpr("*", "size(terms) AS length")
+    items = listed.selectExpr(*groups, "length", "posexplode(concat(terms, array_distinct(terms))) AS (at, term)")
+    counts = F.expr("count_if(at < length) AS occurrences"), F.expr("count_if(at >= length) AS letters")
+    return items.groupBy(*groups, "term").agg(*counts)
 
 
 def count_words_and_texts(texts: DataFrame) -> DataFrame:
     """`count_words` with the number of `letters` that hold each word."""
     lowered = F.transform(tokenize(F.col("body")), lambda token: F.lower(token))
-    return tally_terms(texts, count_items(lowered)).selectExpr("term AS word", "occurrences", "letters")
+    return _tally(texts, lowered).withColumnRenamed("term", "word")
 
 
 def count_bigrams_by_category(letters: DataFrame) -> DataFrame:
     """Occurrences of each bigram of the lower-cased bodies in each category, and the letters that hold it."""
-    tokens = letters.where("category IS NOT NULL").select("category", tokenize(F.lower("body")).alias("tokens"))
-    counts = tally_terms(tokens, count_items(ngrams(F.col("tokens"), 2)), "category")
+    tokens = _with_tokens(letters.where("category IS NOT NULL").withColumn("body", F.lower("body")))
     words = ["substring_index(term, ' ', 1) AS w1", "substring_index(term, ' ', -1) AS w2"]
-    return counts.selectExpr("category", *words, "occurrences", "letters")
+    return _tally(tokens, ngrams(F.col("tokens"), 2), "category").selectExpr("category", *words, "occurrences", "letters")
 
 
 def revise_word_counts(counts: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
@@ -113,19 +117,27 @@ def add_hit_counts(texts: DataFrame, extreme_terms: DataFrame) -> DataFrame:
 
 def sketch_vocabularies(texts: DataFrame, group: str) -> DataFrame:
     """Per group, exact numbers of files and tokens and HyperLogLog estimates of distinct words and bigrams."""
-    hashed = texts.select(group, F.transform(tokenize(F.col("body")), lambda t: F.xxhash64(F.lower(t))).alias("hashes"))
-    zipped = "posexplode_outer(arrays_zip(hashes, slice(hashes, 2, size(hashes)))) AS (position, pair)"
-    pairs = hashed.selectExpr(group, zipped).selectExpr(group, "position", "pair.hashes AS w1", "pair.`1` AS w2")
+    zipped = "posexplode_outer(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (at, pair)"
+    pairs = _with_tokens(texts).selectExpr(group, f"xxhash64({group}, {group} IS NULL) AS group_hash", "tokens")
+    hashed = pairs.selectExpr(group, "group_hash", zipped).selectExpr(
+        "group_hash",
+        f"if(coalesce(at, 0) = 0, struct({group}), NULL) AS file",
+        "if(at IS NULL, NULL, xxhash64(lower(pair.tokens))) AS word",
+        "if(pair.`1` IS NULL, NULL, xxhash64(lower(pair.tokens), lower(pair.`1`))) AS bigram",
+    )
 
     def distinct(items: str) -> Column:
-        return F.expr(f"hll_sketch_estimate(hll_sketch_agg({items}, {DISTINCT_SKETCH_BITS}))")
-
-    return pairs.groupBy(group).agg(
-        F.expr("count_if(coalesce(position, 0) = 0) AS files"),
-        F.count("position").alias("tokens"),
-        distinct("w1").alias("distinct_words"),
-        distinct("if(w2 IS NULL, NULL, xxhash64(w1, w2))").alias("distinct_bigrams"),
+        return F.hll_sketch_estimate(F.hll_sketch_agg(items, DISTINCT_SKETCH_BITS))
+
+    # With many groups Spark sorts the rows before it sketches them, and a single number is by far the quickest key.
+    sketched = hashed.groupBy("group_hash").agg(
+        F.max(f"file.{group}").alias(group),
+        F.count("file").alias("files"),
+        F.count("word").alias("tokens"),
+        distinct("word").alias("distinct_words"),
+        distinct("bigram").alias("distinct_bigrams"),
     )
+    return sketched.drop("group_hash")
 
 
 def sketch_frequent_bigrams(texts: DataFrame, one_in: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions.arrays import constant
 from textlens.operators.ranking import number_rows, number_within
-from textlens.sources.schemas import KEY
+from textlens.sources.schemas import BY_LETTER, KEY
 
 
 @dataclass(frozen=True)
@@ -48,4 +48,4 @@ def shuffles(letters: DataFrame, letter_count: int, seeds: range) -> DataFrame:
     drawn = letters.select(*KEY, F.explode(F.lit(list(seeds))).alias("seed"))
     numbered = number_rows(drawn, ["seed", F.xxhash64("seed", *KEY), *KEY], "position")
     positions = F.transform(F.sort_array(F.collect_list("position")), lambda position: position % letter_count)
-    return numbered.groupBy(KEY).agg(positions.alias("positions"))
+    return numbered.groupBy(BY_LETTER).agg(positions.alias("positions"))

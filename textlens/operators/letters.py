@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from textlens.functions.text import unify_newlines
 from textlens.operators.bounded import category_names
-from textlens.sources.schemas import KEY, LISTING_FIELDS
+from textlens.sources.schemas import BY_LETTER, KEY, LISTING_FIELDS
 
 
 def listed_ids(listings: DataFrame) -> DataFrame:
     """One row per listed id, with its fields and whether its rows contradict each other."""
     fields = F.struct(*LISTING_FIELDS)
-    ends = listings.groupBy(KEY).agg(F.min(fields).alias("least"), F.max(fields).alias("greatest"))
+    ends = listings.groupBy(BY_LETTER).agg(F.min(fields).alias("least"), F.max(fields).alias("greatest"))
     return ends.select(*KEY, "least.*", F.expr("least != greatest AS conflicting"))
 
 
@@ -23,25 +23,27 @@ def readable_texts(rows: DataFrame) -> DataFrame:
 def with_listing(texts: DataFrame, listings: DataFrame) -> DataFrame:
     """The rows of `texts` whose id is listed without contradiction, with the listing's fields."""
     accepted = listed_ids(listings).where("NOT conflicting").drop("conflicting")
-    return accepted.join(texts.drop(*LISTING_FIELDS), KEY)
+    return accepted.join(texts.drop(*LISTING_FIELDS), BY_LETTER)
+
+
+def _distinct_rows(listings: DataFrame) -> DataFrame:
+    return listings.groupBy(*BY_LETTER, *LISTING_FIELDS).agg(F.count("*").alias("copies"))
 
 
 def rejected_rows(listings: DataFrame, letter_files: DataFrame, letters: DataFrame) -> DataFrame:
     """The listing rows that didn't become a letter, with the `reason` and their number of `copies`. Reads no text."""
     filed = letter_files.select(*KEY, F.lit(True).alias("filed"))
     reason = "CASE WHEN conflicting THEN 'conflicting_rows' WHEN filed THEN 'unreadable_file' ELSE 'missing_file' END"
-    rejected = listed_ids(listings).join(letters, KEY, "left_anti").join(filed, KEY, "left")
-    rows = listings.join(rejected.select(*KEY, F.expr(reason).alias("reason")), KEY)
-    return rows.groupBy(*KEY, *LISTING_FIELDS, "reason").agg(F.count("*").alias("copies"))
+    rejected = listed_ids(listings).join(letters, BY_LETTER, "left_anti").join(filed, BY_LETTER, "left")
+    return _distinct_rows(listings).join(rejected.select(*KEY, F.expr(reason).alias("reason")), BY_LETTER)
 
 
 def find_faults(listings: DataFrame, letter_files: DataFrame) -> DataFrame:
     """One row per id and problem, with the number of listing rows that the id has."""
-    variants = listings.groupBy(*KEY, *LISTING_FIELDS).agg(F.count("*").alias("copies"))
-    evidence = variants.selectExpr(*KEY, "copies", "category IS NULL AS unlabelled").unionByName(
+    evidence = _distinct_rows(listings).selectExpr(*KEY, "copies", "category IS NULL AS unlabelled").unionByName(
         letter_files.selectExpr(*KEY, "coalesce(octet_length(body), -1) AS file_bytes"), allowMissingColumns=True
     )
-    ids = evidence.groupBy(KEY).agg(
+    ids = evidence.groupBy(BY_LETTER).agg(
         F.expr("coalesce(sum(copies), 0) AS listing_rows"),
         F.expr("count(copies) AS variants"),
         F.expr("bool_or(unlabelled) AS unlabelled"),
@@ -84,5 +86,5 @@ def cleaning_losses(letters: DataFrame, cleaned: DataFrame, max_length: int) ->
         .when(F.col("letter_length") >= max_length, "too_long")
         .otherwise("category_not_in_train")
     )
-    removed = letters.join(cleaned, KEY, "left_anti")
+    removed = letters.join(cleaned, BY_LETTER, "left_anti")
     return removed.groupBy(reason.alias("reason"), "split", "category").agg(F.count("*").alias("letters"))

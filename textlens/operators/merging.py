@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from textlens.operators.joins import broadcast_if_small
 from textlens.operators.letters import readable_texts
 from textlens.session import checkpoint
-from textlens.sources.schemas import KEY, SPLITS
+from textlens.sources.schemas import BY_LETTER, KEY, SPLITS
 
 # Versions of a letter are ordered by these. A loaded letter has no arrival_id, so it loses every tie.
 VERSION = ["modified_at", "arrival_id"]
@@ -26,7 +26,7 @@ def rejections(arrivals: DataFrame) -> DataFrame:
 def newest_versions(versions: DataFrame) -> DataFrame:
     """The newest row of each letter. Partitions reduce their own rows first, so much-rewritten letters do no harm."""
     content = F.struct(*(name for name in versions.columns if name not in KEY))
-    newest = versions.groupBy(KEY).agg(F.max_by(content, F.struct(*VERSION)).alias("newest"))
+    newest = versions.groupBy(BY_LETTER).agg(F.max_by(content, F.struct(*VERSION)).alias("newest"))
     return newest.select(*KEY, "newest.*")
 
 
@@ -37,18 +37,18 @@ def merge_arrivals(letters: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     usable = with_rejection(arrivals, need_split=True).where("reason IS NULL")
     stored = letters.select(*KEY, F.struct(*VERSION).alias("stored"), "outcome")
-    candidates = readable_texts(newest_versions(usable)).join(stored, KEY, "left")
+    candidates = readable_texts(newest_versions(usable)).join(stored, BY_LETTER, "left")
     winners = checkpoint(
         candidates.where(F.isnull("stored") | (F.struct(*VERSION) > F.col("stored")))
         .withColumn("outcome", F.expr("if(outcome IN ('kept', 'updated'), 'updated', 'inserted')"))
         .select(letters.columns)
     )
-    return letters.join(broadcast_if_small(winners.select(KEY)), KEY, "left_anti").unionByName(winners)
+    return winners.unionByName(letters.join(broadcast_if_small(winners.select(KEY)), BY_LETTER, "left_anti"))
 
 
 def changed_letters(before: DataFrame, after: DataFrame) -> DataFrame:
     """Keys of the letters that two copies of the letter table don't hold in the same version. Reads no text."""
     versions = before.select(*KEY, *VERSION).unionByName(after.select(*KEY, *VERSION))
     version = F.struct(*VERSION)
-    compared = versions.groupBy(KEY).agg(((F.count("*") == 1) | (F.min(version) != F.max(version))).alias("changed"))
+    compared = versions.groupBy(BY_LETTER).agg(((F.count("*") == 1) | (F.min(version) != F.max(version))).alias("changed"))
     return broadcast_if_small(compared.where("changed").select(KEY))

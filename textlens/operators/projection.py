@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.sparse import row_numbers, to_dense
+from textlens.functions.sparse import matrix_rows, row_numbers, to_dense
 from textlens.operators.summation import slices, sum_over_partitions
+from textlens.session import core_count
 
 # Up to this width the first block is the identity, and one pass gives the exact answer.
 EXACT_WIDTH = 1024
@@ -37,7 +38,7 @@ class PrincipalAxes:
             rows, columns, cells = row_numbers(indices), indices.flatten().to_numpy(), values.flatten().to_numpy()
             # Summing row by row, unlike a matrix product, gives equal vectors bit for bit equal results.
             sums = np.column_stack([np.bincount(rows, cells * axis[columns], len(indices)) for axis in axes])
-            return pa.ListArray.from_arrays(np.arange(len(indices) + 1) * len(axes), (sums - centre).ravel())
+            return matrix_rows(sums - centre)
 
         return F.arrow_udf(project, "array<double>")("indices", "values")
 
@@ -67,7 +68,7 @@ def _scatter_times(vectors: DataFrame, mean: np.ndarray, block: np.ndarray) -> n
 
 def principal_axes(rows: DataFrame, width: int, components: int, seed: int = 0) -> PrincipalAxes:
     """The directions of greatest variance among the vectors of `rows`, which is read once per pass."""
-    vectors = rows.select("indices", "values")
+    vectors = rows.select("indices", "values").coalesce(core_count(rows.sparkSession))
     count, mean = _count_and_mean(vectors, width)
     axes = np.zeros((width, components))
     if count < 2 or width == 0:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.arrays import constant
-from textlens.session import checkpoint
+from textlens.operators.joins import broadcast_if_small
+from textlens.session import checkpoint, core_count
 
 # monotonically_increasing_id keeps the row's position within its partition in this many low bits.
 POSITION_BITS = 33
@@ -28,7 +29,7 @@ def number_rows(rows: DataFrame, order: list[Column | str], name: str) -> DataFr
 def number_within(rows: DataFrame, group: str, order: list[Column | str], name: str) -> DataFrame:
     """Like `number_rows`, but starting again from 0 in each group, however large. The group must not be null."""
     numbered = number_rows(rows, [group, *order], name)
-    firsts = numbered.groupBy(group).agg(F.min(name).alias("_first"))
+    firsts = broadcast_if_small(numbered.groupBy(group).agg(F.min(name).alias("_first")))
     return numbered.join(firsts, group).withColumn(name, F.col(name) - F.col("_first")).drop("_first")
 
 
@@ -42,6 +43,6 @@ def first_in_each(rows: DataFrame, groups: list[str], order: list[Column | str],
 
 
 def collect_first(rows: DataFrame, order: list[Column | str], count: int) -> list[dict]:
-    """The first `count` rows, in no particular order. Executors merge the partitions' candidates."""
-    merged = rows.orderBy(*order).limit(count).agg(F.collect_list(F.struct("*")))
-    return merged.toArrow().column(0)[0].as_py()
+    """The first `count` rows, in no particular order. Each core keeps that many candidates; an executor merges them."""
+    first = rows.coalesce(core_count(rows.sparkSession)).orderBy(*order).limit(count)
+    return first.agg(F.collect_list(F.struct("*"))).toArrow().column(0)[0].as_py()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textlens.operators.joins import Dictionary
 from textlens.operators.normalization import NORMALIZED
 from textlens.operators.ranking import number_rows
+from textlens.sources.schemas import BY_LETTER, KEY
 
 PADDING = 0
 # Words end at spaces and at all ASCII punctuation but the apostrophe.
@@ -25,23 +26,24 @@ def index_words(texts: DataFrame) -> DataFrame:
     return numbered.selectExpr("word", "int(position + 1) AS word_id", "occurrences")
 
 
-def _translate(rows: DataFrame, letter: list[str], items: Column, word_index: DataFrame, known: str) -> DataFrame:
-    """Look up each item in the index's column `known`; the entries found become `word_ids` and `words`, in order."""
-    placed = rows.select(*letter, F.posexplode_outer(items).alias("position", known))
-    entry = "if(word IS NULL OR word_id IS NULL, NULL, struct(position, word_id, word))"
-    entries = Dictionary(word_index, known, uses="occurrences").attach(placed).groupBy(letter)
-    entries = entries.agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
-    return entries.selectExpr(*letter, "entries.word_id AS word_ids", "entries.word AS words")
+def _translate(rows: DataFrame, items: Column, word_index: DataFrame, known: str, wanted: str) -> DataFrame:
+    """Look each item up in the index's column `known`, and list what column `wanted` has for them, in their order."""
+    placed = rows.select(*KEY, F.posexplode(items).alias("position", known))
+    found = Dictionary(word_index, known, uses="occurrences").attach(placed).dropna(subset=wanted)
+    listed = found.groupBy(BY_LETTER).agg(F.sort_array(F.collect_list(F.struct("position", wanted))).alias("found"))
+    listed = listed.select(*KEY, F.col(f"found.{wanted}").alias("found"))
+    joined = rows.drop(NORMALIZED).join(listed.hint("merge"), BY_LETTER, "left")
+    return joined.select(*rows.drop(NORMALIZED).columns, F.coalesce("found", F.array()).alias(f"{wanted}s"))
 
 
 def encode(texts: DataFrame, word_index: DataFrame) -> DataFrame:
-    """`word_ids` in place of each text, leaving out unknown words. The other columns must identify the text."""
-    return _translate(texts, texts.drop(NORMALIZED).columns, _words(), word_index, "word").drop("words")
+    """`word_ids` in place of each letter's text, leaving out unknown words."""
+    return _translate(texts, _words(), word_index, "word", "word_id")
 
 
 def decode(sequences: DataFrame, word_index: DataFrame) -> DataFrame:
     """Add the `words` that `word_ids` stand for, leaving out padding."""
-    return _translate(sequences, sequences.drop("word_ids").columns, F.col("word_ids"), word_index, "word_id")
+    return _translate(sequences, F.array_remove("word_ids", PADDING), word_index, "word_id", "word")
 
 
 def common_length(letters: DataFrame) -> int:

@@ -14,16 +14,16 @@ from pyspark.ml.param import Param, Params
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.arrays import constant, count_items
-from textlens.functions.sparse import weigh_terms
+from textlens.functions.arrays import constant
+from textlens.functions.sparse import count_indices, weigh_terms
 from textlens.functions.text import line_break_count
 from textlens.functions.tokens import windows
 from textlens.operators.joins import Dictionary
 from textlens.operators.normalization import NORMALIZED
 from textlens.operators.ranking import collect_first, number_rows
 from textlens.operators.stage import SavableStage
-from textlens.session import concurrently
-from textlens.sources.schemas import KEY
+from textlens.session import checkpoint, concurrently
+from textlens.sources.schemas import BY_LETTER, KEY
 
 CELLS = "inline(arrays_zip(indices, values)) AS (term_index, value)"
 
@@ -51,7 +51,8 @@ class Analyzer:
         rows = texts.select(*carried, self.symbols().alias("symbols"))
         if self.characters:
             # Normalized text is ASCII, and as bytes it can be cut anywhere without being read from its start.
-            starts = rows.selectExpr(*carried, "binary(symbols) AS text", "explode(sequence(1, length(symbols) + 1)) AS at")
+            encoded = rows.selectExpr(*carried, "binary(symbols) AS text")
+            starts = encoded.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS at")
             runs = [f"if(at + {size} <= length(text) + 1, string(substr(text, at, {size})), NULL)" for size in self.sizes]
         else:
             names = [f"w{place}" for place in range(max(self.sizes))]
@@ -74,8 +75,14 @@ class VectorSet:
         return self.rows.where(F.col("split") == name)
 
     def labelled_by(self, letters: DataFrame) -> "VectorSet":
-        """The vectors of `letters`, with the categories given there."""
-        return replace(self, rows=self.rows.drop("category").join(letters.select(*KEY, "category"), KEY))
+        """The vectors of `letters`, with the categories given there.
+
+        Keys and categories are compared first. Vectors that already agree, as they usually do, needn't be shuffled.
+        """
+        labels = letters.select(*BY_LETTER, "category")
+        if "category" in self.rows.columns and self.rows.join(labels, labels.columns, "left_anti").count() == 0:
+            return self
+        return replace(self, rows=checkpoint(self.rows.drop("category").join(labels, BY_LETTER)))
 
 
 class TermWeights(SavableStage):
@@ -162,16 +169,15 @@ def full_vocabulary(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
 def count_cells(texts: DataFrame, analyzer: Analyzer, vocabulary: DataFrame) -> DataFrame:
     """One row per letter and vocabulary term that it holds, with the term's `occurrences` in it."""
     found = Dictionary(vocabulary, "term", uses="occurrences").attach(analyzer.occurrences(texts, *KEY))
-    return found.dropna(subset="term_index").groupBy(*KEY, "term", "term_index").agg(F.expr("int(count(*)) AS occurrences"))
+    return found.dropna(subset="term_index").groupBy(*BY_LETTER, "term", "term_index").agg(F.expr("int(count(*)) AS occurrences"))
 
 
 def count_vectors(texts: DataFrame, analyzer: Analyzer, vocabulary: DataFrame) -> DataFrame:
     """The count vector of each letter in place of its text."""
     found = Dictionary(vocabulary, "term", uses="occurrences").attach(analyzer.occurrences(texts, *KEY))
-    listed = found.groupBy(KEY).agg(F.collect_list("term_index").alias("found"))
-    letters = texts.drop(NORMALIZED).join(listed.hint("merge"), KEY, "left")
-    counted = letters.withColumn("found", count_items(F.coalesce("found", F.array())))
-    return counted.selectExpr("*", "found.term AS indices", "CAST(found.occurrences AS array<double>) AS values").drop("found")
+    listed = found.groupBy(BY_LETTER).agg(F.collect_list("term_index").alias("found"))
+    letters = texts.drop(NORMALIZED).join(listed.hint("merge"), BY_LETTER, "left")
+    return letters.withColumn("found", count_indices(F.col("found"))).select("*", "found.*").drop("found")
 
 
 def prepend_flags(vectors: VectorSet, flags: list[str]) -> tuple[VectorSet, DataFrame]:

@@ -1,9 +1,8 @@
 """The letters of one input folder and everything that is derived from them, step by step and on demand."""
 
 from collections.abc import Callable, Sequence
-from functools import cache, cached_property, partial
+from functools import cached_property, partial
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from textlens.operators.vectorizers import Analyzer, TermWeights, VectorSet
 from textlens.plans.stages import Stages, open_store
 from textlens.session import checkpoint, concurrently
 from textlens.sources.dataset_folder import DatasetFolder, open_input
-from textlens.sources.schemas import KEY, LISTING_FIELDS
+from textlens.sources.schemas import BY_LETTER, KEY, LISTING_FIELDS
 from textlens.sources.store import Snapshot
 
 LETTERS = "letters"
@@ -67,7 +66,8 @@ class Corpus:
     # Letters
 
     def _loaded_letters(self) -> DataFrame:
-        return with_listing(readable_texts(self.input.letter_files()), self.input.listings())
+        letters = with_listing(readable_texts(self.input.letter_files()), self.input.listings())
+        return letters.select(*KEY, *LISTING_FIELDS, "modified_at", "body")
 
     def _saved_letters(self) -> Snapshot | None:
         return self.stages.find(LETTERS, [self.input.folder])
@@ -104,8 +104,8 @@ class Corpus:
 
     def save_raw_features(self) -> Snapshot:
         def build(snapshot: Snapshot) -> None:
-            features = self.measured(add_features).select(*KEY, *RAW_FEATURES)
-            _, letter_count = concurrently(self.spark, [partial(snapshot.write, features), self.letters().count])
+            letters = checkpoint(self.measured(add_features).select(*KEY, *RAW_FEATURES))
+            _, letter_count = concurrently(self.spark, [partial(snapshot.write, letters), letters.count])
             check_one_value_per_letter(snapshot.read(), letter_count)
 
         return self.stages.ensure(RAW, [self.origin], build)
@@ -140,14 +140,16 @@ class Corpus:
         return self._save_table(WORD_FREQUENCIES, lambda: frequencies.count_words(self.letters()))
 
     def save_bigram_frequencies(self) -> Snapshot:
-        return self._save_table(BIGRAM_FREQUENCIES, lambda: frequencies.bigrams_of(frequencies.count_pairs(self.letters())))
+        return self._save_table(BIGRAM_FREQUENCIES, lambda: frequencies.count_bigrams(self.letters()))
 
     def extreme_terms(self) -> DataFrame:
         """The commonest and rarest terms. If both frequency tables are missing, one pass makes them."""
-        pairs = cache(lambda: checkpoint(frequencies.count_pairs(self.letters())))
-        words = self._save_table(WORD_FREQUENCIES, lambda: frequencies.words_of(pairs()))
-        bigrams = self._save_table(BIGRAM_FREQUENCIES, lambda: frequencies.bigrams_of(pairs()))
-        return frequencies.extremes(words.read(), bigrams.read(), EXTREME_WORDS, EXTREME_BIGRAMS)
+        tables = {WORD_FREQUENCIES: frequencies.words_of, BIGRAM_FREQUENCIES: frequencies.bigrams_of}
+        if not any(self.stages.find(name, [self.origin]) for name in tables):
+            pairs = checkpoint(frequencies.count_pairs(self.letters()))
+            concurrently(self.spark, [partial(self._save_table, name, partial(of, pairs)) for name, of in tables.items()])
+        words, bigrams = self.save_word_frequencies().read(), self.save_bigram_frequencies().read()
+        return frequencies.extremes(words, bigrams, EXTREME_WORDS, EXTREME_BIGRAMS)
 
     def hit_counter(self) -> Callable[[DataFrame], DataFrame]:
         """A step for `measured` that adds the four hit counts."""
@@ -171,7 +173,7 @@ class Corpus:
     def _save_texts(self) -> Snapshot:
         def build(snapshot: Snapshot) -> None:
             if normalized := self.stages.find(NORMALIZED_TEXT, [self.origin, self.config.language]):
-                texts = normalized.read().join(self.cleaned, KEY)
+                texts = normalized.read().join(self.cleaned, BY_LETTER)
             else:
                 trainable = self.letters().where(is_trainable(F.length("body"), self.config.max_length))
                 texts = self.normalize(trainable.withColumn("letter_length", F.length("body")))
@@ -239,7 +241,7 @@ class Corpus:
     def save_flagged_vectors(self, flags: Sequence[str] = tuple(MODEL_FLAGS)) -> Snapshot:
         def build(snapshot: Snapshot) -> None:
             counts = self.vectors("count")
-            flagged = counts.rows.join(checkpoint(self.features(*flags).select(*KEY, *flags)), KEY)
+            flagged = counts.rows.join(checkpoint(self.features(*flags).select(*KEY, *flags)), BY_LETTER)
             extended, rejected = vectorizers.prepend_flags(VectorSet(flagged, counts.width), list(flags))
             snapshot.notes["width"] = extended.width
             report = partial(self.store.save, "quarantine/unknown_flag_values", rejected)

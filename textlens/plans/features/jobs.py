@@ -20,6 +20,7 @@ from textlens.operators.features import (
 from textlens.operators.letters import readable_texts
 from textlens.operators.normalization import stem_table
 from textlens.plans.corpus import NORMALIZED_TEXT, RAW, Corpus
+from textlens.session import checkpoint, concurrently
 from textlens.sources.dataset_folder import open_input
 from textlens.sources.schemas import KEY
 from textlens.sources.store import quoted
@@ -66,26 +67,28 @@ def custom_phrase_features(spark: SparkSession, data_dir: str, config: Config =
     return match_phrase_lists(readable_texts(tables.letter_files()), tables.phrase_lists())
 
 
-def _save_as_text(corpus: Corpus, group: str, features: Features) -> DataFrame:
+def _file_features_as_text(corpus: Corpus, features: Features) -> DataFrame:
     values = add_features(readable_texts(corpus.input.letter_files()).select(*KEY, "body"), features)
-    return corpus.store.save_features(group, values.select(*KEY, *(F.col(quoted(name)).cast("string") for name in features)))
+    return values.select(*KEY, *(F.col(quoted(name)).cast("string") for name in features))
 
 
 def user_defined_features(
     spark: SparkSession, data_dir: str, config: Config = DEFAULTS, features: Features = LAYOUT_FEATURES
 ) -> DataFrame:
     """Save the caller's own `features` of every readable file as text, and return one row per file and feature."""
-    saved = _save_as_text(Corpus(spark, data_dir, config), "user_defined", features)
+    corpus = Corpus(spark, data_dir, config)
+    saved = corpus.store.save_features("user_defined", _file_features_as_text(corpus, features))
     return saved.unpivot(KEY, None, "feature", "feature_value")
 
 
 def word_density_from_store(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Save every readable file's length and word count, then derive and save its word density from the store alone."""
     corpus, names = Corpus(spark, data_dir, config), ["letter_length", "word_count"]
-    _save_as_text(corpus, "file_sizes", {name: RAW_FEATURES[name] for name in names})
+    measured = checkpoint(_file_features_as_text(corpus, {name: RAW_FEATURES[name] for name in names}))
+    concurrently(spark, [partial(corpus.store.save_features, name, measured.select(*KEY, name)) for name in names])
     sizes = corpus.store.load_features(*names).withColumns({name: F.col(name).cast("int") for name in names})
     derived = sizes.withColumn("word_density", word_density(*map(F.col, names)))
-    corpus.store.save_features("file_density", derived.drop(*names))
+    corpus.store.save_features("word_density", derived.drop(*names))
     return derived
 
 

@@ -8,7 +8,7 @@ from textlens.operators.bounded import category_names
 from textlens.operators.labels import Labels, in_validation
 from textlens.operators.letters import find_faults
 from textlens.plans.corpus import CLEANED, LETTERS, Corpus
-from textlens.sources.dataset_folder import DatasetFolder
+from textlens.sources.dataset_folder import DatasetFolder, open_input
 from textlens.sources.schemas import KEY
 
 
@@ -27,7 +27,8 @@ def ingest_dataset_folder(spark: SparkSession, data_dir: str, config: Config = D
 
     Listing rows that can't be parsed go to `quarantine/malformed_rows`; everything else is as in `load_letters`.
     """
-    DatasetFolder(spark, data_dir).check_schemas()
+    if not isinstance(open_input(spark, data_dir), DatasetFolder):
+        raise FileNotFoundError(f"{data_dir} holds no train_set.csv")
     return load_letters(spark, data_dir, config)
 
 

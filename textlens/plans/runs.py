@@ -1,16 +1,15 @@
 """Training runs and their history.
 
-A run is a snapshot `runs/<model>/<feature set>/<run id>` of the store. It holds the model, the test predictions, a
-readable report and a `run.json` of parameters and measures. The history is all those files, read as one table.
+A run is a snapshot `runs/<model>/<feature set>/<run id>` of the store. It holds the model, the test predictions and a
+readable report, and its manifest records parameters and measures. The history is those manifests, read as one table.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.models.training import Learner, Model
@@ -19,11 +18,10 @@ from textlens.operators.vectorizers import VectorSet
 from textlens.plans.corpus import Corpus
 from textlens.session import concurrently
 from textlens.sources import files
-from textlens.sources.schemas import KEY
-from textlens.sources.store import FeatureStore, Snapshot
+from textlens.sources.schemas import BY_LETTER, KEY
+from textlens.sources.store import MANIFEST, FeatureStore, Snapshot
 
 RUNS = "runs"
-RECORD = "run.json"
 RECORD_SCHEMA = """
     run_id string, model string, feature_set string, finished_at timestamp, parameters map<string, string>,
     train_letters bigint, test_letters bigint, correct bigint,
@@ -80,7 +78,7 @@ def file_report(run: Snapshot, predictions: DataFrame, categories: Sequence[str]
     }
     title = "-".join(_identity(run).values())
     files.write_text(run.spark, run.part(f"{title}.txt"), format_report(title, report))
-    files.write_text(run.spark, run.part(RECORD), json.dumps(record | facts))
+    run.notes |= record | facts
 
 
 def file_run(corpus: Corpus, name: str, predictions: DataFrame, categories: Sequence[str], **facts) -> Snapshot:
@@ -103,7 +101,7 @@ def train(corpus: Corpus, model_name: str, feature_set: str) -> Snapshot:
         predicted = predict(corpus, model, vectors.split("test")).select(*KEY, "category", "predicted")
         if flagged:
             # Letters without a vector still count, as mistakes.
-            predicted = predicted.join(cleaned.read().where("split = 'test'"), [*KEY, "category"], "right").drop("file_type")
+            predicted = predicted.join(cleaned.read().where("split = 'test'"), [*BY_LETTER, "category"], "right").drop("file_type")
         concurrently(corpus.spark, [partial(run.write, predicted), partial(model.save, run.part("model"))])
         file_report(run, run.read(), corpus.labels.names, parameters=parameters(learner), train_letters=examples.size)
 
@@ -117,8 +115,12 @@ def train_all(corpus: Corpus, grid: dict[str, Sequence[str]]) -> list[Snapshot]:
     return concurrently(corpus.spark, trainings)
 
 
+def _read_records(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.json(folders, f"notes struct<{RECORD_SCHEMA}>", pathGlobFilter=MANIFEST).select("notes.*")
+
+
 def records(runs: Sequence[Snapshot]) -> DataFrame:
-    return runs[0].spark.read.json([run.part(RECORD) for run in runs], schema=RECORD_SCHEMA)
+    return _read_records(runs[0].spark, [run.path for run in runs])
 
 
 def predictions(runs: Sequence[Snapshot]) -> DataFrame:
@@ -135,6 +137,5 @@ def recall_table(runs: Sequence[Snapshot], *more_fields: str) -> DataFrame:
 
 def history(store: FeatureStore) -> DataFrame:
     """The records of all runs of a store version."""
-    if not files.exists(store.spark, store.folder(RUNS)):
-        return store.spark.createDataFrame([], RECORD_SCHEMA)
-    return store.spark.read.json(store.folder(f"{RUNS}/*/*/*"), schema=RECORD_SCHEMA, pathGlobFilter=RECORD)
+    has_runs = files.exists(store.spark, store.folder(RUNS))
+    return _read_records(store.spark, [store.folder(f"{RUNS}/*/*/*")] if has_runs else [])

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from textlens.config import DEFAULTS, Config
 from textlens.models.stages import CategoryName
 from textlens.operators import merging
-from textlens.operators.features import RAW_FEATURES, add_features
+from textlens.operators.features import RAW_FEATURES, add_features, attach_features
 from textlens.operators.frequencies import revise_word_counts
 from textlens.operators.normalization import normalizer
 from textlens.plans.corpus import LETTERS, RAW, WORD_FREQUENCIES, Corpus
 from textlens.plans.stages import describe
 from textlens.session import checkpoint, concurrently
-from textlens.sources.schemas import KEY
+from textlens.sources.schemas import BY_LETTER, KEY
 from textlens.sources.store import Snapshot
 
 
@@ -64,10 +64,10 @@ def refresh_raw_features(spark: SparkSession, data_dir: str, config: Config = DE
         before, features = loaded, corpus.save_raw_features()
     after = _merge(corpus)
     changed = merging.changed_letters(before.read(), after.read())
-    fresh = add_features(after.read().join(changed, KEY, "left_semi")).select(*KEY, *RAW_FEATURES)
-    refreshed = features.read().join(changed, KEY, "left_anti").unionByName(fresh)
+    fresh = add_features(after.read().join(changed, BY_LETTER, "left_semi")).select(*KEY, *RAW_FEATURES)
+    refreshed = features.read().join(changed, BY_LETTER, "left_anti").unionByName(fresh)
     saved = corpus.store.at(config.next_version).save(RAW, refreshed, basis=describe([after]))
-    return saved.join(changed.withColumn("recomputed", F.lit(True)), KEY, "left").fillna({"recomputed": False})
+    return attach_features(saved, changed.withColumn("recomputed", F.lit(True))).fillna({"recomputed": False})
 
 
 def update_word_frequencies(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
@@ -78,7 +78,7 @@ def update_word_frequencies(spark: SparkSession, data_dir: str, config: Config =
         before, counts = loaded, corpus.save_word_frequencies()
     after = _merge(corpus)
     changed = merging.changed_letters(before.read(), after.read())
-    added, removed = (copy.read().join(changed, KEY, "left_semi") for copy in (after, before))
+    added, removed = (copy.read().join(changed, BY_LETTER, "left_semi") for copy in (after, before))
     revised = checkpoint(revise_word_counts(counts.read(), added, removed))
     current = revised.where("new_count > 0").selectExpr("word", "new_count AS occurrences")
     corpus.store.save(WORD_FREQUENCIES, current, basis=describe([after]))

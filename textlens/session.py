@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same few hundred plans; code that stays compiled also stays optimized by the JVM.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning the query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +33,10 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to all executors, that holds checkpoints and throw-away stores."""
     context = spark.sparkContext

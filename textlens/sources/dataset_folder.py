@@ -1,13 +1,16 @@
 """Input kept as a dataset folder: `train_set.csv`, `test_set.csv` and one `<split>_set/<pk_id>.txt` per letter."""
 
+from functools import cached_property
+
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.session import checkpoint, core_count
 from textlens.sources import files
-from textlens.sources.schemas import KEY, LISTING, LISTING_FIELDS, SPLITS
-from textlens.sources.tables import ParquetTables
+from textlens.sources.schemas import BY_LETTER, KEY, LISTING, LISTING_FIELDS, SPLITS
+from textlens.sources.tables import BYTES_PER_TASK, ParquetTables
 
 # RFC 4180: quotes are doubled, and a quoted field may span lines.
 CSV_DIALECT = {"header": True, "multiLine": True, "escape": '"'}
@@ -47,21 +50,26 @@ class DatasetFolder(ParquetTables):
         return self._parsed_rows().where("malformed IS NOT NULL").select("split", F.col("malformed").alias("row"))
 
     def letter_files(self) -> DataFrame:
-        """Each text file, whole, under the split and id that its path names."""
+        """Each text file, whole, under the split and id that its path names. The body is null unless it is UTF-8."""
+        return self._filled_files.unionByName(self._empty_files)
+
+    @cached_property
+    def _filled_files(self) -> DataFrame:
         folders = [path for split in SPLITS if files.exists(self.spark, path := f"{self.folder}/{split}_set")]
-        found = (
-            self.spark.read.load(folders, format="binaryFile", pathGlobFilter="*.txt")
-            .select(
-                F.regexp_extract("path", FILE_NAME, 1).alias("split"),
-                F.regexp_extract("path", FILE_NAME, 2).try_cast("bigint").alias("pk_id"),
-                F.col("modificationTime").alias("modified_at"),
-                F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-            )
-            .where("pk_id IS NOT NULL")
+        size = sum(files.count_and_size(self.spark, folder)[1] for folder in folders)
+        # Left alone, Spark gives a task some thirty files, however small, and every later table as many tiny parts.
+        contents = self.spark.read.load(folders, format="binaryFile", pathGlobFilter="*.txt")
+        named = contents.coalesce(max(core_count(self.spark), size // BYTES_PER_TASK)).select(
+            F.regexp_extract("path", FILE_NAME, 1).alias("split"),
+            F.regexp_extract("path", FILE_NAME, 2).try_cast("bigint").alias("pk_id"),
+            F.lit(None).cast("string").alias("master_tree"),
+            F.col("modificationTime").alias("modified_at"),
+            F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
         )
-        return found.unionByName(self._empty_files(found))
+        return named.where("pk_id IS NOT NULL")
 
-    def _empty_files(self, found: DataFrame) -> DataFrame:
+    @cached_property
+    def _empty_files(self) -> DataFrame:
         """Spark's readers pass over files of no bytes, so tasks look up the listed letters that they didn't return."""
         address = files.full_address(self.spark, self.folder).replace("s3a://", "s3://", 1)
 
@@ -71,9 +79,10 @@ class DatasetFolder(ParquetTables):
             entries = file_system.get_file_info([f"{root}/{name}" for name in names.to_pylist()])
             return pa.array([entry.mtime if entry.size == 0 else None for entry in entries], pa.timestamp("us", "UTC"))
 
-        unseen = self.listings().select(KEY).distinct().join(found, KEY, "left_anti")
-        modified_at = modified_if_empty.asNondeterministic()(F.expr("split || '_set/' || pk_id || '.txt'"))
-        return unseen.withColumns({"modified_at": modified_at, "body": F.lit("")}).where("modified_at IS NOT NULL")
+        unseen = self.listings().select(KEY).distinct().join(self._filled_files, BY_LETTER, "left_anti")
+        modified_at = modified_if_empty(F.expr("split || '_set/' || pk_id || '.txt'"))
+        looked_up = unseen.withColumns({"master_tree": F.lit(None), "modified_at": modified_at, "body": F.lit("")})
+        return checkpoint(looked_up).where("modified_at IS NOT NULL")
 
 
 def open_input(spark: SparkSession, folder: str) -> ParquetTables:

@@ -1,6 +1,8 @@
 """Declared schemas of the input tables."""
 
 KEY = ["split", "pk_id"]
+# The key as it is joined and grouped on. Spark's sorts are fast only as far as their first column tells rows apart.
+BY_LETTER = ["pk_id", "split"]
 LISTING_FIELDS = ["category", "master_tree", "file_type"]
 SPLITS = ["train", "test"]
 

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from textlens.sources import files
-from textlens.sources.schemas import KEY
+from textlens.sources.schemas import BY_LETTER, KEY
 
-MANIFEST = "_manifest.json"
+MANIFEST = "manifest.json"
 FEATURES = "features"
 MAIN_PART = "data"
 CSV_OPTIONS = {
@@ -39,6 +39,8 @@ class Snapshot:
     path: str
     notes: dict = field(default_factory=dict)
     tables: dict = field(default_factory=dict)
+    # Ids of earlier snapshots whose rows this one adds to, instead of replacing them.
+    extends: list[str] = field(default_factory=list)
     saved_at: int | None = None
 
     @property
@@ -55,7 +57,7 @@ class Snapshot:
 
     def commit(self) -> None:
         self.saved_at = time.time_ns()
-        manifest = {"notes": self.notes, "tables": self.tables, "saved_at": self.saved_at}
+        manifest = {"notes": self.notes, "tables": self.tables, "extends": self.extends, "saved_at": self.saved_at}
         files.write_text(self.spark, self.part(MANIFEST), json.dumps(manifest))
 
     def part(self, name: str) -> str:
@@ -73,12 +75,13 @@ class Snapshot:
         return StructType.fromJson(self.tables[part]["schema"])
 
     def read(self, part: str = MAIN_PART) -> DataFrame:
-        schema = self.schema(part)
+        schema, folder = self.schema(part), self.path.rpartition("/")[0]
+        paths = [f"{folder}/{snapshot}/{part}" for snapshot in (*self.extends, self.id)]
         reader = self.spark.read.schema(schema)
         if self.tables[part]["format"] == "csv":
             # Only with a null marker that no field equals does the reader keep "" apart from a missing value.
-            return reader.csv(self.part(part), multiLine=True, nullValue=uuid.uuid4().hex, **CSV_OPTIONS)
-        return reader.parquet(self.part(part)).select(*map(quoted, schema.names))
+            return reader.csv(paths, multiLine=True, nullValue=uuid.uuid4().hex, **CSV_OPTIONS)
+        return reader.parquet(*paths).select(*map(quoted, schema.names))
 
 
 @dataclass(frozen=True)
@@ -106,9 +109,10 @@ class FeatureStore:
         return next(self.snapshots(name), None)
 
     def superseded(self, name: str) -> list[str]:
-        """Folders of an output, finished or not, that are older than its current copy."""
+        """Folders of an output, finished or not, that are older than its current copy and no part of it."""
         current = self.latest(name)
-        return [path for path in self._paths(name) if current and path < current.path]
+        older = [path for path in self._paths(name) if current and path < current.path]
+        return [path for path in older if path.rpartition("/")[2] not in current.extends]
 
     @contextmanager
     def writing(self, name: str, **notes) -> Iterator[Snapshot]:
@@ -149,7 +153,7 @@ class FeatureStore:
                 wanted -= held
         if wanted:
             raise LookupError(f"store version {self.version} lacks the features {sorted(wanted)}")
-        return reduce(lambda left, right: left.join(right, KEY, "full"), tables).select(*KEY, *map(quoted, names))
+        return reduce(lambda left, right: left.join(right, BY_LETTER, "full"), tables).select(*KEY, *map(quoted, names))
 
 
 def quoted(name: str) -> str:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textlens.operators.bounded import collect_at_most
+from textlens.session import core_count
 from textlens.sources import files
-from textlens.sources.schemas import KEY, LISTING_FIELDS, SPLITS, TABLES
+from textlens.sources.schemas import BY_LETTER, KEY, LISTING_FIELDS, SPLITS, TABLES
 
 # Spark's default amount of input per task.
 BYTES_PER_TASK = 128 * 2**20
@@ -30,7 +31,7 @@ class ParquetTables:
 
     def text_table(self, name: str, key: list[str]) -> DataFrame:
         """A table of texts, spread by `key` if it is too small to give every core a share by itself."""
-        cores = self.spark.sparkContext.defaultParallelism
+        cores = core_count(self.spark)
         count, size = files.count_and_size(self.spark, self.path(name))
         rows = self.table(name)
         return rows.repartition(cores, *key) if count < cores and size < cores * BYTES_PER_TASK else rows
@@ -50,14 +51,14 @@ class ParquetTables:
         return train.unionByName(test).select(*KEY, *LISTING_FIELDS)
 
     def letter_files(self) -> DataFrame:
-        return self.text_table("letter_files", KEY)
+        return self.text_table("letter_files", BY_LETTER)
 
     def stop_words(self, language: str) -> list[str]:
         """The folder's own stop words for `language`; Spark's list if the folder brings no table of them."""
         if not files.exists(self.spark, self.path("stop_words")):
             return sorted(StopWordsRemover.loadDefaultStopWords(language))
-        words = self.table("stop_words").where(F.col("lang") == language).select("word").distinct()
-        return sorted(row.word for row in collect_at_most(words, MAX_LIST_ENTRIES, "stop words"))
+        words = self.table("stop_words").where(F.col("lang") == language).select("word")
+        return sorted({row.word for row in collect_at_most(words, MAX_LIST_ENTRIES, "stop words")})
 
     def phrase_lists(self) -> dict[str, list[str]]:
         """The analysts' phrases by feature name: lower-cased, without repeats, nulls or empty ones."""

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from textlens.sources import files
-from textlens.sources.store import MAIN_PART, FeatureStore, Snapshot
+from textlens.sources.store import FeatureStore
 
 # Batches are merged into the table proper once there are this many, and they amount to this share of its size.
 # A row is then rewritten a few times in all, instead of once per batch.
@@ -32,25 +32,18 @@ class BatchTable:
         latest = self.store.latest(self.name)
         if latest and latest.notes["batch_id"] >= batch_id:
             return
-        rows, parts = self.rows(batch), latest.notes["parts"] if latest else {}
-        if self._should_merge(list(parts.values())):
-            rows, parts = self.combine(self._read_parts(latest).unionByName(rows)), {}
+        rows = self.rows(batch)
+        earlier, sizes = ([*latest.extends, latest.id], latest.notes["sizes"]) if latest else ([], [])
+        if self.combine and len(sizes) > LEAST_BATCHES_TO_MERGE and sum(sizes[1:]) >= LEAST_SHARE_TO_MERGE * sizes[0]:
+            rows, earlier, sizes = self.combine(latest.read().unionByName(rows)), [], []
         with self.store.writing(self.name, batch_id=batch_id) as snapshot:
             snapshot.write(rows)
             _, size = files.count_and_size(self.store.spark, snapshot.path)
-            snapshot.notes["parts"] = parts | {snapshot.id: size}
-
-    def _should_merge(self, sizes: list[int]) -> bool:
-        enough = self.combine is not None and len(sizes) > LEAST_BATCHES_TO_MERGE
-        return enough and sum(sizes[1:]) >= LEAST_SHARE_TO_MERGE * sizes[0]
-
-    def _read_parts(self, latest: Snapshot) -> DataFrame:
-        folders = [f"{self.store.folder(self.name)}/{part}/{MAIN_PART}" for part in latest.notes["parts"]]
-        return self.store.spark.read.schema(latest.schema()).parquet(*folders)
+            snapshot.extends, snapshot.notes["sizes"] = earlier, [*sizes, size]
 
     def read(self) -> DataFrame | None:
         """The table as of the last complete batch; None before the first."""
         latest = self.store.latest(self.name)
         if latest is None:
             return None
-        return self.combine(self._read_parts(latest)) if self.combine else self._read_parts(latest)
+        return self.combine(latest.read()) if self.combine else latest.read()
