@@ -77,7 +77,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    keys = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
+    inexact = pa.types.is_floating, pa.types.is_nested
+    keys = [field.name for field in table.schema if not any(test(field.type) for test in inexact)]
     ordered = table.sort_by([(name, "ascending") for name in keys])
     return list(zip(*(column.to_pylist() for column in ordered.columns)))
 

@@ -10,15 +10,15 @@ BIG_ID = 2**62
 def odd_tables() -> dict[str, list[tuple]]:
     tables = letter_tables(
         [
-            ("train", 1, "RL", HEADER + "\n1. Please revise.\nRESPONSE : We've revised it.\n1. Again\n2. Then"),
+            ("train", 1, "RL", HEADER + "\n1. Please revise.\nRESPONSE : We've revised it.\n1. Again\n2.\u00a0Then"),
             ("train", 2, "RL", 'Responses : the company\'s "filings" aren\'t late -- see Form 10-K for 2020...'),
             ("train", 3, "RL", 'Responses : the company\'s "filings" aren\'t late -- see Form 10-K for 2020...'),
             ("train", 4, "CL", HEADER + COMMENTS + "\r01. First\r1. Second\n123. Not one\nBranch Chief"),
-            ("train", 5, "CL", "Division of Corporation Finance\nThe financial statements, e.g. note 3,000: relational."),
+            ("train", 5, "CL", "Division of Corporation Finance\nThe financial statements, e.g. 3,000: relational."),
             ("train", 6, "UU", ""),
-            ("train", 7, "UU", " \t\n \x1f"),
+            ("train", 7, "UU", " \t\n\u2003\x1f"),
             ("train", 8, "UU", "Hello"),
-            ("train", 9, "rl ", "﻿Café naïve ΛΟΓΟΣ İstanbul 報告 📎 ﬁling “ponies” hopping’s <page> &amp; a_b"),
+            ("train", 9, "rl ", "\ufeffCafé naïve ΛΟΓΟΣ İstanbul 報告 📎 ﬁling “ponies” hopping’s <page> &amp; a_b"),
             ("train", 10, "", "from taking any action or any person under a defense in any proceeding initiated by"),
             ("train", 11, None, "An unlabelled letter from the chief financial officer, the end."),
             ("train", 12, "LONG", "word " * 7000),

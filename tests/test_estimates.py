@@ -51,11 +51,13 @@ def test_quantiles_are_exact_with_a_hot_value_and_crowded_bands(spark):
     counts = distributions.value_counts(spark.createDataFrame(rows, "name string, size double"), ["size"], ["name"])
     shares = {"least": 0.0, "q30": 0.3, "median": 0.5, "q99": 0.99, "most": 1.0}
     found = {name: values for name, *values in rows_of(distributions.quantiles(counts, shares), "name", *shares)}
-    assert found == {name: pytest.approx(np.quantile(sample, list(shares.values()))) for name, sample in samples.items()}
+    for name, sample in samples.items():
+        assert found[name] == pytest.approx(np.quantile(sample, list(shares.values())), rel=1e-12)
 
 
 def test_density_curves_per_category(spark, data_dir):
-    assert_true_curves(exploration.feature_density_curves(spark, data_dir), size_values(data_dir, "category"), ["category"])
+    curves = exploration.feature_density_curves(spark, data_dir)
+    assert_true_curves(curves, size_values(data_dir, "category"), ["category"])
 
 
 def test_density_curves_of_the_corpus(spark, data_dir):
@@ -81,7 +83,8 @@ def test_vocabulary_sizes_are_within_five_percent(spark, data_dir):
             FROM (SELECT *, $treebank_tokens(body) AS tokens FROM letter_files WHERE body IS NOT NULL)
         ) GROUP BY ALL
     """
-    exact = {origin: counts for origin, *counts in map(dict.values, run_sql(data_dir, sql.complete(statement)).to_pylist())}
+    counted = run_sql(data_dir, sql.complete(statement)).to_pylist()
+    exact = {origin: counts for origin, *counts in map(dict.values, counted)}
     found = {origin: counts for origin, *counts in ngrams.approx_vocabulary_size(spark, data_dir).collect()}
     assert found.keys() == exact.keys()
     for origin, counts in found.items():

@@ -1,4 +1,6 @@
+from collections import Counter
 from dataclasses import replace
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +52,8 @@ def test_dense_gradients():
 def test_recurrent_gradients(learned, cell, both_ways):
     network = Recurrent(cell=cell, both_ways=both_ways, units=4, hidden=6, vectors=WordVectors.share(learned, 3))
     ids = [[1, 2, 3, 9, 4], [5, 6], [2, 2], []]
-    assert_true_gradients(network, pa.record_batch({"word_ids": ids, "rare_words": [None] * 4, "label": [0, 1, 2, 0]}), 3)
+    batch = pa.record_batch({"word_ids": ids, "rare_words": [None] * 4, "label": [0, 1, 2, 0]})
+    assert_true_gradients(network, batch, 3)
 
 
 @pytest.mark.parametrize("cell", ["lstm", "gru"])
@@ -59,7 +62,8 @@ def test_recurrent_networks_learn_word_order(spark, learned, cell):
     ids = "concat(if(id % 2 = 0, array(1, 2), array(2, 1)), array_repeat(3, int(id % 7))) AS word_ids"
     rows = spark.range(1500).selectExpr("'train' AS split", "id AS pk_id", "int(id % 2) AS label", ids)
     rows = vectors.with_rare_words(rows, learned)
-    model = Recurrent(cell=cell, dropout=0.0, passes=6, vectors=vectors).fit(TrainingSet(rows.where("pk_id < 1200"), 3, 2))
+    network = Recurrent(cell=cell, dropout=0.0, passes=6, vectors=vectors)
+    model = network.fit(TrainingSet(rows.where("pk_id < 1200"), 3, 2))
     assert accuracy(model, rows.where("pk_id >= 1200")) == 1
 
 
@@ -72,7 +76,8 @@ def test_training_in_segments_is_repeatable_and_survives_saving(spark, tmp_path,
         "array(id % 2, 2 + id div 2 % 2) AS indices",
         "array(1D, 1D) AS values",
     )
-    network, train = SelfNormalizing(dropout=0.0, learning_rate=0.01, passes=2), TrainingSet(rows.where("pk_id < 3600"), 4, 2)
+    network = SelfNormalizing(dropout=0.0, learning_rate=0.01, passes=2)
+    train = TrainingSet(rows.where("pk_id < 3600"), 4, 2)
     network.fit(train).save(str(tmp_path / "model"))
     model = NetworkModel.load(spark, str(tmp_path / "model"), network)
     again = network.fit(replace(train, rows=train.rows.repartition(3)))
@@ -84,13 +89,26 @@ def test_training_in_segments_is_repeatable_and_survives_saving(spark, tmp_path,
 def test_words_beyond_the_broadcast_head_get_their_vectors_too(spark, learned, monkeypatch, head_words):
     monkeypatch.setattr(embeddings, "SHARED_VECTOR_BYTES", head_words * 12)
     vectors, letters = WordVectors.share(learned, 3), [[6, 1, 3, 6, 9], [2], [], [9]]
-    rows = spark.createDataFrame([("train", *row) for row in enumerate(letters)], "split string, pk_id long, word_ids array<int>")
+    schema = "split string, pk_id bigint, word_ids array<int>"
+    rows = spark.createDataFrame([("train", *row) for row in enumerate(letters)], schema)
     means = vectors.with_rare_words(rows, learned).select("pk_id", vectors.mean())
     expected = [VECTORS[[5, 0, 2, 5]].sum(axis=0) / 5, VECTORS[1], np.zeros(3), np.zeros(3)]
     assert vectors.head_words == head_words
     assert np.allclose([mean for _, mean in rows_of(means)], expected)
 
 
+def test_neighbours_are_counted_within_a_letter_and_its_window(spark):
+    letters = [[1, 2, 3, 1, 9, 2], [], [2], [3, 8], [1, 1]]
+    expected = Counter()
+    for ids in letters:
+        for (here, word), (there, other) in permutations(enumerate(ids), 2):
+            if word <= 3 and abs(here - there) <= 3:
+                expected[word, other - 1 if other <= 2 else 2 + other % 2] += 4 - abs(here - there)
+    rows = spark.createDataFrame([(ids,) for ids in letters], "word_ids array<int>").coalesce(2)
+    counts = WordEmbedding(window=3, contexts=4).neighbour_counts(rows, learned=3).collect()
+    assert {(word, at): n for word, indices, values in counts for at, n in zip(indices, values)} == expected
+
+
 def test_words_with_like_neighbours_lie_close(spark):
     lines = [f"feed the {animal} some hay" for animal in ("cow", "goat", "horse")] * 5
     lines += [f"pay a {sum_} by wire" for sum_ in ("fee", "fine", "tax")] * 5 + ["alone"] * 5 + ["rare words"] * 4

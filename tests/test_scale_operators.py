@@ -23,7 +23,8 @@ def many_partitions(spark):
 @pytest.fixture
 def letters(spark):
     """Half of them are of one category."""
-    columns = ["'train' AS split", "id * 7919 % 1000 - 500 AS pk_id", "if(id % 2 = 0, 'hot', string(id % 5)) AS category"]
+    category = "if(id % 2 = 0, 'hot', string(id % 5)) AS category"
+    columns = ["'train' AS split", "id * 7919 % 1000 - 500 AS pk_id", category]
     return spark.range(1000).selectExpr(columns)
 
 

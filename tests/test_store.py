@@ -15,7 +15,8 @@ def store(spark, config):
 
 
 def features(spark, **values):
-    return spark.range(2).selectExpr("'train' AS split", "id AS pk_id").withColumns({k: F.lit(v) for k, v in values.items()})
+    letters = spark.range(2).selectExpr("'train' AS split", "id AS pk_id")
+    return letters.withColumns({name: F.lit(value) for name, value in values.items()})
 
 
 def test_saving_again_replaces_a_table_even_while_it_is_read(spark, store):
@@ -76,7 +77,8 @@ def test_features_of_two_versions_attach_by_key(spark, store):
 def test_feature_check_finds_gaps_repeats_and_nulls(spark):
     sound = features(spark, size=1)
     check_one_value_per_letter(sound, 2)
-    for faulty in (sound.limit(1), sound.withColumn("pk_id", F.lit(0)), sound.withColumn("size", F.nullifzero("pk_id"))):
+    repeated, unknown = sound.withColumn("pk_id", F.lit(0)), sound.withColumn("size", F.nullifzero("pk_id"))
+    for faulty in (sound.limit(1), repeated, unknown):
         with pytest.raises(ValueError, match="one value for each"):
             check_one_value_per_letter(faulty, 2)
 

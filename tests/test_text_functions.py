@@ -68,7 +68,7 @@ def test_tokenizer_examples(spark):
 
 
 def test_tokenizer_agrees_with_a_character_scan(spark):
-    pieces = [*"ab1nN_é📎.-,:'\"(<;’ \n\x1f\x85 ​", "n't", "'s", "'LL", "'ve", "'ſ", "..", "''"]
+    pieces = [*"ab1nN_é📎.-,:'\"(<;’ \n\x1f\x85 \u200b", "n't", "'s", "'LL", "'ve", "'ſ", "..", "''"]
     texts = random_texts(pieces, 30_000, 9)
     assert evaluate(spark, tokenize, texts) == [scan_tokens(text) for text in texts]
 
@@ -110,7 +110,7 @@ def test_joined_stems_keep_empty_and_null_rows_apart(spark):
 
 
 def test_raw_features_agree_with_python(spark):
-    texts = random_texts(["\n", "1", "01", ".", " ", " ", "\x1c", "​", "A", "é", "📎", "\n1. a", "\n2.\nB"], 3000, 12)
+    texts = random_texts(["\n", "1", "01", ".", " ", " ", "\x1c", "\u200b", "A", "é", "📎", "\n1. a", "\n2.\nB"], 3000, 12)
     numbers = [re.findall(r"\n([0-9]{1,2})\.\s[a-zA-Z]", text) for text in texts]
     expected = {
         "letter_length": [len(text) for text in texts],

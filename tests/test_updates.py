@@ -46,7 +46,8 @@ def stop_before_committing(monkeypatch, output: str) -> None:
 
 def test_merging_again_changes_nothing(spark, data_dir, config, store):
     assert rows_of(upsert_letters(spark, data_dir, config)) == rows_of(upsert_letters(spark, data_dir, config))
-    assert rows_of(store.load("quarantine/unmerged_arrivals"), "arrival_id", "reason") == [(6, "no_body"), (7, "unknown_split")]
+    rejected = rows_of(store.load("quarantine/unmerged_arrivals"), "arrival_id", "reason")
+    assert rejected == [(6, "no_body"), (7, "unknown_split")]
 
 
 def test_merging_in_two_steps_equals_merging_at_once(spark, tmp_path, data_dir, config):
@@ -80,7 +81,8 @@ def test_refresh_writes_the_next_version_only(spark, tmp_path, data_dir, config,
     refresh_raw_features(spark, data_dir, config)
     refreshed = store.at("v4").load_features(*RAW_FEATURES)
     assert rows_of(refreshed) == rows_of(add_features(store.load("letters")), *refreshed.columns)
-    assert_same_rows(store.load_features(*RAW_FEATURES).toArrow(), run_sql(data_dir, sql.statement("raw_feature_extraction")))
+    as_loaded = run_sql(data_dir, sql.statement("raw_feature_extraction"))
+    assert_same_rows(store.load_features(*RAW_FEATURES).toArrow(), as_loaded)
 
 
 def test_a_stopped_feature_build_resumes(spark, data_dir, config, store, monkeypatch):
@@ -103,7 +105,8 @@ def test_the_workflow_redoes_only_what_is_missing_or_changed(spark, tmp_path, da
     report = classification_workflow(spark, data_dir, config).toPandas()
     assert [path.rsplit("/", 2)[0] for path in finished() - before] == ["runs/naive_bayes/count"]
 
-    classes = run_sql(data_dir, sql.statement("naive_bayes_training")).to_pandas().query("support > 0").groupby("vector_set")
+    expected = run_sql(data_dir, sql.statement("naive_bayes_training")).to_pandas()
+    classes = expected.query("support > 0").groupby("vector_set")
     found = report.query("model == 'naive_bayes'").set_index("vector_set").sort_index()
     assert len(report) == 7
     assert found["accuracy"].tolist() == pytest.approx((classes["correct"].sum() / classes["support"].sum()).tolist())

@@ -54,7 +54,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     parser.add_argument("data_dir", help="folder of Parquet tables, or of CSV listings and text files")
     parser.add_argument("--store", help="root of the feature store; by default a new folder in spark.checkpoint.dir")
     parser.add_argument("--version", default=DEFAULTS.store_version, help="store version (default: %(default)s)")
-    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="as in random_forest.trees=100")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="e.g. random_forest.trees=50")
     parser.add_argument("--output", help="new folder to write the result to as Parquet, instead of showing its start")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     return parser

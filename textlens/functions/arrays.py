@@ -17,6 +17,10 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def first_largest(values: Column) -> Column:
     """Zero-based position of the largest element, the first on ties."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

@@ -26,7 +26,8 @@ WITH plural AS (
     SELECT token, if(base != word AND $syllable_measure(base) > 0, base || rules[word[len(base) + 1:]], word) AS word
     FROM (SELECT *, MAP {
         'icate': 'ic', 'ative': '', 'alize': 'al', 'iciti': 'ic', 'ical': 'ic', 'ful': '', 'ness': ''
-    } AS rules, regexp_replace(word, '(' || array_to_string(map_keys(rules), '|') || ')$', '') AS base FROM double_suffix)
+    } AS rules, regexp_replace(word, '(' || array_to_string(map_keys(rules), '|') || ')$', '') AS base
+    FROM double_suffix)
 ), residue AS (
     SELECT token, if($syllable_measure(base) > 1 AND word NOT SIMILAR TO '.*[^st]ion', base, word) AS word
     FROM (SELECT *, regexp_replace(

@@ -34,7 +34,7 @@ def to_dense(batch: pa.RecordBatch, width: int, dtype: type = np.float64) -> np.
 
 
 def _counted(cells: np.ndarray, row_count: int, width: int, weigh: Callable) -> pa.Array:
-    """Vectors from one number `row * width + column` per occurrence; `weigh` turns rows, columns and counts to values."""
+    """Vectors from one number `row * width + column` per occurrence; `weigh(rows, columns, counts)` gives values."""
     cells, counts = np.unique(cells, return_counts=True)
     offsets = np.searchsorted(cells, np.arange(row_count + 1) * width)
     rows = np.repeat(np.arange(row_count), np.diff(offsets))

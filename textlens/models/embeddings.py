@@ -5,7 +5,9 @@ Goldberg, "Neural word embedding as implicit matrix factorization", 2014). Doing
 a projection, and keeps the vocabulary in a table; Spark ML's Word2Vec copies all vectors to every task and back.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +15,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.arrays import bind, constant
+from textlens.functions.arrays import array_sum, bind, constant
+from textlens.functions.sparse import row_numbers
 from textlens.operators.projection import principal_axes
 from textlens.operators.sequences import PADDING
+from textlens.operators.summation import slices
 from textlens.operators.vectorizers import CELLS
 from textlens.session import checkpoint
 from textlens.sources.schemas import BY_LETTER, KEY
@@ -25,6 +29,7 @@ CONTEXT_SMOOTHING = 0.75
 # Each word is moved this far in a direction of its own, so that words with equal neighbours, or none, stay distinct.
 OWN_OFFSET = 0.01
 SHARED_VECTOR_BYTES = 64 * 2**20
+LETTERS_AT_A_TIME = 4096
 
 
 def _scaled_to(vector: Column, length: float) -> Column:
@@ -41,37 +46,50 @@ class WordEmbedding:
     least_occurrences: int = 5
     contexts: int = 512
 
-    def _neighbour_counts(self, sequences: DataFrame, learned: int) -> DataFrame:
-        """A sparse vector of context counts per word with an id up to `learned`. Nearer neighbours count more."""
-        shifted = sequences.selectExpr("word_ids", f"explode(sequence(-{self.window}, {self.window})) AS shift")
-        words, neighbours = (f"slice(word_ids, 1 + greatest({sign}shift, 0), size(word_ids) - abs(shift))" for sign in "-+")
-        pairs = shifted.where("shift != 0 AND abs(shift) < size(word_ids)").selectExpr(
-            f"{self.window + 1} - abs(shift) AS weight", f"inline(arrays_zip({words}, {neighbours})) AS (word_id, other)"
-        )
+    def _count_in_batches(self, learned: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Inside a task: there are ten pairs per word, so they are added up as numbers before they become rows."""
         half = self.contexts // 2
-        cell = F.expr(f"word_id * {self.contexts}L + if(other <= {half}, other - 1, {half} + other % {half}) AS cell")
-        counts = pairs.where(F.col("word_id") <= learned).groupBy(cell).agg(F.expr("double(sum(weight)) AS value"))
-        cells = counts.selectExpr(f"int(cell div {self.contexts}) AS word_id", f"cell % {self.contexts} AS context", "value")
-        cells = cells.groupBy("word_id")
-        cells = cells.agg(F.expr("sort_array(collect_list(struct(context, value))) AS cells"))
-        return checkpoint(cells.selectExpr("word_id", "cells.context AS indices", "cells.value AS values"))
+        for letters in slices(batches, LETTERS_AT_A_TIME):
+            rows, ids = row_numbers(letters["word_ids"]), letters["word_ids"].flatten().to_numpy().astype(np.int64)
+            contexts = np.where(ids <= half, ids - 1, half + ids % half)
+            pairs = []
+            for distance in range(1, self.window + 1):
+                left = np.flatnonzero(rows[distance:] == rows[:-distance])
+                for word, neighbour in ((left, left + distance), (left + distance, left)):
+                    cells = (ids[word] * self.contexts + contexts[neighbour])[ids[word] <= learned]
+                    pairs.append(cells * self.window + (self.window - distance))
+            cells, nearness = np.divmod(np.sort(np.concatenate(pairs)), self.window)
+            firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+            yield pa.record_batch({"cell": cells[firsts], "weight": np.add.reduceat(nearness + 1, firsts)})
+
+    def neighbour_counts(self, sequences: DataFrame, learned: int) -> DataFrame:
+        """A sparse vector of context counts per word with an id up to `learned`. Nearer neighbours count more."""
+        count = partial(self._count_in_batches, learned)
+        parts = sequences.select("word_ids").mapInArrow(count, "cell bigint, weight bigint")
+        cells = parts.groupBy("cell").agg(F.expr("double(sum(weight)) AS value"))
+        vector = F.expr(f"sort_array(collect_list(struct(cell % {self.contexts} AS context, value))) AS vector")
+        words = cells.groupBy(F.expr(f"int(cell div {self.contexts}) AS word_id")).agg(vector)
+        return checkpoint(words.selectExpr("word_id", "vector.context AS indices", "vector.value AS values"))
 
     def _mutual_information(self, counts: DataFrame) -> DataFrame:
+        """How much likelier than by chance each context is, as a logarithm cut off at 0; each word at length 1."""
         totals = dict(counts.selectExpr(CELLS).groupBy("term_index").sum("value").collect())
         smoothed = [totals.get(context, 0) ** CONTEXT_SMOOTHING for context in range(self.contexts)]
-        shares = constant([count / (sum(smoothed) or 1) for count in smoothed], "array<double>")
-        positive = bind(
-            F.aggregate("values", F.lit(0.0), lambda total, count: total + count),
-            lambda total: F.zip_with("indices", "values", lambda i, n: F.greatest(F.log(n / total / shares[i]), F.lit(0))),
-        )
-        return checkpoint(counts.withColumn("values", bind(positive, lambda vector: _scaled_to(vector, 1))))
+        chances = constant([count / (sum(smoothed) or 1) for count in smoothed], "array<double>")
+
+        def positive_logs(total: Column) -> Column:
+            return F.zip_with("indices", "values", lambda at, n: F.greatest(F.log(n / total / chances[at]), F.lit(0)))
+
+        logs = bind(array_sum(F.col("values")), positive_logs)
+        return checkpoint(counts.withColumn("values", bind(logs, lambda vector: _scaled_to(vector, 1))))
 
     def fit(self, sequences: DataFrame, word_index: DataFrame) -> DataFrame:
         """`word_id` and `embedding` of each word that is frequent enough. Entries have a mean square of about 1."""
         words = word_index.where(F.col("occurrences") >= self.least_occurrences).select("word_id")
         profiles = self._mutual_information(self._neighbour_counts(sequences, words.count()))
         axes = principal_axes(profiles, self.contexts, self.size)
-        placed = words.join(profiles.select("word_id", axes.coordinates().alias("place")), "word_id", "left")
+        places = profiles.select("word_id", axes.coordinates().alias("place"))
+        placed = words.join(places.hint("merge"), "word_id", "left")
         place = F.coalesce(_scaled_to(F.col("place"), self.size**0.5), F.array_repeat(F.lit(0.0), self.size))
         moved = F.transform(place, lambda x, axis: x + F.xxhash64("word_id", axis) * (OWN_OFFSET / 2**63))
         return placed.select("word_id", moved.cast("array<float>").alias("embedding"))
@@ -112,13 +130,15 @@ class WordVectors:
     def with_rare_words(self, sequences: DataFrame, embeddings: DataFrame) -> DataFrame:
         """Add `rare_words`: the ids beyond the head that a letter uses, ascending, with their vectors."""
         if self.learned_words == self.head_words:
-            return sequences.withColumn("rare_words", constant([], "array<struct<word_id: int, embedding: array<float>>>"))
+            none = constant([], "array<struct<word_id: int, embedding: array<float>>>")
+            return sequences.withColumn("rare_words", none)
         rare = f"array_distinct(filter(word_ids, id -> id > {self.head_words} AND id <= {self.learned_words}))"
         used = sequences.selectExpr(*KEY, f"explode({rare}) AS word_id").join(embeddings, "word_id")
-        listed = used.groupBy(BY_LETTER).agg(F.expr("sort_array(collect_list(struct(word_id, embedding))) AS rare_words"))
+        rare_words = F.expr("sort_array(collect_list(struct(word_id, embedding))) AS rare_words")
+        listed = used.groupBy(BY_LETTER).agg(rare_words)
         return sequences.join(listed, BY_LETTER, "left")
 
-    def of_letters(self, batch: pa.RecordBatch):
+    def of_letters(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         """Inside a task: for each row, the matrix of its words' vectors."""
         for ids, rare in zip(batch["word_ids"], batch["rare_words"]):
             ids = ids.values.to_numpy()

@@ -12,9 +12,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.functions.arrays import constant
+from textlens.functions.arrays import array_sum, constant
 from textlens.models.training import TrainingSet
 from textlens.operators.joins import Dictionary
+from textlens.operators.vectorizers import CELLS_OR_NULL
 from textlens.session import checkpoint, concurrently
 from textlens.sources import files
 
@@ -35,7 +36,7 @@ class NaiveBayes:
         """Fit one model; or several in the same pass, if a column `variant` tells which of them a row belongs to."""
         rows = _with_variant(train.rows)
         sums = TrainingSet(rows, train.width, train.classes).class_sums(VARIANT)
-        mass = F.expr("sum(aggregate(values, 0D, (total, value) -> total + value)) AS mass")
+        mass = F.sum(array_sum(F.col("values"))).alias("mass")
         classes = rows.groupBy(VARIANT, "label").agg(F.count("*").alias("letters"), mass)
         sums, classes = concurrently(rows.sparkSession, [lambda: checkpoint(sums), classes.collect])
         letters, masses = ([[0] * train.classes for _ in range(variants)] for _ in range(2))
@@ -70,20 +71,18 @@ class NaiveBayesModel:
     def _log_terms(self) -> list[list[dict | None]]:
         """Per variant and class: its log share, and the log likelihood of an unseen column. None if it is absent."""
         return [
-            [
-                {"prior": math.log(count / sum(counts)), "unseen": -math.log(max(mass / self.smoothing + self.width, 1))}
-                if count
-                else None
-                for count, mass in zip(counts, masses)
-            ]
+            [self._class_terms(count / sum(counts), mass) if count else None for count, mass in zip(counts, masses)]
             for counts, masses in zip(self.letters, self.masses)
         ]
 
+    def _class_terms(self, share: float, mass: float) -> dict[str, float]:
+        return {"prior": math.log(share), "unseen": -math.log(mass / self.smoothing + max(self.width, 1))}
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Posterior probabilities in place of each vector. The other columns must identify the row."""
         kept = rows.drop("indices", "values").columns
         identity = list(dict.fromkeys([*kept, VARIANT]))
-        cells = _with_variant(rows).selectExpr(*identity, "inline_outer(arrays_zip(indices, values)) AS (term_index, value)")
+        cells = _with_variant(rows).selectExpr(*identity, CELLS_OR_NULL)
         gains = ", ".join(f"coalesce(sum(value * gains[{label}]), 0)" for label in range(len(self.letters[0])))
         evidence = self._gains.attach(cells.selectExpr(*identity, self._slot, "value")).groupBy(identity)
         evidence = evidence.agg(

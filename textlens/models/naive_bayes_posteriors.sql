@@ -1,4 +1,4 @@
--- Naive Bayes for several runs. The input has one row per run and letter: run, width, smoothing, split, pk_id, category,
+-- Naive Bayes for several runs. The input has a row per run and letter: run, width, smoothing, split, pk_id, category,
 -- `cells` (a list of term_index and value) and whether it `trains` the run's model. The other letters are predicted.
 WITH cell AS (SELECT * EXCLUDE (cells), unnest(cells, recursive := true) FROM $input),
 sums AS (SELECT run, category AS class, term_index, sum(value) AS s FROM cell WHERE trains GROUP BY ALL),
@@ -8,7 +8,8 @@ classes AS (
     LEFT JOIN (SELECT run, class, sum(s) AS t FROM sums GROUP BY ALL) USING (run, class)
 ),
 evidence AS (
-    SELECT run, split, pk_id, class, sum(value * ln((coalesce(s, 0) + smoothing) / (t + smoothing * width))) AS likelihood
+    SELECT run, split, pk_id, class,
+        sum(value * ln((coalesce(s, 0) + smoothing) / (t + smoothing * width))) AS likelihood
     FROM cell JOIN classes USING (run) LEFT JOIN sums USING (run, class, term_index)
     WHERE NOT trains GROUP BY ALL
 ),

@@ -41,7 +41,7 @@ class DenseColumns(SavableStage):
 
 
 class ChosenColumns(SavableStage):
-    """Some columns of the vector, dense. Trees store a bin for every cell, so they can't be given a whole vocabulary."""
+    """Some columns of the vector, dense. Trees store a bin for every cell, so they can't take a whole vocabulary."""
 
     columns = Param(Params._dummy(), "columns", "indices of the chosen columns")
 
@@ -51,7 +51,8 @@ class ChosenColumns(SavableStage):
         shares = {label: size / train.size for label, size in enumerate(train.class_sizes) if size}
         total = " + ".join(f"sums[{label}]" for label in shares)
         squares = " + ".join(f"pow(sums[{label}], 2) / {share}D" for label, share in shares.items())
-        ranked = train.class_sums().selectExpr("term_index", f"float(try_divide({squares}, {total}) - ({total})) AS chi2")
+        statistic = f"float(try_divide({squares}, {total}) - ({total})) AS chi2"
+        ranked = train.class_sums().selectExpr("term_index", statistic)
         best = collect_first(ranked, [F.desc("chi2"), "term_index"], count)
         return cls(columns=sorted(column["term_index"] for column in best) or [0])
 

@@ -47,7 +47,7 @@ class TopicModel:
 
 
 def topic_shares(model: LocalLDAModel, vectors: DataFrame) -> DataFrame:
-    """Each letter's number of `terms`, its `topics` and its `top_topic`. Without terms all topics get the same share."""
+    """Each letter's number of `terms`, its `topics` and its `top_topic`. Without terms all shares are equal."""
     inferred = model.transform(AllColumns(width=model.vocabSize()).transform(vectors))
     even = F.array_repeat(F.lit(1 / model.getK()), model.getK())
     topics = F.when(F.size("indices") > 0, vector_to_array(F.col("topics"))).otherwise(even)

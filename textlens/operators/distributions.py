@@ -56,7 +56,10 @@ def quantiles(counts: DataFrame, shares: dict[str, float]) -> DataFrame:
     bands = banded.groupBy(*groups, "band").agg(F.sum("letters").alias("in_band"))
     group = Window.partitionBy(groups)
     bands = bands.withColumns(
-        {"total": F.sum("in_band").over(group), "below": F.sum("in_band").over(group.orderBy("band")) - F.col("in_band")}
+        {
+            "total": F.sum("in_band").over(group),
+            "below": F.sum("in_band").over(group.orderBy("band")) - F.col("in_band"),
+        }
     )
     wanted = bands.where(" OR ".join(f"({at} > below - 1 AND {at} < below + in_band)" for at in positions.values()))
     within_band = Window.partitionBy(*groups, "band").orderBy("value")

@@ -46,7 +46,7 @@ def classification_report(predictions: DataFrame) -> DataFrame:
     }
     classes = line("class", "category", MEASURES, "{}")
     totals = ", ".join(line("summary", f"'{name}'", measures, "sum({})") for name, measures in summaries.items())
-    lines = class_metrics(predictions).selectExpr(f"concat(sort_array(collect_list({classes})), array({totals})) AS lines")
+    lines = class_metrics(predictions).selectExpr(f"sort_array(collect_list({classes})) || array({totals}) AS lines")
     return lines.selectExpr("inline(lines)").where("support IS NOT NULL")
 
 
@@ -65,6 +65,7 @@ def format_report(title: str, report: Sequence[Row]) -> str:
 def confusion(predictions: DataFrame, categories: list[str]) -> DataFrame:
     """`letters` for every ordered pair of `categories`, and their `share` of the letters with that label."""
     counts = predictions.groupBy("category", "predicted").agg(F.count("*").alias("letters"))
-    labels = predictions.sparkSession.range(1).select(F.explode(constant(categories, "array<string>")).alias("category"))
-    filled = fill_categories(counts.unionByName(labels, allowMissingColumns=True), ["category"], categories, "predicted")
+    labels = predictions.sparkSession.tvf.explode(constant(categories, "array<string>")).toDF("category")
+    every_label = counts.unionByName(labels, allowMissingColumns=True)
+    filled = fill_categories(every_label, ["category"], categories, "predicted")
     return filled.withColumn("share", ratio_or_zero("letters", F.sum("letters").over(Window.partitionBy("category"))))

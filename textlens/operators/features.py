@@ -103,9 +103,9 @@ def check_one_value_per_letter(features: DataFrame, letter_count: int) -> None:
 def match_phrase_lists(texts: DataFrame, phrase_lists: Mapping[str, list[str]]) -> DataFrame:
     """One row per text and list, with how many of the list's lower-case phrases the body contains."""
     lists = constant(dict(phrase_lists), "map<string, array<string>>")
-    matches = bind(
-        F.lower("body"),
-        lambda body: F.transform_values(lists, lambda _, phrases: F.size(F.filter(phrases, lambda p: body.contains(p)))),
-    )
-    matched = texts.select(*KEY, F.explode(matches).alias("feature", "matched"))
+
+    def count_held(body: Column) -> Column:
+        return F.transform_values(lists, lambda _, phrases: F.size(F.filter(phrases, lambda p: body.contains(p))))
+
+    matched = texts.select(*KEY, F.explode(bind(F.lower("body"), count_held)).alias("feature", "matched"))
     return matched.withColumn("present", F.col("matched") > 0)

@@ -17,6 +17,7 @@ HIT_COUNTS = {
     "most_freq_bgs_count": ("bigram", "top"),
     "less_freq_bgs_count": ("bigram", "bottom"),
 }
+BIGRAM_WORDS = ["substring_index(term, ' ', 1) AS w1", "substring_index(term, ' ', -1) AS w2"]
 # 2^14 registers give a distinct count a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # Frequent-item sketches are first merged in this many groups, so that no task receives one from every partition.
@@ -75,8 +76,8 @@ def count_words_and_texts(texts: DataFrame) -> DataFrame:
 def count_bigrams_by_category(letters: DataFrame) -> DataFrame:
     """Occurrences of each bigram of the lower-cased bodies in each category, and the letters that hold it."""
     tokens = _with_tokens(letters.where("category IS NOT NULL").withColumn("body", F.lower("body")))
-    words = ["substring_index(term, ' ', 1) AS w1", "substring_index(term, ' ', -1) AS w2"]
-    return _tally(tokens, ngrams(F.col("tokens"), 2), "category").selectExpr("category", *words, "occurrences", "letters")
+    counts = _tally(tokens, ngrams(F.col("tokens"), 2), "category")
+    return counts.selectExpr("category", *BIGRAM_WORDS, "occurrences", "letters")
 
 
 def revise_word_counts(counts: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
@@ -98,7 +99,9 @@ def extremes(words: DataFrame, bigrams: DataFrame, word_count: int, bigram_count
     orders = {"top": [F.desc("occurrences"), "w1", "w2"], "bottom": ["occurrences", F.desc("w1"), F.desc("w2")]}
     lists = []
     for side, order in orders.items():
-        ends = [rows.orderBy(order).limit(size).withColumn("kind", F.lit(kind)) for kind, (rows, size) in tables.items()]
+        ends = [
+            rows.orderBy(order).limit(size).withColumn("kind", F.lit(kind)) for kind, (rows, size) in tables.items()
+        ]
         placed = first_in_each(reduce(DataFrame.union, ends), ["kind"], order, max(word_count, bigram_count))
         lists.append(placed.select("kind", F.lit(side).alias("side"), "place", "w1", "w2", "occurrences"))
     return reduce(DataFrame.union, lists)
@@ -156,7 +159,6 @@ def sketch_frequent_bigrams(texts: DataFrame, one_in: int) -> DataFrame:
     if total is None:
         return texts.sparkSession.createDataFrame([], "w1 string, w2 string, estimate bigint, total bigint")
     merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-    found = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (bigram, estimate)")
-    return found.where(F.col("estimate") >= -(-total // one_in)).selectExpr(
-        "substring_index(bigram, ' ', 1) AS w1", "substring_index(bigram, ' ', -1) AS w2", "estimate", f"{total}L AS total"
-    )
+    found = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (term, estimate)")
+    frequent = found.where(F.col("estimate") * one_in >= total)
+    return frequent.selectExpr(*BIGRAM_WORDS, "estimate", f"{total}L AS total")

@@ -50,5 +50,6 @@ def changed_letters(before: DataFrame, after: DataFrame) -> DataFrame:
     """Keys of the letters that two copies of the letter table don't hold in the same version. Reads no text."""
     versions = before.select(*KEY, *VERSION).unionByName(after.select(*KEY, *VERSION))
     version = F.struct(*VERSION)
-    compared = versions.groupBy(BY_LETTER).agg(((F.count("*") == 1) | (F.min(version) != F.max(version))).alias("changed"))
+    changed = (F.count("*") == 1) | (F.min(version) != F.max(version))
+    compared = versions.groupBy(BY_LETTER).agg(changed.alias("changed"))
     return broadcast_if_small(compared.where("changed").select(KEY))

@@ -26,6 +26,8 @@ from textlens.session import checkpoint, concurrently
 from textlens.sources.schemas import BY_LETTER, KEY
 
 CELLS = "inline(arrays_zip(indices, values)) AS (term_index, value)"
+# The same, with one row of nulls for an all-zero vector.
+CELLS_OR_NULL = "inline_outer(arrays_zip(indices, values)) AS (term_index, value)"
 
 
 @dataclass(frozen=True)
@@ -48,16 +50,16 @@ class Analyzer:
 
     def occurrences(self, texts: DataFrame, *carried: str) -> DataFrame:
         """One row per occurrence of a `term`. It is all generators, which Spark compiles, and no array lambdas."""
-        rows = texts.select(*carried, self.symbols().alias("symbols"))
+        rows, sizes = texts.select(*carried, self.symbols().alias("symbols")), self.sizes
         if self.characters:
             # Normalized text is ASCII, and as bytes it can be cut anywhere without being read from its start.
             encoded = rows.selectExpr(*carried, "binary(symbols) AS text")
             starts = encoded.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS at")
-            runs = [f"if(at + {size} <= length(text) + 1, string(substr(text, at, {size})), NULL)" for size in self.sizes]
+            runs = [f"if(at + {size - 1} > length(text), NULL, string(substr(text, at, {size})))" for size in sizes]
         else:
-            names = [f"w{place}" for place in range(max(self.sizes))]
+            names = [f"w{place}" for place in range(max(sizes))]
             starts = rows.select(*carried, windows(F.col("symbols"), len(names)).alias(*names))
-            runs = [" || ' ' || ".join(names[:size]) for size in self.sizes]
+            runs = [" || ' ' || ".join(names[:size]) for size in sizes]
         return starts.selectExpr(*carried, f"stack({len(runs)}, {', '.join(runs)}) AS term").where("term IS NOT NULL")
 
     def count_terms(self, texts: DataFrame) -> DataFrame:
@@ -138,7 +140,8 @@ def _commonest_terms(texts: DataFrame, analyzer: Analyzer, size: int) -> list[di
     """
     commonest = collect_first(analyzer.count_terms(texts), [F.desc("occurrences"), "term"], size)
     commonest.sort(key=lambda entry: entry["term"])
-    counter = TermWeights(analyzer=asdict(analyzer), factors={entry["term"]: 1 for entry in commonest}, unitLength=False)
+    ones = {entry["term"]: 1 for entry in commonest}
+    counter = TermWeights(analyzer=asdict(analyzer), factors=ones, unitLength=False)
     columns = counter.transform(texts).selectExpr(CELLS).groupBy("term_index")
     tallies = columns.agg(F.expr("count(*) AS letters"), F.expr("sum(bigint(value * value)) AS squares"))
     return [commonest[tally["term_index"]] | tally for tally in tallies.toArrow().to_pylist()]
@@ -158,7 +161,8 @@ def fit_scaled_counts(texts: DataFrame, analyzer: Analyzer, size: int) -> TermWe
     jobs = [partial(_commonest_terms, texts, analyzer, size), overall.first]
     tallies, (total, mean, spread) = concurrently(texts.sparkSession, jobs)
     factors = {t["term"]: total / (math.sqrt(total * t["squares"] - t["occurrences"] ** 2) or total) for t in tallies}
-    return TermWeights(analyzer=asdict(analyzer), factors=factors, unitLength=False, lineBreaks=[mean or 0, spread or 1])
+    line_breaks = [mean or 0, spread or 1]
+    return TermWeights(analyzer=asdict(analyzer), factors=factors, unitLength=False, lineBreaks=line_breaks)
 
 
 def full_vocabulary(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -169,7 +173,8 @@ def full_vocabulary(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
 def count_cells(texts: DataFrame, analyzer: Analyzer, vocabulary: DataFrame) -> DataFrame:
     """One row per letter and vocabulary term that it holds, with the term's `occurrences` in it."""
     found = Dictionary(vocabulary, "term", uses="occurrences").attach(analyzer.occurrences(texts, *KEY))
-    return found.dropna(subset="term_index").groupBy(*BY_LETTER, "term", "term_index").agg(F.expr("int(count(*)) AS occurrences"))
+    cells = found.dropna(subset="term_index").groupBy(*BY_LETTER, "term", "term_index")
+    return cells.agg(F.expr("int(count(*)) AS occurrences"))
 
 
 def count_vectors(texts: DataFrame, analyzer: Analyzer, vocabulary: DataFrame) -> DataFrame:
@@ -200,4 +205,5 @@ def prepend_flags(vectors: VectorSet, flags: list[str]) -> tuple[VectorSet, Data
             "values": F.concat(F.array_repeat(F.lit(1.0), len(flags)), "values"),
         }
     )
-    return VectorSet(extended.drop(*flags), offset + vectors.width), vectors.rows.where(~known).drop("indices", "values")
+    rejected = vectors.rows.where(~known).drop("indices", "values")
+    return VectorSet(extended.drop(*flags), offset + vectors.width), rejected

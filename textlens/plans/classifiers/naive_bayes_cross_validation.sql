@@ -7,7 +7,8 @@ WITH examples AS (
     ) letters, range(5) folds(fold), (VALUES (0.01), (0.10), (1.00)) settings(setting)
 ),
 results AS (
-    SELECT run.setting AS smoothing, run.fold::INT AS fold, count(*) AS letters, count(*) FILTER (predicted = category) AS correct
+    SELECT run.setting AS smoothing, run.fold::INT AS fold, count(*) AS letters,
+        count(*) FILTER (predicted = category) AS correct
     FROM examples LEFT JOIN $naive_bayes_posteriors(examples) USING (run, pk_id, category) WHERE NOT trains GROUP BY ALL
 )
 SELECT *, rank() OVER (ORDER BY round(mean_accuracy, 12) DESC, smoothing DESC) = 1 AS best

@@ -147,7 +147,8 @@ class Corpus:
         tables = {WORD_FREQUENCIES: frequencies.words_of, BIGRAM_FREQUENCIES: frequencies.bigrams_of}
         if not any(self.stages.find(name, [self.origin]) for name in tables):
             pairs = checkpoint(frequencies.count_pairs(self.letters()))
-            concurrently(self.spark, [partial(self._save_table, name, partial(of, pairs)) for name, of in tables.items()])
+            saves = [partial(self._save_table, name, partial(derive, pairs)) for name, derive in tables.items()]
+            concurrently(self.spark, saves)
         words, bigrams = self.save_word_frequencies().read(), self.save_bigram_frequencies().read()
         return frequencies.extremes(words, bigrams, EXTREME_WORDS, EXTREME_BIGRAMS)
 
@@ -201,8 +202,9 @@ class Corpus:
         """TF-IDF is fitted on both splits, 'scaled_count' on the train letters alone."""
         if name != "scaled_count":
             return vectorizers.fit_tfidf(self.texts(), ANALYZERS[name], self.config.vocabulary_size)
-        analyzer = Analyzer((1, 2), shortest_word=2, stop_words=tuple(self.stop_words), opening=self.config.opening_length)
-        return vectorizers.fit_scaled_counts(self.texts().where("split = 'train'"), analyzer, self.config.vocabulary_size)
+        opening, train = self.config.opening_length, self.texts().where("split = 'train'")
+        analyzer = Analyzer(sizes=(1, 2), shortest_word=2, stop_words=tuple(self.stop_words), opening=opening)
+        return vectorizers.fit_scaled_counts(train, analyzer, self.config.vocabulary_size)
 
     def save_vectorizer(self, name: str) -> Snapshot:
         """`name` is one of VECTOR_SETS or 'scaled_count'."""
@@ -250,7 +252,7 @@ class Corpus:
         return self.stages.ensure("vectors/flags_count", [self.save_vectors("count"), list(flags)], build)
 
     def flagged_vectors(self) -> VectorSet:
-        """Count vectors behind indicators of MODEL_FLAGS. Test letters with a value unknown to training are left out."""
+        """Count vectors behind indicators of MODEL_FLAGS, without the test letters whose values training never saw."""
         saved = self.save_flagged_vectors()
         return VectorSet(saved.read(), saved.notes["width"])
 

@@ -122,7 +122,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str, config: Config
 
 
 def exploration_report(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
-    """Write the study's tables under `reports/` from the saved raw features; return the text flags' category profile."""
+    """Write the study's tables under `reports/`, and return how each text flag splits over the categories."""
     corpus = Corpus(spark, data_dir, config)
     corpus.save_raw_features()
     listings, letters = corpus.input.listings(), checkpoint(corpus.features(*RAW_FEATURES))

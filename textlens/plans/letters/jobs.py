@@ -35,7 +35,8 @@ def ingest_dataset_folder(spark: SparkSession, data_dir: str, config: Config = D
 def validate_dataset(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Report repeated, conflicting and unlabelled listing rows, shared ids, and missing, stray or empty files."""
     corpus = Corpus(spark, data_dir, config)
-    return corpus.store.save("reports/dataset_faults", find_faults(corpus.input.listings(), corpus.input.letter_files()))
+    faults = find_faults(corpus.input.listings(), corpus.input.letter_files())
+    return corpus.store.save("reports/dataset_faults", faults)
 
 
 def clean_letters(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
@@ -54,4 +55,5 @@ def label_encoding(spark: SparkSession, data_dir: str, config: Config = DEFAULTS
 def validation_holdout(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Tell which cleaned train letters networks are fitted on, and which last fifth only measures them."""
     train = Corpus(spark, data_dir, config).cleaned.where("split = 'train'")
-    return train.select("pk_id", "category", F.when(in_validation(train), "validation").otherwise("fit").alias("subset"))
+    subset = F.when(in_validation(train), "validation").otherwise("fit")
+    return train.select("pk_id", "category", subset.alias("subset"))

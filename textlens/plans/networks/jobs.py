@@ -57,7 +57,8 @@ def topic_network_classifier(spark: SparkSession, data_dir: str, config: Config
     """Predict each test letter with a feed-forward network that sees nothing but its topic shares."""
     corpus = Corpus(spark, data_dir, config)
     topics = corpus.save_topics()
-    shares = VectorSet(topics.read().selectExpr(*KEY, "topics AS values"), config.topics.topics).labelled_by(corpus.texts())
+    unlabelled = VectorSet(topics.read().selectExpr(*KEY, "topics AS values"), config.topics.topics)
+    shares = unlabelled.labelled_by(corpus.texts())
     name = runs.run_name("feed_forward", "topics")
     run = _run_network(corpus, name, shares, topics, config.topic_network, PipelineModel.load)
     return run.read().select("pk_id", "category", "predicted")
@@ -115,7 +116,9 @@ def stacking_ensemble(spark: SparkSession, data_dir: str, config: Config = DEFAU
 
     bases = dict(zip(inputs, concurrently(spark, [partial(base, *entry) for entry in inputs.values()])))
     prefixes = {"forest": "forest_", "network": "network_", "ensemble": ""}
-    named = [corpus.labels.name(F.col(f"{prefix}prediction")).alias(f"{prefix}predicted") for prefix in prefixes.values()]
+    named = [
+        corpus.labels.name(F.col(f"{prefix}prediction")).alias(f"{prefix}predicted") for prefix in prefixes.values()
+    ]
     predictions = checkpoint(stack(bases, config.stacking, STACKING_FOLDS).select("pk_id", "category", *named))
 
     def file(member: str) -> None:

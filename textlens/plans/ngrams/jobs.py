@@ -40,11 +40,12 @@ def top_bigrams_by_category(spark: SparkSession, data_dir: str, config: Config =
 
 
 def ngram_exploration(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
-    """Save the frequency tables, overall and by category, and as features each letter's hits among the extreme terms."""
+    """Save the frequency tables, overall and by category, and each letter's hits among the extreme terms."""
     corpus = Corpus(spark, data_dir, config)
 
     def save_hits() -> DataFrame:
-        return corpus.store.save(HIT_COUNTS, corpus.measured(corpus.hit_counter()).select(*KEY, *frequencies.HIT_COUNTS))
+        letters = corpus.measured(corpus.hit_counter())
+        return corpus.store.save(HIT_COUNTS, letters.select(*KEY, *frequencies.HIT_COUNTS))
 
     def save_by_category() -> DataFrame:
         return corpus.store.save("category_bigram_frequencies", frequencies.count_bigrams_by_category(corpus.letters()))

@@ -49,7 +49,8 @@ def parameters(learner: Learner) -> dict:
 def predict(corpus: Corpus, model: Model, rows: DataFrame) -> DataFrame:
     """`model.transform(rows)` with the name of the `predicted` category and that category's `probability`."""
     code = F.col("prediction")
-    return model.transform(rows).withColumns({"predicted": corpus.labels.name(code), "probability": F.get("scores", code)})
+    named = model.transform(rows).withColumn("predicted", corpus.labels.name(code))
+    return named.withColumn("probability", F.get("scores", code))
 
 
 def fit_and_predict(corpus: Corpus, learner: Learner, vectors: VectorSet) -> DataFrame:
@@ -101,7 +102,8 @@ def train(corpus: Corpus, model_name: str, feature_set: str) -> Snapshot:
         predicted = predict(corpus, model, vectors.split("test")).select(*KEY, "category", "predicted")
         if flagged:
             # Letters without a vector still count, as mistakes.
-            predicted = predicted.join(cleaned.read().where("split = 'test'"), [*BY_LETTER, "category"], "right").drop("file_type")
+            tested = cleaned.read().where("split = 'test'").select(*BY_LETTER, "category")
+            predicted = tested.join(predicted, tested.columns, "left")
         concurrently(corpus.spark, [partial(run.write, predicted), partial(model.save, run.part("model"))])
         file_report(run, run.read(), corpus.labels.names, parameters=parameters(learner), train_letters=examples.size)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.config import DEFAULTS, Config
+from textlens.functions.arrays import array_sum
 from textlens.models.topics import describe_topics
 from textlens.operators import projection
 from textlens.operators.vectorizers import count_cells, full_vocabulary
@@ -72,7 +73,7 @@ def vector_feature_extraction(spark: SparkSession, data_dir: str, config: Config
             F.expr(f"{vectors.width}L AS width"),
             F.expr("sum(size(values)) AS nonzeros"),
             F.expr("count_if(size(values) = 0) AS zero_vectors"),
-            F.expr("sum(aggregate(values, 0D, (total, value) -> total + value)) AS value_sum"),
+            F.sum(array_sum(F.col("values"))).alias("value_sum"),
         )
 
     return reduce(DataFrame.union, concurrently(spark, [partial(describe, name) for name in VECTOR_SETS]))

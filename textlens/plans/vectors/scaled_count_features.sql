@@ -1,7 +1,8 @@
 -- uses: cleaned_texts
 WITH kept AS (
     SELECT split, pk_id, list_filter(
-        regexp_extract_all(left(text_normalized, 15000), '\w+'), lambda word: len(word) > 1 AND NOT list_contains(stops, word)
+        regexp_extract_all(left(text_normalized, 15000), '\w+'),
+        lambda word: len(word) > 1 AND NOT list_contains(stops, word)
     ) AS words
     FROM cleaned_texts, (SELECT coalesce(list(word), []) AS stops FROM stop_words WHERE lang = 'english')
 ),

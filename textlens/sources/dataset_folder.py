@@ -39,7 +39,8 @@ class DatasetFolder(ParquetTables):
         )
         # The reader only notices faults in the fields that a query uses, so the verdict is made to use them all.
         fields = F.to_csv(F.struct("pk_id", *LISTING_FIELDS))
-        return train.unionByName(test).withColumn("malformed", F.coalesce("unparsed", F.when(F.isnull("pk_id"), fields)))
+        without_id = F.when(F.isnull("pk_id"), fields)
+        return train.unionByName(test).withColumn("malformed", F.coalesce("unparsed", without_id))
 
     def listings(self) -> DataFrame:
         """The well-formed rows of both listings; empty fields are null."""

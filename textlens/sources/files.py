@@ -29,7 +29,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # Joined inside the JVM, the names take one call instead of several each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
+    return sorted(path.rpartition("/")[2] for path in joined.splitlines())
 
 
 def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:

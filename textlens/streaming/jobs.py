@@ -90,13 +90,13 @@ def stream_classify_letters(spark: SparkSession, data_dir: str, config: Config =
 
 
 def stream_daily_category_mix(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
-    """Keep counts per UTC day of writing and category: all arrivals, those over a day late, those too long to train on."""
+    """Keep counts per UTC day of writing and category: all arrivals, those over a day late, and overlong ones."""
     key = ["modified_day", "category"]
     delay = F.unix_micros("received_at") - F.unix_micros("modified_at")
     overlong = F.length(unify_newlines(F.col("body"))) >= config.max_length
     arrivals = read_feed(spark, data_dir, config.feed).select(
         "arrival_id",
-        F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / SECONDS_PER_DAY).cast("int")).alias("modified_day"),
+        F.expr(f"date_from_unix_date(int(floor(unix_seconds(modified_at) / {SECONDS_PER_DAY}))) AS modified_day"),
         "category",
         F.lit(1).alias("arrivals"),
         (delay > SECONDS_PER_DAY * 10**6).cast("int").alias("late"),

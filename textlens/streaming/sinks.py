@@ -14,6 +14,10 @@ LEAST_BATCHES_TO_MERGE = 8
 LEAST_SHARE_TO_MERGE = 0.25
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """`rows` derives the table's rows from a batch.
@@ -25,7 +29,7 @@ class BatchTable:
     store: FeatureStore
     name: str
     rows: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame] | None = None
+    combine: Callable[[DataFrame], DataFrame] = _unchanged
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch, unless it is in the table already, as when a restarted stream repeats its last one."""
@@ -34,7 +38,7 @@ class BatchTable:
             return
         rows = self.rows(batch)
         earlier, sizes = ([*latest.extends, latest.id], latest.notes["sizes"]) if latest else ([], [])
-        if self.combine and len(sizes) > LEAST_BATCHES_TO_MERGE and sum(sizes[1:]) >= LEAST_SHARE_TO_MERGE * sizes[0]:
+        if len(sizes) > LEAST_BATCHES_TO_MERGE and sum(sizes[1:]) >= LEAST_SHARE_TO_MERGE * sizes[0]:
             rows, earlier, sizes = self.combine(latest.read().unionByName(rows)), [], []
         with self.store.writing(self.name, batch_id=batch_id) as snapshot:
             snapshot.write(rows)
@@ -44,6 +48,4 @@ class BatchTable:
     def read(self) -> DataFrame | None:
         """The table as of the last complete batch; None before the first."""
         latest = self.store.latest(self.name)
-        if latest is None:
-            return None
-        return self.combine(latest.read()) if self.combine else latest.read()
+        return self.combine(latest.read()) if latest else None
