@@ -86,7 +86,7 @@ class WordEmbedding:
     def fit(self, sequences: DataFrame, word_index: DataFrame) -> DataFrame:
         """`word_id` and `embedding` of each word that is frequent enough. Entries have a mean square of about 1."""
         words = word_index.where(F.col("occurrences") >= self.least_occurrences).select("word_id")
-        profiles = self._mutual_information(self._neighbour_counts(sequences, words.count()))
+        profiles = self._mutual_information(self.neighbour_counts(sequences, words.count()))
         axes = principal_axes(profiles, self.contexts, self.size)
         places = profiles.select("word_id", axes.coordinates().alias("place"))
         placed = words.join(places.hint("merge"), "word_id", "left")

@@ -115,10 +115,14 @@ class FeatureStore:
         return [path for path in older if path.rpartition("/")[2] not in current.extends]
 
     @contextmanager
-    def writing(self, name: str, **notes) -> Iterator[Snapshot]:
-        """A new copy of an output, which readers see once the block has ended without an error."""
-        numbers = [int(child.partition("-")[0]) for child in files.children(self.spark, self.folder(name))]
-        path = f"{self.folder(name)}/{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:12]}"
+    def writing(self, name: str, after: Snapshot | None = None, **notes) -> Iterator[Snapshot]:
+        """A new copy of an output, which readers see once the block has ended without an error.
+
+        A writer that knows the current copy can name it in `after`, and save the listing of the folder.
+        """
+        earlier = [after.id] if after else files.children(self.spark, self.folder(name))
+        number = max((int(snapshot.partition("-")[0]) for snapshot in earlier), default=0) + 1
+        path = f"{self.folder(name)}/{number:08d}-{uuid.uuid4().hex[:12]}"
         snapshot = Snapshot(self.spark, path, notes)
         yield snapshot
         snapshot.commit()

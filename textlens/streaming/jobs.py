@@ -3,6 +3,8 @@
 None uses a watermark: letters come years late, and every one of them must count.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from textlens.plans.stages import open_store
 from textlens.sources.schemas import KEY
 from textlens.sources.store import FeatureStore, Snapshot
 from textlens.streaming.feed import read_feed, run_stream
-from textlens.streaming.sinks import BatchTable
+from textlens.streaming.sinks import BatchTable, Step, unchanged
 
 SECONDS_PER_DAY = 24 * 60 * 60
 
@@ -36,12 +38,29 @@ def _add_up(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
 
 
+# How the tables that have one row per key combine the rows of their batches. The other tables only grow.
+COMBINE = {
+    "normalized_letters": newest_versions,
+    "word_frequencies": partial(_add_up, key=["word"]),
+    "daily_category_mix": partial(_add_up, key=["modified_day", "category"]),
+}
+
+
+def _table(store: FeatureStore, name: str, rows: Step = unchanged) -> BatchTable:
+    return BatchTable(store, f"streams/{name}", rows, COMBINE.get(name, unchanged))
+
+
+def read_table(store: FeatureStore, name: str) -> DataFrame | None:
+    """A stream's table, such as 'word_frequencies', as of its last batch. The stream may be running."""
+    return _table(store, name).read()
+
+
 def stream_raw_features(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Append the raw features of every readable arrival. They are computed first, so no body is shuffled."""
     store = open_store(spark, config)
     arrivals = with_rejection(read_feed(spark, data_dir, config.feed), need_split=False)
     measured = add_features(arrivals.withColumn("body", unify_newlines(F.col("body"))))
-    tables = BatchTable(store, "streams/raw_features", _accepted), _quarantine(store, "raw_features")
+    tables = _table(store, "raw_features", _accepted), _quarantine(store, "raw_features")
     return run_stream(measured.select("arrival_id", *KEY, *RAW_FEATURES, "reason"), config.feed, *tables)
 
 
@@ -53,19 +72,18 @@ def stream_upsert_normalized(spark: SparkSession, data_dir: str, config: Config
         return corpus.normalize(newest_versions(_accepted(batch))).drop("body")
 
     arrivals = read_feed(spark, data_dir, config.feed).select(*KEY, "arrival_id", "modified_at", "category", "body")
-    table = BatchTable(corpus.store, "streams/normalized_letters", newest_normalized, combine=newest_versions)
+    table = _table(corpus.store, "normalized_letters", newest_normalized)
     quarantine = _quarantine(corpus.store, "normalized_letters")
     return run_stream(with_rejection(arrivals, need_split=True), config.feed, table, quarantine)
 
 
 def stream_word_frequencies(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Keep running counts of each word's occurrences, and of the arrivals that hold it."""
-    table = BatchTable(
-        open_store(spark, config),
-        "streams/word_frequencies",
-        rows=lambda batch: count_words_and_texts(batch).withColumnRenamed("letters", "arrivals"),
-        combine=lambda counts: _add_up(counts, ["word"]),
-    )
+
+    def count(batch: DataFrame) -> DataFrame:
+        return count_words_and_texts(batch).withColumnRenamed("letters", "arrivals")
+
+    table = _table(open_store(spark, config), "word_frequencies", count)
     arrivals = read_feed(spark, data_dir, config.feed).where("body IS NOT NULL").select("arrival_id", "body")
     return run_stream(arrivals, config.feed, table)
 
@@ -85,13 +103,12 @@ def stream_classify_letters(spark: SparkSession, data_dir: str, config: Config =
         return predict(corpus, model, vectors).select("arrival_id", *KEY, "predicted", "probability")
 
     arrivals = read_feed(spark, data_dir, config.feed).select("arrival_id", *KEY, "body")
-    tables = BatchTable(corpus.store, "streams/predictions", classify), _quarantine(corpus.store, "predictions")
+    tables = _table(corpus.store, "predictions", classify), _quarantine(corpus.store, "predictions")
     return run_stream(with_rejection(arrivals, need_split=False), config.feed, *tables)
 
 
 def stream_daily_category_mix(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Keep counts per UTC day of writing and category: all arrivals, those over a day late, and overlong ones."""
-    key = ["modified_day", "category"]
     delay = F.unix_micros("received_at") - F.unix_micros("modified_at")
     overlong = F.length(unify_newlines(F.col("body"))) >= config.max_length
     arrivals = read_feed(spark, data_dir, config.feed).select(
@@ -102,10 +119,6 @@ def stream_daily_category_mix(spark: SparkSession, data_dir: str, config: Config
         (delay > SECONDS_PER_DAY * 10**6).cast("int").alias("late"),
         F.coalesce(overlong.cast("int"), F.lit(0)).alias("overlong"),
     )
-    table = BatchTable(
-        open_store(spark, config),
-        "streams/daily_category_mix",
-        rows=lambda batch: _add_up(batch.drop("arrival_id"), key),
-        combine=lambda counts: _add_up(counts, key),
-    )
+    add_up = COMBINE["daily_category_mix"]
+    table = _table(open_store(spark, config), "daily_category_mix", lambda batch: add_up(batch.drop("arrival_id")))
     return run_stream(arrivals, config.feed, table)

@@ -1,24 +1,24 @@
 """A table in the store that a stream adds to, batch by batch and exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from textlens.sources import files
 from textlens.sources.store import FeatureStore
 
+Step = Callable[[DataFrame], DataFrame]
+
 # Batches are merged into the table proper once there are this many, and they amount to this share of its size.
 # A row is then rewritten a few times in all, instead of once per batch.
 LEAST_BATCHES_TO_MERGE = 8
 LEAST_SHARE_TO_MERGE = 0.25
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
+def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-@dataclass(frozen=True)
 class BatchTable:
     """`rows` derives the table's rows from a batch.
 
@@ -26,24 +26,24 @@ class BatchTable:
     so the table is current after every batch although only the batch was written.
     """
 
-    store: FeatureStore
-    name: str
-    rows: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame] = _unchanged
+    def __init__(self, store: FeatureStore, name: str, rows: Step, combine: Step = unchanged):
+        self.store, self.name, self.rows, self.combine = store, name, rows, combine
+        self._latest = store.latest(name)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch, unless it is in the table already, as when a restarted stream repeats its last one."""
-        latest = self.store.latest(self.name)
+        latest = self._latest
         if latest and latest.notes["batch_id"] >= batch_id:
             return
         rows = self.rows(batch)
         earlier, sizes = ([*latest.extends, latest.id], latest.notes["sizes"]) if latest else ([], [])
         if len(sizes) > LEAST_BATCHES_TO_MERGE and sum(sizes[1:]) >= LEAST_SHARE_TO_MERGE * sizes[0]:
             rows, earlier, sizes = self.combine(latest.read().unionByName(rows)), [], []
-        with self.store.writing(self.name, batch_id=batch_id) as snapshot:
+        with self.store.writing(self.name, after=latest, batch_id=batch_id) as snapshot:
             snapshot.write(rows)
             _, size = files.count_and_size(self.store.spark, snapshot.path)
             snapshot.extends, snapshot.notes["sizes"] = earlier, [*sizes, size]
+        self._latest = snapshot
 
     def read(self) -> DataFrame | None:
         """The table as of the last complete batch; None before the first."""
