@@ -35,3 +35,11 @@ def empty_dir(tmp_path_factory) -> str:
 def config(tmp_path) -> Config:
     """Settings with a store of the test's own."""
     return Config(store_root=str(tmp_path / "store"))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps small shuffles from being merged into one partition."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -106,8 +106,9 @@ def test_frequent_bigrams(spark, data_dir):
     assert_frequent(ngrams.approx_frequent_bigrams(spark, data_dir).collect(), true, ngrams.FREQUENT_ONE_IN)
 
 
-def test_frequent_bigrams_when_the_sketch_overflows(spark):
-    texts = spark.range(30_000).selectExpr("concat_ws(' ', 'dear', int(sqrt(id % 90)), id, id * 7) AS body")
+def test_frequent_bigrams_with_full_sketches_and_empty_partitions(spark, many_partitions):
+    ids = spark.range(0, 30_000, 1, 3)
+    texts = ids.selectExpr("concat_ws(' ', 'dear', int(sqrt(id % 90)), id, id * 7) AS body")
     true = {(w1, w2): count for w1, w2, count in frequencies.count_bigrams(texts).collect()}
     assert_frequent(frequencies.sketch_frequent_bigrams(texts, 50).collect(), true, 50)
 

@@ -12,14 +12,6 @@ from textlens.operators.ranking import collect_first, first_in_each, number_rows
 from textlens.operators.summation import NUMBERS_PER_CHUNK, sum_over_partitions
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keeps small shuffles from being merged into one partition."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 @pytest.fixture
 def letters(spark):
     """Half of them are of one category."""

@@ -75,12 +75,14 @@ def test_word_counts_follow_every_merge(spark, tmp_path, data_dir, config, store
     assert rows_of(store.load("word_frequencies")) == rows_of(count_words(store.load("letters")))
 
 
-def test_refresh_writes_the_next_version_only(spark, tmp_path, data_dir, config, store):
+def test_each_refresh_starts_the_next_version_and_leaves_its_own_alone(spark, tmp_path, data_dir, config, store):
     refresh_raw_features(spark, data_dir, config)
     deliver(tmp_path, LATER)
-    refresh_raw_features(spark, data_dir, config)
-    refreshed = store.at("v4").load_features(*RAW_FEATURES)
-    assert rows_of(refreshed) == rows_of(add_features(store.load("letters")), *refreshed.columns)
+    second = refresh_raw_features(spark, data_dir, replace(config, store_version="v4", next_version="v5"))
+    assert rows_of(second.where("recomputed"), "pk_id") == [(50,)]
+    refreshed = store.at("v5").load_features(*RAW_FEATURES)
+    assert rows_of(refreshed) == rows_of(add_features(store.at("v5").load("letters")), *refreshed.columns)
+    assert rows_of(store.load("letters").select("outcome").distinct()) == [("kept",)]
     as_loaded = run_sql(data_dir, sql.statement("raw_feature_extraction"))
     assert_same_rows(store.load_features(*RAW_FEATURES).toArrow(), as_loaded)
 

@@ -9,6 +9,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.operators.joins import broadcast_if_small
 from textlens.session import checkpoint
 
 # Quantiles are found in two steps, first among bands of values about 0.1% wide and then inside a band.
@@ -29,12 +30,13 @@ def _groups(counts: DataFrame) -> list[str]:
 
 
 def _extent(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(_groups(counts)).agg(
+    extent = counts.groupBy(_groups(counts)).agg(
         F.expr("sum(letters) AS total"),
         F.expr("sum(value * letters) / sum(letters) AS mean"),
         F.expr("min(value) AS minimum"),
         F.expr("max(value) AS maximum"),
     )
+    return broadcast_if_small(extent)
 
 
 def moments(counts: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def quantiles(counts: DataFrame, shares: dict[str, float]) -> DataFrame:
     )
     wanted = bands.where(" OR ".join(f"({at} > below - 1 AND {at} < below + in_band)" for at in positions.values()))
     within_band = Window.partitionBy(*groups, "band").orderBy("value")
-    ranked = banded.join(wanted, [*groups, "band"]).withColumn(
+    ranked = banded.join(broadcast_if_small(wanted), [*groups, "band"]).withColumn(
         "through", F.col("below") + F.sum("letters").over(within_band)
     )
     columns = []
@@ -77,7 +79,7 @@ def summary(letters: DataFrame, features: list[str]) -> DataFrame:
     """One row per feature with count, mean, standard deviation and the five-number summary, null without letters."""
     counts = value_counts(letters, features, [])
     found = moments(counts).join(quantiles(counts, {"q25": 0.25, "q50": 0.5, "q75": 0.75}), "feature")
-    named = letters.sparkSession.range(1).select(F.explode(F.lit(features)).alias("feature"))
+    named = letters.sparkSession.tvf.explode(F.lit(features)).toDF("feature")
     columns = ["feature", "letters", "mean", "std", "minimum", "q25", "q50", "q75", "maximum"]
     return named.join(found, "feature", "left").fillna({"letters": 0}).select(columns)
 
@@ -105,7 +107,7 @@ def density_curves(counts: DataFrame, points: int) -> DataFrame:
         *groups, "bandwidth", "minimum - 3 * bandwidth AS low", "maximum + 3 * bandwidth AS high"
     )
     pools = (
-        counts.join(curves, groups)
+        counts.join(broadcast_if_small(curves), groups)
         .groupBy(*curves.columns, F.expr(f"floor((value - low) / bandwidth * {POOLS_PER_BANDWIDTH}) AS pool"))
         .agg(F.expr("sum(value * letters) / sum(letters) AS centre"), F.expr("sum(letters) AS pooled"))
     )

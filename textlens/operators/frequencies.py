@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from textlens.functions.arrays import constant
 from textlens.functions.tokens import ngrams, tokenize, windows
 from textlens.operators.ranking import first_in_each
-from textlens.session import checkpoint
 
 # Each hit count feature with the (kind, side) of the term list that it looks for.
 HIT_COUNTS = {
@@ -152,13 +151,12 @@ def sketch_frequent_bigrams(texts: DataFrame, one_in: int) -> DataFrame:
     tracked = 10 * one_in
     bigrams = bigrams_of(_token_pairs(texts)).selectExpr("w1 || ' ' || w2 AS bigram")
     by_partition = bigrams.groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS)
-    sketches = checkpoint(
-        by_partition.agg(F.expr(f"approx_top_k_accumulate(bigram, {tracked}) AS sketch"), F.count("*").alias("seen"))
+    sketches = by_partition.agg(
+        F.expr(f"approx_top_k_accumulate(bigram, {tracked}) AS sketch"), F.expr("count(*) AS total")
     )
-    total = sketches.agg(F.sum("seen")).first()[0]
-    if total is None:
-        return texts.sparkSession.createDataFrame([], "w1 string, w2 string, estimate bigint, total bigint")
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-    found = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (term, estimate)")
-    frequent = found.where(F.col("estimate") * one_in >= total)
-    return frequent.selectExpr(*BIGRAM_WORDS, "estimate", f"{total}L AS total")
+    # Without a grouping key, empty partitions would hand in empty sketches, which Spark can't merge.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total")
+    )
+    found = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (term, estimate)")
+    return found.where(f"estimate * {one_in} >= total").selectExpr(*BIGRAM_WORDS, "estimate", "total")

@@ -1,5 +1,6 @@
 """Jobs that take in the table letter_arrivals as one batch."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -16,36 +17,35 @@ from textlens.plans.corpus import LETTERS, RAW, WORD_FREQUENCIES, Corpus
 from textlens.plans.stages import describe
 from textlens.session import checkpoint, concurrently
 from textlens.sources.schemas import BY_LETTER, KEY
-from textlens.sources.store import Snapshot
+from textlens.sources.store import FeatureStore, Snapshot
 
 
-def _quarantine(corpus: Corpus, name: str, need_split: bool) -> None:
+def _quarantine(corpus: Corpus, store: FeatureStore, name: str, need_split: bool) -> None:
     rejected = merging.rejections(merging.with_rejection(corpus.input.table("letter_arrivals"), need_split))
-    corpus.store.save(f"quarantine/{name}", rejected)
+    store.save(f"quarantine/{name}", rejected)
 
 
-def _merge(corpus: Corpus) -> Snapshot:
-    """Write the next copy of the letter table. The earlier one stays current until this is complete."""
+def _merge(corpus: Corpus, target: FeatureStore) -> Snapshot:
+    """Write the merged letter table into `target`. What was there stays current until it is complete."""
     earlier = corpus.save_letters()
 
     def write_merged() -> Snapshot:
         letters = merging.merge_arrivals(earlier.read(), corpus.input.table("letter_arrivals"))
-        with corpus.store.writing(LETTERS, **earlier.notes) as merged:
+        with target.writing(LETTERS, **earlier.notes) as merged:
             merged.write(letters, partition_by=["split"])
         return merged
 
-    return concurrently(corpus.spark, [write_merged, partial(_quarantine, corpus, "unmerged_arrivals", True)])[0]
+    quarantine = partial(_quarantine, corpus, target, "unmerged_arrivals", need_split=True)
+    return concurrently(corpus.spark, [write_merged, quarantine])[0]
 
 
-def _letters_behind(corpus: Corpus, output: Snapshot | None) -> Snapshot | None:
-    """The copy of the letter table that `output` was computed from, if the store still has it."""
-    copies = corpus.store.snapshots(LETTERS)
-    return next((copy for copy in copies if output and output.notes.get("basis") == describe([copy])), None)
-
-
-def _distinct_arrivals(corpus: Corpus) -> DataFrame:
-    arrivals = corpus.input.text_table("letter_arrivals", ["arrival_id"])
-    return arrivals.where("body IS NOT NULL").dropDuplicates(["arrival_id"])
+def _with_its_letters(corpus: Corpus, name: str, save: Callable[[], Snapshot]) -> tuple[DataFrame, DataFrame]:
+    """An output, and the copy of the letter table that it was computed from, however many merges ago that was."""
+    current, output = corpus.save_letters(), corpus.store.latest(name)
+    for letters in corpus.store.snapshots(LETTERS):
+        if output and output.notes.get("basis") == describe([letters]):
+            return output.read(), letters.read()
+    return save().read(), current.read()
 
 
 def upsert_letters(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
@@ -53,35 +53,33 @@ def upsert_letters(spark: SparkSession, data_dir: str, config: Config = DEFAULTS
 
     Arrivals without a body or with an unknown split go to `quarantine/unmerged_arrivals`.
     """
-    return _merge(Corpus(spark, data_dir, config)).read()
+    corpus = Corpus(spark, data_dir, config)
+    return _merge(corpus, corpus.store).read()
 
 
 def refresh_raw_features(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
-    """Merge the arrivals, and write the next store version's raw features, computing only those of changed letters."""
+    """Start the next store version with the merged letters and their raw features, computing only the changed ones."""
     corpus = Corpus(spark, data_dir, config)
-    loaded, features = corpus.save_letters(), corpus.store.latest(RAW)
-    if (before := _letters_behind(corpus, features)) is None:
-        before, features = loaded, corpus.save_raw_features()
-    after = _merge(corpus)
-    changed = merging.changed_letters(before.read(), after.read())
-    fresh = add_features(after.read().join(changed, BY_LETTER, "left_semi")).select(*KEY, *RAW_FEATURES)
-    refreshed = features.read().join(changed, BY_LETTER, "left_anti").unionByName(fresh)
-    saved = corpus.store.at(config.next_version).save(RAW, refreshed, basis=describe([after]))
+    features, before = _with_its_letters(corpus, RAW, corpus.save_raw_features)
+    next_version = corpus.store.at(config.next_version)
+    merged = _merge(corpus, next_version)
+    changed = merging.changed_letters(before, merged.read())
+    fresh = add_features(merged.read().join(changed, BY_LETTER, "left_semi")).select(features.columns)
+    refreshed = fresh.unionByName(features.join(changed, BY_LETTER, "left_anti"))
+    saved = next_version.save(RAW, refreshed, basis=describe([merged]))
     return attach_features(saved, changed.withColumn("recomputed", F.lit(True))).fillna({"recomputed": False})
 
 
 def update_word_frequencies(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Merge the arrivals, correct the saved word counts by the texts that came and went, and list the changed words."""
     corpus = Corpus(spark, data_dir, config)
-    loaded, counts = corpus.save_letters(), corpus.store.latest(WORD_FREQUENCIES)
-    if (before := _letters_behind(corpus, counts)) is None:
-        before, counts = loaded, corpus.save_word_frequencies()
-    after = _merge(corpus)
-    changed = merging.changed_letters(before.read(), after.read())
-    added, removed = (copy.read().join(changed, BY_LETTER, "left_semi") for copy in (after, before))
-    revised = checkpoint(revise_word_counts(counts.read(), added, removed))
+    counts, before = _with_its_letters(corpus, WORD_FREQUENCIES, corpus.save_word_frequencies)
+    merged = _merge(corpus, corpus.store)
+    changed = merging.changed_letters(before, merged.read())
+    added, removed = (letters.join(changed, BY_LETTER, "left_semi") for letters in (merged.read(), before))
+    revised = checkpoint(revise_word_counts(counts, added, removed))
     current = revised.where("new_count > 0").selectExpr("word", "new_count AS occurrences")
-    corpus.store.save(WORD_FREQUENCIES, current, basis=describe([after]))
+    corpus.store.save(WORD_FREQUENCIES, current, basis=describe([merged]))
     return revised.where("old_count != new_count")
 
 
@@ -89,7 +87,7 @@ def vectorize_arrivals(spark: SparkSession, data_dir: str, config: Config = DEFA
     """Give each readable arrival its word weights by the saved vectorizer, so that saved models can read it."""
     corpus = Corpus(spark, data_dir, config)
     vectorizer = corpus.vectorizer("tfidf_word")
-    vectors = vectorizer.transform(corpus.normalize(_distinct_arrivals(corpus)))
+    vectors = vectorizer.transform(corpus.normalize(corpus.input.readable_arrivals()))
     return vectorizer.named_cells(vectors, ["arrival_id"], "weight")
 
 
@@ -109,8 +107,9 @@ def classify_arrivals(spark: SparkSession, data_dir: str, config: Config = DEFAU
     def classify() -> DataFrame:
         basis = [corpus.save_vectors("tfidf_word"), config.random_forest]
         model = PipelineModel.load(corpus.stages.ensure("models/text_to_category", basis, build).part("model"))
-        labelled = model.transform(_distinct_arrivals(corpus))
+        labelled = model.transform(corpus.input.readable_arrivals())
         columns = ["arrival_id", *KEY, "category", "predicted", "array_max(scores) AS confidence"]
         return corpus.store.save("arrival_predictions", labelled.selectExpr(columns))
 
-    return concurrently(spark, [classify, partial(_quarantine, corpus, "unclassified_arrivals", False)])[0]
+    quarantine = partial(_quarantine, corpus, corpus.store, "unclassified_arrivals", need_split=False)
+    return concurrently(spark, [classify, quarantine])[0]

@@ -29,11 +29,10 @@ class ParquetTables:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
-    def text_table(self, name: str, key: list[str]) -> DataFrame:
-        """A table of texts, spread by `key` if it is too small to give every core a share by itself."""
+    def _spread(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Rows of a table of texts, spread by `key` if the table is too small to give every core a share by itself."""
         cores = core_count(self.spark)
         count, size = files.count_and_size(self.spark, self.path(name))
-        rows = self.table(name)
         return rows.repartition(cores, *key) if count < cores and size < cores * BYTES_PER_TASK else rows
 
     def check_schemas(self) -> None:
@@ -51,7 +50,12 @@ class ParquetTables:
         return train.unionByName(test).select(*KEY, *LISTING_FIELDS)
 
     def letter_files(self) -> DataFrame:
-        return self.text_table("letter_files", BY_LETTER)
+        return self._spread("letter_files", self.table("letter_files"), BY_LETTER)
+
+    def readable_arrivals(self) -> DataFrame:
+        """Each delivery with a body, once."""
+        arrivals = self.table("letter_arrivals").where("body IS NOT NULL").dropDuplicates(["arrival_id"])
+        return self._spread("letter_arrivals", arrivals, ["arrival_id"])
 
     def stop_words(self, language: str) -> list[str]:
         """The folder's own stop words for `language`; Spark's list if the folder brings no table of them."""
