@@ -110,7 +110,8 @@ def test_joined_stems_keep_empty_and_null_rows_apart(spark):
 
 
 def test_raw_features_agree_with_python(spark):
-    texts = random_texts(["\n", "1", "01", ".", " ", " ", "\x1c", "\u200b", "A", "é", "📎", "\n1. a", "\n2.\nB"], 3000, 12)
+    pieces = ["\n", "1", "01", ".", " ", " ", "\x1c", "\u200b", "A", "é", "📎", "\n1. a", "\n2.\nB"]
+    texts = random_texts(pieces, 3000, 12)
     numbers = [re.findall(r"\n([0-9]{1,2})\.\s[a-zA-Z]", text) for text in texts]
     expected = {
         "letter_length": [len(text) for text in texts],

@@ -8,11 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import plan_of, rows_of
+from tests.helpers import letter_tables, plan_of, rows_of, write_tables
+from textlens.config import Config
 from textlens.models.naive_bayes import NaiveBayes, NaiveBayesModel
+from textlens.models.stages import ChosenColumns
 from textlens.models.training import TrainingSet
 from textlens.operators import joins, sequences, vectorizers
 from textlens.operators.vectorizers import Analyzer, TermWeights, VectorSet
+from textlens.plans.vectors.jobs import flag_count_features
 
 WORDS = ["a", "file", "b_2", "it's", "x-ray", "...", *(f"w{number}" for number in range(40))]
 FREQUENCIES = [1 / rank for rank in range(1, len(WORDS) + 1)]
@@ -105,6 +108,13 @@ def test_flags_go_in_front_and_unknown_values_are_rejected(spark):
         vectorizers.prepend_flags(vectors, [])
 
 
+def test_flags_and_fitted_texts_can_be_configured(spark, tmp_path):
+    letters = [("train", 1, "A", "Branch Chief"), ("train", 2, "B", "chief"), ("test", 3, "A", "branch chief unseen")]
+    config = Config(model_flags=("fl_0",), fit_on_test_texts=False)
+    vectors = flag_count_features(spark, write_tables(tmp_path, **letter_tables(letters)), config)
+    assert rows_of(vectors.where("split = 'test'"), "width", "indices") == [(5, [1, 2, 3, 4])]
+
+
 def test_sequences_decode_to_their_words(spark, either_join):
     index = sequences.index_words(texts_frame(spark))
     encoded = sequences.encode(texts_frame(spark, [*TEXTS, "a unknown a"]), index)
@@ -123,6 +133,14 @@ def vector_rows(spark, matrix: np.ndarray, labels: list[int]):
     return spark.createDataFrame(rows, "pk_id bigint, label int, indices array<bigint>, values array<double>")
 
 
+def test_column_choice_skips_twins_and_serves_every_class(spark):
+    labels = [0] * 6 + [1] * 6 + [2] * 2
+    holders = [range(14), range(6), range(6), range(5), range(4), range(6, 12), [12]]
+    matrix = np.array([[float(letter in held) for held in holders] for letter in range(14)])
+    chosen = ChosenColumns.most_telling(TrainingSet(vector_rows(spark, matrix, labels), 7, 3), 4)
+    assert chosen.getOrDefault("columns") == [1, 3, 5, 6]
+
+
 def test_naive_bayes(spark, tmp_path, either_join):
     _, counts = commonest(term_counts(Analyzer()), None)
     counts[-1] *= 10**6

@@ -36,6 +36,15 @@ class Config:
     # Letters with this many characters or more are too long to train on.
     max_length: int = 35_000
     vocabulary_size: int = 5_000
+    # Whether vocabularies and idf also learn from the texts, never the labels, of the test letters.
+    fit_on_test_texts: bool = True
+    # The raw features or phrase flags that the set flags_count puts in front of the counts.
+    model_flags: tuple[str, ...] = (
+        "sec_header_presence",
+        "response_presence",
+        "enumeration_presence",
+        "enumeration_repeated",
+    )
     # The count network looks at this many characters of a normalized letter.
     opening_length: int = 15_000
 

@@ -1,16 +1,18 @@
 """Spark ML stages that lead from this package's vectors into a classifier, and from its output to scores."""
 
+from dataclasses import replace
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.arrays import bind, constant, first_largest
+from textlens.functions.arrays import array_sum, bind, constant, first_largest
 from textlens.functions.sparse import ml_vector
 from textlens.models.training import TrainingSet
 from textlens.operators.labels import Labels
-from textlens.operators.ranking import collect_first
+from textlens.operators.ranking import collect_first, first_in_each
 from textlens.operators.stage import SavableStage
 
 FEATURES = "features"
@@ -47,13 +49,19 @@ class ChosenColumns(SavableStage):
 
     @classmethod
     def most_telling(cls, train: TrainingSet, count: int) -> "ChosenColumns":
-        """The `count` columns whose sums differ most between the classes, by the chi-squared statistic."""
-        shares = {label: size / train.size for label, size in enumerate(train.class_sizes) if size}
-        total = " + ".join(f"sums[{label}]" for label in shares)
-        squares = " + ".join(f"pow(sums[{label}], 2) / {share}D" for label, share in shares.items())
-        statistic = f"float(try_divide({squares}, {total}) - ({total})) AS chi2"
-        ranked = train.class_sums().selectExpr("term_index", statistic)
-        best = collect_first(ranked, [F.desc("chi2"), "term_index"], count)
+        """The `count` columns whose presence depends most on the class, by the chi-squared statistic.
+
+        The many n-grams of one stock sentence would crowd out all else. So columns that are used by the same numbers
+        of letters count as one, and the classes take turns at choosing among the columns that favour them.
+        """
+        presence = replace(train, rows=train.rows.withColumn("values", F.expr("array_repeat(1D, size(indices))")))
+        distinct = presence.class_sums().groupBy("letters", "sums").agg(F.min("term_index").alias("term_index"))
+        expected = {label: f"letters * {size / train.size}D" for label, size in enumerate(train.class_sizes) if size}
+        excess = F.array(*(F.expr(f"(sums[{label}] - {mean}) / sqrt({mean})") for label, mean in expected.items()))
+        statistic = F.try_divide(array_sum(F.transform(excess, lambda x: x * x)), 1 - F.col("letters") / train.size)
+        rated = distinct.select("term_index", statistic.alias("chi2"), first_largest(excess).alias("favoured"))
+        order = [F.desc("chi2"), "term_index"]
+        best = collect_first(first_in_each(rated, ["favoured"], order, count), ["place", *order], count)
         return cls(columns=sorted(column["term_index"] for column in best) or [0])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

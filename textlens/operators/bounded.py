@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 # Categories become array positions and report rows. More than this means that the wrong column was given as the label.
-MAX_CATEGORIES = 10_000
+MAX_CATEGORIES = 100_000
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

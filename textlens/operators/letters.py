@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.text import unify_newlines
-from textlens.operators.bounded import category_names
+from textlens.operators.joins import broadcast_if_small
 from textlens.sources.schemas import BY_LETTER, KEY, LISTING_FIELDS
 
+CATEGORIES_IN_A_FILTER = 100
+
 
 def listed_ids(listings: DataFrame) -> DataFrame:
     """One row per listed id, with its fields and whether its rows contradict each other."""
@@ -71,7 +73,11 @@ def is_trainable(length: Column, max_length: int) -> Column:
 
 def drop_untrained_categories(letters: DataFrame) -> DataFrame:
     """Remove the test letters of categories that no train letter has. Reads `letters` twice."""
-    return letters.where(F.col("category").isin(category_names(letters.where("split = 'train'"))))
+    trained = letters.where("split = 'train'").select("category").distinct()
+    names = [row.category for row in trained.limit(CATEGORIES_IN_A_FILTER + 1).collect()]
+    if len(names) <= CATEGORIES_IN_A_FILTER:
+        return letters.where(F.col("category").isin(names))
+    return letters.join(broadcast_if_small(trained), "category", "left_semi").select(letters.columns)
 
 
 def clean(letters: DataFrame, max_length: int) -> DataFrame:

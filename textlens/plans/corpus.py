@@ -12,9 +12,22 @@ from textlens.models.topics import topic_shares
 from textlens.models.training import TrainingSet
 from textlens.operators import frequencies, sequences, vectorizers
 from textlens.operators.bounded import category_names
-from textlens.operators.features import RAW_FEATURES, add_features, attach_features, check_one_value_per_letter
+from textlens.operators.features import (
+    PHRASE_FLAGS,
+    RAW_FEATURES,
+    add_features,
+    attach_features,
+    check_one_value_per_letter,
+)
 from textlens.operators.labels import Labels, in_validation
-from textlens.operators.letters import clean, is_trainable, readable_texts, rejected_rows, with_listing
+from textlens.operators.letters import (
+    clean,
+    drop_untrained_categories,
+    is_trainable,
+    readable_texts,
+    rejected_rows,
+    with_listing,
+)
 from textlens.operators.normalization import NORMALIZED, normalizer
 from textlens.operators.vectorizers import Analyzer, TermWeights, VectorSet
 from textlens.plans.stages import Stages, open_store
@@ -39,7 +52,6 @@ ANALYZERS = {
     "tfidf_char": Analyzer(sizes=(2, 3), characters=True),
 }
 VECTOR_SETS = list(ANALYZERS)
-MODEL_FLAGS = ["sec_header_presence", "response_presence", "enumeration_presence", "enumeration_repeated"]
 EXTREME_WORDS, EXTREME_BIGRAMS = 10, 20
 
 
@@ -111,10 +123,11 @@ class Corpus:
         return self.stages.ensure(RAW, [self.origin], build)
 
     def features(self, *names: str) -> DataFrame:
-        """The letters' keys and listing fields with the named raw features."""
+        """The letters' keys and listing fields with the named raw features and phrase flags."""
         saved = self.stages.find(RAW, [self.origin])
-        if saved is None:
-            return self.measured(partial(add_features, features={name: RAW_FEATURES[name] for name in names}))
+        if saved is None or not set(names) <= set(RAW_FEATURES):
+            known = {**RAW_FEATURES, **PHRASE_FLAGS}
+            return self.measured(partial(add_features, features={name: known[name] for name in names}))
         features = saved.read().select(*KEY, *names)
         if self._saved_letters():
             return attach_features(self.letters().drop("body"), features)
@@ -179,18 +192,20 @@ class Corpus:
                 trainable = self.letters().where(is_trainable(F.length("body"), self.config.max_length))
                 texts = self.normalize(trainable.withColumn("letter_length", F.length("body")))
             snapshot.write(texts.select(*KEY, "category", "letter_length", NORMALIZED))
-            snapshot.notes["categories"] = category_names(snapshot.read().where("split = 'train'"))
 
         return self.stages.ensure("model_texts", [self.origin, self.config.language, self.config.max_length], build)
 
     @cached_property
-    def labels(self) -> Labels:
-        return Labels(self._save_texts().notes["categories"])
+    def _cleaned_texts(self) -> DataFrame:
+        return drop_untrained_categories(self._save_texts().read())
 
     def texts(self, column: str = NORMALIZED) -> DataFrame:
         """The cleaned letters' keys and categories with their normalized text, or with their `letter_length`."""
-        trained = F.col("category").isin(self.labels.names)
-        return self._save_texts().read().where(trained).select(*KEY, "category", column)
+        return self._cleaned_texts.select(*KEY, "category", column)
+
+    @cached_property
+    def labels(self) -> Labels:
+        return Labels(category_names(self.texts()))
 
     @cached_property
     def in_validation(self) -> Column:
@@ -198,28 +213,27 @@ class Corpus:
 
     # Vectors
 
-    def fit_vectorizer(self, name: str) -> TermWeights:
-        """TF-IDF is fitted on both splits, 'scaled_count' on the train letters alone."""
-        if name != "scaled_count":
-            return vectorizers.fit_tfidf(self.texts(), ANALYZERS[name], self.config.vocabulary_size)
-        opening, train = self.config.opening_length, self.texts().where("split = 'train'")
-        analyzer = Analyzer(sizes=(1, 2), shortest_word=2, stop_words=tuple(self.stop_words), opening=opening)
-        return vectorizers.fit_scaled_counts(train, analyzer, self.config.vocabulary_size)
+    def _fit_vectorizer(self, name: str, snapshot: Snapshot) -> None:
+        size, opening = self.config.vocabulary_size, self.config.opening_length
+        train = self.texts().where("split = 'train'")
+        texts = self.texts() if self.config.fit_on_test_texts else train
+        if name == "count":
+            snapshot.write(vectorizers.full_vocabulary(texts, ANALYZERS[name]))
+            snapshot.notes["width"] = snapshot.read().count()
+            return
+        if name == "scaled_count":
+            analyzer = Analyzer(sizes=(1, 2), shortest_word=2, stop_words=tuple(self.stop_words), opening=opening)
+            fitted = vectorizers.fit_scaled_counts(train, analyzer, size)
+        else:
+            fitted = vectorizers.fit_tfidf(texts, ANALYZERS[name], size)
+        fitted.save(snapshot.part("model"))
+        snapshot.notes["width"] = fitted.width
 
     def save_vectorizer(self, name: str) -> Snapshot:
-        """`name` is one of VECTOR_SETS or 'scaled_count'."""
-
-        def build(snapshot: Snapshot) -> None:
-            if name == "count":
-                snapshot.write(vectorizers.full_vocabulary(self.texts(), ANALYZERS[name]))
-                snapshot.notes["width"] = snapshot.read().count()
-            else:
-                fitted = self.fit_vectorizer(name)
-                fitted.save(snapshot.part("model"))
-                snapshot.notes["width"] = fitted.width
-
-        basis = [self._save_texts(), ANALYZERS.get(name, self.config.opening_length), self.config.vocabulary_size]
-        return self.stages.ensure(f"vectorizers/{name}", basis, build)
+        """`name` is one of VECTOR_SETS, or 'scaled_count', which is always fitted on the train letters alone."""
+        terms = ANALYZERS.get(name, self.config.opening_length)
+        basis = [self._save_texts(), terms, self.config.vocabulary_size, self.config.fit_on_test_texts]
+        return self.stages.ensure(f"vectorizers/{name}", basis, partial(self._fit_vectorizer, name))
 
     def vectorizer(self, name: str) -> TermWeights:
         """A vectorizer with a limited vocabulary, as loaded from the store."""
@@ -240,19 +254,21 @@ class Corpus:
     def vectors(self, name: str) -> VectorSet:
         return VectorSet(self.save_vectors(name).read(), self.save_vectorizer(name).notes["width"])
 
-    def save_flagged_vectors(self, flags: Sequence[str] = tuple(MODEL_FLAGS)) -> Snapshot:
+    def save_flagged_vectors(self) -> Snapshot:
+        flags = list(self.config.model_flags)
+
         def build(snapshot: Snapshot) -> None:
             counts = self.vectors("count")
             flagged = counts.rows.join(checkpoint(self.features(*flags).select(*KEY, *flags)), BY_LETTER)
-            extended, rejected = vectorizers.prepend_flags(VectorSet(flagged, counts.width), list(flags))
+            extended, rejected = vectorizers.prepend_flags(VectorSet(flagged, counts.width), flags)
             snapshot.notes["width"] = extended.width
             report = partial(self.store.save, "quarantine/unknown_flag_values", rejected)
             concurrently(self.spark, [partial(snapshot.write, extended.rows, partition_by=["split"]), report])
 
-        return self.stages.ensure("vectors/flags_count", [self.save_vectors("count"), list(flags)], build)
+        return self.stages.ensure("vectors/flags_count", [self.save_vectors("count"), flags], build)
 
     def flagged_vectors(self) -> VectorSet:
-        """Count vectors behind indicators of MODEL_FLAGS, without the test letters whose values training never saw."""
+        """Count vectors behind the flag indicators, without the test letters whose values training never saw."""
         saved = self.save_flagged_vectors()
         return VectorSet(saved.read(), saved.notes["width"])
 

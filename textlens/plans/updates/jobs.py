@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from textlens.config import DEFAULTS, Config
 from textlens.models.stages import CategoryName
 from textlens.operators import merging
-from textlens.operators.features import RAW_FEATURES, add_features, attach_features
+from textlens.operators.features import add_features, attach_features
 from textlens.operators.frequencies import revise_word_counts
 from textlens.operators.normalization import normalizer
 from textlens.plans.corpus import LETTERS, RAW, WORD_FREQUENCIES, Corpus

@@ -27,7 +27,7 @@ def count_vectors(spark: SparkSession, data_dir: str, config: Config = DEFAULTS)
 
 
 def _tfidf_cells(corpus: Corpus, vector_set: str) -> DataFrame:
-    vectorizer = corpus.fit_vectorizer(vector_set)
+    vectorizer = corpus.vectorizer(vector_set)
     return vectorizer.named_cells(vectorizer.transform(corpus.texts()), KEY, "weight")
 
 
@@ -53,7 +53,7 @@ def scaled_count_features(spark: SparkSession, data_dir: str, config: Config = D
 
 
 def flag_count_features(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
-    """Put indicators of four text flags in front of each count vector.
+    """Put indicators of the configured text flags in front of each count vector.
 
     Test letters with a flag value that training never saw go to `quarantine/unknown_flag_values` instead.
     """

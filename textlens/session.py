@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets a task write both splits at once, without sorting its bodies or vectors first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Jobs repeat the same few hundred plans; code that stays compiled also stays optimized by the JVM.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning the query does.

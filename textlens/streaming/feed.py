@@ -4,6 +4,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from textlens.config import Feed
@@ -32,6 +34,17 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return reader.parquet(folder, pathGlobFilter=name)
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["arrival_id"], return_index=True)
+        yield batch.take(firsts)
+
+
+def _once_each(arrivals: DataFrame) -> DataFrame:
+    """A stream's dropDuplicates shuffles every copy to the task that has its id, so tasks drop their own first."""
+    return arrivals.mapInArrow(_first_copies, arrivals.schema).dropDuplicates(["arrival_id"])
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts; the caller gets its own back afterwards."""
@@ -64,7 +77,7 @@ def run_stream(arrivals: DataFrame, feed: Feed, result: BatchTable, *others: Bat
             batch.unpersist()
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    writer = arrivals.dropDuplicates(["arrival_id"]).writeStream.foreachBatch(write_batch).trigger(**trigger)
+    writer = _once_each(arrivals).writeStream.foreachBatch(write_batch).trigger(**trigger)
     partitions = {"spark.sql.shuffle.partitions": str(feed.state_partitions)} if feed.state_partitions else {}
     with _settings(spark, STATE_SETTINGS | partitions):
         query = writer.start(checkpointLocation=result.store.folder(f"progress/{result.name}"))
