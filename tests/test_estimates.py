@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import rows_of, run_sql
-from textlens.operators import distributions, frequencies, projection
+from textlens.operators import distributions, frequencies, projection, sketches
 from textlens.plans import sql
 from textlens.plans.exploration import jobs as exploration
 from textlens.plans.ngrams import jobs as ngrams
@@ -110,7 +110,7 @@ def test_frequent_bigrams_with_full_sketches_and_empty_partitions(spark, many_pa
     ids = spark.range(0, 30_000, 1, 3)
     texts = ids.selectExpr("concat_ws(' ', 'dear', int(sqrt(id % 90)), id, id * 7) AS body")
     true = {(w1, w2): count for w1, w2, count in frequencies.count_bigrams(texts).collect()}
-    assert_frequent(frequencies.sketch_frequent_bigrams(texts, 50).collect(), true, 50)
+    assert_frequent(sketches.frequent_bigrams(texts, 50).collect(), true, 50)
 
 
 def test_letters_lie_along_the_first_two_components(spark, data_dir):

@@ -95,8 +95,9 @@ def test_flags_go_in_front_and_unknown_values_are_rejected(spark):
         ("test", 4, False, True, [1], [5.0]),
     ]
     schema = "split string, pk_id bigint, a boolean, b boolean, indices array<bigint>, values array<double>"
-    vectors = VectorSet(spark.createDataFrame(rows, schema), 2)
-    extended, rejected = vectorizers.prepend_flags(vectors, ["a", "b"])
+    both = spark.createDataFrame(rows, schema)
+    vectors, letters = VectorSet(both.drop("a", "b"), 2), both.drop("indices", "values")
+    extended, rejected = vectorizers.prepend_flags(vectors, letters, ["a", "b"])
     assert extended.width == 5
     assert rows_of(extended.rows, "pk_id", "indices", "values") == [
         (1, [0, 1, 3], [1, 1, 2]),
@@ -105,7 +106,7 @@ def test_flags_go_in_front_and_unknown_values_are_rejected(spark):
     ]
     assert rows_of(rejected) == [("test", 4, False, True)]
     with pytest.raises(ValueError, match="at least one flag"):
-        vectorizers.prepend_flags(vectors, [])
+        vectorizers.prepend_flags(vectors, letters, [])
 
 
 def test_flags_and_fitted_texts_can_be_configured(spark, tmp_path):

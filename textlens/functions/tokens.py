@@ -29,7 +29,7 @@ def tokenize(text: Column) -> Column:
     A straight double quote becomes `` where it opens a quotation and '' where it closes one.
     """
     requoted = F.replace(F.regexp_replace(text, OPENING_QUOTE, " `` "), F.lit('"'), F.lit(" '' "))
-    return F.regexp_extract_all(F.when(text.contains('"'), requoted).otherwise(text), F.lit(f"({TOKEN}) ?+"), 1)
+    return F.regexp_extract_all(F.when(text.contains('"'), requoted).otherwise(text), F.lit(rf"({TOKEN})\s*+"), 1)
 
 
 def windows(tokens: Column, size: int) -> Column:

@@ -32,6 +32,25 @@ MOST_STEPS_APART = 500
 LETTERS_PER_PREDICTION = 256
 
 
+class Adam:
+    """One task's copy of the weights, with the update rule of Kingma and Ba (2015)."""
+
+    MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-7
+
+    def __init__(self, weights: Weights, learning_rate: float):
+        self.weights, self.learning_rate, self.steps = dict(weights), learning_rate, 0
+        self.means, self.squares = dict.fromkeys(weights, 0), dict.fromkeys(weights, 0)
+
+    def step(self, gradients: Weights) -> None:
+        self.steps += 1
+        rate = self.learning_rate * math.sqrt(1 - self.SQUARE_DECAY**self.steps) / (1 - self.MEAN_DECAY**self.steps)
+        for name, gradient in gradients.items():
+            self.means[name] += (1 - self.MEAN_DECAY) * (gradient - self.means[name])
+            self.squares[name] += (1 - self.SQUARE_DECAY) * (gradient**2 - self.squares[name])
+            change = rate * self.means[name] / (np.sqrt(self.squares[name]) + self.EPSILON)
+            self.weights[name] = self.weights[name] - change
+
+
 @dataclass(frozen=True, kw_only=True)
 class Network:
     """Training settings and procedure; subclasses give the layers."""
@@ -87,30 +106,25 @@ class Network:
     def _train_partition(self, start: Weights, turn: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         """The number of letters seen, followed by the improved weights multiplied by that number."""
         random = np.random.default_rng([self.seed, turn, TaskContext.get().partitionId()])
-        weights = {name: matrix.copy() for name, matrix in start.items()}
-        means, squares = dict.fromkeys(weights, 0), dict.fromkeys(weights, 0)
-        letters = steps = 0
+        optimizer, letters = Adam(start, self.learning_rate), 0
         for batch in batches:
-            batch = batch.take(random.permutation(batch.num_rows))
-            groups = self.group_rows(batch, self.batch_size)
+            mixed = batch.take(random.permutation(batch.num_rows))
+            groups = self.group_rows(mixed, self.batch_size)
             random.shuffle(groups)
             for group in groups:
-                letters, steps = letters + len(group), steps + 1
-                rate = self.learning_rate * math.sqrt(1 - 0.999**steps) / (1 - 0.9**steps)
-                for name, gradient in self.gradients(weights, batch.take(group), random).items():
-                    means[name] = 0.9 * means[name] + 0.1 * gradient
-                    squares[name] = 0.999 * squares[name] + 0.001 * gradient**2
-                    weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-7)
-        return letters * np.concatenate([[1.0], *(matrix.ravel() for matrix in weights.values())])
+                optimizer.step(self.gradients(optimizer.weights, mixed.take(group), random))
+            letters += batch.num_rows
+        return letters * np.concatenate([[1.0], *(matrix.ravel() for matrix in optimizer.weights.values())])
 
     def _segments(self, train: TrainingSet) -> list[DataFrame]:
-        """The train rows in as many parts as it takes to average the copies often enough; one for most corpora."""
+        """The train rows in as many parts as it takes to average the copies often enough."""
         rows, spark = train.rows.select(*KEY, "label", *self.input_columns), train.rows.sparkSession
         count = math.ceil(train.size / (core_count(spark) * self.batch_size * MOST_STEPS_APART))
         parts = [rows] * count
         if count > 1:
             folder = scratch_folder(spark)
-            rows.withColumn("segment", F.pmod(F.xxhash64(*KEY), count)).write.parquet(folder, partitionBy="segment")
+            dealt = rows.withColumn("segment", F.pmod(F.xxhash64(*KEY), count))
+            dealt.hint("rebalance", "segment").write.parquet(folder, partitionBy="segment")
             written = spark.read.parquet(folder)
             parts = [written.where(F.col("segment") == segment) for segment in range(count)]
         return [lay_out(part, train.size // count, LEAST_LETTERS_PER_TASK) for part in parts]

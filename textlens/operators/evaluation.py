@@ -1,13 +1,15 @@
 """Measures of predictions, given as rows with a true `category` and a `predicted` one. A null prediction is wrong."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.arrays import constant
 from textlens.functions.ratios import ratio_or_zero
 from textlens.operators.profiles import fill_categories
+from textlens.session import checkpoint
 
 MEASURES = ["precision", "recall", "f1"]
 
@@ -33,21 +35,19 @@ def class_metrics(predictions: DataFrame, runs: Sequence[str] = ()) -> DataFrame
 
 def classification_report(predictions: DataFrame) -> DataFrame:
     """`class_metrics` as rows of kind 'class', followed by the accuracy and the plain and weighted means."""
+    classes = checkpoint(class_metrics(predictions))
 
-    def line(kind: str, name: str, measures: list[str], counts: str) -> str:
-        fields = ", ".join(f"{value} AS {measure}" for measure, value in zip(MEASURES, measures))
-        totals = ", ".join(f"{counts.format(count)} AS {count}" for count in ("support", "assigned", "correct"))
-        return f"struct('{kind}' AS kind, {name} AS name, {fields}, {totals})"
+    def summary(name: str, measures: dict[str, Column]) -> DataFrame:
+        named = classes.groupBy(F.lit("summary").alias("kind"), F.lit(name).alias("name"))
+        return named.agg(F.sum("support").alias("support"), *(value.alias(key) for key, value in measures.items()))
 
-    summaries = {
-        "accuracy": ["double(NULL)", "double(NULL)", "sum(correct) / sum(support)"],
-        "macro avg": [f"avg({measure})" for measure in MEASURES],
-        "weighted avg": [f"sum({measure} * support) / sum(support)" for measure in MEASURES],
-    }
-    classes = line("class", "category", MEASURES, "{}")
-    totals = ", ".join(line("summary", f"'{name}'", measures, "sum({})") for name, measures in summaries.items())
-    lines = class_metrics(predictions).selectExpr(f"sort_array(collect_list({classes})) || array({totals}) AS lines")
-    return lines.selectExpr("inline(lines)").where("support IS NOT NULL")
+    parts = [
+        classes.selectExpr("'class' AS kind", "category AS name", *MEASURES, "support", "assigned", "correct"),
+        summary("accuracy", {"f1": F.sum("correct") / F.sum("support")}),
+        summary("macro avg", {name: F.avg(name) for name in MEASURES}),
+        summary("weighted avg", {name: F.sum(F.col(name) * F.col("support")) / F.sum("support") for name in MEASURES}),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def format_report(title: str, report: Sequence[Row]) -> str:

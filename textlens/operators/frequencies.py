@@ -1,4 +1,4 @@
-"""Word and bigram counts of letter bodies, exact and sketched. Every count is combined before it is shuffled."""
+"""Word and bigram counts of letter bodies. Every count is combined before it is shuffled."""
 
 from functools import reduce
 
@@ -17,17 +17,13 @@ HIT_COUNTS = {
     "less_freq_bgs_count": ("bigram", "bottom"),
 }
 BIGRAM_WORDS = ["substring_index(term, ' ', 1) AS w1", "substring_index(term, ' ', -1) AS w2"]
-# 2^14 registers give a distinct count a standard error of 0.8%.
-DISTINCT_SKETCH_BITS = 14
-# Frequent-item sketches are first merged in this many groups, so that no task receives one from every partition.
-SKETCH_MERGE_GROUPS = 512
 
 
 def _with_tokens(texts: DataFrame) -> DataFrame:
     return texts.withColumn("tokens", tokenize(F.col("body")))
 
 
-def _token_pairs(texts: DataFrame) -> DataFrame:
+def token_pairs(texts: DataFrame) -> DataFrame:
     """One row per token: `w1` is the token and `w2` the next, null at the end of the text; both in lower case."""
     pairs = _with_tokens(texts).select(windows(F.col("tokens"), 2).alias("w1", "w2"))
     return pairs.withColumns({"w1": F.lower("w1"), "w2": F.lower("w2")})
@@ -40,7 +36,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def count_pairs(texts: DataFrame) -> DataFrame:
     """Counts of each token with its successor, from which both `bigrams_of` and `words_of` follow."""
-    return _token_pairs(texts).groupBy("w1", "w2").agg(F.count("*").alias("occurrences"))
+    return token_pairs(texts).groupBy("w1", "w2").agg(F.count("*").alias("occurrences"))
 
 
 def bigrams_of(pairs: DataFrame) -> DataFrame:
@@ -115,48 +111,3 @@ def add_hit_counts(texts: DataFrame, extreme_terms: DataFrame) -> DataFrame:
         terms = [row.term for row in listed if (row.kind, row.side) == (kind, side)]
         hits[name] = F.size(F.array_intersect(held[kind], constant(terms, "array<string>")))
     return _with_tokens(texts).withColumn("bigrams", ngrams(F.col("tokens"), 2)).withColumns(hits).drop(*held.values())
-
-
-def sketch_vocabularies(texts: DataFrame, group: str) -> DataFrame:
-    """Per group, exact numbers of files and tokens and HyperLogLog estimates of distinct words and bigrams."""
-    zipped = "posexplode_outer(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (at, pair)"
-    pairs = _with_tokens(texts).selectExpr(group, f"xxhash64({group}, {group} IS NULL) AS group_hash", "tokens")
-    hashed = pairs.selectExpr(group, "group_hash", zipped).selectExpr(
-        "group_hash",
-        f"if(coalesce(at, 0) = 0, struct({group}), NULL) AS file",
-        "if(at IS NULL, NULL, xxhash64(lower(pair.tokens))) AS word",
-        "if(pair.`1` IS NULL, NULL, xxhash64(lower(pair.tokens), lower(pair.`1`))) AS bigram",
-    )
-
-    def distinct(items: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(items, DISTINCT_SKETCH_BITS))
-
-    # With many groups Spark sorts the rows before it sketches them, and a single number is by far the quickest key.
-    sketched = hashed.groupBy("group_hash").agg(
-        F.max(f"file.{group}").alias(group),
-        F.count("file").alias("files"),
-        F.count("word").alias("tokens"),
-        distinct("word").alias("distinct_words"),
-        distinct("bigram").alias("distinct_bigrams"),
-    )
-    return sketched.drop("group_hash")
-
-
-def sketch_frequent_bigrams(texts: DataFrame, one_in: int) -> DataFrame:
-    """The bigrams that make up at least 1/`one_in` of all, found in one pass with memory that the corpus doesn't grow.
-
-    The Misra-Gries sketch never counts too low, and with ten counters per wanted item it counts too high by less than
-    half the threshold.
-    """
-    tracked = 10 * one_in
-    bigrams = bigrams_of(_token_pairs(texts)).selectExpr("w1 || ' ' || w2 AS bigram")
-    by_partition = bigrams.groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS)
-    sketches = by_partition.agg(
-        F.expr(f"approx_top_k_accumulate(bigram, {tracked}) AS sketch"), F.expr("count(*) AS total")
-    )
-    # Without a grouping key, empty partitions would hand in empty sketches, which Spark can't merge.
-    merged = sketches.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total")
-    )
-    found = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (term, estimate)")
-    return found.where(f"estimate * {one_in} >= total").selectExpr(*BIGRAM_WORDS, "estimate", "total")

@@ -1,6 +1,6 @@
 """From listings and text files to the letter table: acceptance, faults and cleaning."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.text import unify_newlines
@@ -66,11 +66,6 @@ def find_faults(listings: DataFrame, letter_files: DataFrame) -> DataFrame:
     return ids.select(*KEY, F.explode(found).alias("problem"), "listing_rows")
 
 
-def is_trainable(length: Column, max_length: int) -> Column:
-    """Whether a letter has a label and is shorter than the outlier limit."""
-    return F.isnotnull("category") & (length < max_length)
-
-
 def drop_untrained_categories(letters: DataFrame) -> DataFrame:
     """Remove the test letters of categories that no train letter has. Reads `letters` twice."""
     trained = letters.where("split = 'train'").select("category").distinct()
@@ -82,7 +77,7 @@ def drop_untrained_categories(letters: DataFrame) -> DataFrame:
 
 def clean(letters: DataFrame, max_length: int) -> DataFrame:
     """The letters, given with their `letter_length`, that models are trained and tested on."""
-    return drop_untrained_categories(letters.where(is_trainable(F.col("letter_length"), max_length)))
+    return drop_untrained_categories(letters.where(F.isnotnull("category") & (F.col("letter_length") < max_length)))
 
 
 def cleaning_losses(letters: DataFrame, cleaned: DataFrame, max_length: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Text normalization as four Spark ML stages, which can be used alone, combined, and saved as part of a model."""
 
+import string
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
@@ -34,11 +36,10 @@ class LowerCase(TextStage):
 class RemoveStopWords(TextStage):
     """Tokenize, drop stop words and lone ASCII punctuation marks, and join what remains with spaces."""
 
-    PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
     stopWords = Param(Params._dummy(), "stopWords", "tokens to drop, compared exactly", TypeConverters.toListString)
 
     def rewrite(self, text: Column) -> Column:
-        dropped = [*self.getOrDefault(self.stopWords), *self.PUNCTUATION]
+        dropped = [*self.getOrDefault(self.stopWords), *string.punctuation]
         return F.array_join(F.filter(tokenize(text), lambda token: ~token.isin(dropped)), " ")
 
 

@@ -185,25 +185,25 @@ def count_vectors(texts: DataFrame, analyzer: Analyzer, vocabulary: DataFrame) -
     return letters.withColumn("found", count_indices(F.col("found"))).select("*", "found.*").drop("found")
 
 
-def prepend_flags(vectors: VectorSet, flags: list[str]) -> tuple[VectorSet, DataFrame]:
-    """Put one indicator column per flag and value seen in the train rows in front of the vectors.
+def prepend_flags(vectors: VectorSet, letters: DataFrame, flags: list[str]) -> tuple[VectorSet, DataFrame]:
+    """Put one indicator column per boolean flag of `letters`, and value seen in training, in front of their vectors.
 
-    Returns the extended set, and the rows left out because they have a value that no train row has.
+    Returns the extended set, and the letters left out because they have a value that no train letter has.
     """
     if not flags:
         raise ValueError("at least one flag is needed")
-    seen = vectors.split("train").agg(*(F.sort_array(F.collect_set(F.col(flag).cast("boolean"))) for flag in flags))
+    train = letters.where("split = 'train'")
+    seen = train.agg(*(F.sort_array(F.collect_set(F.col(flag).cast("boolean"))) for flag in flags)).first()
     positions, offset = [], 0
-    for flag, values in zip(flags, seen.first()):
+    for flag, values in zip(flags, seen):
         positions.append(F.nullifzero(F.array_position(constant(values, "array<boolean>"), F.col(flag))) + (offset - 1))
         offset += len(values)
-    indicators = F.array(*positions)
-    known = F.forall(indicators, lambda position: position.isNotNull())
-    extended = vectors.rows.where(known).withColumns(
+    known = F.forall(F.array(*positions), lambda position: position.isNotNull())
+    accepted = letters.where(known).select(*KEY, F.array(*positions).alias("indicators"))
+    extended = vectors.rows.join(accepted, BY_LETTER).withColumns(
         {
-            "indices": F.concat(indicators, F.transform("indices", lambda index: index + offset)),
+            "indices": F.concat("indicators", F.transform("indices", lambda index: index + offset)),
             "values": F.concat(F.array_repeat(F.lit(1.0), len(flags)), "values"),
         }
     )
-    rejected = vectors.rows.where(~known).drop("indices", "values")
-    return VectorSet(extended.drop(*flags), offset + vectors.width), rejected
+    return VectorSet(extended.drop("indicators"), offset + vectors.width), letters.where(~known)

@@ -20,14 +20,7 @@ from textlens.operators.features import (
     check_one_value_per_letter,
 )
 from textlens.operators.labels import Labels, in_validation
-from textlens.operators.letters import (
-    clean,
-    drop_untrained_categories,
-    is_trainable,
-    readable_texts,
-    rejected_rows,
-    with_listing,
-)
+from textlens.operators.letters import clean, drop_untrained_categories, readable_texts, rejected_rows, with_listing
 from textlens.operators.normalization import NORMALIZED, normalizer
 from textlens.operators.vectorizers import Analyzer, TermWeights, VectorSet
 from textlens.plans.stages import Stages, open_store
@@ -52,6 +45,7 @@ ANALYZERS = {
     "tfidf_char": Analyzer(sizes=(2, 3), characters=True),
 }
 VECTOR_SETS = list(ANALYZERS)
+FLAGS_COUNT = "flags_count"
 EXTREME_WORDS, EXTREME_BIGRAMS = 10, 20
 
 
@@ -185,12 +179,15 @@ class Corpus:
         return self.stages.ensure(NORMALIZED_TEXT, [self.origin, self.config.language], build)
 
     def _save_texts(self) -> Snapshot:
+        def normalize_short(texts: DataFrame) -> DataFrame:
+            measured = texts.withColumn("letter_length", F.length("body"))
+            return self.normalize(measured.where(F.col("letter_length") < self.config.max_length))
+
         def build(snapshot: Snapshot) -> None:
             if normalized := self.stages.find(NORMALIZED_TEXT, [self.origin, self.config.language]):
                 texts = normalized.read().join(self.cleaned, BY_LETTER)
             else:
-                trainable = self.letters().where(is_trainable(F.length("body"), self.config.max_length))
-                texts = self.normalize(trainable.withColumn("letter_length", F.length("body")))
+                texts = self.measured(normalize_short).where("category IS NOT NULL")
             snapshot.write(texts.select(*KEY, "category", "letter_length", NORMALIZED))
 
         return self.stages.ensure("model_texts", [self.origin, self.config.language, self.config.max_length], build)
@@ -246,30 +243,32 @@ class Corpus:
         return self.vectorizer(name).transform(texts).drop(NORMALIZED)
 
     def save_vectors(self, name: str) -> Snapshot:
+        """`name` is that of a vectorizer, or FLAGS_COUNT."""
+        if name == FLAGS_COUNT:
+            return self._save_flagged_counts()
+        vectorizer = self.save_vectorizer(name)
+
         def build(snapshot: Snapshot) -> None:
             snapshot.write(self.vectorize(name, self.texts()), partition_by=["split"])
+            snapshot.notes["width"] = vectorizer.notes["width"]
 
-        return self.stages.ensure(f"vectors/{name}", [self.save_vectorizer(name)], build)
+        return self.stages.ensure(f"vectors/{name}", [vectorizer], build)
 
-    def vectors(self, name: str) -> VectorSet:
-        return VectorSet(self.save_vectors(name).read(), self.save_vectorizer(name).notes["width"])
-
-    def save_flagged_vectors(self) -> Snapshot:
+    def _save_flagged_counts(self) -> Snapshot:
+        """Count vectors behind flag indicators, without the test letters whose flag values training never saw."""
         flags = list(self.config.model_flags)
 
         def build(snapshot: Snapshot) -> None:
-            counts = self.vectors("count")
-            flagged = counts.rows.join(checkpoint(self.features(*flags).select(*KEY, *flags)), BY_LETTER)
-            extended, rejected = vectorizers.prepend_flags(VectorSet(flagged, counts.width), flags)
+            letters = checkpoint(self.features(*flags).join(self.texts(), BY_LETTER, "left_semi").select(*KEY, *flags))
+            extended, rejected = vectorizers.prepend_flags(self.vectors("count"), letters, flags)
             snapshot.notes["width"] = extended.width
             report = partial(self.store.save, "quarantine/unknown_flag_values", rejected)
             concurrently(self.spark, [partial(snapshot.write, extended.rows, partition_by=["split"]), report])
 
-        return self.stages.ensure("vectors/flags_count", [self.save_vectors("count"), flags], build)
+        return self.stages.ensure(f"vectors/{FLAGS_COUNT}", [self.save_vectors("count"), flags], build)
 
-    def flagged_vectors(self) -> VectorSet:
-        """Count vectors behind the flag indicators, without the test letters whose values training never saw."""
-        saved = self.save_flagged_vectors()
+    def vectors(self, name: str) -> VectorSet:
+        saved = self.save_vectors(name)
         return VectorSet(saved.read(), saved.notes["width"])
 
     def training_set(self, vectors: VectorSet) -> TrainingSet:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.config import DEFAULTS, Config
-from textlens.operators import frequencies
+from textlens.operators import frequencies, sketches
 from textlens.operators.profiles import value_profile
 from textlens.operators.ranking import first_in_each
 from textlens.plans.corpus import BIGRAM_FREQUENCIES, HIT_COUNTS, WORD_FREQUENCIES, Corpus
@@ -64,9 +64,9 @@ def hit_count_profile(spark: SparkSession, data_dir: str, config: Config = DEFAU
 def approx_vocabulary_size(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Estimate the distinct words and bigrams in each origin's files, to size a vocabulary before fitting it."""
     texts = open_input(spark, data_dir).letter_files().where("body IS NOT NULL")
-    return frequencies.sketch_vocabularies(texts, "master_tree")
+    return sketches.vocabulary_sizes(texts, "master_tree")
 
 
 def approx_frequent_bigrams(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Find the frequent bigrams without ever building the table of all of them."""
-    return frequencies.sketch_frequent_bigrams(Corpus(spark, data_dir, config).letters(), FREQUENT_ONE_IN)
+    return sketches.frequent_bigrams(Corpus(spark, data_dir, config).letters(), FREQUENT_ONE_IN)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from textlens.models.training import Learner, Model
 from textlens.operators.evaluation import classification_report, format_report
+from textlens.operators.features import attach_features
 from textlens.operators.vectorizers import VectorSet
 from textlens.plans.corpus import Corpus
 from textlens.session import concurrently
 from textlens.sources import files
-from textlens.sources.schemas import BY_LETTER, KEY
+from textlens.sources.schemas import KEY
 from textlens.sources.store import MANIFEST, FeatureStore, Snapshot
 
 RUNS = "runs"
@@ -93,22 +94,20 @@ def file_run(corpus: Corpus, name: str, predictions: DataFrame, categories: Sequ
 def train(corpus: Corpus, model_name: str, feature_set: str) -> Snapshot:
     """Run the learner that the configuration has under `model_name` on saved vectors and the saved cleaned labels."""
     learner, cleaned = getattr(corpus.config, model_name), corpus.save_cleaned()
-    flagged = feature_set == "flags_count"
 
     def build(run: Snapshot) -> None:
-        vectors = (corpus.flagged_vectors() if flagged else corpus.vectors(feature_set)).labelled_by(cleaned.read())
+        vectors = corpus.vectors(feature_set).labelled_by(cleaned.read())
         examples = corpus.training_set(vectors)
         model = learner.fit(examples)
-        predicted = predict(corpus, model, vectors.split("test")).select(*KEY, "category", "predicted")
-        if flagged:
-            # Letters without a vector still count, as mistakes.
-            tested = cleaned.read().where("split = 'test'").select(*BY_LETTER, "category")
-            predicted = tested.join(predicted, tested.columns, "left")
-        concurrently(corpus.spark, [partial(run.write, predicted), partial(model.save, run.part("model"))])
+        predicted = predict(corpus, model, vectors.split("test")).select(*KEY, "predicted")
+        # A test letter that the set has no vector for still counts, as a mistake.
+        tested = cleaned.read().where("split = 'test'").select(*KEY, "category")
+        results = attach_features(tested, predicted)
+        concurrently(corpus.spark, [partial(run.write, results), partial(model.save, run.part("model"))])
         file_report(run, run.read(), corpus.labels.names, parameters=parameters(learner), train_letters=examples.size)
 
-    saved_vectors = corpus.save_flagged_vectors() if flagged else corpus.save_vectors(feature_set)
-    return corpus.stages.ensure(run_name(model_name, feature_set), [saved_vectors, cleaned, learner], build)
+    basis = [corpus.save_vectors(feature_set), cleaned, learner]
+    return corpus.stages.ensure(run_name(model_name, feature_set), basis, build)
 
 
 def train_all(corpus: Corpus, grid: dict[str, Sequence[str]]) -> list[Snapshot]:

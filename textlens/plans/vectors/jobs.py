@@ -10,7 +10,7 @@ from textlens.functions.arrays import array_sum
 from textlens.models.topics import describe_topics
 from textlens.operators import projection
 from textlens.operators.vectorizers import count_cells, full_vocabulary
-from textlens.plans.corpus import ANALYZERS, TOPICS, VECTOR_SETS, Corpus
+from textlens.plans.corpus import ANALYZERS, FLAGS_COUNT, TOPICS, VECTOR_SETS, Corpus
 from textlens.session import concurrently
 from textlens.sources.dataset_folder import open_input
 from textlens.sources.schemas import KEY
@@ -57,7 +57,7 @@ def flag_count_features(spark: SparkSession, data_dir: str, config: Config = DEF
 
     Test letters with a flag value that training never saw go to `quarantine/unknown_flag_values` instead.
     """
-    vectors = Corpus(spark, data_dir, config).flagged_vectors()
+    vectors = Corpus(spark, data_dir, config).vectors(FLAGS_COUNT)
     return vectors.rows.selectExpr(*KEY, f"{vectors.width}L AS width", "indices", "CAST(values AS array<int>) AS cells")
 
 
