@@ -7,12 +7,11 @@ from tests.odd_corpus import odd_tables
 from textlens.config import Config
 from textlens.session import start_session
 
-# Thousands of tiny jobs finish soonest with few tasks each, and without the JVM's optimizing compiler.
+# The tests run thousands of tiny jobs, which need only a few tasks each.
 SMALL_JOBS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.default.parallelism": "3",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
 }
 
 
