@@ -19,10 +19,11 @@ POOLS_PER_BANDWIDTH = 64
 
 
 def value_counts(letters: DataFrame, features: list[str], groups: list[str]) -> DataFrame:
-    """Rows of (groups, feature, value, letters) for the letters whose `groups` are not null."""
-    values = letters.dropna(subset=groups or features).unpivot(groups, features, "feature", "value")
+    """Rows of (groups, feature, value, letters), leaving out null groups and values."""
+    values = letters.unpivot(groups, features, "feature", "value")
     counts = values.groupBy(*groups, "feature", F.col("value").cast("double").alias("value"))
-    return checkpoint(counts.agg(F.count("*").alias("letters")))
+    # Any earlier, the filter would be pushed down to the texts and work every feature out a second time.
+    return checkpoint(counts.agg(F.count("*").alias("letters"))).dropna()
 
 
 def _groups(counts: DataFrame) -> list[str]:
