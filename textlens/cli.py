@@ -8,16 +8,18 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
+from itertools import chain
 
 import textlens
+from textlens import plans, streaming
 from textlens.config import DEFAULTS
 from textlens.session import start_session
 
 
 def find_jobs() -> dict[str, Callable]:
     """The functions of `(spark, data_dir, config)` in this package's `jobs` modules, by name."""
-    names = [found.name for found in pkgutil.walk_packages(textlens.__path__, "textlens.")]
-    modules = [importlib.import_module(name) for name in names if name.endswith(".jobs")]
+    found = [pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming)]
+    modules = [importlib.import_module(module.name) for module in chain(*found) if module.name.endswith(".jobs")]
     return {
         name: function
         for module in modules
