@@ -1,9 +1,10 @@
 """Spark session set-up and the two execution helpers that every job shares."""
 
-import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,9 @@ SESSION_SETTINGS = {
 }
 
 CONCURRENT_JOBS = 8
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_changing_settings = threading.RLock()
 
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -40,13 +44,14 @@ def core_count(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder, visible to all executors, that holds checkpoints and throw-away stores."""
+    """The folder, visible to all executors, that holds checkpoints and throw-away stores.
+
+    It is `spark.checkpoint.dir`, or else the context's checkpoint folder, or else a folder in the warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="textlens-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/textlens-scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -57,10 +62,33 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/textlens-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def settings_in_force(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """For things that copy the session's settings when they are made; the caller gets its own back afterwards."""
+    with _changing_settings:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
+    """Compute `rows` once into the shared folder, where they outlive any executor.
+
+    Nothing can need the shuffle files of that computation again, so Spark releases them at once instead of at some
+    later garbage collection. A job of many steps then takes only the disk space of its largest.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with settings_in_force(rows.sparkSession, RELEASE_SHUFFLES):
+        used_once = rows.select("*")
+    return used_once.checkpoint()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -1,7 +1,6 @@
 """Reading the feed of arrivals, and running a stream into its tables."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -9,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from textlens.config import Feed
-from textlens.session import concurrently
+from textlens.session import concurrently, settings_in_force
 from textlens.sources import files
 from textlens.sources.schemas import TABLES
 from textlens.sources.tables import ParquetTables
@@ -45,22 +44,6 @@ def _once_each(arrivals: DataFrame) -> DataFrame:
     return arrivals.mapInArrow(_first_copies, arrivals.schema).dropDuplicates(["arrival_id"])
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts; the caller gets its own back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_stream(arrivals: DataFrame, feed: Feed, result: BatchTable, *others: BatchTable) -> DataFrame:
     """Pass each arrival once, however often and however late it is delivered, to all tables; return the first.
 
@@ -79,7 +62,7 @@ def run_stream(arrivals: DataFrame, feed: Feed, result: BatchTable, *others: Bat
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     writer = _once_each(arrivals).writeStream.foreachBatch(write_batch).trigger(**trigger)
     partitions = {"spark.sql.shuffle.partitions": str(feed.state_partitions)} if feed.state_partitions else {}
-    with _settings(spark, STATE_SETTINGS | partitions):
+    with settings_in_force(spark, STATE_SETTINGS | partitions):
         query = writer.start(checkpointLocation=result.store.folder(f"progress/{result.name}"))
     try:
         query.awaitTermination()
