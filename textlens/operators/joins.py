@@ -8,6 +8,10 @@ from textlens.session import checkpoint
 
 BROADCAST_BYTES = 16 * 2**20
 HOT_KEYS = 50_000
+HOT_KEY_BYTES = 300
+ROWS_PER_SALT = 256
+BITS_PER_KEY = 32
+BITMAP_BYTES = 256 * 2**20
 
 
 def _row_bytes(table: DataFrame) -> Column:
@@ -21,19 +25,73 @@ def _row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join(sizes)).cast("double")
 
 
+def _rows_and_bytes(table: DataFrame) -> tuple[int, float]:
+    return table.agg(F.count("*"), F.coalesce(F.sum(_row_bytes(table)), F.lit(0))).first()
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute `table` and mark it for broadcast if it proves small, so that the other side needn't be shuffled."""
     table = checkpoint(table)
-    size = table.agg(F.sum(_row_bytes(table))).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return F.broadcast(table) if _rows_and_bytes(table)[1] <= BROADCAST_BYTES else table
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, uses: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to a checkpointed `table` with one entry per key, whose column `uses` tells how many rows want it.
+
+    A much-used entry is copied, and its rows are dealt out to the copies. For that the HOT_KEYS most used keys of
+    bounded length are broadcast; no other such key can have more than one in HOT_KEYS of the rows.
+    """
+    ways = F.greatest(F.ceil(F.col(uses) / ROWS_PER_SALT), F.lit(1))
+    crowded = table.where((ways > 1) & (F.octet_length(F.col(key).cast("string")) <= HOT_KEY_BYTES))
+    crowded = crowded.select(key, ways.alias("_ways")).orderBy(F.desc("_ways"), key).limit(HOT_KEYS)
+    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_ways", F.lit(1)))
+    salted = rows.join(F.broadcast(crowded), key, "left").select(*rows.columns, salt.alias("_salt"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), ways - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+class KeySet:
+    """Some keys, by which a much larger table of wide rows is filtered without shuffling that table.
+
+    Few keys are broadcast. Of many, a bitmap of their hashes is; only the rows whose bit is set are then shuffled into
+    an exact join. The keys should already be saved or checkpointed.
+    """
+
+    def __init__(self, keys: DataFrame):
+        count, size = _rows_and_bytes(keys)
+        self.keys = F.broadcast(keys) if size <= BROADCAST_BYTES else keys
+        self.bits = None if size <= BROADCAST_BYTES else min(BITS_PER_KEY * count, 8 * BITMAP_BYTES)
+
+    def _screened(self, rows: DataFrame) -> DataFrame:
+        """Add `_suspect`, which is true for all rows with one of the keys and for few others."""
+        number = F.pmod(F.xxhash64(*self.keys.columns), F.lit(self.bits)) + 1
+        page, bit = F.bitmap_bucket_number(number).alias("_page"), F.bitmap_bit_position(number)
+        pages = self.keys.groupBy(page).agg(F.bitmap_construct_agg(bit).alias("_bitmap"))
+        byte = F.conv(F.hex(F.substring("_bitmap", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+        suspect = F.getbit(byte, (bit % 8).cast("int")).eqNullSafe(1).alias("_suspect")
+        return rows.select("*", page).join(F.broadcast(pages), "_page", "left").select(*rows.columns, suspect)
+
+    def holders(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        suspects = self._screened(rows).where("_suspect") if self.bits else rows
+        return suspects.join(self.keys, self.keys.columns, "left_semi").select(rows.columns)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys. With a bitmap they are read twice, so pass a plain scan."""
+        if not self.bits:
+            return rows.join(self.keys, self.keys.columns, "left_anti").select(rows.columns)
+        screened = self._screened(rows)
+        cleared = screened.where("_suspect").join(self.keys, self.keys.columns, "left_anti")
+        return screened.where("NOT _suspect").unionByName(cleared).drop("_suspect")
 
 
 class Dictionary:
     """A table with one row per key, to be joined to rows that use its keys as unevenly as a language uses words.
 
     A small table is broadcast. Of a large one only the hot keys are, those with at least 1/n of all uses: there can't
-    be more than n of them. Rows with other keys go through a shuffle join, in which no key then has 1/n of the rows.
-    `uses` names the column that tells how often a key is used; the table should already be saved or checkpointed.
+    be more than n of them. Rows with other keys are shuffled, and salted if their key proves frequent among them, as
+    one may that the table lacks. `uses` names the column that tells how often a key is used; the table should already
+    be saved or checkpointed.
     """
 
     def __init__(self, table: DataFrame, key: str, uses: str):
@@ -48,10 +106,12 @@ class Dictionary:
             self.hot = table.where(F.col(uses) > least_uses).drop(uses)
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Left join: `rows` with the columns of their key's entry, null where there is none."""
+        """Left join: `rows`, computed once, with the columns of their key's entry, null where there is none."""
         if self.hot is None:
             return rows.join(F.broadcast(self.entries), self.key, "left")
-        marked = rows.join(F.broadcast(self.hot.withColumn("_hot", F.lit(True))), self.key, "left")
+        marked = checkpoint(rows.join(F.broadcast(self.hot.withColumn("_hot", F.lit(True))), self.key, "left"))
         settled = F.isnotnull("_hot") | F.isnull(self.key)
-        others = marked.where(~settled).select(rows.columns).join(self.entries.hint("merge"), self.key, "left")
-        return marked.where(settled).drop("_hot").unionByName(others)
+        others = marked.where(~settled).select(rows.columns)
+        wanted = others.groupBy(self.key).agg(F.count("*").alias("_uses"))
+        wanted = checkpoint(wanted.join(self.entries.hint("merge"), self.key, "left")).hint("merge")
+        return marked.where(settled).drop("_hot").unionByName(lookup(others, wanted, self.key, "_uses").drop("_uses"))
