@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.llm.skew import lookup
+from textlens.operators.joins import lookup
 from textlens.operators.summation import slices
 from textlens.session import checkpoint
 

@@ -19,8 +19,9 @@ from textlens.functions.arrays import bind
 from textlens.llm.batches import bounded_runs, list_array, offsets_of
 from textlens.llm.components import with_leaders
 from textlens.llm.sampling import bounded_sample
-from textlens.llm.skew import lookup, tiles
+from textlens.llm.tiling import tiles
 from textlens.llm.vectors import directions, has_direction
+from textlens.operators.joins import lookup
 from textlens.session import checkpoint
 
 log = logging.getLogger(__name__)

@@ -23,8 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from textlens.llm.batches import flat_values, list_array, offsets_of, ranges, text_slices
 from textlens.llm.components import LINKS, stars, with_leaders
-from textlens.llm.skew import lookup, tiles
+from textlens.llm.tiling import tiles
 from textlens.llm.word_hashes import HashedWords, tune_bands
+from textlens.operators.joins import lookup
 from textlens.session import checkpoint
 
 DOCUMENT = ["doc", "version"]

@@ -14,8 +14,7 @@ from xxhash import xxh64_intdigest
 from textlens.functions.arrays import constant
 from textlens.llm.batches import bounded_runs, flat_values
 from textlens.llm.components import LINKS, stars, with_leaders
-from textlens.llm.skew import lookup
-from textlens.operators.joins import broadcast_if_small
+from textlens.operators.joins import broadcast_if_small, lookup
 from textlens.session import checkpoint
 
 SEED = 42

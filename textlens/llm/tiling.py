@@ -1,27 +1,11 @@
-"""Joins and comparisons that stay spread over the cluster when one key holds a large share of the rows."""
+"""Comparisons within buckets that stay spread over the cluster when one bucket holds a large share of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textlens.operators.joins import lookup
 from textlens.session import checkpoint
 
-ROWS_PER_SALT = 256
-SALTED_KEYS = 100_000
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str, uses: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to a checkpointed `table` with one entry per key, whose column `uses` tells how many rows want it.
-
-    A much-used entry is copied, and its rows are dealt out to the copies. For that the SALTED_KEYS most used keys are
-    broadcast; no other key can have more than one in SALTED_KEYS of the rows.
-    """
-    ways = F.greatest(F.ceil(F.col(uses) / ROWS_PER_SALT), F.lit(1))
-    crowded = table.select(key, ways.alias("_ways")).where("_ways > 1").orderBy(F.desc("_ways"), key).limit(SALTED_KEYS)
-    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_ways", F.lit(1)))
-    salted = rows.join(F.broadcast(crowded), key, "left").select(*rows.columns, salt.alias("_salt"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), ways - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
-
 
 def tiles(members: DataFrame, cell_size: int) -> DataFrame:
     """Deal the members (`bucket`, `node`, `settled`) of buckets of any size into tiles of bounded size.
