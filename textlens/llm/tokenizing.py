@@ -1,9 +1,11 @@
 """Token ids from the tokenizers library, which is asked for each distinct word only once."""
 
 import json
+import re
 import string
 import sys
 from array import array
+from codecs import charmap_decode
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,11 @@ from textlens.llm.batches import Spans, flat_bytes, list_array
 
 REMEMBERED_SPANS = 600_000
 REMEMBERED_BYTES = 32
+# Latin letters, after a space or not. Byte-level pre-tokenization never cuts such a word.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A byte-level vocabulary spells the bytes that aren't visible in Latin-1 with the characters from U+0100 on.
+INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SPELLING = "".join(chr(256 + INVISIBLE_BYTES.index(n) if n in INVISIBLE_BYTES else n) for n in range(256))
 
 
 def _separable(definition: dict) -> np.ndarray:
@@ -44,18 +51,27 @@ class RememberingTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.separable = _separable(json.loads(definition))
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.has_plain_words = self.separable.any() and not any(PLAIN_WORD.fullmatch(f"{one}a") for one in added)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
 
+    def _packed_ids(self, span: bytes) -> bytes:
+        """A plain word goes straight to the tokenizer's model, which takes a third of the time."""
+        text = span.decode(errors="replace")
+        if self.has_plain_words and PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self.model.tokenize(charmap_decode(span, "strict", BYTE_SPELLING)[0])]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("i", ids).tobytes()
+        if len(span) <= REMEMBERED_BYTES and len(self.known) < REMEMBERED_SPANS:
+            self.known[span] = packed
+        return packed
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids per text; an empty one for a null text."""
         spans = Spans.cut(texts, self.separable)
-        words = spans.distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self.known.get, words))
-        new = [position for position, ids in enumerate(packed) if ids is None]
-        asked = [words[position].decode(errors="replace") for position in new]
-        for position, encoding in zip(new, self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
-            packed[position] = array("i", encoding.ids).tobytes()
-        if len(self.known) < REMEMBERED_SPANS:
-            self.known.update((words[at], packed[at]) for at in new if len(words[at]) <= REMEMBERED_BYTES)
+        known, words = self.known.get, spans.distinct.to_numpy(zero_copy_only=False).tolist()
+        packed = [known(word) or self._packed_ids(word) for word in words]
         data, offsets = flat_bytes(pa.array(packed, pa.large_binary()))
         return spans.concatenate(list_array(data.view(np.int32), offsets // 4))
