@@ -30,7 +30,15 @@ SESSION_SETTINGS = {
 CONCURRENT_JOBS = 8
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_changing_settings = threading.RLock()
+
+class _Turns(threading.Condition):
+    """A lock that can be pickled, since a class that travels with tasks takes the globals of its methods along."""
+
+    def __reduce__(self):
+        return type(self), ()
+
+
+_changing_settings = _Turns()
 
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
