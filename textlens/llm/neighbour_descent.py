@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.arrays import bind
-from textlens.llm.batches import bounded_runs, list_array, offsets_of
-from textlens.llm.components import with_leaders
+from textlens.llm.batches import bounded_runs, flat_values, list_array, offsets_of
+from textlens.llm.components import LINKS, stars, with_leaders
 from textlens.llm.sampling import bounded_sample
 from textlens.llm.tiling import tiles
 from textlens.llm.vectors import directions, has_direction
@@ -191,6 +191,14 @@ def neighbour_graph(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, flo
     return graph, recall
 
 
+def _spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As few links as connect what the lists connect, so that the pairs of a dense group never become rows."""
+    for batch in batches:
+        for run in bounded_runs(batch["links"].value_lengths().to_numpy(), PAIRS_AT_ONCE):
+            others, offsets = flat_values(batch["links"][run])
+            yield stars(np.repeat(batch["node"][run].to_numpy(), np.diff(offsets)), others)
+
+
 def embedding_groups(vectors: DataFrame, settings: Descent = Descent(), within: str | None = "label") -> DataFrame:
     """Per row: `vec_id`, `n_links`, `component_id`, `kept`, and the `audited_recall` of the whole search.
 
@@ -213,9 +221,13 @@ def embedding_groups(vectors: DataFrame, settings: Descent = Descent(), within:
 
     graph, recall = neighbour_graph(nodes, settings)
     counts = nodes.select("node", "first", "copies")
-    edges = graph.where(F.size("links") > 0).join(counts, "node").withColumn("parent", F.explode("links"))
-    degrees = edges.groupBy(F.col("parent").alias("node")).agg(F.sum("copies").alias("linked"))
-    led = with_leaders(counts, edges.where("parent < node").select("node", "parent")).join(degrees, "node", "left")
+    lists = graph.select("node", "links").where(F.size("links") > 0)
+    repeated = lists.join(counts.where("copies > 1"), "node")
+    rows_linked = lists.select("node", F.size("links").alias("rows")).union(
+        repeated.select(F.explode("links"), F.col("copies") - 1)
+    )
+    degrees = rows_linked.groupBy("node").agg(F.sum("rows").alias("linked"))
+    led = with_leaders(counts, lists.mapInArrow(_spanning_links, LINKS)).join(degrees, "node", "left")
     component = F.coalesce("leader", "vec_id")
     return lookup(rows.select("vec_id", "node"), checkpoint(led), "node", "copies", "left").select(
         "vec_id",
