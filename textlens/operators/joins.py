@@ -38,12 +38,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, key: str, uses: str, how: str = "inner") -> DataFrame:
     """Join `rows` to a checkpointed `table` with one entry per key, whose column `uses` tells how many rows want it.
 
-    A much-used entry is copied, and its rows are dealt out to the copies. For that the HOT_KEYS most used keys of
-    bounded length are broadcast; no other such key can have more than one in HOT_KEYS of the rows.
+    An entry with more than one in HOT_KEYS of all uses is copied, and its rows are dealt out to the copies. For that
+    such keys are broadcast, if of bounded length; there can't be more than HOT_KEYS of them.
     """
-    ways = F.greatest(F.ceil(F.col(uses) / ROWS_PER_SALT), F.lit(1))
+    rows_per_copy = max(ROWS_PER_SALT, (table.agg(F.sum(uses)).first()[0] or 0) / HOT_KEYS)
+    ways = F.greatest(F.ceil(F.col(uses) / rows_per_copy), F.lit(1))
     crowded = table.where((ways > 1) & (F.octet_length(F.col(key).cast("string")) <= HOT_KEY_BYTES))
-    crowded = crowded.select(key, ways.alias("_ways")).orderBy(F.desc("_ways"), key).limit(HOT_KEYS)
+    crowded = crowded.select(key, ways.alias("_ways"))
     salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_ways", F.lit(1)))
     salted = rows.join(F.broadcast(crowded), key, "left").select(*rows.columns, salt.alias("_salt"))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), ways - 1)))
