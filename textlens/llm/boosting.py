@@ -116,6 +116,6 @@ def fit_boosted_trees(examples: DataFrame, settings: Boosting = Boosting()) -> B
     slope = ((F.col("chance") - F.col("label").cast("double")) * SCALE).cast("bigint").alias("slope")
     curve = (F.col("chance") * (1 - F.col("chance")) * SCALE).cast("bigint").alias("curve")
     for _ in range(settings.trees):
-        rows = binned.withColumn("chance", model.probability(F.col("features"))).select("features", "bins", slope, curve)
-        model.trees.append(_grow(rows, edges, settings))
+        scored = binned.withColumn("chance", model.probability(F.col("features")))
+        model.trees.append(_grow(scored.select("features", "bins", slope, curve), edges, settings))
     return model

@@ -64,8 +64,8 @@ def fit_domain_classifier(
     sample = bounded_sample(labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct(), max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     # Each document also counts once in the extra last bucket, which gives the priors.
-    marks = F.array_append(_buckets(words_of(F.col("text")), buckets), buckets)
-    counted = checkpoint(examples.select("domain", F.explode(marks).alias("bucket")).groupBy("domain", "bucket").count())
+    marks = F.explode(F.array_append(_buckets(words_of(F.col("text")), buckets), buckets)).alias("bucket")
+    counted = checkpoint(examples.select("domain", marks).groupBy("domain", "bucket").count())
     sizes = counted.where(F.col("bucket") == buckets).select("domain", "count")
     sizes = dict(sorted(collect_at_most(sizes, MAX_DOMAINS, "domains")))
     counts = {domain: [0] * buckets for domain in sizes}

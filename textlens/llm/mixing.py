@@ -59,7 +59,7 @@ def _stepped(rate: Column, step: Column, domain_count: int, max_rate: float) ->
     return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
 
 
-def _expected_tokens(members: DataFrame, rates: list[Column], domain_count: int, source_count: int) -> list[list[float]]:
+def _expected_tokens(members: DataFrame, rates: list[Column], domain_count: int, source_count: int) -> list[list]:
     """For each of some rate columns, the expected tokens of every domain and then of every source."""
     memberships = [*(F.col("posteriors")[domain] for domain in range(domain_count)), F.lit(1.0)]
     rated = members.select("*", F.posexplode(F.array(*rates)).alias("trial", "tried"))
@@ -75,7 +75,7 @@ def _expected_tokens(members: DataFrame, rates: list[Column], domain_count: int,
 def _memberships(docs: DataFrame, classifier: DomainClassifier, sources: list[str | None]) -> DataFrame:
     position = F.array_position(constant(sources, "array<string>"), F.col("source").cast("string")) - 1
     number = F.when(F.isnull("source"), sources.index(None) if None in sources else -1).otherwise(position).cast("int")
-    rows = docs.select(F.struct("*").alias("row"), number.alias("source_number"), words_of(F.col("text")).alias("words"))
+    rows = docs.select(F.struct("*"), number, words_of(F.col("text"))).toDF("row", "source_number", "words")
     return rows.withColumns({"tokens": F.size("words"), "posteriors": classifier.posteriors(F.col("words"))})
 
 
@@ -141,7 +141,8 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, targets: Targets
     steps = []
     while miss(expected) > slack and len(steps) < targets.max_iterations:
         trials = [[size * slope for slope in gradient(expected)] for size in STEP_SIZES]
-        rates = [_stepped(F.col("rate"), constant(step, "array<double>"), len(domains), targets.max_rate) for step in trials]
+        moves = [constant(step, "array<double>") for step in trials]
+        rates = [_stepped(F.col("rate"), move, len(domains), targets.max_rate) for move in moves]
         outcomes = _expected_tokens(members, rates, len(domains), len(sources))
         outcome, step, rate = min(zip(outcomes, trials, rates), key=lambda trial: loss(trial[0]))
         if loss(outcome) > (1 - targets.tolerance) * loss(expected):

@@ -187,7 +187,7 @@ def neighbour_graph(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, flo
         if stalled and recall >= settings.target_recall:
             break
     else:
-        log.warning("the descent has not settled in %d iterations; audited recall %.4f", settings.max_iterations, recall)
+        log.warning("the descent ran out of iterations at an audited recall of %.4f", recall)
     return graph, recall
 
 

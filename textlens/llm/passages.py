@@ -90,8 +90,8 @@ def _collisions(nodes: DataFrame) -> DataFrame:
     """The nodes that share a bucket with another, with just those `buckets`."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = checkpoint(entries.groupBy("bucket").count().where("count > 1"))
-    colliding = lookup(entries, shared, "bucket", "count").groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
-    return nodes.drop("buckets").join(colliding, "node")
+    colliding = lookup(entries, shared, "bucket", "count").groupBy("node")
+    return nodes.drop("buckets").join(colliding.agg(F.collect_list("bucket").alias("buckets")), "node")
 
 
 def _contents(colliding: DataFrame, texts: DataFrame, settings: Passages) -> DataFrame:

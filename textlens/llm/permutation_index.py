@@ -23,6 +23,7 @@ from textlens.session import checkpoint
 
 # A sampled vector this close to a chosen pivot would add nothing to the order.
 REDUNDANT_COSINE = 0.95
+QUERIES_AT_ONCE = 512
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -36,7 +37,8 @@ class Permutations:
     segment_rows: int = 4096
     # How many vectors of each segment are reranked for a query.
     shortlist: int = 384
-    block_queries: int = 512
+    # How many queries travel to a segment together.
+    block_queries: int = 16_384
 
 
 class Pivots:
@@ -167,19 +169,22 @@ class PermutationIndex:
     def _nearest(self, queries: DataFrame, k: int, estimate: Callable) -> DataFrame:
         shortlist = max(self.settings.shortlist, 2 * k)
 
+        def rerank(block: pa.StructArray, segment: pa.StructArray, files: pa.StructScalar) -> pa.RecordBatch:
+            asked, stored = matrix(block.field("embedding")), matrix(segment.field("embedding"))
+            ids, estimates, found = segment.field("vec_id").to_numpy(), estimate(asked, stored, files), []
+            for query_id, query, promise in zip(block.field("vec_id").to_numpy(), asked, estimates):
+                listed = np.sort(_largest(promise, shortlist))
+                listed = listed[ids[listed] != query_id]
+                scores = (stored[listed] * query).sum(axis=1)
+                best = _largest(scores, k)
+                found.append((np.full(len(best), query_id), ids[listed[best]], scores[best]))
+            return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for pair in (pair for batch in batches for pair in batch.to_struct_array()):
-                block, segment = pair["block"].values, pair["segment"].values
-                asked, stored = matrix(block.field("embedding")), matrix(segment.field("embedding"))
-                ids, found = segment.field("vec_id").to_numpy(), []
-                estimates = estimate(asked, stored, pair["files"])
-                for query_id, query, promise in zip(block.field("vec_id").to_numpy(), asked, estimates):
-                    listed = np.sort(_largest(promise, shortlist))
-                    listed = listed[ids[listed] != query_id]
-                    scores = (stored[listed] * query).sum(axis=1)
-                    best = _largest(scores, k)
-                    found.append((np.full(len(best), query_id), ids[listed[best]], scores[best]))
-                yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+                block = pair["block"].values
+                for start in range(0, len(block), QUERIES_AT_ONCE):
+                    yield rerank(block.slice(start, QUERIES_AT_ONCE), pair["segment"].values, pair["files"])
 
         usable = _taking_part(queries).where(F.size("embedding") == self.pivots.shape[1])
         block_count = math.ceil(usable.count() / self.settings.block_queries) or 1

@@ -22,6 +22,7 @@ RECORD_OVERHEAD_BYTES = 8
 QUERY_SPACING = 20
 NEIGHBOURS = 20
 END_OF_DOCUMENT = 2
+DOMAIN = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality' WHEN quality = 1 THEN 'clean' END"
 MIXTURE = Targets(domains={"clean": 0.86, "low_quality": 0.09, "toxic": 0.05})
 URL_RULES = (
     Rule(BLOCK, "net"),
@@ -46,8 +47,7 @@ def with_languages(docs: DataFrame) -> DataFrame:
 
 def training_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
     """Rates that even out the sources and favour clean text, as far as `labels` (`quality`, `toxic`) can teach it."""
-    domain = F.expr("CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality' WHEN quality = 1 THEN 'clean' END")
-    return fit_mixture(docs, fit_domain_classifier(docs, labels.select("doc_id", domain.alias("domain"))), MIXTURE)
+    return fit_mixture(docs, fit_domain_classifier(docs, labels.selectExpr("doc_id", f"{DOMAIN} AS domain")), MIXTURE)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MANTISSA_BITS = 53
+SPARE_ROWS = 50
 
 
 def uniform_draw(*keys: Column | str) -> Column:
@@ -12,5 +13,7 @@ def uniform_draw(*keys: Column | str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """The `size` rows with the smallest hashes, or all rows if there are fewer."""
-    return rows.withColumn("_draw", F.xxhash64(*rows.columns)).orderBy("_draw").limit(size).drop("_draw")
+    """At most `size` rows, those with the smallest hashes. Only about twice as many ever meet in one task."""
+    drawn = rows.withColumn("_draw", uniform_draw(*rows.columns))
+    likely = drawn.where(F.col("_draw") < (2 * size + SPARE_ROWS) / max(rows.count(), 1))
+    return likely.orderBy("_draw").limit(size).drop("_draw")
