@@ -24,3 +24,17 @@ def array_sum(values: Column) -> Column:
 def first_largest(values: Column) -> Column:
     """Zero-based position of the largest element, the first on ties."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
+
+
+def equal_runs(items: Column) -> Column:
+    """The zero-based `start` and the `length` of each run of equal neighbours. Pass a column or a bound value."""
+    marks = F.transform(items, lambda item, at: F.when(~item.eqNullSafe(F.get(items, at - 1)), at))
+
+    def measured(starts: Column) -> Column:
+        def run(start: Column, number: Column) -> Column:
+            length = F.coalesce(F.get(starts, number + 1), F.size(items)) - start
+            return F.struct(start.alias("start"), length.alias("length"))
+
+        return F.transform(starts, run)
+
+    return bind(F.array_compact(marks), measured)

@@ -8,9 +8,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 VECTOR = "struct<indices: array<bigint>, values: array<double>>"
 TEXTS_AT_A_TIME = 256
@@ -53,15 +54,18 @@ def _vector_function(vectors: Callable[[pa.Array], pa.Array]) -> Callable[[Colum
     return F.arrow_udf(sparse_vectors, VECTOR)
 
 
-def count_indices(occurrences: Column) -> Column:
-    """The count vector of an array that holds a column's index once per occurrence, in any order; null is empty."""
+def folded(kept: int, buckets: int) -> Column:
+    """The row's vector with all columns but the first `kept` added up in `buckets` columns."""
 
     def vectors(some: pa.Array) -> pa.Array:
-        columns = some.flatten().to_numpy()
-        width = columns.max(initial=0) + 1
-        return _counted(row_numbers(some) * width + columns, len(some), width, lambda _, __, counts: counts * 1.0)
+        indices, values = some.flatten()
+        columns = indices.flatten().to_numpy()
+        columns = np.where(columns < kept, columns, kept + (columns - kept) % buckets)
+        cells = row_numbers(indices) * (kept + buckets) + columns
+        sums = np.bincount(np.unique(cells, return_inverse=True)[1], values.flatten()).astype(np.float64)
+        return _counted(cells, len(some), kept + buckets, lambda *_: sums)
 
-    return _vector_function(vectors)(occurrences)
+    return _vector_function(vectors)(F.struct("indices", "values"))
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -112,11 +116,14 @@ def weigh_terms(texts: Column, terms: pa.Array, factors: list[float], unit_lengt
     return _vector_function(vectors)(texts)
 
 
-def _retyped(vectors: pa.Array) -> pa.Array:
-    return vectors
+def ml_vector(vector: Column, width: int) -> Column:
+    """A struct of `indices` and `values` as a sparse Spark ML vector, a type that SQL has no function to make."""
+    stored = to_arrow_type(VectorUDT.sqlType())
+    template = dict(zip(stored.names, VectorUDT().serialize(SparseVector(width, {}))))
 
+    def typed(vectors: pa.Array) -> pa.Array:
+        given = dict(zip(vectors.type.names, vectors.flatten()))
+        parts = [given[name] if name in given else pa.repeat(template[name], len(vectors)) for name in template]
+        return pa.StructArray.from_arrays(parts, stored.names).cast(stored)
 
-def ml_vector(width: int) -> Column:
-    """The row's `indices` and `values` as a sparse Spark ML vector, a type that SQL can lay out but not cast to."""
-    layout = f"struct(0Y AS type, {width} AS size, CAST(indices AS array<int>) AS indices, values)"
-    return F.arrow_udf(_retyped, VectorUDT())(F.expr(layout))
+    return F.arrow_udf(typed, VectorUDT())(vector)

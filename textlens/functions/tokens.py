@@ -38,9 +38,9 @@ def windows(tokens: Column, size: int) -> Column:
     return F.inline(F.arrays_zip(tokens, *later))
 
 
-def ngrams(tokens: Column, size: int) -> Column:
-    """All runs of `size` neighbouring tokens, written with single spaces. Pass a column or a bound value."""
+def ngrams(tokens: Column, size: int, separator: str = " ") -> Column:
+    """All runs of `size` neighbouring tokens, joined by `separator`. Pass a column or a bound value."""
     if size == 1:
         return tokens
     firsts = F.slice(tokens, 1, F.greatest(F.array_size(tokens) - (size - 1), F.lit(0)))
-    return F.transform(firsts, lambda first, at: F.concat_ws(" ", first, *(tokens[at + k] for k in range(1, size))))
+    return F.transform(firsts, lambda _, at: F.concat_ws(separator, *(tokens[at + k] for k in range(size))))

@@ -15,14 +15,11 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.models.stages import FEATURES, AllColumns, ChosenColumns, ClassScores, DenseColumns, FixedScores
-from textlens.models.training import TrainingSet, lay_out
+from textlens.models.stages import FEATURES, AllColumns, ClassScores, DenseColumns, FixedScores, HashedColumns
+from textlens.models.training import TrainingSet, lay_out, task_count
 from textlens.session import concurrently
 from textlens.sources.schemas import KEY
 
-# Trees split a column at one of this many levels.
-BINS = 16
-
 
 def _nominal(classes: int) -> dict:
     """Label metadata that gives every class a score, also one that the train rows lack."""
@@ -70,44 +67,55 @@ class PipelineLearner:
             return PipelineModel([FixedScores(scores=[float(size > 0) for size in train.class_sizes])])
         features = self._features(train)
         label = F.col("label").cast("double").alias("label", metadata=_nominal(train.classes))
-        rows = lay_out(features.transform(train.rows).select(*KEY, label, FEATURES), train.size)
+        rows = lay_out(features.transform(train.rows).select(*KEY, label, FEATURES), task_count(train.size))
         return PipelineModel([features, *self._scorers(rows, train)])
 
 
 @dataclass(frozen=True)
-class RandomForest(PipelineLearner):
-    """A random forest on the `columns` most telling columns."""
-
-    trees: int = 20
-    depth: int = 8
-    columns: int = 150
+class TreeLearner(PipelineLearner):
+    """Trees on whole vectors. The terms of an unlimited vocabulary share `hash_buckets` columns, and all count."""
+
+    trees: int
+    depth: int
+    # The share of the columns that each node draws at random to choose its split from.
+    column_share: float
+    # A column is split at one of so many levels. Most hold little but zeros, and only presence tells.
+    bins: int = 4
+    hash_buckets: int = 4096
     seed: int = 0
 
     def _features(self, train: TrainingSet) -> Transformer:
-        return ChosenColumns.most_telling(train, self.columns)
+        if train.unlimited_from is None:
+            return AllColumns(width=train.width)
+        terms = max(train.width - train.unlimited_from, 1)
+        return HashedColumns(kept=train.unlimited_from, buckets=min(self.hash_buckets, terms))
+
+    def _settings(self) -> dict:
+        share = repr(float(self.column_share))
+        return {"maxDepth": self.depth, "featureSubsetStrategy": share, "maxBins": self.bins, "seed": self.seed}
+
+
+@dataclass(frozen=True)
+class RandomForest(TreeLearner):
+    trees: int = 20
+    depth: int = 10
+    column_share: float = 0.05
 
     def _scorers(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
-        forest = RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, maxBins=BINS, seed=self.seed)
-        return _all_classes(forest, rows)
+        return _all_classes(RandomForestClassifier(numTrees=self.trees, **self._settings()), rows)
 
 
 @dataclass(frozen=True)
-class BoostedTrees(PipelineLearner):
-    """Gradient-boosted trees, one ensemble per class, on the `columns` most telling columns."""
+class BoostedTrees(TreeLearner):
+    """Gradient-boosted trees, one ensemble per class."""
 
     trees: int = 6
     depth: int = 3
+    column_share: float = 0.3
     learning_rate: float = 0.5
-    columns: int = 150
-    seed: int = 0
-
-    def _features(self, train: TrainingSet) -> Transformer:
-        return ChosenColumns.most_telling(train, self.columns)
 
     def _scorers(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
-        boosting = GBTClassifier(
-            maxIter=self.trees, maxDepth=self.depth, stepSize=self.learning_rate, maxBins=BINS, seed=self.seed
-        )
+        boosting = GBTClassifier(maxIter=self.trees, stepSize=self.learning_rate, **self._settings())
         return _one_against_rest(boosting, rows, train.classes)
 
 

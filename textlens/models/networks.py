@@ -19,16 +19,13 @@ from textlens.functions.sparse import matrix_rows, to_dense
 from textlens.models import layers
 from textlens.models.embeddings import WordVectors
 from textlens.models.stages import with_scores
-from textlens.models.training import TrainingSet, lay_out
+from textlens.models.training import TrainingSet, lay_out, task_count
 from textlens.operators.summation import sum_over_partitions
-from textlens.session import core_count, scratch_folder
+from textlens.session import scratch_folder
 from textlens.sources.schemas import KEY
 
 Weights = dict[str, np.ndarray]
 
-LEAST_LETTERS_PER_TASK = 500
-# Copies that take more steps than this on their own drift too far apart to be averaged.
-MOST_STEPS_APART = 500
 LETTERS_PER_PREDICTION = 256
 
 
@@ -59,6 +56,12 @@ class Network:
     batch_size: int = 32
     learning_rate: float = 0.003
     dropout: float = 0.3
+    # The most copies that are trained side by side.
+    copies: int = 1024
+    # Between two averagings a copy takes about this many steps at least, repeating its letters if they are few, and at
+    # most, since copies drift apart.
+    least_steps: int = 16
+    most_steps: int = 500
     seed: int = 0
 
     input_columns = ("indices", "values")
@@ -103,23 +106,24 @@ class Network:
         errors[np.arange(rows.num_rows), rows["label"]] -= 1
         return backpropagate(errors / rows.num_rows)
 
-    def _train_partition(self, start: Weights, turn: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def _train_copy(self, start: Weights, turn: int, repeats: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         """The number of letters seen, followed by the improved weights multiplied by that number."""
         random = np.random.default_rng([self.seed, turn, TaskContext.get().partitionId()])
         optimizer, letters = Adam(start, self.learning_rate), 0
         for batch in batches:
-            mixed = batch.take(random.permutation(batch.num_rows))
-            groups = self.group_rows(mixed, self.batch_size)
-            random.shuffle(groups)
-            for group in groups:
-                optimizer.step(self.gradients(optimizer.weights, mixed.take(group), random))
+            for _ in range(repeats):
+                mixed = batch.take(random.permutation(batch.num_rows))
+                groups = self.group_rows(mixed, self.batch_size)
+                random.shuffle(groups)
+                for group in groups:
+                    optimizer.step(self.gradients(optimizer.weights, mixed.take(group), random))
             letters += batch.num_rows
         return letters * np.concatenate([[1.0], *(matrix.ravel() for matrix in optimizer.weights.values())])
 
-    def _segments(self, train: TrainingSet) -> list[DataFrame]:
+    def _segments(self, train: TrainingSet, copies: int) -> list[DataFrame]:
         """The train rows in as many parts as it takes to average the copies often enough."""
         rows, spark = train.rows.select(*KEY, "label", *self.input_columns), train.rows.sparkSession
-        count = math.ceil(train.size / (core_count(spark) * self.batch_size * MOST_STEPS_APART))
+        count = math.ceil(train.size / (copies * self.batch_size * self.most_steps))
         parts = [rows] * count
         if count > 1:
             folder = scratch_folder(spark)
@@ -127,13 +131,15 @@ class Network:
             dealt.hint("rebalance", "segment").write.parquet(folder, partitionBy="segment")
             written = spark.read.parquet(folder)
             parts = [written.where(F.col("segment") == segment) for segment in range(count)]
-        return [lay_out(part, train.size // count, LEAST_LETTERS_PER_TASK) for part in parts]
+        return [lay_out(part, copies) for part in parts]
 
     def fit(self, train: TrainingSet) -> "NetworkModel":
         weights = self.initial_weights(train.width, train.classes)
         ends = np.cumsum([1, *(matrix.size for matrix in weights.values())])
-        for turn, segment in enumerate(self._segments(train) * self.passes):
-            total = sum_over_partitions(segment, partial(self._train_partition, weights, turn), ends[-1])
+        copies = min(self.copies, task_count(train.size))
+        repeats = math.ceil(self.least_steps / max(train.size / (copies * self.batch_size), 1))
+        for turn, segment in enumerate(self._segments(train, copies) * self.passes):
+            total = sum_over_partitions(segment, partial(self._train_copy, weights, turn, repeats), ends[-1])
             (letters,), *sums = np.split(total, ends[:-1])
             if letters:
                 means = ((part / letters).astype(np.float32) for part in sums)

@@ -1,18 +1,14 @@
 """Spark ML stages that lead from this package's vectors into a classifier, and from its output to scores."""
 
-from dataclasses import replace
-
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.arrays import array_sum, bind, constant, first_largest
-from textlens.functions.sparse import ml_vector
-from textlens.models.training import TrainingSet
+from textlens.functions.arrays import constant, first_largest
+from textlens.functions.sparse import folded, ml_vector
 from textlens.operators.labels import Labels
-from textlens.operators.ranking import collect_first, first_in_each
 from textlens.operators.stage import SavableStage
 
 FEATURES = "features"
@@ -30,7 +26,7 @@ class AllColumns(SavableStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         width = max(self.getOrDefault(self.width), 1)
-        return _with_features(dataset, ml_vector(width), width)
+        return _with_features(dataset, ml_vector(F.struct("indices", "values"), width), width)
 
 
 class DenseColumns(SavableStage):
@@ -42,35 +38,18 @@ class DenseColumns(SavableStage):
         return _with_features(dataset, array_to_vector(F.col("values")), self.getOrDefault(self.width))
 
 
-class ChosenColumns(SavableStage):
-    """Some columns of the vector, dense. Trees store a bin for every cell, so they can't take a whole vocabulary."""
-
-    columns = Param(Params._dummy(), "columns", "indices of the chosen columns")
+class HashedColumns(SavableStage):
+    """The first `kept` columns as they are, and all others added up in `buckets` columns (feature hashing).
 
-    @classmethod
-    def most_telling(cls, train: TrainingSet, count: int) -> "ChosenColumns":
-        """The `count` columns whose presence depends most on the class, by the chi-squared statistic.
+    Spark's trees store a bin for every cell, zeros too, so they can't take a vocabulary that grows with the corpus.
+    """
 
-        The many n-grams of one stock sentence would crowd out all else. So columns that are used by the same numbers
-        of letters count as one, and the classes take turns at choosing among the columns that favour them.
-        """
-        presence = replace(train, rows=train.rows.withColumn("values", F.expr("array_repeat(1D, size(indices))")))
-        distinct = presence.class_sums().groupBy("letters", "sums").agg(F.min("term_index").alias("term_index"))
-        expected = {label: f"letters * {size / train.size}D" for label, size in enumerate(train.class_sizes) if size}
-        excess = F.array(*(F.expr(f"(sums[{label}] - {mean}) / sqrt({mean})") for label, mean in expected.items()))
-        statistic = F.try_divide(array_sum(F.transform(excess, lambda x: x * x)), 1 - F.col("letters") / train.size)
-        rated = distinct.select("term_index", statistic.alias("chi2"), first_largest(excess).alias("favoured"))
-        order = [F.desc("chi2"), "term_index"]
-        best = collect_first(first_in_each(rated, ["favoured"], order, count), ["place", *order], count)
-        return cls(columns=sorted(column["term_index"] for column in best) or [0])
+    kept = Param(Params._dummy(), "kept", "number of leading columns that stay apart")
+    buckets = Param(Params._dummy(), "buckets", "number of columns that the others share")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        columns = self.getOrDefault(self.columns)
-        listed = ", ".join(f"{column}L" for column in columns)
-        cells = F.expr(f"map_from_entries(filter(arrays_zip(indices, values), cell -> cell.indices IN ({listed})))")
-        wanted = constant(columns, "array<bigint>")
-        dense = bind(cells, lambda held: F.transform(wanted, lambda column: F.coalesce(held[column], F.lit(0.0))))
-        return _with_features(dataset, array_to_vector(dense), len(columns))
+        kept, buckets = self.getOrDefault(self.kept), self.getOrDefault(self.buckets)
+        return _with_features(dataset, ml_vector(folded(kept, buckets), kept + buckets), kept + buckets)
 
 
 def with_scores(dataset: DataFrame, scores: Column) -> DataFrame:

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from textlens.functions.arrays import constant, first_largest
 from textlens.models.stages import FEATURES, AllColumns
-from textlens.models.training import lay_out
+from textlens.models.training import lay_out, task_count
 from textlens.operators.ranking import first_in_each
 from textlens.sources.schemas import KEY
 
-LEAST_LETTERS_PER_TASK = 500
-
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -30,7 +28,7 @@ class TopicModel:
         count = vectors.count()
         if count:
             documents = AllColumns(width=width).transform(vectors).select(*KEY, FEATURES)
-            documents = lay_out(documents, count, LEAST_LETTERS_PER_TASK)
+            documents = lay_out(documents, task_count(count))
         else:
             # Spark ML can't fit on nothing; an empty letter leaves the topics at their start all the same.
             documents = vectors.sparkSession.createDataFrame([(SparseVector(max(width, 1), {}),)], [FEATURES])
@@ -46,12 +44,12 @@ class TopicModel:
         return allocation.fit(documents)
 
 
-def topic_shares(model: LocalLDAModel, vectors: DataFrame) -> DataFrame:
+def topic_shares(model: LocalLDAModel, vectors: DataFrame, key: list[str] = KEY) -> DataFrame:
     """Each letter's number of `terms`, its `topics` and its `top_topic`. Without terms all shares are equal."""
     inferred = model.transform(AllColumns(width=model.vocabSize()).transform(vectors))
     even = F.array_repeat(F.lit(1 / model.getK()), model.getK())
     topics = F.when(F.size("indices") > 0, vector_to_array(F.col("topics"))).otherwise(even)
-    shares = inferred.select(*KEY, F.size("indices").alias("terms"), topics.alias("topics"))
+    shares = inferred.select(*key, F.size("indices").alias("terms"), topics.alias("topics"))
     return shares.withColumn("top_topic", first_largest(F.col("topics")))
 
 

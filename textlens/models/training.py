@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.operators.vectorizers import CELLS
-from textlens.session import checkpoint, core_count
+from textlens.session import checkpoint
 from textlens.sources.schemas import BY_LETTER, KEY
 
 # Iterative learners run many short jobs, so a task should have enough rows to be worth starting, yet fit in memory.
-LEAST_ROWS_PER_TASK = 2_000
-MOST_ROWS_PER_TASK = 250_000
+LEAST_TASKS = 4
+ROWS_PER_SQUARED_TASK = 200
+MOST_ROWS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,8 @@ class TrainingSet:
     rows: DataFrame
     width: int
     classes: int
+    # As in VectorSet.
+    unlimited_from: int | None = None
 
     def where(self, condition: Column | str) -> "TrainingSet":
         return replace(self, rows=self.rows.where(condition))
@@ -58,11 +61,15 @@ class Learner(Protocol):
     def fit(self, train: TrainingSet) -> Model: ...
 
 
-def lay_out(rows: DataFrame, count: int, least_rows: int = LEAST_ROWS_PER_TASK) -> DataFrame:
-    """Checkpoint `count` letters in even partitions and in a mixed order that depends on nothing but their keys.
+def task_count(rows: int) -> int:
+    """How many partitions a fit on so many rows uses: a few at least, then growing as their square root."""
+    return max(LEAST_TASKS, math.isqrt(rows // ROWS_PER_SQUARED_TASK), math.ceil(rows / MOST_ROWS_PER_TASK))
 
-    A seeded learner then gives the same model however the input was stored, and whichever executors were lost.
+
+def lay_out(rows: DataFrame, tasks: int) -> DataFrame:
+    """Checkpoint letters in `tasks` even partitions and in a mixed order that depends on nothing but their keys.
+
+    A seeded learner then gives the same model on any cluster, however the input was stored, and whichever executors
+    were lost.
     """
-    cores = core_count(rows.sparkSession)
-    tasks = max(min(cores, count // least_rows), math.ceil(count / MOST_ROWS_PER_TASK), 1)
     return checkpoint(rows.repartition(tasks, *BY_LETTER).sortWithinPartitions(F.xxhash64(*KEY)))

@@ -15,8 +15,6 @@ from textlens.functions.sparse import matrix_rows, row_numbers, to_dense
 from textlens.operators.summation import slices, sum_over_partitions
 from textlens.session import core_count
 
-# Up to this width the first block is the identity, and one pass gives the exact answer.
-EXACT_WIDTH = 1024
 DIRECTIONS_PER_PASS = 64
 # A direction is accepted once its residual, which bounds the error of its variance, is this share of that variance.
 TOLERANCE = 0.005
@@ -74,7 +72,7 @@ def principal_axes(rows: DataFrame, width: int, components: int, seed: int = 0)
     if count < 2 or width == 0:
         return PrincipalAxes(mean, axes)
     start = np.random.default_rng(seed).normal(size=(width, max(DIRECTIONS_PER_PASS, components)))
-    basis, images = np.eye(width) if width <= EXACT_WIDTH else np.linalg.qr(start).Q, np.empty((width, 0))
+    basis, images = np.linalg.qr(start).Q, np.empty((width, 0))
     while True:
         newest = _scatter_times(vectors, mean, basis[:, images.shape[1] :]) / count
         images = np.hstack([images, newest])

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textlens.functions.arrays import bind, equal_runs
 from textlens.operators.joins import Dictionary
 from textlens.operators.normalization import NORMALIZED
 from textlens.operators.ranking import number_rows
@@ -27,10 +28,19 @@ def index_words(texts: DataFrame) -> DataFrame:
 
 
 def _translate(rows: DataFrame, items: Column, word_index: DataFrame, known: str, wanted: str) -> DataFrame:
-    """Look each item up in the index's column `known`, and list what column `wanted` has for them, in their order."""
-    placed = rows.select(*KEY, F.posexplode(items).alias("position", known))
-    found = Dictionary(word_index, known, uses="occurrences").attach(placed).dropna(subset=wanted)
-    listed = found.groupBy(BY_LETTER).agg(F.sort_array(F.collect_list(F.struct("position", wanted))).alias("found"))
+    """Look a letter's distinct items up in the index's column `known`, and list `wanted` for all, in their order."""
+
+    def grouped(ordered: Column) -> Column:
+        def entry(run: Column) -> Column:
+            return F.struct(ordered[run["start"]]["item"], F.slice(ordered, run["start"] + 1, run["length"])["at"])
+
+        return F.transform(bind(ordered["item"], equal_runs), entry)
+
+    ordered = F.sort_array(F.transform(items, lambda item, at: F.struct(item.alias("item"), at.alias("at"))))
+    distinct = rows.select(*KEY, F.inline(bind(ordered, grouped)).alias(known, "positions"))
+    found = Dictionary(word_index, known, uses="occurrences").attach(distinct).dropna(subset=wanted)
+    placed = found.select(*KEY, wanted, F.explode("positions").alias("position"))
+    listed = placed.groupBy(BY_LETTER).agg(F.sort_array(F.collect_list(F.struct("position", wanted))).alias("found"))
     listed = listed.select(*KEY, F.col(f"found.{wanted}").alias("found"))
     joined = rows.drop(NORMALIZED).join(listed.hint("merge"), BY_LETTER, "left")
     return joined.select(*rows.drop(NORMALIZED).columns, F.coalesce("found", F.array()).alias(f"{wanted}s"))

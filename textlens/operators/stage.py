@@ -1,26 +1,7 @@
 """The base class of this package's Spark ML pipeline stages."""
 
-import json
-
 from pyspark.ml import Transformer
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
-
-from textlens.sources import files
-
-
-class _StageWriter(DefaultParamsWriter):
-    """Writes Spark ML's usual metadata file, without running a job for its one line."""
-
-    def saveImpl(self, path: str) -> None:
-        stage = self.instance
-        metadata = {
-            "class": f"{type(stage).__module__}.{type(stage).__name__}",
-            "sparkVersion": self.sparkSession.version,
-            "uid": stage.uid,
-            "paramMap": {param.name: value for param, value in stage.extractParamMap().items()},
-            "defaultParamMap": {},
-        }
-        files.write_text(self.sparkSession, f"{path}/metadata/part-00000", json.dumps(metadata))
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 
 
 class SavableStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -29,6 +10,3 @@ class SavableStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def __init__(self, **params):
         super().__init__()
         self._set(**params)
-
-    def write(self) -> DefaultParamsWriter:
-        return _StageWriter(self)

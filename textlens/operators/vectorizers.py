@@ -14,20 +14,24 @@ from pyspark.ml.param import Param, Params
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.arrays import constant
-from textlens.functions.sparse import count_indices, weigh_terms
+from textlens.functions.arrays import bind, constant, equal_runs
+from textlens.functions.sparse import weigh_terms
 from textlens.functions.text import line_break_count
-from textlens.functions.tokens import windows
+from textlens.functions.tokens import ngrams, windows
+from textlens.operators.bounded import collect_at_most
 from textlens.operators.joins import Dictionary
 from textlens.operators.normalization import NORMALIZED
 from textlens.operators.ranking import collect_first, number_rows
 from textlens.operators.stage import SavableStage
 from textlens.session import checkpoint, concurrently
-from textlens.sources.schemas import BY_LETTER, KEY
+from textlens.sources.schemas import BY_LETTER, KEY, ids_first
+from textlens.sources.store import quoted
 
 CELLS = "inline(arrays_zip(indices, values)) AS (term_index, value)"
 # The same, with one row of nulls for an all-zero vector.
 CELLS_OR_NULL = "inline_outer(arrays_zip(indices, values)) AS (term_index, value)"
+# A feature with more values than this is no flag, and would need a column for each of them.
+MAX_FLAG_VALUES = 1000
 
 
 @dataclass(frozen=True)
@@ -36,34 +40,48 @@ class Analyzer:
 
     sizes: tuple[int, ...] = (1,)
     characters: bool = False
-    shortest_word: int = 1
+    # A Java regular expression for one word. It must not match spaces.
+    pattern: str = r"\w+"
     stop_words: tuple[str, ...] = ()
     opening: int | None = None
+    # How many of the commonest terms make up the vocabulary, if not the usual number for the vector set.
+    max_terms: int | None = None
 
     def symbols(self) -> Column:
         """What terms are made of: the array of the words of `text_normalized`, or that text itself."""
         text = F.substring(NORMALIZED, 1, self.opening) if self.opening else F.col(NORMALIZED)
         if self.characters:
             return text
-        words = F.regexp_extract_all(text, F.lit(rf"\w{{{self.shortest_word},}}"), 0)
+        words = F.regexp_extract_all(text, F.lit(self.pattern), 0)
         return F.filter(words, lambda word: ~word.isin(list(self.stop_words))) if self.stop_words else words
 
-    def occurrences(self, texts: DataFrame, *carried: str) -> DataFrame:
-        """One row per occurrence of a `term`. It is all generators, which Spark compiles, and no array lambdas."""
-        rows, sizes = texts.select(*carried, self.symbols().alias("symbols")), self.sizes
+    def count_terms(self, texts: DataFrame) -> DataFrame:
+        """Each `term` with its `occurrences`. It is all generators, which Spark compiles, and no array lambdas."""
+        rows, sizes = texts.select(self.symbols().alias("symbols")), self.sizes
         if self.characters:
             # Normalized text is ASCII, and as bytes it can be cut anywhere without being read from its start.
-            encoded = rows.selectExpr(*carried, "binary(symbols) AS text")
+            encoded = rows.selectExpr("binary(symbols) AS text")
             starts = encoded.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS at")
             runs = [f"if(at + {size - 1} > length(text), NULL, string(substr(text, at, {size})))" for size in sizes]
         else:
             names = [f"w{place}" for place in range(max(sizes))]
-            starts = rows.select(*carried, windows(F.col("symbols"), len(names)).alias(*names))
+            starts = rows.select(windows(F.col("symbols"), len(names)).alias(*names))
             runs = [" || ' ' || ".join(names[:size]) for size in sizes]
-        return starts.selectExpr(*carried, f"stack({len(runs)}, {', '.join(runs)}) AS term").where("term IS NOT NULL")
+        terms = starts.selectExpr(f"stack({len(runs)}, {', '.join(runs)}) AS term").where("term IS NOT NULL")
+        return terms.groupBy("term").agg(F.count("*").alias("occurrences"))
 
-    def count_terms(self, texts: DataFrame) -> DataFrame:
-        return self.occurrences(texts).groupBy("term").agg(F.count("*").alias("occurrences"))
+    def count_in_each(self, texts: DataFrame) -> DataFrame:
+        """In place of each text its distinct terms and their `occurrences`, counted inside the row; else one null."""
+
+        def terms(symbols: Column) -> Column:
+            return F.concat(*(ngrams(symbols, size, "" if self.characters else " ") for size in self.sizes))
+
+        def tallies(ordered: Column) -> Column:
+            return F.transform(equal_runs(ordered), lambda run: F.struct(ordered[run["start"]], run["length"]))
+
+        symbols = F.array_remove(F.split(self.symbols(), ""), "") if self.characters else self.symbols()
+        counted = F.inline_outer(bind(F.sort_array(bind(symbols, terms)), tallies)).alias("term", "occurrences")
+        return texts.select(*texts.drop(NORMALIZED).columns, counted)
 
 
 @dataclass(frozen=True)
@@ -72,6 +90,8 @@ class VectorSet:
 
     rows: DataFrame
     width: int
+    # The column at which a vocabulary starts that grows with the corpus, if the set has one.
+    unlimited_from: int | None = None
 
     def split(self, name: str) -> DataFrame:
         return self.rows.where(F.col("split") == name)
@@ -166,37 +186,43 @@ def fit_scaled_counts(texts: DataFrame, analyzer: Analyzer, size: int) -> TermWe
 
 
 def full_vocabulary(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Every term of the texts with its `occurrences` and its `term_index` in code point order."""
-    return number_rows(analyzer.count_terms(texts), ["term"], "term_index")
+    """Every term, or the analyzer's `max_terms` commonest, with `occurrences` and `term_index` in code point order."""
+    counts = analyzer.count_terms(texts)
+    if analyzer.max_terms is not None:
+        placed = number_rows(counts, [F.desc("occurrences"), "term"], "place")
+        counts = placed.where(F.col("place") < analyzer.max_terms).drop("place")
+    return number_rows(counts, ["term"], "term_index")
 
 
 def count_cells(texts: DataFrame, analyzer: Analyzer, vocabulary: DataFrame) -> DataFrame:
-    """One row per letter and vocabulary term that it holds, with the term's `occurrences` in it."""
-    found = Dictionary(vocabulary, "term", uses="occurrences").attach(analyzer.occurrences(texts, *KEY))
-    cells = found.dropna(subset="term_index").groupBy(*BY_LETTER, "term", "term_index")
-    return cells.agg(F.expr("int(count(*)) AS occurrences"))
+    """`Analyzer.count_in_each` with the `term_index`, which is null where there is no known term."""
+    return Dictionary(vocabulary, "term", uses="occurrences").attach(analyzer.count_in_each(texts))
 
 
 def count_vectors(texts: DataFrame, analyzer: Analyzer, vocabulary: DataFrame) -> DataFrame:
-    """The count vector of each letter in place of its text."""
-    found = Dictionary(vocabulary, "term", uses="occurrences").attach(analyzer.occurrences(texts, *KEY))
-    listed = found.groupBy(BY_LETTER).agg(F.collect_list("term_index").alias("found"))
-    letters = texts.drop(NORMALIZED).join(listed.hint("merge"), BY_LETTER, "left")
-    return letters.withColumn("found", count_indices(F.col("found"))).select("*", "found.*").drop("found")
+    """The count vector of each row in place of its text. The other columns must identify the row."""
+    identity = texts.drop(NORMALIZED).columns
+    cells = F.sort_array(F.collect_list(F.when(F.isnotnull("term_index"), F.struct("term_index", "occurrences"))))
+    listed = count_cells(texts, analyzer, vocabulary).groupBy(ids_first(identity)).agg(cells.alias("cells"))
+    values = "CAST(cells.occurrences AS array<double>) AS values"
+    return listed.selectExpr(*identity, "cells.term_index AS indices", values)
 
 
 def prepend_flags(vectors: VectorSet, letters: DataFrame, flags: list[str]) -> tuple[VectorSet, DataFrame]:
-    """Put one indicator column per boolean flag of `letters`, and value seen in training, in front of their vectors.
+    """Put one indicator column per flag of `letters`, and value seen in training, in front of their vectors.
 
+    A flag may have any type; its values are ordered as text, and a missing value comes first.
     Returns the extended set, and the letters left out because they have a value that no train letter has.
     """
     if not flags:
         raise ValueError("at least one flag is needed")
-    train = letters.where("split = 'train'")
-    seen = train.agg(*(F.sort_array(F.collect_set(F.col(flag).cast("boolean"))) for flag in flags)).first()
+    texts = [F.coalesce(F.concat(F.lit("="), F.col(quoted(flag)).cast("string")), F.lit("")) for flag in flags]
+    seen = letters.where("split = 'train'").select(F.posexplode(F.array(*texts))).distinct()
+    seen = sorted(collect_at_most(seen, MAX_FLAG_VALUES * len(flags), "flag values"))
     positions, offset = [], 0
-    for flag, values in zip(flags, seen):
-        positions.append(F.nullifzero(F.array_position(constant(values, "array<boolean>"), F.col(flag))) + (offset - 1))
+    for number, text in enumerate(texts):
+        values = [value for flag, value in seen if flag == number]
+        positions.append(F.nullifzero(F.array_position(constant(values, "array<string>"), text)) + (offset - 1))
         offset += len(values)
     known = F.forall(F.array(*positions), lambda position: position.isNotNull())
     accepted = letters.where(known).select(*KEY, F.array(*positions).alias("indicators"))
@@ -206,4 +232,5 @@ def prepend_flags(vectors: VectorSet, letters: DataFrame, flags: list[str]) -> t
             "values": F.concat(F.array_repeat(F.lit(1.0), len(flags)), "values"),
         }
     )
-    return VectorSet(extended.drop("indicators"), offset + vectors.width), letters.where(~known)
+    unlimited_from = None if vectors.unlimited_from is None else offset + vectors.unlimited_from
+    return VectorSet(extended.drop("indicators"), offset + vectors.width, unlimited_from), letters.where(~known)

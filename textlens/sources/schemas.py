@@ -21,3 +21,8 @@ TABLES = {
     "flag_phrases": "feature string, phrase string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
+
+
+def ids_first(columns: list[str]) -> list[str]:
+    """The columns in the order in which to group on them, for the reason given at BY_LETTER."""
+    return sorted(columns, key=lambda name: not name.endswith("_id"))
