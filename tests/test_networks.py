@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
-from textlens.models import embeddings, networks
+from textlens.models import embeddings
 from textlens.models.embeddings import WordEmbedding, WordVectors
 from textlens.models.layers import softmax
 from textlens.models.networks import NetworkModel, Recurrent, SelfNormalizing
 from textlens.models.training import TrainingSet
-from textlens.operators import sequences
+from textlens.operators import factorization, sequences
 
 VECTORS = np.random.default_rng(0).normal(size=(6, 3)).astype(np.float32)
 
@@ -67,8 +67,7 @@ def test_recurrent_networks_learn_word_order(spark, learned, cell):
     assert accuracy(model, rows.where("pk_id >= 1200")) == 1
 
 
-def test_training_in_segments_is_repeatable_and_survives_saving(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(networks, "MOST_STEPS_APART", 40 / spark.sparkContext.defaultParallelism)
+def test_training_in_segments_is_repeatable_and_survives_saving(spark, tmp_path):
     rows = spark.range(4000).selectExpr(
         "'train' AS split",
         "id AS pk_id",
@@ -76,7 +75,7 @@ def test_training_in_segments_is_repeatable_and_survives_saving(spark, tmp_path,
         "array(id % 2, 2 + id div 2 % 2) AS indices",
         "array(1D, 1D) AS values",
     )
-    network = SelfNormalizing(dropout=0.0, learning_rate=0.01, passes=2)
+    network = SelfNormalizing(dropout=0.0, learning_rate=0.01, passes=2, copies=2, most_steps=20)
     train = TrainingSet(rows.where("pk_id < 3600"), 4, 2)
     network.fit(train).save(str(tmp_path / "model"))
     model = NetworkModel.load(spark, str(tmp_path / "model"), network)
@@ -103,10 +102,10 @@ def test_neighbours_are_counted_within_a_letter_and_its_window(spark):
     for ids in letters:
         for (here, word), (there, other) in permutations(enumerate(ids), 2):
             if word <= 3 and abs(here - there) <= 3:
-                expected[word, other - 1 if other <= 2 else 2 + other % 2] += 4 - abs(here - there)
+                expected[word, other] += 4 - abs(here - there)
     rows = spark.createDataFrame([(ids,) for ids in letters], "word_ids array<int>").coalesce(2)
-    counts = WordEmbedding(window=3, contexts=4).neighbour_counts(rows, learned=3).collect()
-    assert {(word, at): n for word, indices, values in counts for at, n in zip(indices, values)} == expected
+    counts = WordEmbedding(window=3).neighbour_counts(rows, learned=3).collect()
+    assert {(word, other): weight for word, other, weight in counts} == expected
 
 
 def test_words_with_like_neighbours_lie_close(spark):
@@ -121,3 +120,29 @@ def test_words_with_like_neighbours_lie_close(spark):
     assert all(len(row.embedding) == 100 and any(row.embedding) == row.found for row in rows)
     assert len({tuple(row.embedding) for row in rows}) == len(rows) - 2
     assert 10 * np.linalg.norm(vector["cow"] - vector["goat"]) < np.linalg.norm(vector["cow"] - vector["tax"])
+
+
+def test_thousands_of_words_with_different_neighbours_lie_apart(spark):
+    lines = spark.range(10_000).selectExpr("'word' || (id % 2000) || ' beside' || (id % 2000) AS text")
+    alike = spark.range(10).selectExpr("'like' || (id % 2) || ' beside7' || if(id = 0, ' stray', '') AS text")
+    texts = lines.union(alike).selectExpr("'train' AS split", "monotonically_increasing_id() AS pk_id", "text")
+    texts = texts.withColumnRenamed("text", "text_normalized")
+    index = sequences.index_words(texts)
+    learned = index.join(WordEmbedding().fit(sequences.encode(texts, index), index), "word_id")
+    vector = {word: np.array(embedding) / 10 for word, embedding in rows_of(learned, "word", "embedding")}
+    words = np.array([vector[f"word{number}"] for number in range(2000)])
+    assert np.abs(words @ words.T - np.eye(2000)).max() < 0.7
+    assert np.allclose(np.linalg.norm(words[8:], axis=1), 1, atol=1e-6)
+    assert min(vector["like0"] @ vector["word7"], vector["like1"] @ vector["word7"]) > 0.8
+    assert not np.array_equal(vector["like1"], vector["word7"])
+
+
+def test_the_factorization_keeps_the_main_directions_across_bands(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "BAND", 16)
+    draw = np.random.default_rng(0)
+    matrix = draw.normal(size=(70, 3)) @ draw.normal(size=(3, 50)) + 0.01 * draw.normal(size=(70, 50))
+    cells = [(row, column, float(value)) for (row, column), value in np.ndenumerate(matrix)]
+    placed = factorization.row_coordinates(spark.createDataFrame(cells, "row int, column int, value double"), 3)
+    left, strengths, _ = np.linalg.svd(matrix)
+    found = [vector for _, vector in rows_of(placed)]
+    assert np.allclose(np.abs(found), np.abs(left[:, :3] * strengths[:3]), atol=1e-3)

@@ -1,8 +1,8 @@
 """Word vectors learned from the corpus, and their use in reading letters.
 
 Skip-gram training amounts to factorizing the pointwise mutual information of words and their neighbours (Levy and
-Goldberg, "Neural word embedding as implicit matrix factorization", 2014). Doing that directly takes an aggregation and
-a projection, and keeps the vocabulary in a table; Spark ML's Word2Vec copies all vectors to every task and back.
+Goldberg, "Neural word embedding as implicit matrix factorization", 2014). Doing that directly takes only joins and
+aggregations, and keeps the vocabulary in tables; Spark ML's Word2Vec copies all vectors to every task and back.
 """
 
 from collections.abc import Iterator
@@ -15,18 +15,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.arrays import array_sum, bind, constant
+from textlens.functions.arrays import bind, constant
 from textlens.functions.sparse import row_numbers
-from textlens.operators.projection import principal_axes
+from textlens.operators.factorization import row_coordinates
+from textlens.operators.joins import Dictionary
 from textlens.operators.sequences import PADDING
 from textlens.operators.summation import slices
-from textlens.operators.vectorizers import CELLS
 from textlens.session import checkpoint
 from textlens.sources.schemas import BY_LETTER, KEY
 
 # Raising context counts to this power keeps rare neighbours from dominating.
 CONTEXT_SMOOTHING = 0.75
-# Each word is moved this far in a direction of its own, so that words with equal neighbours, or none, stay distinct.
+# How far, per entry, a word is moved that would otherwise share its vector.
 OWN_OFFSET = 0.01
 SHARED_VECTOR_BYTES = 64 * 2**20
 LETTERS_AT_A_TIME = 4096
@@ -37,61 +37,73 @@ def _scaled_to(vector: Column, length: float) -> Column:
     return bind(F.greatest(norm, F.lit(1e-12)) / length, lambda divisor: F.transform(vector, lambda x: x / divisor))
 
 
+def _totals(cells: DataFrame, key: str, **totals: Column) -> DataFrame:
+    named = (total.alias(name) for name, total in totals.items())
+    return checkpoint(cells.groupBy(key).agg(F.count("*").alias("cells"), *named))
+
+
+def _mutual_information(counts: DataFrame) -> DataFrame:
+    """As `value`, the logarithm of how much likelier than by chance a context is, where that is positive.
+
+    Each word's values are scaled to length 1.
+    """
+    of_contexts = _totals(counts, "column", chance=F.pow(F.sum("weight"), CONTEXT_SMOOTHING))
+    cells = Dictionary(_totals(counts, "row", total=F.sum("weight")), "row", "cells").attach(counts)
+    cells = Dictionary(of_contexts, "column", "cells").attach(cells)
+    all_chances = of_contexts.agg(F.sum("chance")).first()[0] or 1
+    value = F.log(F.expr("weight / total / chance") * all_chances).alias("value")
+    cells = cells.select("row", "column", value).where("value > 0")
+    lengths = Dictionary(_totals(cells, "row", length=F.expr("sqrt(sum(value * value))")), "row", "cells")
+    return lengths.attach(cells).selectExpr("row", "column", "value / length AS value")
+
+
 @dataclass(frozen=True)
 class WordEmbedding:
-    """Half of the `contexts` are the commonest words; all other neighbours share the other half."""
+    """Every word of the vocabulary, however rare, is a context of its own."""
 
     size: int = 100
     window: int = 5
     least_occurrences: int = 5
-    contexts: int = 512
+    iterations: int = 1
+    seed: int = 0
 
     def _count_in_batches(self, learned: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Inside a task: there are ten pairs per word, so they are added up as numbers before they become rows."""
-        half = self.contexts // 2
         for letters in slices(batches, LETTERS_AT_A_TIME):
-            rows, ids = row_numbers(letters["word_ids"]), letters["word_ids"].flatten().to_numpy().astype(np.int64)
-            contexts = np.where(ids <= half, ids - 1, half + ids % half)
+            rows, ids = row_numbers(letters["word_ids"]), letters["word_ids"].flatten().to_numpy()
+            present, codes = np.unique(ids, return_inverse=True)
             pairs = []
             for distance in range(1, self.window + 1):
                 left = np.flatnonzero(rows[distance:] == rows[:-distance])
                 for word, neighbour in ((left, left + distance), (left + distance, left)):
-                    cells = (ids[word] * self.contexts + contexts[neighbour])[ids[word] <= learned]
+                    cells = (codes[word] * len(present) + codes[neighbour])[ids[word] <= learned]
                     pairs.append(cells * self.window + (self.window - distance))
             cells, nearness = np.divmod(np.sort(np.concatenate(pairs)), self.window)
             firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-            yield pa.record_batch({"cell": cells[firsts], "weight": np.add.reduceat(nearness + 1, firsts)})
+            words, contexts = (present[part] for part in np.divmod(cells[firsts], len(present)))
+            yield pa.record_batch({"row": words, "column": contexts, "weight": np.add.reduceat(nearness + 1, firsts)})
 
     def neighbour_counts(self, sequences: DataFrame, learned: int) -> DataFrame:
-        """A sparse vector of context counts per word with an id up to `learned`. Nearer neighbours count more."""
+        """The `weight` of each context (`column`) of each word (`row`) up to the id `learned`; nearer counts more."""
         count = partial(self._count_in_batches, learned)
-        parts = sequences.select("word_ids").mapInArrow(count, "cell bigint, weight bigint")
-        cells = parts.groupBy("cell").agg(F.expr("double(sum(weight)) AS value"))
-        vector = F.expr(f"sort_array(collect_list(struct(cell % {self.contexts} AS context, value))) AS vector")
-        words = cells.groupBy(F.expr(f"int(cell div {self.contexts}) AS word_id")).agg(vector)
-        return checkpoint(words.selectExpr("word_id", "vector.context AS indices", "vector.value AS values"))
-
-    def _mutual_information(self, counts: DataFrame) -> DataFrame:
-        """How much likelier than by chance each context is, as a logarithm cut off at 0; each word at length 1."""
-        totals = dict(counts.selectExpr(CELLS).groupBy("term_index").sum("value").collect())
-        smoothed = [totals.get(context, 0) ** CONTEXT_SMOOTHING for context in range(self.contexts)]
-        chances = constant([count / (sum(smoothed) or 1) for count in smoothed], "array<double>")
-
-        def positive_logs(total: Column) -> Column:
-            return F.zip_with("indices", "values", lambda at, n: F.greatest(F.log(n / total / chances[at]), F.lit(0)))
-
-        logs = bind(array_sum(F.col("values")), positive_logs)
-        return checkpoint(counts.withColumn("values", bind(logs, lambda vector: _scaled_to(vector, 1))))
+        parts = sequences.select("word_ids").mapInArrow(count, "row int, column int, weight bigint")
+        return checkpoint(parts.groupBy("row", "column").agg(F.sum("weight").alias("weight")))
 
     def fit(self, sequences: DataFrame, word_index: DataFrame) -> DataFrame:
-        """`word_id` and `embedding` of each word that is frequent enough. Entries have a mean square of about 1."""
+        """`word_id` and `embedding` of each word that is frequent enough. Entries have a mean square of about 1.
+
+        A word that has no telling context, or just the same ones as a commoner word, is moved a little in a direction
+        of its own, so that no two words share a vector. No other word is moved.
+        """
         words = word_index.where(F.col("occurrences") >= self.least_occurrences).select("word_id")
-        profiles = self._mutual_information(self.neighbour_counts(sequences, words.count()))
-        axes = principal_axes(profiles, self.contexts, self.size)
-        places = profiles.select("word_id", axes.coordinates().alias("place"))
-        placed = words.join(places.hint("merge"), "word_id", "left")
-        place = F.coalesce(_scaled_to(F.col("place"), self.size**0.5), F.array_repeat(F.lit(0.0), self.size))
-        moved = F.transform(place, lambda x, axis: x + F.xxhash64("word_id", axis) * (OWN_OFFSET / 2**63))
+        cells = _mutual_information(self.neighbour_counts(sequences, words.count()))
+        places = row_coordinates(cells, self.size, self.iterations, self.seed).withColumnRenamed("id", "word_id")
+        profiles = cells.groupBy("row").agg(F.expr("bit_xor(xxhash64(column, float(value))) AS profile"))
+        firsts = profiles.groupBy("profile").agg(F.min("row").alias("word_id"))
+        placed = words.join(places.hint("merge"), "word_id", "left").join(firsts, "word_id", "left")
+        place = F.coalesce(_scaled_to(F.col("vector"), self.size**0.5), F.array_repeat(F.lit(0.0), self.size))
+        offset = F.when(F.isnull("profile"), OWN_OFFSET / 2**63).otherwise(0)
+        moved = F.transform(place, lambda x, axis: x + F.xxhash64("word_id", axis) * offset)
         return placed.select("word_id", moved.cast("array<float>").alias("embedding"))
 
 
