@@ -16,8 +16,8 @@ SMALL_JOBS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = start_session("local[*]", SMALL_JOBS)
+def spark(tmp_path_factory):
+    session = start_session("local[*]", SMALL_JOBS | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -25,6 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About a thousand generated letters."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -1,5 +1,7 @@
 """The operators that stand in for a global sort, a skewed join or a large collect, against brute force."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -93,3 +95,31 @@ def test_partition_sums_longer_than_a_chunk(spark):
         return np.arange(size) * sum(batch.num_rows for batch in batches)
 
     assert np.array_equal(sum_over_partitions(spark.range(0, 5, 1, 8), summand, size), np.arange(size) * 5)
+
+
+def test_lookup_spreads_a_hot_key_and_loses_no_row(spark, many_partitions):
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"))
+    table = rows.where("key < 20000").groupBy("key").count().withColumn("value", -F.col("key")).hint("merge")
+    joined = joins.lookup(rows, table, "key", "count", "left")
+    joined = rows_of(joined.select("id", "key", "value", F.spark_partition_id()))
+    assert [row[0] for row in joined] == list(range(30_000))
+    assert all(value == (-key if key < 20_000 else None) for _, key, value, _ in joined)
+    assert max(Counter(row[3] for row in joined).values()) < 8_000
+
+
+def test_dictionary_spreads_a_hot_key_that_it_lacks(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1)
+    table = spark.range(5000).selectExpr("string(id) AS word", "1 AS uses", "id AS entry")
+    rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 'unknown', string(id)) AS word")
+    attached = joins.Dictionary(table, "word", "uses").attach(rows).select("entry", F.spark_partition_id()).collect()
+    assert len(attached) == 30_000 and sum(entry is not None for entry, _ in attached) == 2500
+    assert max(Counter(partition for _, partition in attached).values()) < 8_000
+
+
+@pytest.mark.parametrize(("limit", "bitmap_bytes"), [(10**9, 0), (1, 2**20), (1, 8)])
+def test_a_key_set_filters_exactly_whatever_it_may_broadcast(spark, monkeypatch, limit, bitmap_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(joins, "BITMAP_BYTES", bitmap_bytes)
+    rows, keys = spark.range(20_000).selectExpr("-id AS value", "id"), joins.KeySet(spark.range(0, 30_000, 10))
+    assert rows_of(keys.holders(rows)) == sorted((-n, n) for n in range(0, 20_000, 10))
+    assert rows_of(keys.others(rows)) == sorted((-n, n) for n in range(20_000) if n % 10)

@@ -16,7 +16,7 @@ from textlens.plans import sql
 from textlens.plans.corpus import Corpus
 from textlens.plans.runs import predict
 from textlens.plans.stages import open_store
-from textlens.streaming import jobs, sinks
+from textlens.streaming import jobs
 from textlens.streaming.sinks import BatchTable
 
 ARRIVALS = odd_tables()["letter_arrivals"]
@@ -120,7 +120,7 @@ def test_a_feed_without_files(spark, odd_dir, tmp_path, config):
 
 
 def test_batches_are_merged_now_and_then_and_applied_once(spark, config, monkeypatch):
-    monkeypatch.setattr(sinks, "LEAST_BATCHES_TO_MERGE", 2)
+    monkeypatch.setattr("textlens.sources.store.LEAST_CHANGES_TO_FOLD", 2)
 
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))

@@ -58,6 +58,32 @@ def test_merging_in_two_steps_equals_merging_at_once(spark, tmp_path, data_dir,
     assert_same_rows(upsert_letters(spark, data_dir, config).toArrow(), expected)
 
 
+def test_a_merge_writes_no_unchanged_body(spark, tmp_path, data_dir, config, store):
+    deliver(tmp_path, LATER)
+    letters = upsert_letters(spark, data_dir, config)
+    assert rows_of(spark.read.parquet(store.latest("letters").part("data")), "body") == [("A third version",)]
+    assert letters.count() == run_sql(data_dir, sql.statement("load_letters")).num_rows + 1
+    assert store.superseded("letters") == []
+
+
+@pytest.mark.parametrize(("share", "layers"), [(0, 1), (100, 2)])
+def test_piled_up_merges_are_folded(spark, tmp_path, data_dir, config, store, monkeypatch, share, layers):
+    monkeypatch.setattr("textlens.sources.store.LEAST_CHANGES_TO_FOLD", 2)
+    monkeypatch.setattr("textlens.sources.store.LEAST_SHARE_TO_FOLD", share)
+    expected, arrivals = run_sql(data_dir, sql.statement("upsert_letters")), odd_tables()["letter_arrivals"]
+    for start in range(3):
+        deliver(tmp_path, arrivals[start::3])
+        letters = upsert_letters(spark, data_dir, config)
+    assert_same_rows(letters.toArrow(), expected)
+    assert len(store.latest("letters").layers) == layers and len(store.superseded("letters")) == 4 - layers
+
+
+def test_letters_that_the_next_version_builds_on_are_not_superseded(spark, data_dir, config, store):
+    refresh_raw_features(spark, data_dir, config)
+    load_letters(spark, data_dir, config)
+    assert len(list(store.snapshots("letters"))) == 2 and store.superseded("letters") == []
+
+
 def test_a_stopped_merge_leaves_the_earlier_table(spark, data_dir, config, store, monkeypatch):
     loaded = load_letters(spark, data_dir, config)
     stop_before_committing(monkeypatch, "letters")

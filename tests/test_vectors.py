@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from tests.helpers import letter_tables, plan_of, rows_of, write_tables
 from textlens.config import Config
 from textlens.models.naive_bayes import NaiveBayes, NaiveBayesModel
-from textlens.models.stages import ChosenColumns
+from textlens.models.stages import HashedColumns
 from textlens.models.training import TrainingSet
 from textlens.operators import joins, sequences, vectorizers
 from textlens.operators.vectorizers import Analyzer, TermWeights, VectorSet
-from textlens.plans.vectors.jobs import flag_count_features
+from textlens.plans.features.jobs import user_defined_features
+from textlens.plans.vectors.jobs import count_vectors, flag_count_features, tfidf_ngrams, tfidf_words
 
 WORDS = ["a", "file", "b_2", "it's", "x-ray", "...", *(f"w{number}" for number in range(40))]
 FREQUENCIES = [1 / rank for rank in range(1, len(WORDS) + 1)]
@@ -73,13 +75,14 @@ def test_tfidf(spark, tmp_path, analyzer):
 
 def test_scaled_counts_end_with_the_line_feeds(spark):
     texts = texts_frame(spark, ["all one\n\nx the one", "all two and beyond the opening"])
-    fitted = vectorizers.fit_scaled_counts(texts, Analyzer(shortest_word=2, stop_words=("the", "and"), opening=18), 3)
+    analyzer = Analyzer(pattern=r"\w{2,}", stop_words=("the", "and"), opening=18)
+    fitted = vectorizers.fit_scaled_counts(texts, analyzer, 3)
     assert fitted.terms == ["all", "beyond", "one"]
     assert as_matrix(fitted.transform(texts), fitted.width).tolist() == [[1, 0, 2, 1], [1, 2, 0, -1]]
 
 
-def test_count_vectors(spark, either_join):
-    analyzer = Analyzer((1, 2))
+@pytest.mark.parametrize("analyzer", [Analyzer((1, 2)), Analyzer((2, 3), characters=True)])
+def test_count_vectors(spark, either_join, analyzer):
     terms, counts = commonest(term_counts(analyzer), None)
     vocabulary = vectorizers.full_vocabulary(texts_frame(spark), analyzer)
     vectors = vectorizers.count_vectors(texts_frame(spark, [*TEXTS, "unknown"]), analyzer, vocabulary)
@@ -87,6 +90,20 @@ def test_count_vectors(spark, either_join):
     assert np.array_equal(as_matrix(vectors, len(terms)), np.vstack([counts, np.zeros(len(terms))]))
 
 
+def test_terms_are_counted_in_the_row_from_one_tokenizing_pass(spark, either_join):
+    texts, analyzer, reads = texts_frame(spark), Analyzer((1, 2)), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    plan, vocabulary = plan_of(analyzer.count_in_each(texts)), vectorizers.full_vocabulary(texts, analyzer)
+    assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
+    vectorizers.count_vectors(texts.mapInArrow(counting, texts.schema), analyzer, vocabulary).collect()
+    assert reads.value == len(TEXTS)
+
+
 def test_flags_go_in_front_and_unknown_values_are_rejected(spark):
     rows = [
         ("train", 1, True, False, [0], [2.0]),
@@ -116,6 +133,35 @@ def test_flags_and_fitted_texts_can_be_configured(spark, tmp_path):
     assert rows_of(vectors.where("split = 'test'"), "width", "indices") == [(5, [1, 2, 3, 4])]
 
 
+def test_each_vectorizer_has_its_own_settings(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **letter_tables([("train", 1, "A", "ab 12 ab cd"), ("train", 2, "B", "12 ab")]))
+    config = Config(
+        count=Analyzer(sizes=(2,), max_terms=1),
+        tfidf_word=Analyzer(pattern="[a-z]+"),
+        tfidf_ngram=Analyzer(sizes=(1,), characters=True, max_terms=3),
+    )
+    jobs = count_vectors, tfidf_words, tfidf_ngrams
+    terms = [{term for (term,) in rows_of(job(spark, data_dir, config), "term")} for job in jobs]
+    assert terms == [{"12 ab"}, {"ab", "cd"}, {" ", "a", "b"}]
+
+
+def test_saved_features_of_any_version_are_model_input(spark, tmp_path, config):
+    letters = letter_tables([("train", 1, "A", "x"), ("train", 2, "B", "x x"), ("test", 3, "A", "x x")])
+    archive = [(1, "train", "v1", "page_count", "7"), (3, "test", "v1", "page_count", "7")]
+    data_dir = write_tables(tmp_path / "input", stored_features=archive, **letters)
+    user_defined_features(spark, data_dir, replace(config, store_version="v2"), {"my size/2.0": F.length})
+
+    def test_letter(*flags: str) -> list[tuple]:
+        vectors = flag_count_features(spark, data_dir, replace(config, model_flags=flags))
+        return rows_of(vectors.where("split = 'test'"), "width", "indices")
+
+    assert test_letter("v2:my size/2.0", "v1:page_count") == [(6, [1, 3, 4, 5])]
+    user_defined_features(spark, data_dir, replace(config, store_version="v2"), {"my size/2.0": F.isnotnull})
+    assert test_letter("v2:my size/2.0", "v1:page_count") == [(5, [0, 2, 3, 4])]
+    with pytest.raises(LookupError, match="v3 lacks the feature colour"):
+        test_letter("colour")
+
+
 def test_sequences_decode_to_their_words(spark, either_join):
     index = sequences.index_words(texts_frame(spark))
     encoded = sequences.encode(texts_frame(spark, [*TEXTS, "a unknown a"]), index)
@@ -134,12 +180,10 @@ def vector_rows(spark, matrix: np.ndarray, labels: list[int]):
     return spark.createDataFrame(rows, "pk_id bigint, label int, indices array<bigint>, values array<double>")
 
 
-def test_column_choice_skips_twins_and_serves_every_class(spark):
-    labels = [0] * 6 + [1] * 6 + [2] * 2
-    holders = [range(14), range(6), range(6), range(5), range(4), range(6, 12), [12]]
-    matrix = np.array([[float(letter in held) for held in holders] for letter in range(14)])
-    chosen = ChosenColumns.most_telling(TrainingSet(vector_rows(spark, matrix, labels), 7, 3), 4)
-    assert chosen.getOrDefault("columns") == [1, 3, 5, 6]
+def test_hashing_keeps_leading_columns_apart_and_loses_no_term(spark):
+    rows = vector_rows(spark, np.array([[1.0, 2, 3, 4, 5, 6], [0, 0, 0, 0, 0, 7], [0, 0, 0, 0, 0, 0]]), [0] * 3)
+    hashed = HashedColumns(kept=1, buckets=2).transform(rows).orderBy("pk_id").collect()
+    assert [row.features.toArray().tolist() for row in hashed] == [[1, 12, 8], [0, 7, 0], [0, 0, 0]]
 
 
 def test_naive_bayes(spark, tmp_path, either_join):

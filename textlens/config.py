@@ -7,6 +7,7 @@ from textlens.models.embeddings import WordEmbedding
 from textlens.models.naive_bayes import NaiveBayes
 from textlens.models.networks import Recurrent, SelfNormalizing
 from textlens.models.topics import TopicModel
+from textlens.operators.vectorizers import Analyzer
 
 
 @dataclass(frozen=True)
@@ -35,18 +36,29 @@ class Config:
     language: str = "english"
     # Letters with this many characters or more are too long to train on.
     max_length: int = 35_000
+    # What each vector set takes for a term.
+    count: Analyzer = Analyzer(sizes=(1, 2))
+    tfidf_word: Analyzer = Analyzer(sizes=(1,))
+    tfidf_ngram: Analyzer = Analyzer(sizes=(2, 3))
+    tfidf_char: Analyzer = Analyzer(sizes=(2, 3), characters=True)
+    scaled_count: Analyzer = Analyzer(sizes=(1, 2), pattern=r"\w{2,}", opening=15_000)
+    # The number of terms of a set whose analyzer names none. Only the set `count` then has no limit.
     vocabulary_size: int = 5_000
     # Whether vocabularies and idf also learn from the texts, never the labels, of the test letters.
     fit_on_test_texts: bool = True
-    # The raw features or phrase flags that the set flags_count puts in front of the counts.
+    # The features that the set flags_count puts in front of the counts: built-in ones, saved ones, or those of another
+    # store version, such as "v2:hand_signed".
     model_flags: tuple[str, ...] = (
         "sec_header_presence",
         "response_presence",
         "enumeration_presence",
         "enumeration_repeated",
     )
-    # The count network looks at this many characters of a normalized letter.
-    opening_length: int = 15_000
+    # What column_profile splits over the categories, named like the model flags.
+    profile_columns: tuple[str, ...] = ("file_type", "sec_header_presence")
+    # The learner below that prediction_sensitivity tries out and score_arrivals uses, and the vector set for it.
+    chosen_model: str = "naive_bayes"
+    chosen_vectors: str = "tfidf_word"
 
     topics: TopicModel = TopicModel()
     embedding: WordEmbedding = WordEmbedding()

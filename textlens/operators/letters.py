@@ -1,10 +1,13 @@
 """From listings and text files to the letter table: acceptance, faults and cleaning."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.text import unify_newlines
-from textlens.operators.joins import broadcast_if_small
+from textlens.operators.joins import KeySet, broadcast_if_small
+from textlens.session import checkpoint
 from textlens.sources.schemas import BY_LETTER, KEY, LISTING_FIELDS
 
 CATEGORIES_IN_A_FILTER = 100
@@ -22,21 +25,30 @@ def readable_texts(rows: DataFrame) -> DataFrame:
     return rows.where("body IS NOT NULL").withColumn("body", unify_newlines(F.col("body")))
 
 
+def _accepted_ids(listings: DataFrame) -> DataFrame:
+    return listed_ids(listings).where("NOT conflicting").drop("conflicting")
+
+
 def with_listing(texts: DataFrame, listings: DataFrame) -> DataFrame:
     """The rows of `texts` whose id is listed without contradiction, with the listing's fields."""
-    accepted = listed_ids(listings).where("NOT conflicting").drop("conflicting")
-    return accepted.join(texts.drop(*LISTING_FIELDS), BY_LETTER)
+    return _accepted_ids(listings).join(texts.drop(*LISTING_FIELDS), BY_LETTER)
+
+
+def only_listed(texts: DataFrame, listings: DataFrame) -> DataFrame:
+    """The same rows without the listing's fields. The few others are found by key, so no join takes all texts."""
+    rejected = texts.select(BY_LETTER).join(_accepted_ids(listings), BY_LETTER, "left_anti")
+    return KeySet(checkpoint(rejected)).others(texts)
 
 
 def _distinct_rows(listings: DataFrame) -> DataFrame:
     return listings.groupBy(*BY_LETTER, *LISTING_FIELDS).agg(F.count("*").alias("copies"))
 
 
-def rejected_rows(listings: DataFrame, letter_files: DataFrame, letters: DataFrame) -> DataFrame:
-    """The listing rows that didn't become a letter, with the `reason` and their number of `copies`. Reads no text."""
-    filed = letter_files.select(*KEY, F.lit(True).alias("filed"))
+def rejected_rows(listings: DataFrame, letters: DataFrame, files_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The listing rows that didn't become a letter, with the `reason` and their number of `copies`."""
+    rejected = listed_ids(listings).join(letters, BY_LETTER, "left_anti")
+    rejected = rejected.join(files_of(rejected).select(*KEY, F.lit(True).alias("filed")), BY_LETTER, "left")
     reason = "CASE WHEN conflicting THEN 'conflicting_rows' WHEN filed THEN 'unreadable_file' ELSE 'missing_file' END"
-    rejected = listed_ids(listings).join(letters, BY_LETTER, "left_anti").join(filed, BY_LETTER, "left")
     return _distinct_rows(listings).join(rejected.select(*KEY, F.expr(reason).alias("reason")), BY_LETTER)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.operators.joins import broadcast_if_small
+from textlens.operators.joins import KeySet
 from textlens.operators.letters import readable_texts
 from textlens.session import checkpoint
 from textlens.sources.schemas import BY_LETTER, KEY, SPLITS
@@ -30,26 +30,26 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return newest.select(*KEY, "newest.*")
 
 
-def merge_arrivals(letters: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The letter table after each letter's newest usable arrival has replaced any older version.
+def winning_arrivals(letters: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The rows that a merge adds to the letter table or replaces there: each letter's newest usable arrival, if newer.
 
-    `outcome` says how a letter stands to the table as first loaded, so merging the same arrivals again changes nothing.
+    `outcome` says how a letter stands to the table as first loaded. Merging the same arrivals again changes nothing.
     """
     usable = with_rejection(arrivals, need_split=True).where("reason IS NULL")
-    stored = letters.select(*KEY, F.struct(*VERSION).alias("stored"), "outcome")
+    stored = KeySet(arrivals.select(BY_LETTER)).holders(letters.select(*KEY, *VERSION, "outcome"))
+    stored = stored.select(*KEY, F.struct(*VERSION).alias("stored"), "outcome")
     candidates = readable_texts(newest_versions(usable)).join(stored, BY_LETTER, "left")
-    winners = checkpoint(
+    return (
         candidates.where(F.isnull("stored") | (F.struct(*VERSION) > F.col("stored")))
         .withColumn("outcome", F.expr("if(outcome IN ('kept', 'updated'), 'updated', 'inserted')"))
         .select(letters.columns)
     )
-    return winners.unionByName(letters.join(broadcast_if_small(winners.select(KEY)), BY_LETTER, "left_anti"))
 
 
-def changed_letters(before: DataFrame, after: DataFrame) -> DataFrame:
+def changed_letters(before: DataFrame, after: DataFrame) -> KeySet:
     """Keys of the letters that two copies of the letter table don't hold in the same version. Reads no text."""
     versions = before.select(*KEY, *VERSION).unionByName(after.select(*KEY, *VERSION))
     version = F.struct(*VERSION)
     changed = (F.count("*") == 1) | (F.min(version) != F.max(version))
     compared = versions.groupBy(BY_LETTER).agg(changed.alias("changed"))
-    return broadcast_if_small(compared.where("changed").select(KEY))
+    return KeySet(checkpoint(compared.where("changed").select(BY_LETTER)))

@@ -1,6 +1,8 @@
 """The letters of one input folder and everything that is derived from them, step by step and on demand."""
 
+import hashlib
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.ml.clustering import LocalLDAModel
@@ -11,6 +13,7 @@ from textlens.config import DEFAULTS, Config
 from textlens.models.topics import topic_shares
 from textlens.models.training import TrainingSet
 from textlens.operators import frequencies, sequences, vectorizers
+from textlens.operators.archive import ArchivedFeature
 from textlens.operators.bounded import category_names
 from textlens.operators.features import (
     PHRASE_FLAGS,
@@ -20,14 +23,22 @@ from textlens.operators.features import (
     check_one_value_per_letter,
 )
 from textlens.operators.labels import Labels, in_validation
-from textlens.operators.letters import clean, drop_untrained_categories, readable_texts, rejected_rows, with_listing
+from textlens.operators.letters import (
+    clean,
+    drop_untrained_categories,
+    only_listed,
+    readable_texts,
+    rejected_rows,
+    with_listing,
+)
 from textlens.operators.normalization import NORMALIZED, normalizer
 from textlens.operators.vectorizers import Analyzer, TermWeights, VectorSet
 from textlens.plans.stages import Stages, open_store
 from textlens.session import checkpoint, concurrently
+from textlens.sources import files
 from textlens.sources.dataset_folder import DatasetFolder, open_input
 from textlens.sources.schemas import BY_LETTER, KEY, LISTING_FIELDS
-from textlens.sources.store import Snapshot
+from textlens.sources.store import Snapshot, quoted
 
 LETTERS = "letters"
 RAW = "features/raw"
@@ -38,15 +49,14 @@ CLEANED = "cleaned_letters"
 WORD_FREQUENCIES = "word_frequencies"
 BIGRAM_FREQUENCIES = "bigram_frequencies"
 
-ANALYZERS = {
-    "count": Analyzer(sizes=(1, 2)),
-    "tfidf_word": Analyzer(sizes=(1,)),
-    "tfidf_ngram": Analyzer(sizes=(2, 3)),
-    "tfidf_char": Analyzer(sizes=(2, 3), characters=True),
-}
-VECTOR_SETS = list(ANALYZERS)
+VECTOR_SETS = ["count", "tfidf_word", "tfidf_ngram", "tfidf_char"]
 FLAGS_COUNT = "flags_count"
 EXTREME_WORDS, EXTREME_BIGRAMS = 10, 20
+BUILT_IN = {**RAW_FEATURES, **PHRASE_FLAGS}
+
+
+def _saved_only(features: Sequence[str]) -> list[str]:
+    return [name for name in features if name not in (*BUILT_IN, *LISTING_FIELDS)]
 
 
 class Corpus:
@@ -71,39 +81,61 @@ class Corpus:
 
     # Letters
 
+    def _listed_texts(self) -> DataFrame:
+        return readable_texts(self.input.files_of(self.input.listings()))
+
     def _loaded_letters(self) -> DataFrame:
-        letters = with_listing(readable_texts(self.input.letter_files()), self.input.listings())
+        letters = with_listing(self._listed_texts(), self.input.listings())
         return letters.select(*KEY, *LISTING_FIELDS, "modified_at", "body")
 
+    @cached_property
+    def _input_state(self) -> str:
+        """A store that is kept has to notice a changed input. One that lasts for a single job doesn't."""
+        return self.input.fingerprint() if self.config.store_root else self.input.folder
+
     def _saved_letters(self) -> Snapshot | None:
-        return self.stages.find(LETTERS, [self.input.folder])
+        if saved := self.stages.find(LETTERS, [self._input_state]):
+            return saved
+        outdated = None if LETTERS.startswith(self.stages.rebuild) else self.store.latest(LETTERS)
+        if outdated and outdated.notes.get("revised"):
+            raise ValueError(
+                f"the input has changed since arrivals were merged into store version {self.store.version}; "
+                "run load_letters to start again without those merges, or take a new version"
+            )
+        return None
 
     @property
     def origin(self) -> Snapshot | str:
-        """Where the letters come from: the saved letter table, merges included, or else the input itself."""
-        return self._saved_letters() or self.input.folder
+        """Where the letters come from: the saved letter table, merges included, or else the input as it is now."""
+        return self._saved_letters() or self._input_state
 
     def save_letters(self) -> Snapshot:
         def build(snapshot: Snapshot) -> None:
             self.input.check_schemas()
             never_merged = {"arrival_id": F.lit(None).cast("bigint"), "outcome": F.lit("kept")}
             snapshot.write(self._loaded_letters().withColumns(never_merged), partition_by=["split"])
-            rejected = rejected_rows(self.input.listings(), self.input.letter_files(), snapshot.read())
+            rejected = rejected_rows(self.input.listings(), snapshot.read(), self.input.files_of)
             self.store.save("quarantine/listing_rows", rejected)
             if isinstance(self.input, DatasetFolder):
                 self.store.save("quarantine/malformed_rows", self.input.malformed_rows())
 
-        return self.stages.ensure(LETTERS, [self.input.folder], build)
+        return self._saved_letters() or self.stages.ensure(LETTERS, [self._input_state], build)
 
     def letters(self) -> DataFrame:
         saved = self._saved_letters()
         return (saved.read() if saved else self._loaded_letters()).select(*KEY, *LISTING_FIELDS, "body")
 
+    def bodies(self) -> DataFrame:
+        """The letters' keys and bodies. Without the listing's fields, no body needs to be shuffled."""
+        if self._saved_letters() or isinstance(self.input, DatasetFolder):
+            return self.save_letters().read().select(*KEY, "body")
+        return readable_texts(only_listed(self.input.letter_files().select(*KEY, "body"), self.input.listings()))
+
     def measured(self, add_columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The letters with columns derived from the body in place of it. Bodies are gone before anything is joined."""
         if self._saved_letters():
             return add_columns(self.letters()).drop("body")
-        texts = readable_texts(self.input.letter_files()).select(*KEY, "body")
+        texts = self._listed_texts().select(*KEY, "body")
         return with_listing(add_columns(texts).drop("body"), self.input.listings())
 
     # Scalar features
@@ -116,12 +148,32 @@ class Corpus:
 
         return self.stages.ensure(RAW, [self.origin], build)
 
+    def _saved_feature(self, name: str) -> tuple[DataFrame, Snapshot | int]:
+        """The values of a saved feature, and what they are read from."""
+        version, _, feature = name.rpartition(":")
+        store = self.store.at(version or self.store.version)
+        if holder := store.holder_of(feature):
+            return holder.read().select(*KEY, F.col(quoted(feature)).alias(name)), holder
+        if files.exists(self.spark, path := self.input.path("stored_features")):
+            archived = self.input.table("stored_features").where(ArchivedFeature(feature, version, "string").matches())
+            if not archived.isEmpty():
+                return archived.select(*KEY, F.col("feature_value").alias(name)), files.fingerprint(self.spark, [path])
+        raise LookupError(f"store version {store.version} lacks the feature {feature}")
+
     def features(self, *names: str) -> DataFrame:
-        """The letters' keys and listing fields with the named raw features and phrase flags."""
+        """The letters' keys and listing fields with the named features.
+
+        A name is that of a listing field, raw feature or phrase flag, of any feature in this store version, or
+        `version:feature` for one of another version or of the archive. A letter without a saved value gets null.
+        """
+        letters = self._computed_features(*(name for name in names if name in BUILT_IN))
+        saved = [self._saved_feature(name)[0] for name in _saved_only(names)]
+        return attach_features(letters, *saved) if saved else letters
+
+    def _computed_features(self, *names: str) -> DataFrame:
         saved = self.stages.find(RAW, [self.origin])
         if saved is None or not set(names) <= set(RAW_FEATURES):
-            known = {**RAW_FEATURES, **PHRASE_FLAGS}
-            return self.measured(partial(add_features, features={name: known[name] for name in names}))
+            return self.measured(partial(add_features, features={name: BUILT_IN[name] for name in names}))
         features = saved.read().select(*KEY, *names)
         if self._saved_letters():
             return attach_features(self.letters().drop("body"), features)
@@ -144,16 +196,16 @@ class Corpus:
         return self.stages.ensure(name, [self.origin], lambda snapshot: snapshot.write(rows()))
 
     def save_word_frequencies(self) -> Snapshot:
-        return self._save_table(WORD_FREQUENCIES, lambda: frequencies.count_words(self.letters()))
+        return self._save_table(WORD_FREQUENCIES, lambda: frequencies.count_words(self.bodies()))
 
     def save_bigram_frequencies(self) -> Snapshot:
-        return self._save_table(BIGRAM_FREQUENCIES, lambda: frequencies.count_bigrams(self.letters()))
+        return self._save_table(BIGRAM_FREQUENCIES, lambda: frequencies.count_bigrams(self.bodies()))
 
     def extreme_terms(self) -> DataFrame:
         """The commonest and rarest terms. If both frequency tables are missing, one pass makes them."""
         tables = {WORD_FREQUENCIES: frequencies.words_of, BIGRAM_FREQUENCIES: frequencies.bigrams_of}
         if not any(self.stages.find(name, [self.origin]) for name in tables):
-            pairs = checkpoint(frequencies.count_pairs(self.letters()))
+            pairs = checkpoint(frequencies.count_pairs(self.bodies()))
             saves = [partial(self._save_table, name, partial(derive, pairs)) for name, derive in tables.items()]
             concurrently(self.spark, saves)
         words, bigrams = self.save_word_frequencies().read(), self.save_bigram_frequencies().read()
@@ -172,25 +224,31 @@ class Corpus:
     def normalize(self, texts: DataFrame) -> DataFrame:
         return normalizer(self.stop_words).transform(texts)
 
+    def _normalization_basis(self) -> list:
+        return [self.origin, hashlib.sha256(repr(self.stop_words).encode()).hexdigest()]
+
     def save_normalized(self) -> Snapshot:
         def build(snapshot: Snapshot) -> None:
             snapshot.write(self.measured(self.normalize).select(*KEY, NORMALIZED))
 
-        return self.stages.ensure(NORMALIZED_TEXT, [self.origin, self.config.language], build)
+        return self.stages.ensure(NORMALIZED_TEXT, self._normalization_basis(), build)
 
     def _save_texts(self) -> Snapshot:
+        basis = self._normalization_basis()
+        normalized = self.stages.find(NORMALIZED_TEXT, basis)
+
         def normalize_short(texts: DataFrame) -> DataFrame:
             measured = texts.withColumn("letter_length", F.length("body"))
             return self.normalize(measured.where(F.col("letter_length") < self.config.max_length))
 
         def build(snapshot: Snapshot) -> None:
-            if normalized := self.stages.find(NORMALIZED_TEXT, [self.origin, self.config.language]):
+            if normalized:
                 texts = normalized.read().join(self.cleaned, BY_LETTER)
             else:
                 texts = self.measured(normalize_short).where("category IS NOT NULL")
             snapshot.write(texts.select(*KEY, "category", "letter_length", NORMALIZED))
 
-        return self.stages.ensure("model_texts", [self.origin, self.config.language, self.config.max_length], build)
+        return self.stages.ensure("model_texts", [*basis, normalized, self.config.max_length], build)
 
     @cached_property
     def _cleaned_texts(self) -> DataFrame:
@@ -210,26 +268,31 @@ class Corpus:
 
     # Vectors
 
+    def analyzer(self, name: str) -> Analyzer:
+        """`name` is one of VECTOR_SETS, or 'scaled_count', which is always fitted on the train letters alone."""
+        analyzer = getattr(self.config, name)
+        if name == "scaled_count":
+            analyzer = replace(analyzer, stop_words=(*analyzer.stop_words, *self.stop_words))
+        if name != "count" and analyzer.max_terms is None:
+            analyzer = replace(analyzer, max_terms=self.config.vocabulary_size)
+        return analyzer
+
     def _fit_vectorizer(self, name: str, snapshot: Snapshot) -> None:
-        size, opening = self.config.vocabulary_size, self.config.opening_length
-        train = self.texts().where("split = 'train'")
+        analyzer, train = self.analyzer(name), self.texts().where("split = 'train'")
         texts = self.texts() if self.config.fit_on_test_texts else train
         if name == "count":
-            snapshot.write(vectorizers.full_vocabulary(texts, ANALYZERS[name]))
+            snapshot.write(vectorizers.full_vocabulary(texts, analyzer))
             snapshot.notes["width"] = snapshot.read().count()
             return
         if name == "scaled_count":
-            analyzer = Analyzer(sizes=(1, 2), shortest_word=2, stop_words=tuple(self.stop_words), opening=opening)
-            fitted = vectorizers.fit_scaled_counts(train, analyzer, size)
+            fitted = vectorizers.fit_scaled_counts(train, analyzer, analyzer.max_terms)
         else:
-            fitted = vectorizers.fit_tfidf(texts, ANALYZERS[name], size)
+            fitted = vectorizers.fit_tfidf(texts, analyzer, analyzer.max_terms)
         fitted.save(snapshot.part("model"))
         snapshot.notes["width"] = fitted.width
 
     def save_vectorizer(self, name: str) -> Snapshot:
-        """`name` is one of VECTOR_SETS, or 'scaled_count', which is always fitted on the train letters alone."""
-        terms = ANALYZERS.get(name, self.config.opening_length)
-        basis = [self._save_texts(), terms, self.config.vocabulary_size, self.config.fit_on_test_texts]
+        basis = [self._save_texts(), self.analyzer(name), self.config.fit_on_test_texts]
         return self.stages.ensure(f"vectorizers/{name}", basis, partial(self._fit_vectorizer, name))
 
     def vectorizer(self, name: str) -> TermWeights:
@@ -239,7 +302,7 @@ class Corpus:
     def vectorize(self, name: str, texts: DataFrame) -> DataFrame:
         """Vectors in place of any normalized texts, by the saved vectorizer."""
         if name == "count":
-            return vectorizers.count_vectors(texts, ANALYZERS[name], self.save_vectorizer(name).read())
+            return vectorizers.count_vectors(texts, self.analyzer(name), self.save_vectorizer(name).read())
         return self.vectorizer(name).transform(texts).drop(NORMALIZED)
 
     def save_vectors(self, name: str) -> Snapshot:
@@ -250,7 +313,8 @@ class Corpus:
 
         def build(snapshot: Snapshot) -> None:
             snapshot.write(self.vectorize(name, self.texts()), partition_by=["split"])
-            snapshot.notes["width"] = vectorizer.notes["width"]
+            unlimited_from = 0 if self.analyzer(name).max_terms is None else None
+            snapshot.notes |= {"width": vectorizer.notes["width"], "unlimited_from": unlimited_from}
 
         return self.stages.ensure(f"vectors/{name}", [vectorizer], build)
 
@@ -259,21 +323,23 @@ class Corpus:
         flags = list(self.config.model_flags)
 
         def build(snapshot: Snapshot) -> None:
-            letters = checkpoint(self.features(*flags).join(self.texts(), BY_LETTER, "left_semi").select(*KEY, *flags))
+            letters = self.features(*flags).join(self.texts(), BY_LETTER, "left_semi")
+            letters = checkpoint(letters.select(*KEY, *map(quoted, flags)))
             extended, rejected = vectorizers.prepend_flags(self.vectors("count"), letters, flags)
-            snapshot.notes["width"] = extended.width
+            snapshot.notes |= {"width": extended.width, "unlimited_from": extended.unlimited_from}
             report = partial(self.store.save, "quarantine/unknown_flag_values", rejected)
             concurrently(self.spark, [partial(snapshot.write, extended.rows, partition_by=["split"]), report])
 
-        return self.stages.ensure(f"vectors/{FLAGS_COUNT}", [self.save_vectors("count"), flags], build)
+        sources = [self._saved_feature(name)[1] for name in _saved_only(flags)]
+        return self.stages.ensure(f"vectors/{FLAGS_COUNT}", [self.save_vectors("count"), flags, *sources], build)
 
     def vectors(self, name: str) -> VectorSet:
         saved = self.save_vectors(name)
-        return VectorSet(saved.read(), saved.notes["width"])
+        return VectorSet(saved.read(), saved.notes["width"], saved.notes["unlimited_from"])
 
     def training_set(self, vectors: VectorSet) -> TrainingSet:
         rows = vectors.split("train").withColumn("label", self.labels.code(F.col("category")))
-        return TrainingSet(rows, vectors.width, len(self.labels.names))
+        return TrainingSet(rows, vectors.width, len(self.labels.names), vectors.unlimited_from)
 
     # Topics
 

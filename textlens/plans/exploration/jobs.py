@@ -1,5 +1,6 @@
 """Jobs that describe how categories, origins and features are distributed."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,14 @@ def origin_profile(spark: SparkSession, data_dir: str, config: Config = DEFAULTS
     return mix.select("master_tree", "category", "letters", "percentage", "median_length")
 
 
+def column_profile(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULTS, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Split the letters with equal values in the chosen listing fields or features over all categories."""
+    names = list(columns or config.profile_columns)
+    return profiles.category_profile(Corpus(spark, data_dir, config).features(*names), names)
+
+
 def enumeration_count_profile(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Count each category's letters by their number of numbered paragraphs."""
     return profiles.value_profile(Corpus(spark, data_dir, config).features("enumeration_count"), "enumeration_count")

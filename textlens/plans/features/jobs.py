@@ -23,8 +23,9 @@ from textlens.plans.corpus import NORMALIZED_TEXT, RAW, Corpus
 from textlens.session import checkpoint, concurrently
 from textlens.sources.dataset_folder import open_input
 from textlens.sources.schemas import KEY
-from textlens.sources.store import quoted
+from textlens.sources.store import FEATURES, quoted
 
+FILE_FEATURES = "file_features"
 # Facts about the original documents, each from the archived version that is trusted for it.
 DOCUMENT_FACTS = [
     ArchivedFeature("page_count", "v2", "int"),
@@ -52,7 +53,7 @@ def tokenize_letters(spark: SparkSession, data_dir: str, config: Config = DEFAUL
 def stem_dictionary(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Show which word forms the normalization merges into one stem."""
     corpus = Corpus(spark, data_dir, config)
-    return stem_table(corpus.letters(), corpus.stop_words)
+    return stem_table(corpus.bodies(), corpus.stop_words)
 
 
 def phrase_flags(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
@@ -67,28 +68,37 @@ def custom_phrase_features(spark: SparkSession, data_dir: str, config: Config =
     return match_phrase_lists(readable_texts(tables.letter_files()), tables.phrase_lists())
 
 
-def _file_features_as_text(corpus: Corpus, features: Features) -> DataFrame:
+def _save_as_text(corpus: Corpus, features: Features, area: str) -> DataFrame:
+    """Compute features of every readable file in one pass, and save each as text, as an output of its own."""
     values = add_features(readable_texts(corpus.input.letter_files()).select(*KEY, "body"), features)
-    return values.select(*KEY, *(F.col(quoted(name)).cast("string") for name in features))
+    texts = checkpoint(values.select(*KEY, *(F.col(quoted(name)).cast("string") for name in features)))
+
+    def save(name: str) -> None:
+        corpus.store.save_features(f"text-{name}", texts.select(*KEY, quoted(name)), area)
+
+    concurrently(corpus.spark, [partial(save, name) for name in features])
+    return texts
 
 
 def user_defined_features(
     spark: SparkSession, data_dir: str, config: Config = DEFAULTS, features: Features = LAYOUT_FEATURES
 ) -> DataFrame:
     """Save the caller's own `features` of every readable file as text, and return one row per file and feature."""
-    corpus = Corpus(spark, data_dir, config)
-    saved = corpus.store.save_features("user_defined", _file_features_as_text(corpus, features))
+    saved = _save_as_text(Corpus(spark, data_dir, config), features, FEATURES)
     return saved.unpivot(KEY, None, "feature", "feature_value")
 
 
 def word_density_from_store(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
-    """Save every readable file's length and word count, then derive and save its word density from the store alone."""
+    """Save every readable file's length and word count, then derive and save its word density from the store alone.
+
+    All three go to `file_features`, apart from the typed features of the letters that have the same names.
+    """
     corpus, names = Corpus(spark, data_dir, config), ["letter_length", "word_count"]
-    measured = checkpoint(_file_features_as_text(corpus, {name: RAW_FEATURES[name] for name in names}))
-    concurrently(spark, [partial(corpus.store.save_features, name, measured.select(*KEY, name)) for name in names])
-    sizes = corpus.store.load_features(*names).withColumns({name: F.col(name).cast("int") for name in names})
+    _save_as_text(corpus, {name: RAW_FEATURES[name] for name in names}, FILE_FEATURES)
+    loaded = corpus.store.load_features(*names, area=FILE_FEATURES)
+    sizes = loaded.withColumns({name: F.col(name).cast("int") for name in names})
     derived = sizes.withColumn("word_density", word_density(*map(F.col, names)))
-    corpus.store.save_features("word_density", derived.drop(*names))
+    corpus.store.save_features("word_density", derived.drop(*names), FILE_FEATURES)
     return derived
 
 

@@ -69,4 +69,4 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, config: Config =
 
 def approx_frequent_bigrams(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Find the frequent bigrams without ever building the table of all of them."""
-    return sketches.frequent_bigrams(Corpus(spark, data_dir, config).letters(), FREQUENT_ONE_IN)
+    return sketches.frequent_bigrams(Corpus(spark, data_dir, config).bodies(), FREQUENT_ONE_IN)

@@ -9,10 +9,13 @@ from dataclasses import fields
 from datetime import UTC, datetime
 from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.models.naive_bayes import NaiveBayesModel
 from textlens.models.training import Learner, Model
+from textlens.operators.bounded import MAX_CATEGORIES, collect_at_most
 from textlens.operators.evaluation import classification_report, format_report
 from textlens.operators.features import attach_features
 from textlens.operators.vectorizers import VectorSet
@@ -64,7 +67,7 @@ def file_report(run: Snapshot, predictions: DataFrame, categories: Sequence[str]
 
     The run's classes are complete if each of `categories` is a label or a prediction of some letter.
     """
-    report = classification_report(predictions).collect()
+    report = collect_at_most(classification_report(predictions), MAX_CATEGORIES, "report rows")
     seen = {row.name: {field: row[field] for field in NOT_SEEN} for row in report if row.kind == "class"}
     letters, correct = (sum(counts[field] for counts in seen.values()) for field in ("support", "correct"))
     recalls = [counts["recall"] for counts in seen.values() if counts["support"]]
@@ -110,6 +113,13 @@ def train(corpus: Corpus, model_name: str, feature_set: str) -> Snapshot:
     return corpus.stages.ensure(run_name(model_name, feature_set), basis, build)
 
 
+def load_model(run: Snapshot) -> Model:
+    """The model that `train` has filed with a run."""
+    if files.exists(run.spark, run.part("model/metadata")):
+        return PipelineModel.load(run.part("model"))
+    return NaiveBayesModel.load(run.spark, run.part("model"))
+
+
 def train_all(corpus: Corpus, grid: dict[str, Sequence[str]]) -> list[Snapshot]:
     """Train each model of `grid` on each of its feature sets, side by side."""
     trainings = [partial(train, corpus, model, feature_set) for model, sets in grid.items() for feature_set in sets]

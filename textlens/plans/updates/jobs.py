@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from textlens.config import DEFAULTS, Config
 from textlens.models.stages import CategoryName
+from textlens.models.topics import topic_shares
 from textlens.operators import merging
 from textlens.operators.features import add_features, attach_features
 from textlens.operators.frequencies import revise_word_counts
 from textlens.operators.normalization import normalizer
+from textlens.plans import runs
 from textlens.plans.corpus import LETTERS, RAW, WORD_FREQUENCIES, Corpus
 from textlens.plans.stages import describe
 from textlens.session import checkpoint, concurrently
-from textlens.sources.schemas import BY_LETTER, KEY
+from textlens.sources.schemas import KEY
 from textlens.sources.store import FeatureStore, Snapshot
 
 
@@ -26,14 +28,12 @@ def _quarantine(corpus: Corpus, store: FeatureStore, name: str, need_split: bool
 
 
 def _merge(corpus: Corpus, target: FeatureStore) -> Snapshot:
-    """Write the merged letter table into `target`. What was there stays current until it is complete."""
+    """Save the merged letter table in `target`, as the changed letters. What was there stays current until then."""
     earlier = corpus.save_letters()
 
     def write_merged() -> Snapshot:
-        letters = merging.merge_arrivals(earlier.read(), corpus.input.table("letter_arrivals"))
-        with target.writing(LETTERS, **earlier.notes) as merged:
-            merged.write(letters, partition_by=["split"])
-        return merged
+        winners = merging.winning_arrivals(earlier.read(), corpus.input.table("letter_arrivals"))
+        return target.revise(LETTERS, earlier, winners, partition_by=["split"])
 
     quarantine = partial(_quarantine, corpus, target, "unmerged_arrivals", need_split=True)
     return concurrently(corpus.spark, [write_merged, quarantine])[0]
@@ -51,7 +51,8 @@ def _with_its_letters(corpus: Corpus, name: str, save: Callable[[], Snapshot]) -
 def upsert_letters(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Merge the arrivals into the saved letter table, so that it holds the newest version of every letter.
 
-    Arrivals without a body or with an unknown split go to `quarantine/unmerged_arrivals`.
+    Only the new and replaced letters are written. Arrivals without a body or with an unknown split go to
+    `quarantine/unmerged_arrivals`.
     """
     corpus = Corpus(spark, data_dir, config)
     return _merge(corpus, corpus.store).read()
@@ -63,11 +64,11 @@ def refresh_raw_features(spark: SparkSession, data_dir: str, config: Config = DE
     features, before = _with_its_letters(corpus, RAW, corpus.save_raw_features)
     next_version = corpus.store.at(config.next_version)
     merged = _merge(corpus, next_version)
-    changed = merging.changed_letters(before, merged.read())
-    fresh = add_features(merged.read().join(changed, BY_LETTER, "left_semi")).select(features.columns)
-    refreshed = fresh.unionByName(features.join(changed, BY_LETTER, "left_anti"))
+    after = merged.read()
+    changed = merging.changed_letters(before, after)
+    refreshed = add_features(changed.holders(after)).select(features.columns).unionByName(changed.others(features))
     saved = next_version.save(RAW, refreshed, basis=describe([merged]))
-    return attach_features(saved, changed.withColumn("recomputed", F.lit(True))).fillna({"recomputed": False})
+    return attach_features(saved, changed.keys.withColumn("recomputed", F.lit(True))).fillna({"recomputed": False})
 
 
 def update_word_frequencies(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
@@ -75,9 +76,9 @@ def update_word_frequencies(spark: SparkSession, data_dir: str, config: Config =
     corpus = Corpus(spark, data_dir, config)
     counts, before = _with_its_letters(corpus, WORD_FREQUENCIES, corpus.save_word_frequencies)
     merged = _merge(corpus, corpus.store)
-    changed = merging.changed_letters(before, merged.read())
-    added, removed = (letters.join(changed, BY_LETTER, "left_semi") for letters in (merged.read(), before))
-    revised = checkpoint(revise_word_counts(counts, added, removed))
+    after = merged.read()
+    changed = merging.changed_letters(before, after)
+    revised = checkpoint(revise_word_counts(counts, added=changed.holders(after), removed=changed.holders(before)))
     current = revised.where("new_count > 0").selectExpr("word", "new_count AS occurrences")
     corpus.store.save(WORD_FREQUENCIES, current, basis=describe([merged]))
     return revised.where("old_count != new_count")
@@ -91,6 +92,26 @@ def vectorize_arrivals(spark: SparkSession, data_dir: str, config: Config = DEFA
     return vectorizer.named_cells(vectors, ["arrival_id"], "weight")
 
 
+def _arrival_vectors(corpus: Corpus, vector_set: str) -> DataFrame:
+    arrivals = corpus.input.readable_arrivals().select("arrival_id", *KEY, "category", "body")
+    return corpus.vectorize(vector_set, corpus.normalize(arrivals).drop("body"))
+
+
+def score_arrivals(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
+    """Label each readable arrival with the model of a filed run; the run is made first if the store lacks it."""
+    corpus = Corpus(spark, data_dir, config)
+    model = runs.load_model(runs.train(corpus, config.chosen_model, config.chosen_vectors))
+    scored = runs.predict(corpus, model, _arrival_vectors(corpus, config.chosen_vectors))
+    return scored.select("arrival_id", *KEY, "category", "predicted", "scores")
+
+
+def arrival_topics(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
+    """Give each readable arrival its topic shares by the saved topic model."""
+    corpus = Corpus(spark, data_dir, config)
+    corpus.save_topics()
+    return topic_shares(corpus.topic_model(), _arrival_vectors(corpus, "tfidf_ngram"), ["arrival_id", *KEY])
+
+
 def classify_arrivals(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Label each readable arrival with `models/text_to_category`, one saved pipeline from body to category name.
 

@@ -10,7 +10,7 @@ from textlens.functions.arrays import array_sum
 from textlens.models.topics import describe_topics
 from textlens.operators import projection
 from textlens.operators.vectorizers import count_cells, full_vocabulary
-from textlens.plans.corpus import ANALYZERS, FLAGS_COUNT, TOPICS, VECTOR_SETS, Corpus
+from textlens.plans.corpus import FLAGS_COUNT, TOPICS, VECTOR_SETS, Corpus
 from textlens.session import concurrently
 from textlens.sources.dataset_folder import open_input
 from textlens.sources.schemas import KEY
@@ -21,9 +21,9 @@ TERMS_PER_TOPIC = 10
 
 def count_vectors(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Count each cleaned letter's stems and stem pairs over the unlimited vocabulary, one row per letter and term."""
-    texts, analyzer = Corpus(spark, data_dir, config).texts(), ANALYZERS["count"]
-    cells = count_cells(texts, analyzer, full_vocabulary(texts, analyzer))
-    return cells.where("term IS NOT NULL").select(*KEY, "term", "term_index", "occurrences")
+    texts = Corpus(spark, data_dir, config).texts().drop("category")
+    cells = count_cells(texts, config.count, full_vocabulary(texts, config.count))
+    return cells.where("term_index IS NOT NULL").select(*KEY, "term", "term_index", "occurrences")
 
 
 def _tfidf_cells(corpus: Corpus, vector_set: str) -> DataFrame:

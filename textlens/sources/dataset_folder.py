@@ -1,20 +1,28 @@
 """Input kept as a dataset folder: `train_set.csv`, `test_set.csv` and one `<split>_set/<pk_id>.txt` per letter."""
 
+from collections.abc import Iterator
 from functools import cached_property
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from textlens.operators.summation import slices
 from textlens.session import checkpoint, core_count
 from textlens.sources import files
 from textlens.sources.schemas import BY_LETTER, KEY, LISTING, LISTING_FIELDS, SPLITS
-from textlens.sources.tables import BYTES_PER_TASK, ParquetTables
+from textlens.sources.tables import ParquetTables
 
 # RFC 4180: quotes are doubled, and a quoted field may span lines.
 CSV_DIALECT = {"header": True, "multiLine": True, "escape": '"'}
 FILE_NAME = r"/(train|test)_set/(0|-?[1-9][0-9]*)\.txt$"
+OPENED_FILE = pa.schema(
+    {"split": pa.string(), "pk_id": pa.int64(), "modified_at": pa.timestamp("us", "UTC"), "content": pa.binary()}
+)
+FILES_PER_TASK = 20_000
+FILES_AT_A_TIME = 500
 
 
 class DatasetFolder(ParquetTables):
@@ -31,6 +39,7 @@ class DatasetFolder(ParquetTables):
             if header != declared:
                 raise ValueError(f"{split}_set.csv should have the columns {declared}, has {header}")
 
+    @cached_property
     def _parsed_rows(self) -> DataFrame:
         schema = f"{LISTING}, unparsed string"
         train, test = (
@@ -40,50 +49,61 @@ class DatasetFolder(ParquetTables):
         # The reader only notices faults in the fields that a query uses, so the verdict is made to use them all.
         fields = F.to_csv(F.struct("pk_id", *LISTING_FIELDS))
         without_id = F.when(F.isnull("pk_id"), fields)
-        return train.unionByName(test).withColumn("malformed", F.coalesce("unparsed", without_id))
+        return checkpoint(train.unionByName(test).withColumn("malformed", F.coalesce("unparsed", without_id)))
 
     def listings(self) -> DataFrame:
         """The well-formed rows of both listings; empty fields are null."""
-        return self._parsed_rows().where("malformed IS NULL").select(*KEY, *LISTING_FIELDS)
+        return self._parsed_rows.where("malformed IS NULL").select(*KEY, *LISTING_FIELDS)
 
     def malformed_rows(self) -> DataFrame:
         """Listing rows without a whole number for an id, or with the wrong number of fields."""
-        return self._parsed_rows().where("malformed IS NOT NULL").select("split", F.col("malformed").alias("row"))
+        return self._parsed_rows.where("malformed IS NOT NULL").select("split", F.col("malformed").alias("row"))
 
-    def letter_files(self) -> DataFrame:
-        """Each text file, whole, under the split and id that its path names. The body is null unless it is UTF-8."""
-        return self._filled_files.unionByName(self._empty_files)
+    def fingerprint(self) -> str:
+        """Changes with the listings, and with the text folders' own times. A text rewritten in place isn't noticed."""
+        listings = files.fingerprint(self.spark, [f"{self.folder}/{split}_set.csv" for split in SPLITS])
+        times = [files.modified_at(self.spark, f"{self.folder}/{split}_set") for split in SPLITS]
+        return f"{self.folder}@{listings}{times}"
 
-    @cached_property
-    def _filled_files(self) -> DataFrame:
-        folders = [path for split in SPLITS if files.exists(self.spark, path := f"{self.folder}/{split}_set")]
-        size = sum(files.count_and_size(self.spark, folder)[1] for folder in folders)
-        # Left alone, Spark gives a task some thirty files, however small, and every later table as many tiny parts.
-        contents = self.spark.read.load(folders, format="binaryFile", pathGlobFilter="*.txt")
-        named = contents.coalesce(max(core_count(self.spark), size // BYTES_PER_TASK)).select(
-            F.regexp_extract("path", FILE_NAME, 1).alias("split"),
-            F.regexp_extract("path", FILE_NAME, 2).try_cast("bigint").alias("pk_id"),
-            F.lit(None).cast("string").alias("master_tree"),
-            F.col("modificationTime").alias("modified_at"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-        )
-        return named.where("pk_id IS NOT NULL")
+    def files_of(self, ids: DataFrame) -> DataFrame:
+        """The files of the given letters, whole; the body is null unless it is UTF-8.
 
-    @cached_property
-    def _empty_files(self) -> DataFrame:
-        """Spark's readers pass over files of no bytes, so tasks look up the listed letters that they didn't return."""
+        Tasks open them by name, through pyarrow. No folder is listed, so the number of files doesn't matter.
+        """
         address = files.full_address(self.spark, self.folder).replace("s3a://", "s3://", 1)
 
-        @F.arrow_udf("timestamp")
-        def modified_if_empty(names: pa.Array) -> pa.Array:
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file_system, root = FileSystem.from_uri(address)
-            entries = file_system.get_file_info([f"{root}/{name}" for name in names.to_pylist()])
-            return pa.array([entry.mtime if entry.size == 0 else None for entry in entries], pa.timestamp("us", "UTC"))
 
-        unseen = self.listings().select(KEY).distinct().join(self._filled_files, BY_LETTER, "left_anti")
-        modified_at = modified_if_empty(F.expr("split || '_set/' || pk_id || '.txt'"))
-        looked_up = unseen.withColumns({"master_tree": F.lit(None), "modified_at": modified_at, "body": F.lit("")})
-        return checkpoint(looked_up).where("modified_at IS NOT NULL")
+            def content(path: str) -> bytes:
+                with file_system.open_input_stream(path, compression=None) as stream:
+                    return stream.read()
+
+            for batch in slices(batches, FILES_AT_A_TIME):
+                letters = batch.to_pylist()
+                paths = [f"{root}/{letter['split']}_set/{letter['pk_id']}.txt" for letter in letters]
+                found = [
+                    letter | {"modified_at": entry.mtime, "content": content(entry.path)}
+                    for letter, entry in zip(letters, file_system.get_file_info(paths))
+                    if entry.is_file
+                ]
+                yield pa.RecordBatch.from_pylist(found, OPENED_FILE)
+
+        wanted = checkpoint(ids.select(KEY).distinct())
+        tasks = max(core_count(self.spark), wanted.count() // FILES_PER_TASK)
+        opened = wanted.repartition(tasks, *BY_LETTER).mapInArrow(read, from_arrow_schema(OPENED_FILE))
+        body = "try_validate_utf8(string(content)) AS body"
+        return opened.selectExpr(*KEY, "string(NULL) AS master_tree", "modified_at", body)
+
+    def letter_files(self) -> DataFrame:
+        """Every text file, listed or not. Finding the stray ones takes a listing of the folders, in one process."""
+        folders = [path for split in SPLITS if files.exists(self.spark, path := f"{self.folder}/{split}_set")]
+        present = self.spark.read.load(folders, format="binaryFile", pathGlobFilter="*.txt").select(
+            F.regexp_extract("path", FILE_NAME, 1).alias("split"),
+            F.regexp_extract("path", FILE_NAME, 2).try_cast("bigint").alias("pk_id"),
+        )
+        # Spark passes over files of no bytes, so the listed letters are looked for in any case.
+        return self.files_of(present.where("pk_id IS NOT NULL").union(self.listings().select(KEY)))
 
 
 def open_input(spark: SparkSession, folder: str) -> ParquetTables:

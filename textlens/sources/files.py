@@ -24,6 +24,23 @@ def full_address(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """`path` in full, without steps to parent folders."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else None
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> int:
+    """A hash of the names, sizes and times of all files at or below `paths`. No file is opened."""
+    entries = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return entries.selectExpr("coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)").first()[0]
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of `folder`; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)

@@ -3,19 +3,25 @@
 Saving an output writes a new snapshot folder and, last of all, its manifest. Readers take the newest snapshot that has
 a manifest. A rerun therefore replaces an output in one step, a stopped job leaves the earlier copy readable, and a job
 may read the very output that it is replacing. Nothing is deleted here; `superseded` tells what may be.
+
+A snapshot may hold only what has changed, and name the earlier ones that hold the rest.
 """
 
 import json
+import posixpath
 import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from textlens.operators.joins import KeySet
 from textlens.sources import files
 from textlens.sources.schemas import BY_LETTER, KEY
 
@@ -29,6 +35,23 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Changes are folded into their table once there are this many, and they amount to this share of its size.
+# A row is then rewritten a few times in all, instead of once per change.
+LEAST_CHANGES_TO_FOLD = 8
+LEAST_SHARE_TO_FOLD = 0.25
+
+
+def is_due_for_folding(sizes: Sequence[int]) -> bool:
+    """Whether a table and the changes to it, given by their sizes in that order, should be written as one."""
+    return len(sizes) > LEAST_CHANGES_TO_FOLD and sum(sizes[1:]) >= LEAST_SHARE_TO_FOLD * sizes[0]
+
+
+def _newest_rows(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """For each key, its row in the last layer that has one."""
+    if len(layers) == 1:
+        return layers[0]
+    numbered = [rows.select(*key, F.struct("*").alias("row"), F.lit(at).alias("at")) for at, rows in enumerate(layers)]
+    return reduce(DataFrame.union, numbered).groupBy(*key).agg(F.max_by("row", "at").alias("row")).select("row.*")
 
 
 @dataclass
@@ -39,8 +62,10 @@ class Snapshot:
     path: str
     notes: dict = field(default_factory=dict)
     tables: dict = field(default_factory=dict)
-    # Ids of earlier snapshots whose rows this one adds to, instead of replacing them.
+    # Earlier snapshots whose rows this one adds to, oldest first, as paths from the output's folder.
     extends: list[str] = field(default_factory=list)
+    # If given, a row replaces the one with the same values in these columns in the earlier snapshots.
+    key: list[str] = field(default_factory=list)
     saved_at: int | None = None
 
     @property
@@ -57,7 +82,7 @@ class Snapshot:
 
     def commit(self) -> None:
         self.saved_at = time.time_ns()
-        manifest = {"notes": self.notes, "tables": self.tables, "extends": self.extends, "saved_at": self.saved_at}
+        manifest = {name: getattr(self, name) for name in ("notes", "tables", "extends", "key", "saved_at")}
         files.write_text(self.spark, self.part(MANIFEST), json.dumps(manifest))
 
     def part(self, name: str) -> str:
@@ -74,15 +99,28 @@ class Snapshot:
     def schema(self, part: str = MAIN_PART) -> StructType:
         return StructType.fromJson(self.tables[part]["schema"])
 
-    def read(self, part: str = MAIN_PART) -> DataFrame:
-        schema, folder = self.schema(part), self.path.rpartition("/")[0]
-        paths = [f"{folder}/{snapshot}/{part}" for snapshot in (*self.extends, self.id)]
+    @property
+    def layers(self) -> list[str]:
+        """The folders that hold this snapshot's rows, oldest first."""
+        folder = self.path.rpartition("/")[0]
+        return [*(files.resolved(self.spark, f"{folder}/{earlier}") for earlier in self.extends), self.path]
+
+    def read_layers(self, layers: Sequence[str], part: str = MAIN_PART) -> DataFrame:
+        schema, paths = self.schema(part), [f"{layer}/{part}" for layer in layers]
         reader = self.spark.read.schema(schema)
         if self.tables[part]["format"] == "csv":
             # Only with a null marker that no field equals does the reader keep "" apart from a missing value.
             return reader.csv(paths, multiLine=True, nullValue=uuid.uuid4().hex, **CSV_OPTIONS)
         return reader.parquet(*paths).select(*map(quoted, schema.names))
 
+    def read(self, part: str = MAIN_PART) -> DataFrame:
+        """The rows. Where changes replace some by key, the oldest layer is only filtered, not shuffled."""
+        if not self.key:
+            return self.read_layers(self.layers, part)
+        oldest, *changes = (self.read_layers([layer], part) for layer in self.layers)
+        replaced = KeySet(reduce(DataFrame.union, changes).select(self.key))
+        return replaced.others(oldest).unionByName(_newest_rows(changes, self.key))
+
 
 @dataclass(frozen=True)
 class FeatureStore:
@@ -108,11 +146,19 @@ class FeatureStore:
     def latest(self, name: str) -> Snapshot | None:
         return next(self.snapshots(name), None)
 
+    def _in_use(self, name: str) -> list[Snapshot]:
+        """The copies of an output that readers get: the current one, and any that holds a feature's newest copy."""
+        area = name.partition("/")[0]
+        holders = [snapshot for snapshot, _ in self._newest_features(area)] if area.endswith(FEATURES) else []
+        return [*filter(None, [self.latest(name)]), *holders]
+
     def superseded(self, name: str) -> list[str]:
-        """Folders of an output, finished or not, that are older than its current copy and no part of it."""
+        """Folders of an output, finished or not, that are older than its current copy and that no version reads."""
+        used = [copy for version in files.children(self.spark, self.root) for copy in self.at(version)._in_use(name)]
+        live = {posixpath.basename(layer) for copy in used for layer in copy.layers}
         current = self.latest(name)
         older = [path for path in self._paths(name) if current and path < current.path]
-        return [path for path in older if path.rpartition("/")[2] not in current.extends]
+        return [path for path in older if posixpath.basename(path) not in live]
 
     @contextmanager
     def writing(self, name: str, after: Snapshot | None = None, **notes) -> Iterator[Snapshot]:
@@ -133,26 +179,58 @@ class FeatureStore:
             snapshot.write(rows, partition_by=partition_by)
         return snapshot.read()
 
+    def revise(self, name: str, earlier: Snapshot, changes: DataFrame, partition_by: Sequence[str] = ()) -> Snapshot:
+        """Save a letter table as `earlier`, of any version, with the letters in `changes` added or replaced.
+
+        Only the changes are written. When they have piled up they are folded into one layer, or into the table itself
+        if that is due.
+        """
+        kept, changes = earlier.layers, changes.select(earlier.schema().names)
+        if len(kept) > LEAST_CHANGES_TO_FOLD:
+            oldest, *piled = (earlier.read_layers([layer]) for layer in kept)
+            is_due = is_due_for_folding([files.count_and_size(self.spark, layer)[1] for layer in kept])
+            kept, changes = kept[:1], _newest_rows([*piled, changes], BY_LETTER)
+            if is_due:
+                kept, changes = [], KeySet(changes.select(BY_LETTER)).others(oldest).unionByName(changes)
+        folder = files.resolved(self.spark, self.folder(name))
+        with self.writing(name, **earlier.notes | {"revised": True}) as snapshot:
+            snapshot.write(changes, partition_by=partition_by)
+            snapshot.extends = [posixpath.relpath(files.resolved(self.spark, layer), folder) for layer in kept]
+            snapshot.key = BY_LETTER if kept else []
+        return snapshot
+
     def load(self, name: str) -> DataFrame:
         snapshot = self.latest(name)
         if snapshot is None:
             raise LookupError(f"store version {self.version} has no complete {name}")
         return snapshot.read()
 
-    def save_features(self, group: str, features: DataFrame, **notes) -> DataFrame:
+    def save_features(self, group: str, features: DataFrame, area: str = FEATURES) -> DataFrame:
         """Save every column besides the letter key as a feature of that name.
 
-        Features that were computed together share one columnar table, so they cost one write and need no join.
+        Features that were computed together may share one columnar table, so they cost one write and need no join.
+        Those of another `area`, whose name ends in 'features', never stand in for those of this one.
         """
-        return self.save(f"{FEATURES}/{group}", features, **notes)
+        return self.save(f"{area}/{quote(group, safe='')}", features)
 
-    def load_features(self, *names: str) -> DataFrame:
+    def _newest_features(self, area: str) -> Iterator[tuple[Snapshot, set[str]]]:
+        """Each snapshot that holds the newest copy of some features, with their names."""
+        groups = files.children(self.spark, self.folder(area))
+        saved, seen = [snapshot for group in groups for snapshot in self.snapshots(f"{area}/{group}")], set(KEY)
+        for snapshot in sorted(saved, key=lambda snapshot: snapshot.saved_at, reverse=True):
+            if names := set(snapshot.schema().names) - seen:
+                yield snapshot, names
+                seen |= names
+
+    def holder_of(self, feature: str) -> Snapshot | None:
+        """The snapshot from which `load_features` takes a feature."""
+        return next((snapshot for snapshot, names in self._newest_features(FEATURES) if feature in names), None)
+
+    def load_features(self, *names: str, area: str = FEATURES) -> DataFrame:
         """The letter key and the newest copy of each named feature, whichever group it was saved in."""
-        groups = files.children(self.spark, self.folder(FEATURES))
-        saved = [snapshot for group in groups for snapshot in self.snapshots(f"{FEATURES}/{group}")]
         wanted, tables = set(names), []
-        for snapshot in sorted(saved, key=lambda snapshot: snapshot.saved_at, reverse=True):
-            if held := wanted.intersection(snapshot.schema().names):
+        for snapshot, newest in self._newest_features(area):
+            if held := wanted & newest:
                 tables.append(snapshot.read().select(*KEY, *map(quoted, held)))
                 wanted -= held
         if wanted:

@@ -14,6 +14,7 @@ from textlens.sources.schemas import BY_LETTER, KEY, LISTING_FIELDS, SPLITS, TAB
 BYTES_PER_TASK = 128 * 2**20
 # Hand-kept lists are compiled into column expressions, which suits anything up to this many entries.
 MAX_LIST_ENTRIES = 100_000
+LETTER_TABLES = ("train_set", "test_set", "letter_files")
 
 
 class ParquetTables:
@@ -37,7 +38,7 @@ class ParquetTables:
 
     def check_schemas(self) -> None:
         """Raise ValueError unless the listings and the texts have every declared column, with its type."""
-        for name in ("train_set", "test_set", "letter_files"):
+        for name in LETTER_TABLES:
             found = dict(self.spark.read.parquet(self.path(name)).dtypes)
             for field in StructType.fromDDL(TABLES[name]):
                 declared = field.dataType.simpleString()
@@ -52,6 +53,14 @@ class ParquetTables:
     def letter_files(self) -> DataFrame:
         return self._spread("letter_files", self.table("letter_files"), BY_LETTER)
 
+    def files_of(self, ids: DataFrame) -> DataFrame:
+        """At least the files of the given letters. A table has no cheaper way to them than through all of its rows."""
+        return self.letter_files()
+
+    def fingerprint(self) -> str:
+        """Changes whenever a listing or a text does."""
+        return f"{self.folder}@{files.fingerprint(self.spark, [self.path(name) for name in LETTER_TABLES])}"
+
     def readable_arrivals(self) -> DataFrame:
         """Each delivery with a body, once."""
         arrivals = self.table("letter_arrivals").where("body IS NOT NULL").dropDuplicates(["arrival_id"])

@@ -67,14 +67,11 @@ def stream_raw_features(spark: SparkSession, data_dir: str, config: Config = DEF
 def stream_upsert_normalized(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Keep the label and normalized text of each arriving letter's newest version, in whatever order versions come."""
     corpus = Corpus(spark, data_dir, config)
-
-    def newest_normalized(batch: DataFrame) -> DataFrame:
-        return corpus.normalize(newest_versions(_accepted(batch))).drop("body")
-
     arrivals = read_feed(spark, data_dir, config.feed).select(*KEY, "arrival_id", "modified_at", "category", "body")
-    table = _table(corpus.store, "normalized_letters", newest_normalized)
+    table = _table(corpus.store, "normalized_letters", lambda batch: newest_versions(_accepted(batch)))
     quarantine = _quarantine(corpus.store, "normalized_letters")
-    return run_stream(with_rejection(arrivals, need_split=True), config.feed, table, quarantine)
+    normalized = corpus.normalize(with_rejection(arrivals, need_split=True)).drop("body")
+    return run_stream(normalized, config.feed, table, quarantine)
 
 
 def stream_word_frequencies(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
@@ -99,12 +96,13 @@ def stream_classify_letters(spark: SparkSession, data_dir: str, config: Config =
     vectorizer, model = corpus.vectorizer("tfidf_word"), NaiveBayesModel.load(spark, saved.part("model"))
 
     def classify(batch: DataFrame) -> DataFrame:
-        vectors = vectorizer.transform(corpus.normalize(_accepted(batch))).drop("body", NORMALIZED)
+        vectors = vectorizer.transform(_accepted(batch)).drop(NORMALIZED)
         return predict(corpus, model, vectors).select("arrival_id", *KEY, "predicted", "probability")
 
     arrivals = read_feed(spark, data_dir, config.feed).select("arrival_id", *KEY, "body")
     tables = _table(corpus.store, "predictions", classify), _quarantine(corpus.store, "predictions")
-    return run_stream(with_rejection(arrivals, need_split=False), config.feed, *tables)
+    normalized = corpus.normalize(with_rejection(arrivals, need_split=False)).drop("body")
+    return run_stream(normalized, config.feed, *tables)
 
 
 def stream_daily_category_mix(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:

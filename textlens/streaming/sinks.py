@@ -5,15 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from textlens.sources import files
-from textlens.sources.store import FeatureStore
+from textlens.sources.store import FeatureStore, is_due_for_folding
 
 Step = Callable[[DataFrame], DataFrame]
 
-# Batches are merged into the table proper once there are this many, and they amount to this share of its size.
-# A row is then rewritten a few times in all, instead of once per batch.
-LEAST_BATCHES_TO_MERGE = 8
-LEAST_SHARE_TO_MERGE = 0.25
-
 
 def unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -37,7 +32,7 @@ class BatchTable:
             return
         rows = self.rows(batch)
         earlier, sizes = ([*latest.extends, latest.id], latest.notes["sizes"]) if latest else ([], [])
-        if len(sizes) > LEAST_BATCHES_TO_MERGE and sum(sizes[1:]) >= LEAST_SHARE_TO_MERGE * sizes[0]:
+        if is_due_for_folding(sizes):
             rows, earlier, sizes = self.combine(latest.read().unionByName(rows)), [], []
         with self.store.writing(self.name, after=latest, batch_id=batch_id) as snapshot:
             snapshot.write(rows)
