@@ -46,7 +46,7 @@ def shares(rated: list, amount: str) -> tuple[dict, dict]:
 def test_expected_tokens_meet_both_kinds_of_target(docs, classifier):
     sources = {"hot": 0.4, "small": 0.35, None: 0.25}
     result = fit_mixture(docs, classifier, Targets(DOMAIN_WEIGHTS | {"absent": 1}, sources)).rates(docs)
-    assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(result))
+    assert not re.search("Python|Arrow|Pandas", plan_of(result))
     rated = result.collect()
     unseen = [max(row.posteriors, key=row.posteriors.get) == DOMAINS[row.doc_id % 6] for row in rated[1000:]]
     assert sum(unseen) / len(unseen) > 0.9 and sum(max(row.posteriors.values()) < 0.9 for row in rated) > 100

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ PRIOR_COUNT = 2.0
 
 
 def words_of(text: Column) -> Column:
-    """The runs without white space; none for a null text."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
+    """The runs between spaces, tabs and line ends; none for a null text. Splitting at one character needs no regex."""
+    spaced = reduce(lambda so_far, blank: F.replace(so_far, F.lit(blank), F.lit(" ")), "\n\r\t", text)
+    return F.array_remove(F.split(F.coalesce(spaced, F.lit("")), " "), "")
 
 
 def _buckets(words: Column, count: int) -> Column:

@@ -3,7 +3,7 @@
 A document with the rate r, t tokens and the membership m in a group adds r * t * m expected tokens to that group. Its
 memberships are a classifier's posteriors for the domains, and 1 for its own source. The rates minimize the sum over all
 groups of (expected - target)^2 / available, within [0, max_rate], by projected gradient descent. Each iteration is one
-aggregation; the rates themselves are a column expression. Only DataFrame functions are used, and no text is shuffled.
+aggregation over a table of a few numbers per document. Only DataFrame functions are used.
 """
 
 import logging
@@ -22,8 +22,13 @@ from textlens.session import checkpoint
 log = logging.getLogger(__name__)
 
 MAX_SOURCES = 10_000
-# One pass tries all of these and takes the best. Memberships add up to 2, so the first can never overshoot.
-STEP_SIZES = (0.5, 1.0, 2.0, 6.0)
+MEMBER = ["origin", "content"]
+# Memberships add up to 2, so this step can never overshoot.
+SAFE_STEP = 0.5
+# A longer step is sized by the progress of the one before it, and is taken unless it does worse than the last few did
+# (Birgin, Martínez and Raydan, "Nonmonotone spectral projected gradient methods on convex sets", 2000).
+LONGEST_STEP = 100.0
+REMEMBERED_LOSSES = 5
 
 
 @dataclass(frozen=True)
@@ -52,10 +57,11 @@ def _token_targets(available: dict, weights: Mapping | None, targets: Targets) -
     return [targets.budget * sum(available.values()) * share / (sum(shares) or 1) for share in shares]
 
 
-def _stepped(rate: Column, step: Column, domain_count: int, max_rate: float) -> Column:
-    """A rate after one gradient step, given for each group, and the projection back into its bounds."""
-    pulls = [F.col("posteriors")[domain] * step[domain] for domain in range(domain_count)]
-    moved = rate - sum(pulls, step[domain_count + F.col("source_number")])
+def _stepped(step: list[float], domain_count: int, max_rate: float) -> Column:
+    """A member's rate after one gradient step, given for each group, and the projection back into its bounds."""
+    moves = constant(step, "array<double>")
+    pulls = [F.col("posteriors")[domain] * moves[domain] for domain in range(domain_count)]
+    moved = F.col("rate") - sum(pulls, moves[domain_count + F.col("source_number")])
     return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
 
 
@@ -63,7 +69,7 @@ def _expected_tokens(members: DataFrame, rates: list[Column], domain_count: int,
     """For each of some rate columns, the expected tokens of every domain and then of every source."""
     memberships = [*(F.col("posteriors")[domain] for domain in range(domain_count)), F.lit(1.0)]
     rated = members.select("*", F.posexplode(F.array(*rates)).alias("trial", "tried"))
-    sums = F.array(*(F.sum(F.col("tried") * F.col("tokens") * share) for share in memberships))
+    sums = F.array(*(F.sum(F.expr("tried * tokens * rows") * share) for share in memberships))
     totals = [[0.0] * (domain_count + source_count) for _ in rates]
     for trial, source, (*of_domains, of_source) in sorted(rated.groupBy("trial", "source_number").agg(sums).collect()):
         totals[trial][domain_count + source] = of_source
@@ -72,58 +78,62 @@ def _expected_tokens(members: DataFrame, rates: list[Column], domain_count: int,
     return totals
 
 
-def _memberships(docs: DataFrame, classifier: DomainClassifier, sources: list[str | None]) -> DataFrame:
+def _member() -> list[Column]:
+    """What tells documents apart, also where ids are null or repeated."""
+    return [F.xxhash64("doc_id", "source").alias("origin"), F.xxhash64("text").alias("content")]
+
+
+def _members(docs: DataFrame, classifier: DomainClassifier, sources: list[str | None]) -> DataFrame:
+    """Each distinct document with its memberships, its `tokens` and its number of `rows`."""
     position = F.array_position(constant(sources, "array<string>"), F.col("source").cast("string")) - 1
-    number = F.when(F.isnull("source"), sources.index(None) if None in sources else -1).otherwise(position).cast("int")
-    rows = docs.select(F.struct("*"), number, words_of(F.col("text"))).toDF("row", "source_number", "words")
-    return rows.withColumns({"tokens": F.size("words"), "posteriors": classifier.posteriors(F.col("words"))})
+    number = F.coalesce(position, F.lit(0)).cast("int").alias("source_number")
+    split = docs.select(*_member(), number, words_of(F.col("text")).alias("words"))
+    scored = split.withColumns({"tokens": F.size("words"), "posteriors": classifier.posteriors(F.col("words"))})
+    return scored.groupBy(scored.drop("words").columns).agg(F.count("*").alias("rows"))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. Lists over groups hold the classifier's domains first, then the sources."""
+    """Fitted rates. The lists of tokens hold the domains first, then the sources."""
 
-    classifier: DomainClassifier
+    members: DataFrame
+    domains: list[str]
     sources: list[str | None]
-    targets: Targets
-    steps: list[list[float]]
     target_tokens: list[float]
     expected_tokens: list[float]
 
+    def _drawn(self, seed: int) -> DataFrame:
+        rate = F.when(F.col("tokens") > 0, F.col("rate")).otherwise(0.0)
+        copies = F.floor(rate + uniform_draw(F.lit(seed), *MEMBER)).cast("int")
+        return self.members.withColumns({"rate": rate, "copies": copies})
+
     def rates(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Add `tokens` (words), `posteriors` by domain, `rate`, and `copies`: the rate, rounded up or down by chance.
 
-        A document without words, or of a source that the fit hasn't seen, has the rate 0. A null source is a source
-        like any other. Texts of any length count whole. The rounding follows from `doc_id` and `text`, so repeated
-        rows get equal results.
+        A document without words, or one that the fit hasn't seen, has the rate 0. A null source is a source like any
+        other. Texts of any length count whole. The rounding follows from id, source and text, so repeated rows get
+        equal results.
         """
-        domains, max_rate = self.classifier.domains, self.targets.max_rate
-        rate = F.aggregate(
-            constant(self.steps, "array<array<double>>"),
-            F.lit(float(min(self.targets.budget, max_rate))),
-            lambda before, step: _stepped(before, step, len(domains), max_rate),
-        )
-        members = _memberships(docs.drop("tokens", "posteriors", "rate", "copies"), self.classifier, self.sources)
-        rated = members.withColumn("rate", F.when(F.expr("tokens > 0 AND source_number >= 0"), rate).otherwise(0.0))
-        copies = F.floor(F.col("rate") + uniform_draw(F.lit(seed), "row.doc_id", "row.text")).cast("int")
-        posteriors = F.map_from_arrays(constant(domains, "array<string>"), "posteriors")
-        return rated.select("row.*", "tokens", posteriors.alias("posteriors"), "rate", copies.alias("copies"))
+        plain = docs.drop("tokens", "posteriors", "rate", "copies")
+        rated = plain.select(*_member(), F.struct("*").alias("row")).join(self._drawn(seed), MEMBER, "left")
+        posteriors = F.map_from_arrays(constant(self.domains, "array<string>"), "posteriors").alias("posteriors")
+        return rated.fillna(0, ["rate", "copies"]).select("row.*", "tokens", posteriors, "rate", "copies")
 
     def resample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """The mixture itself: each row, unchanged, as many times as it has `copies`."""
-        rated = self.rates(docs.select("doc_id", "text", "source", F.struct("*").alias("whole")), seed)
-        return rated.select("whole", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("whole.*")
+        rows = docs.select(*_member(), F.struct("*").alias("row")).join(self._drawn(seed).where("copies > 0"), MEMBER)
+        return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def fit_mixture(docs: DataFrame, classifier: DomainClassifier, targets: Targets = Targets()) -> Mixture:
-    """Fit a rate for every row of `docs` (`text`, `source`).
+    """Fit a rate for every row of `docs` (`doc_id`, `text`, `source`).
 
     Targets that can't be met within the bounds are approached as closely as possible, and a warning is logged.
     """
-    names = docs.select(F.col("source").cast("string")).distinct().orderBy("source")
+    names = docs.select(F.col("source").cast("string")).distinct().orderBy(F.asc_nulls_first("source"))
     sources, domains = [row.source for row in collect_at_most(names, MAX_SOURCES, "sources")], classifier.domains
-    start = F.lit(float(min(targets.budget, targets.max_rate))).alias("rate")
-    members = checkpoint(_memberships(docs, classifier, sources).select("source_number", "tokens", "posteriors", start))
+    start = F.lit(float(min(targets.budget, targets.max_rate)))
+    members = checkpoint(_members(docs, classifier, sources).withColumn("rate", start))
     available, expected = _expected_tokens(members, [F.lit(1.0), F.col("rate")], len(domains), len(sources))
     wanted = _token_targets(dict(zip(domains, available)), targets.domains, targets)
     wanted += _token_targets(dict(zip(sources, available[len(domains) :])), targets.sources, targets)
@@ -132,23 +142,25 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, targets: Targets
     def gradient(totals: list[float]) -> list[float]:
         return [(total - target) / size if size else 0.0 for total, target, size in zip(totals, wanted, available)]
 
-    def loss(totals: list[float]) -> float:
-        return sum(slope**2 * size for slope, size in zip(gradient(totals), available))
+    def product(left: list[float], right: list[float]) -> float:
+        return sum(one * other * size for one, other, size in zip(gradient(left), gradient(right), available))
 
     def miss(totals: list[float]) -> float:
         return max((abs(total - target) for total, target in zip(totals, wanted)), default=0)
 
-    steps = []
-    while miss(expected) > slack and len(steps) < targets.max_iterations:
-        trials = [[size * slope for slope in gradient(expected)] for size in STEP_SIZES]
-        moves = [constant(step, "array<double>") for step in trials]
-        rates = [_stepped(F.col("rate"), move, len(domains), targets.max_rate) for move in moves]
-        outcomes = _expected_tokens(members, rates, len(domains), len(sources))
-        outcome, step, rate = min(zip(outcomes, trials, rates), key=lambda trial: loss(trial[0]))
-        if loss(outcome) > (1 - targets.tolerance) * loss(expected):
+    bold_step, losses = SAFE_STEP, [product(expected, expected)]
+    while miss(expected) > slack and len(losses) <= targets.max_iterations:
+        steps = SAFE_STEP, bold_step
+        moves = [[step * slope for slope in gradient(expected)] for step in steps]
+        rates = [_stepped(move, len(domains), targets.max_rate) for move in moves]
+        safe, bold = outcomes = _expected_tokens(members, rates, len(domains), len(sources))
+        if product(safe, safe) > (1 - targets.tolerance) * losses[-1]:
             break
-        expected, members = outcome, checkpoint(members.withColumn("rate", rate))
-        steps.append(step)
-    if miss(expected) > slack:
-        log.warning("the mixture misses a target by %.0f tokens after %d steps", miss(expected), len(steps))
-    return Mixture(classifier, sources, targets, steps, wanted, expected)
+        taken = int(product(bold, bold) < max(losses[-REMEMBERED_LOSSES:]))
+        progress = 1 - product(expected, outcomes[taken]) / losses[-1]
+        bold_step = steps[taken] / max(progress, steps[taken] / LONGEST_STEP)
+        expected, members = outcomes[taken], checkpoint(members.withColumn("rate", rates[taken]))
+        losses.append(product(expected, expected))
+    level = logging.WARNING if miss(expected) > slack else logging.INFO
+    log.log(level, "the mixture misses a target by %.0f tokens after %d steps", miss(expected), len(losses) - 1)
+    return Mixture(members, domains, sources, wanted, expected)
