@@ -98,7 +98,7 @@ class TreeLearner(PipelineLearner):
 @dataclass(frozen=True)
 class RandomForest(TreeLearner):
     trees: int = 20
-    depth: int = 10
+    depth: int = 14
     column_share: float = 0.05
 
     def _scorers(self, rows: DataFrame, train: TrainingSet) -> list[Transformer]:
