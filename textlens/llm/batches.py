@@ -1,19 +1,21 @@
 """Helpers for the Arrow batches that tasks work on."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Built = TypeVar("Built")
 
 # How much text a task works on at once. Its memory follows this figure, or the longest single text.
 TEXT_BYTES = 2 * 2**20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -56,13 +58,46 @@ def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_runs(texts: pa.Array) -> Iterator[slice]:
+def _text_runs(texts: pa.Array) -> Iterator[slice]:
     return bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), TEXT_BYTES)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a bounded amount of `text`."""
-    return (batch[run] for batch in batches for run in text_runs(batch["text"]))
+def _use_small_batches(spark: SparkSession) -> None:
+    """Spark's default suits narrow rows; with texts, JVM and worker would each hold several copies of 64 MB.
+
+    Queries run later, so the setting has to stay in the session. One that the user has made is respected.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and would keep its peak memory through the stages that run only in the JVM."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_texts(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator], schema) -> DataFrame:
+    """`mapInArrow` in bounded memory: `task` gets batches with a bounded amount of `text`."""
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batch[run] for batch in batches for run in _text_runs(batch["text"]))
+        _release_memory()
+
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(bounded, schema)
+
+
+def text_function(spark: SparkSession, values: Callable[[pa.Array], pa.Array], data_type: str) -> Callable:
+    """A column function in bounded memory, from one that gives a value for each of a bounded amount of texts."""
+
+    def bounded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([values(texts[run]) for run in _text_runs(texts)])
+        _release_memory()
+
+    _use_small_batches(spark)
+    return F.arrow_udf(bounded, data_type)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

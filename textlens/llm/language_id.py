@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.arrays import constant
-from textlens.llm.batches import Spans, flat_bytes, per_worker, text_runs, text_slices
+from textlens.llm.batches import Spans, flat_bytes, map_texts, per_worker, text_function
 from textlens.llm.pieces import PieceAutomaton, Vocabulary, lattice_ends, read_vocabulary
 from textlens.llm.sampling import uniform_draw
 from textlens.operators.bounded import collect_at_most
@@ -73,14 +73,14 @@ def _words(text: Column) -> Column:
 
 def _word_counts(examples: DataFrame, automaton: Callable[[], PieceAutomaton]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             spans = Spans.cut(batch["text"], automaton().separable, WORD_BYTES)
             cells = spans.codes.astype(np.int64) * MAX_LANGUAGES + batch["language"].to_numpy()[spans.text_numbers()]
             cells, counts = np.unique(cells, return_counts=True)
             word, language = np.divmod(cells, MAX_LANGUAGES)
             yield pa.record_batch({"language": language, "word": spans.distinct.take(word).cast("binary"), "n": counts})
 
-    counted = examples.mapInArrow(count, "language bigint, word binary, n bigint")
+    counted = map_texts(examples, count, "language bigint, word binary, n bigint")
     return counted.groupBy("word", "language").agg(F.sum("n").alias("n"))
 
 
@@ -145,19 +145,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     automaton = per_worker(docs.sparkSession, PieceAutomaton, *model.vocabulary)
     shared, log_priors = docs.sparkSession.sparkContext.broadcast(model.log_probabilities), model.log_priors
 
-    @F.arrow_udf("language int, score double")
     def most_probable(texts: pa.Array) -> pa.Array:
-        evidence = np.tile(log_priors, (len(texts), 1))
-        for run in text_runs(texts):
-            spans = Spans.cut(texts[run], automaton().separable, WORD_BYTES)
-            lattice, owners = Lattice(automaton(), spans.distinct), spans.text_numbers()
-            for language, log_probabilities in enumerate(shared.value):
-                of_words = lattice.log_likelihoods(log_probabilities)[spans.codes]
-                evidence[run, language] += np.bincount(owners, of_words, run.stop - run.start)
+        spans = Spans.cut(texts, automaton().separable, WORD_BYTES)
+        lattice, owners = Lattice(automaton(), spans.distinct), spans.text_numbers()
+        of_texts = [np.bincount(owners, lattice.log_likelihoods(own)[spans.codes], len(texts)) for own in shared.value]
+        evidence = np.column_stack(of_texts) + log_priors
         score = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         return pa.StructArray.from_arrays([evidence.argmax(axis=1).astype(np.int32), score], ["language", "score"])
 
-    best, has_letter = most_probable(_words(F.col("text"))), F.col("text").rlike(r"\p{L}")
+    best = text_function(docs.sparkSession, most_probable, "language int, score double")(_words(F.col("text")))
+    has_letter = F.col("text").rlike(r"\p{L}")
     name = constant(model.languages, "array<string>")[best["language"]]
     return docs.withColumns(
         {

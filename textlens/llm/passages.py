@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from textlens.llm.batches import flat_values, list_array, offsets_of, ranges, text_slices
+from textlens.llm.batches import flat_values, list_array, map_texts, offsets_of, ranges
 from textlens.llm.components import LINKS, stars, with_leaders
 from textlens.llm.tiling import tiles
 from textlens.llm.word_hashes import HashedWords, tune_bands
@@ -66,7 +66,7 @@ def _units(texts: DataFrame, settings: Passages) -> DataFrame:
     bands, rows = tune_bands(settings.similarity, settings.recall, settings.max_hashes)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             words = HashedWords(batch["text"])
             is_long = np.diff(words.line_offsets) >= settings.min_words
             lines = words.line_offsets[:-1][is_long], words.line_offsets[1:][is_long]
@@ -83,7 +83,7 @@ def _units(texts: DataFrame, settings: Passages) -> DataFrame:
                 }
                 yield pa.record_batch(columns)
 
-    return texts.mapInArrow(sketch, UNITS)
+    return map_texts(texts, sketch, UNITS)
 
 
 def _collisions(nodes: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def _contents(colliding: DataFrame, texts: DataFrame, settings: Passages) -> Dat
     """The `hashes` of each colliding paragraph's shingles and of each colliding stretch's windows, in text order."""
 
     def read_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             words, wanted = HashedWords(batch["text"]), batch["wanted"].flatten()
             row = np.repeat(np.arange(batch.num_rows), batch["wanted"].value_lengths())
             start, stop = (words.text_offsets[row] + wanted.field(end).to_numpy() for end in ("start", "stop"))
@@ -111,7 +111,7 @@ def _contents(colliding: DataFrame, texts: DataFrame, settings: Passages) -> Dat
 
     wanted = F.collect_list(F.struct("node", "is_paragraph", "start", "stop")).alias("wanted")
     asked = texts.join(colliding.groupBy(*DOCUMENT).agg(wanted), DOCUMENT).dropDuplicates(DOCUMENT)
-    return asked.mapInArrow(read_out, "node bigint, is_paragraph boolean, doc bigint, hashes array<bigint>")
+    return map_texts(asked, read_out, "node bigint, is_paragraph boolean, doc bigint, hashes array<bigint>")
 
 
 def _similar_pairs(shingles: pa.ListArray, similarity: float) -> tuple[np.ndarray, np.ndarray]:

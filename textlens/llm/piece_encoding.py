@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.llm.batches import Spans, binary_array, flat_bytes, list_array, offsets_of, per_worker, text_slices
+from textlens.llm.batches import Spans, binary_array, flat_bytes, list_array, map_texts, offsets_of, per_worker
 from textlens.llm.pieces import PieceAutomaton, lattice_ends, read_vocabulary
 
 # Longer spans are too few to be worth reading side by side.
@@ -75,7 +75,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     pieces = per_worker(docs.sparkSession, pa.array, vocabulary.pieces, pa.large_binary())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             spans = Spans.cut(batch["text"], automaton().separable)
             ids = spans.concatenate(_best_pieces(automaton(), spans.distinct))
             same = pc.equal(_spell(pieces(), ids), batch["text"].cast(pa.large_binary())).fill_null(True)
@@ -86,7 +86,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     marked = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise(F.col("text"))
     texts = docs.select(F.col("doc_id").cast("bigint"), marked.alias("text"))
-    return texts.mapInArrow(encode, "doc_id bigint, piece_ids array<int>, n_pieces int, round_trip boolean")
+    return map_texts(texts, encode, "doc_id bigint, piece_ids array<int>, n_pieces int, round_trip boolean")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFrame:

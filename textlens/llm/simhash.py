@@ -7,12 +7,12 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from textlens.functions.arrays import constant
-from textlens.llm.batches import bounded_runs, flat_values
+from textlens.llm.batches import bounded_runs, flat_values, text_function
 from textlens.llm.components import LINKS, stars, with_leaders
 from textlens.operators.joins import broadcast_if_small, lookup
 from textlens.session import checkpoint
@@ -46,15 +46,14 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > voters).tobytes()
 
 
-def fingerprint(text: Column, shingle_words: int = 3) -> Column:
+def fingerprint(spark: SparkSession, text: Column, shingle_words: int = 3) -> Column:
     """The SimHash of a text as a bigint: each bit is set if it is set in over half of its shingles' XXH64."""
 
-    @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:
         packed = b"".join(_fingerprint(one.as_py() or b"", shingle_words) for one in texts)
         return pa.array(np.frombuffer(packed, "<i8"))
 
-    return fingerprints(text.cast("binary"))
+    return text_function(spark, fingerprints, "bigint")(text.cast("binary"))
 
 
 def _wider_masks(mask: int, distance: int, shared: int) -> list[int]:
@@ -114,7 +113,8 @@ def close_links(nodes: DataFrame, settings: SimHash) -> DataFrame:
 
 def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:
     """Per row its `place`, its fingerprint as `node`, and as `leader` the first place of its group."""
-    rows = checkpoint(docs.select(_place(), fingerprint(F.col("text"), settings.shingle_words).alias("node")))
+    node = fingerprint(docs.sparkSession, F.col("text"), settings.shingle_words).alias("node")
+    rows = checkpoint(docs.select(_place(), node))
     nodes = checkpoint(rows.groupBy("node").agg(F.min("place").alias("first"), F.count("*").alias("copies")))
     led = with_leaders(nodes, close_links(nodes, settings)).where("copies > 1 OR leader != first").drop("first")
     grouped = lookup(rows, checkpoint(led), "node", "copies", "left")

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from textlens.functions.arrays import constant
-from textlens.llm.batches import flat_values, list_array, offsets_of, per_worker, text_slices, tokenizer_file
+from textlens.llm.batches import flat_values, list_array, map_texts, offsets_of, per_worker, tokenizer_file
 from textlens.llm.range_coder import compress, decompress
 from textlens.llm.tokenizing import RememberingTokenizer
 
@@ -93,7 +93,7 @@ def write_token_files(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for documents in _full_blocks(map(tokenize, text_slices(batches)), block_ids):
+        for documents in _full_blocks(map(tokenize, batches), block_ids):
             ids, bounds = flat_values(documents["ids"])
             ids, lengths = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             code = compress(ids, vocabulary_size)
@@ -113,7 +113,7 @@ def write_token_files(
 
     order = ["doc_id", F.crc32(F.col("text").cast("binary"))]
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    texts.mapInArrow(pack, from_arrow_schema(BLOCK)).write.options(**PARQUET_OPTIONS).parquet(path)
+    map_texts(texts, pack, from_arrow_schema(BLOCK)).write.options(**PARQUET_OPTIONS).parquet(path)
 
 
 def _unpack(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
