@@ -18,7 +18,7 @@ from textlens.llm.token_files import DEFAULT_TOKENIZER, audit_token_files, read_
 from textlens.llm.tokenizing import RememberingTokenizer
 
 END = 2
-FRAGMENTS = [*"ab Z7 \n\t\r'.,!-<|>é梦𝒳\x00\x1c\x85\xa0  　", "'s", "'ll", "the", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z7 \n\t\r'.,!-<|>éÉ×ß梦𝒳\x00\x1c\x85\xa0  　", "'s", "'ll", "the", "  ", "<|endoftext|>"]
 ROWS = [(None, "no id"), *enumerate(ODD_TEXTS), (3, "one"), (20, prose(0, 30_000)), (21, "a #b<|endoftext|> c")]
 ROWS += [(doc, prose(doc, doc % 90)) for doc in range(300, 30, -1)]
 

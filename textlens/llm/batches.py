@@ -132,11 +132,16 @@ class Spans:
     offsets: np.ndarray
 
     @classmethod
-    def cut(cls, texts: pa.Array, separable: np.ndarray, longest: int | None = None) -> "Spans":
-        """Cut between the bytes a and b wherever `separable[a, b]` holds, and after `longest` bytes without a cut."""
+    def cut(
+        cls, texts: pa.Array, separable: np.ndarray, longest: int | None = None, stand_ins: Callable = np.asarray
+    ) -> "Spans":
+        """Cut between the bytes a and b wherever `separable[a, b]` holds, and after `longest` bytes without a cut.
+
+        `stand_ins` may give other bytes to look up in place of the text's own.
+        """
         data, offsets = flat_bytes(texts)
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut, looked_up = np.ones(len(data) + 1, bool), stand_ins(data)
+        is_cut[1:-1] = separable.ravel()[looked_up[:-1].astype(np.uint16) << 8 | looked_up[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         if longest:

@@ -10,6 +10,8 @@ import numpy as np
 from textlens.llm.batches import offsets_of, ranges
 
 LANE_LENGTH = 512
+# Counts of the second half of a lane would come too late to be used.
+COUNTED_STEPS = LANE_LENGTH // 2
 # The order-0 distribution is kept as shares of 2^SLOT_BITS, and the mixing weights as shares of 2^WEIGHT_BITS.
 SLOT_BITS = 20
 WEIGHT_BITS = 8
@@ -83,8 +85,10 @@ class ContextMixer:
         self.after_two[self.two] = ids << 2 | (self.entry_two & 1) << 1 | right_two
         before, self.one = self.one, ids.astype(np.intp)
         self.two = (before * PAIR_MULTIPLIER + self.one) & (len(self.after_two) - 1)
-        self.recent.append((ids, self.situation.astype(np.uint8) * 4 + right_two.view(np.uint8) * 2 + right_one))
         self.steps += 1
+        if self.steps > COUNTED_STEPS:
+            return
+        self.recent.append((ids, self.situation.astype(np.uint8) * 4 + right_two.view(np.uint8) * 2 + right_one))
         if self.steps.bit_count() == 1:
             seen, outcomes = map(np.concatenate, zip(*self.recent))
             self.counts += np.bincount(seen, minlength=len(self.counts))

@@ -4,74 +4,107 @@ import json
 import re
 import string
 import sys
-from array import array
 from codecs import charmap_decode
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from textlens.llm.batches import Spans, flat_bytes, list_array
+from textlens.llm.batches import Spans, flat_values, list_array, offsets_of
 
-REMEMBERED_SPANS = 600_000
+REMEMBERED_SPANS = 1_000_000
 REMEMBERED_BYTES = 32
 # Latin letters, after a space or not. Byte-level pre-tokenization never cuts such a word.
-PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+WORDS_PER_CALL = 64
 # A byte-level vocabulary spells the bytes that aren't visible in Latin-1 with the characters from U+0100 on.
 INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_SPELLING = "".join(chr(256 + INVISIBLE_BYTES.index(n) if n in INVISIBLE_BYTES else n) for n in range(256))
+# UTF-8 never uses this byte, so it can stand for a line feed that follows a visible character.
+LONE_LINE_FEED = 0xFF
 
 
-def _separable(definition: dict) -> np.ndarray:
-    """The byte pairs between which a text can be cut without changing its ids.
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether the tokenizer is byte-level BPE with the standard word pattern, and nothing that looks across words."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    return (
+        (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
+        and splitter["use_regex"]
+        and not (splitter["add_prefix_space"] or definition["normalizer"] or model["ignore_merges"])
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and [token for token in model["vocab"] if BYTE_SPELLING[0] in token] == [BYTE_SPELLING[0]]
+        and all(re.fullmatch(r"<[!-~]+>", token["content"]) for token in definition["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in definition["added_tokens"])
+    )
 
-    Plain byte-level pre-tokenization always ends a word before white space, and after a letter before punctuation.
-    Nothing is assumed of any other tokenizer: it gets whole texts.
-    """
-    separable = np.zeros((256, 256), bool)
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    looks_around = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if not is_plain or splitter["add_prefix_space"] or definition["normalizer"] or looks_around:
-        return separable
+
+def _separable(added_tokens: list[str]) -> np.ndarray:
+    """The pairs of stand-ins between which the standard word pattern always ends a word."""
+    separable, letters = np.zeros((256, 256), bool), list(string.ascii_letters.encode())
     ends_of_spaces = {character.encode()[-1] for character in filter(str.isspace, map(chr, range(sys.maxunicode)))}
-    separable[np.ix_([byte for byte in range(256) if byte not in ends_of_spaces], list(b" \n"))] = True
-    separable[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-    for token in added:
-        content = list(token["content"].encode())
-        separable[content[:-1], content[1:]] = False
+    visible = [byte for byte in range(LONE_LINE_FEED) if byte not in ends_of_spaces]
+    separable[np.ix_(visible, [*b" \n", LONE_LINE_FEED])] = True
+    separable[np.ix_(letters, list(string.punctuation.encode()))] = True
+    separable[LONE_LINE_FEED, letters] = True
+    for token in map(str.encode, added_tokens):
+        separable[list(token[:-1]), list(token[1:])] = False
     return separable
 
 
+def _stand_ins(data: np.ndarray) -> np.ndarray:
+    """The bytes with `a` for the last byte of an accented Latin-1 letter, and with lone line feeds marked."""
+    marked, accented, feeds = data.copy(), np.flatnonzero(data[:-1] == 0xC3) + 1, np.flatnonzero(data[1:] == 0x0A)
+    marked[accented[~np.isin(data[accented], list("×÷".encode()))]] = ord("a")
+    marked[feeds[(data[feeds] > 0x20) & (data[feeds] < 0x7F)] + 1] = LONE_LINE_FEED
+    return marked
+
+
+def _ask(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return list_array(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids))))
+
+
 class RememberingTokenizer:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for whole texts, in bounded memory."""
+    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for whole texts, in bounded memory.
+
+    Only a plain byte-level tokenizer is asked word by word. Nothing is assumed of any other: it gets whole texts.
+    """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, parsed = Tokenizer.from_str(definition), json.loads(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.separable = _separable(json.loads(definition))
-        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        self.has_plain_words = self.separable.any() and not any(PLAIN_WORD.fullmatch(f"{one}a") for one in added)
-        self.model = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
-
-    def _packed_ids(self, span: bytes) -> bytes:
-        """A plain word goes straight to the tokenizer's model, which takes a third of the time."""
-        text = span.decode(errors="replace")
-        if self.has_plain_words and PLAIN_WORD.fullmatch(text):
-            ids = [token.id for token in self.model.tokenize(charmap_decode(span, "strict", BYTE_SPELLING)[0])]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        packed = array("i", ids).tobytes()
-        if len(span) <= REMEMBERED_BYTES and len(self.known) < REMEMBERED_SPANS:
-            self.known[span] = packed
-        return packed
+        self.model_alone = Tokenizer(self.tokenizer.model)
+        added_tokens = [token["content"] for token in parsed["added_tokens"]]
+        self.separable = _separable(added_tokens) if _is_plain_byte_level(parsed) else None
+        self.spans, self.ids = pa.array([], pa.large_binary()), _ask(self.tokenizer, [])
+
+    def _ids_of_plain_words(self, words: pa.Array) -> pa.ListArray:
+        """Many words go straight to the model at once, each ended by a zero byte, which merges with nothing."""
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        calls = (b"\0".join([*listed[at : at + WORDS_PER_CALL], b""]) for at in range(0, len(listed), WORDS_PER_CALL))
+        spelled = [charmap_decode(call, "strict", BYTE_SPELLING)[0] for call in calls]
+        ids, _ = flat_values(_ask(self.model_alone, spelled))
+        ends = np.flatnonzero(ids == self.tokenizer.token_to_id(BYTE_SPELLING[0]))
+        return list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids per text; an empty one for a null text."""
-        spans = Spans.cut(texts, self.separable)
-        known, words = self.known.get, spans.distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = [known(word) or self._packed_ids(word) for word in words]
-        data, offsets = flat_bytes(pa.array(packed, pa.large_binary()))
-        return spans.concatenate(list_array(data.view(np.int32), offsets // 4))
+        if self.separable is None:
+            return _ask(self.tokenizer, texts.fill_null("").to_pylist())
+        spans = Spans.cut(texts, self.separable, stand_ins=_stand_ins)
+        places = pc.index_in(self.spans, spans.distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(spans.distinct)), known)
+        is_plain = np.array(pc.match_substring_regex(spans.distinct.take(new).cast("large_string"), PLAIN_WORD), bool)
+        words, others = spans.distinct.take(new[is_plain]), spans.distinct.take(new[~is_plain]).cast("large_string")
+        of_words = self._ids_of_plain_words(words)
+        ids = pa.concat_arrays([self.ids.filter(places.is_valid()), of_words, _ask(self.tokenizer, others.to_pylist())])
+        if len(self.spans) < REMEMBERED_SPANS:
+            asked = pa.concat_arrays([words, others.cast("large_binary")])
+            is_short = pc.less_equal(pc.binary_length(asked), REMEMBERED_BYTES)
+            self.spans = pa.concat_arrays([self.spans, asked.filter(is_short)])
+            self.ids = pa.concat_arrays([self.ids, ids[len(known) :].filter(is_short)])
+        return spans.concatenate(ids.take(np.argsort(np.concatenate([known, new[is_plain], new[~is_plain]]))))
