@@ -7,7 +7,7 @@ from textlens.models.embeddings import WordEmbedding
 from textlens.models.naive_bayes import NaiveBayes
 from textlens.models.networks import Recurrent, SelfNormalizing
 from textlens.models.topics import TopicModel
-from textlens.operators.vectorizers import Analyzer
+from textlens.operators.vectorizers import Analyzer, VectorizerSetting
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,14 @@ class Config:
     tfidf_ngram: Analyzer = Analyzer(sizes=(2, 3))
     tfidf_char: Analyzer = Analyzer(sizes=(2, 3), characters=True)
     scaled_count: Analyzer = Analyzer(sizes=(1, 2), pattern=r"\w{2,}", opening=15_000)
-    # The number of terms of a set whose analyzer names none. Only the set `count` then has no limit.
+    # Further vector sets, among which vectorizer_settings_search chooses.
+    vectorizer_settings: tuple[VectorizerSetting, ...] = (
+        VectorizerSetting("words", Analyzer(max_terms=50_000)),
+        VectorizerSetting("alphabetic", Analyzer(sizes=(1, 2, 3), pattern="[A-Za-z]{2,}", max_terms=20_000)),
+        VectorizerSetting("characters", Analyzer(sizes=(3, 4), characters=True, max_terms=50_000)),
+        VectorizerSetting("piece_counts", Analyzer(sizes=(1, 2), pattern="[^ ]+"), weighted=False),
+    )
+    # The number of terms of a set whose analyzer names none. Only sets of plain counts then have no limit.
     vocabulary_size: int = 5_000
     # Whether vocabularies and idf also learn from the texts, never the labels, of the test letters.
     fit_on_test_texts: bool = True

@@ -6,7 +6,7 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.arrays import constant, first_largest
+from textlens.functions.arrays import array_sum, bind, constant, first_largest
 from textlens.functions.sparse import folded, ml_vector
 from textlens.operators.labels import Labels
 from textlens.operators.stage import SavableStage
@@ -56,12 +56,17 @@ def with_scores(dataset: DataFrame, scores: Column) -> DataFrame:
     return dataset.withColumn("scores", scores).withColumn("prediction", first_largest(F.col("scores")))
 
 
+def _softmax(margins: Column) -> Column:
+    odds = F.transform(margins, lambda margin: F.exp(margin - F.array_max(margins)))
+    return bind(odds, lambda parts: F.transform(parts, lambda part: part / array_sum(parts)))
+
+
 class ClassScores(SavableStage, HasInputCols):
-    """Reads one vector of class probabilities, or the margins of one binary model per class."""
+    """Reads one vector of class probabilities, or takes the softmax of the margins of one binary model per class."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         outputs = [vector_to_array(F.col(name)) for name in self.getInputCols()]
-        scores = outputs[0] if len(outputs) == 1 else F.array(*(margins[1] for margins in outputs))
+        scores = outputs[0] if len(outputs) == 1 else bind(F.array(*(margins[1] for margins in outputs)), _softmax)
         return with_scores(dataset, scores).drop(FEATURES, *self.getInputCols())
 
 

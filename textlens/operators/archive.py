@@ -9,7 +9,7 @@ from textlens.operators.features import attach_features
 from textlens.sources.schemas import BY_LETTER, KEY
 
 # How a value of each type must be written. Nine digits always fit an int.
-WELL_FORMED = {"int": r"[0-9]{1,9}", "double": r"[0-9]{1,9}(\.[0-9]+)?", "boolean": r"True|False"}
+WELL_FORMED = {"int": r"[0-9]{1,9}", "double": r"[0-9]{1,9}(\.[0-9]+)?", "boolean": r"True|False", "string": r"(?s).*"}
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,9 @@ class ArchivedFeature:
     version: str
     data_type: str
 
+    def __str__(self) -> str:
+        return f"{self.version}:{self.name}"
+
     def matches(self) -> Column:
         return (F.col("feature") == self.name) & (F.col("store_version") == self.version)
 
@@ -27,6 +30,10 @@ class ArchivedFeature:
         """The typed value; null unless the whole text is well formed, where a bare cast would be lenient."""
         return F.when(text.rlike(rf"\A({WELL_FORMED[self.data_type]})\z"), text.try_cast(self.data_type))
 
+    def values(self, archive: DataFrame) -> DataFrame:
+        """The letter key and the typed value, as the column `version:name`."""
+        return archive.where(self.matches()).select(*KEY, self.parse(F.col("feature_value")).alias(str(self)))
+
 
 def attach_archived(letters: DataFrame, archive: DataFrame, features: list[ArchivedFeature]) -> DataFrame:
     """Add the typed features, and how many of a letter's values are `malformed`. One scan and one join serve all."""

@@ -7,6 +7,7 @@ with the tasks and vectorizing needs no shuffle. The unlimited count vocabulary
 import math
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +19,6 @@ from textlens.functions.arrays import bind, constant, equal_runs
 from textlens.functions.sparse import weigh_terms
 from textlens.functions.text import line_break_count
 from textlens.functions.tokens import ngrams, windows
-from textlens.operators.bounded import collect_at_most
 from textlens.operators.joins import Dictionary
 from textlens.operators.normalization import NORMALIZED
 from textlens.operators.ranking import collect_first, number_rows
@@ -30,8 +30,6 @@ from textlens.sources.store import quoted
 CELLS = "inline(arrays_zip(indices, values)) AS (term_index, value)"
 # The same, with one row of nulls for an all-zero vector.
 CELLS_OR_NULL = "inline_outer(arrays_zip(indices, values)) AS (term_index, value)"
-# A feature with more values than this is no flag, and would need a column for each of them.
-MAX_FLAG_VALUES = 1000
 
 
 @dataclass(frozen=True)
@@ -84,6 +82,20 @@ class Analyzer:
         return texts.select(*texts.drop(NORMALIZED).columns, counted)
 
 
+@dataclass(frozen=True)
+class VectorizerSetting:
+    """A vectorizer of the user's own: TF-IDF weights of the analyzer's terms, or their plain counts."""
+
+    name: str
+    analyzer: Analyzer
+    weighted: bool = True
+
+    @property
+    def vector_set(self) -> str:
+        """Its name in the store, which no built-in set has."""
+        return f"own-{quote(self.name, safe='')}"
+
+
 @dataclass(frozen=True)
 class VectorSet:
     """One vector of `width` columns per letter, all-zero ones included."""
@@ -96,6 +108,17 @@ class VectorSet:
     def split(self, name: str) -> DataFrame:
         return self.rows.where(F.col("split") == name)
 
+    def followed_by(self, other: "VectorSet") -> "VectorSet":
+        """The letters that both sets have, with the columns of `other` behind this set's."""
+        more = other.rows.select(*KEY, F.struct("indices", "values").alias("more"))
+        indices = F.concat("indices", F.transform("more.indices", lambda index: index + self.width))
+        both = self.rows.join(more, BY_LETTER)
+        both = both.withColumns({"indices": indices, "values": F.concat("values", "more.values")}).drop("more")
+        unlimited_from = self.unlimited_from
+        if unlimited_from is None and other.unlimited_from is not None:
+            unlimited_from = self.width + other.unlimited_from
+        return VectorSet(both, self.width + other.width, unlimited_from)
+
     def labelled_by(self, letters: DataFrame) -> "VectorSet":
         """The vectors of `letters`, with the categories given there.
 
@@ -208,29 +231,40 @@ def count_vectors(texts: DataFrame, analyzer: Analyzer, vocabulary: DataFrame) -
     return listed.selectExpr(*identity, "cells.term_index AS indices", values)
 
 
+def indicator_vectors(letters: DataFrame, features: list[str]) -> VectorSet:
+    """In place of `features`, one column for each of their values that a train letter has; a letter's own get 1.
+
+    A feature may have any type and any number of values. They are ordered as text, and a missing value comes first.
+    `unknown_values` counts the features of a letter whose value has no column.
+    """
+    if not features:
+        raise ValueError("at least one flag or feature is needed")
+    texts = [F.concat(F.lit("="), F.col(quoted(feature)).cast("string")) for feature in features]
+    terms = F.array(*(F.concat_ws("", F.lit(f"{number:06d}"), text) for number, text in enumerate(texts)))
+    identity = [name for name in letters.columns if name not in features]
+    cells = letters.select(*identity, F.explode(terms).alias("term"))
+    seen = cells.where("split = 'train'").groupBy("term").agg(F.count("*").alias("letters"))
+    columns = checkpoint(number_rows(seen, ["term"], "term_index"))
+    placed = Dictionary(columns, "term", uses="letters").attach(cells)
+    rows = placed.groupBy(ids_first(identity)).agg(
+        F.expr("int(count_if(term_index IS NULL)) AS unknown_values"),
+        F.expr("sort_array(collect_list(term_index)) AS indices"),
+        F.expr("array_repeat(1D, int(count(term_index))) AS values"),
+    )
+    return VectorSet(checkpoint(rows), columns.count())
+
+
+def with_unknown_values(letters: DataFrame, indicators: VectorSet) -> DataFrame:
+    """The letters that have a value for which `indicators` lacks a column."""
+    return letters.join(indicators.rows.where("unknown_values > 0"), KEY, "left_semi")
+
+
 def prepend_flags(vectors: VectorSet, letters: DataFrame, flags: list[str]) -> tuple[VectorSet, DataFrame]:
-    """Put one indicator column per flag of `letters`, and value seen in training, in front of their vectors.
+    """Put the `indicator_vectors` of the flags of `letters` in front of their vectors.
 
-    A flag may have any type; its values are ordered as text, and a missing value comes first.
     Returns the extended set, and the letters left out because they have a value that no train letter has.
     """
-    if not flags:
-        raise ValueError("at least one flag is needed")
-    texts = [F.coalesce(F.concat(F.lit("="), F.col(quoted(flag)).cast("string")), F.lit("")) for flag in flags]
-    seen = letters.where("split = 'train'").select(F.posexplode(F.array(*texts))).distinct()
-    seen = sorted(collect_at_most(seen, MAX_FLAG_VALUES * len(flags), "flag values"))
-    positions, offset = [], 0
-    for number, text in enumerate(texts):
-        values = [value for flag, value in seen if flag == number]
-        positions.append(F.nullifzero(F.array_position(constant(values, "array<string>"), text)) + (offset - 1))
-        offset += len(values)
-    known = F.forall(F.array(*positions), lambda position: position.isNotNull())
-    accepted = letters.where(known).select(*KEY, F.array(*positions).alias("indicators"))
-    extended = vectors.rows.join(accepted, BY_LETTER).withColumns(
-        {
-            "indices": F.concat("indicators", F.transform("indices", lambda index: index + offset)),
-            "values": F.concat(F.array_repeat(F.lit(1.0), len(flags)), "values"),
-        }
-    )
-    unlimited_from = None if vectors.unlimited_from is None else offset + vectors.unlimited_from
-    return VectorSet(extended.drop("indicators"), offset + vectors.width, unlimited_from), letters.where(~known)
+    flagged = letters.select(*KEY, *map(quoted, flags)).join(vectors.rows.drop("indices", "values"), BY_LETTER)
+    indicators = indicator_vectors(flagged, flags)
+    known = replace(indicators, rows=indicators.rows.where("unknown_values = 0").drop("unknown_values"))
+    return known.followed_by(vectors), with_unknown_values(letters, indicators)

@@ -31,6 +31,7 @@ from textlens.operators.letters import (
     rejected_rows,
     with_listing,
 )
+from textlens.operators.merging import changed_letters
 from textlens.operators.normalization import NORMALIZED, normalizer
 from textlens.operators.vectorizers import Analyzer, TermWeights, VectorSet
 from textlens.plans.stages import Stages, open_store
@@ -38,7 +39,7 @@ from textlens.session import checkpoint, concurrently
 from textlens.sources import files
 from textlens.sources.dataset_folder import DatasetFolder, open_input
 from textlens.sources.schemas import BY_LETTER, KEY, LISTING_FIELDS
-from textlens.sources.store import Snapshot, quoted
+from textlens.sources.store import FeatureStore, Snapshot, quoted
 
 LETTERS = "letters"
 RAW = "features/raw"
@@ -55,7 +56,7 @@ EXTREME_WORDS, EXTREME_BIGRAMS = 10, 20
 BUILT_IN = {**RAW_FEATURES, **PHRASE_FLAGS}
 
 
-def _saved_only(features: Sequence[str]) -> list[str]:
+def _saved_only(features: Sequence[str | ArchivedFeature]) -> list[str | ArchivedFeature]:
     return [name for name in features if name not in (*BUILT_IN, *LISTING_FIELDS)]
 
 
@@ -65,11 +66,24 @@ class Corpus:
     The others return data. They use what the store holds, and otherwise take the cheapest way from the input.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, config: Config = DEFAULTS, rebuild: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        config: Config = DEFAULTS,
+        rebuild: Sequence[str] = (),
+        store: FeatureStore | None = None,
+    ):
         self.spark, self.config = spark, config
         self.input = open_input(spark, data_dir)
-        self.store = open_store(spark, config)
+        self.store = store or open_store(spark, config)
         self.stages = Stages(self.store, config.retries, rebuild)
+        self._own_sets = {setting.vector_set: setting for setting in config.vectorizer_settings}
+
+    def at(self, version: str) -> "Corpus":
+        """The same input as another version of the same store holds it."""
+        config = replace(self.config, store_version=version)
+        return Corpus(self.spark, self.input.folder, config, store=self.store.at(version))
 
     def save_reports(self, **reports: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and save report tables side by side."""
@@ -148,23 +162,30 @@ class Corpus:
 
         return self.stages.ensure(RAW, [self.origin], build)
 
-    def _saved_feature(self, name: str) -> tuple[DataFrame, Snapshot | int]:
+    def _archived_feature(self, feature: ArchivedFeature) -> tuple[DataFrame, int]:
+        state = files.fingerprint(self.spark, [self.input.path("stored_features")])
+        return feature.values(self.input.table("stored_features")), state
+
+    def _saved_feature(self, name: str | ArchivedFeature) -> tuple[DataFrame, Snapshot | int]:
         """The values of a saved feature, and what they are read from."""
+        if isinstance(name, ArchivedFeature):
+            return self._archived_feature(name)
         version, _, feature = name.rpartition(":")
         store = self.store.at(version or self.store.version)
         if holder := store.holder_of(feature):
             return holder.read().select(*KEY, F.col(quoted(feature)).alias(name)), holder
-        if files.exists(self.spark, path := self.input.path("stored_features")):
-            archived = self.input.table("stored_features").where(ArchivedFeature(feature, version, "string").matches())
-            if not archived.isEmpty():
-                return archived.select(*KEY, F.col("feature_value").alias(name)), files.fingerprint(self.spark, [path])
+        if files.exists(self.spark, self.input.path("stored_features")):
+            values, state = self._archived_feature(ArchivedFeature(feature, version, "string"))
+            if not values.isEmpty():
+                return values, state
         raise LookupError(f"store version {store.version} lacks the feature {feature}")
 
-    def features(self, *names: str) -> DataFrame:
+    def features(self, *names: str | ArchivedFeature) -> DataFrame:
         """The letters' keys and listing fields with the named features.
 
         A name is that of a listing field, raw feature or phrase flag, of any feature in this store version, or
-        `version:feature` for one of another version or of the archive. A letter without a saved value gets null.
+        `version:feature` for one of another version or of the archive. An ArchivedFeature is read from the archive
+        alone, with its type, and needn't occur there. A letter without a saved value gets null.
         """
         letters = self._computed_features(*(name for name in names if name in BUILT_IN))
         saved = [self._saved_feature(name)[0] for name in _saved_only(names)]
@@ -233,6 +254,17 @@ class Corpus:
 
         return self.stages.ensure(NORMALIZED_TEXT, self._normalization_basis(), build)
 
+    def save_normalized_after(self, earlier: "Corpus") -> Snapshot:
+        """`save_normalized` of merged letters. Only those that differ from `earlier` are normalized again."""
+
+        def build(snapshot: Snapshot) -> None:
+            letters = self.save_letters().read()
+            changed = changed_letters(earlier.save_letters().read(), letters)
+            fresh = self.normalize(changed.holders(letters)).select(*KEY, NORMALIZED)
+            snapshot.write(fresh.unionByName(changed.others(earlier.save_normalized().read())))
+
+        return self.stages.ensure(NORMALIZED_TEXT, self._normalization_basis(), build)
+
     def _save_texts(self) -> Snapshot:
         basis = self._normalization_basis()
         normalized = self.stages.find(NORMALIZED_TEXT, basis)
@@ -268,19 +300,23 @@ class Corpus:
 
     # Vectors
 
+    def holds_counts(self, name: str) -> bool:
+        """Whether a vector set holds plain counts. Its vocabulary is then a table, of any size."""
+        return not self._own_sets[name].weighted if name in self._own_sets else name == "count"
+
     def analyzer(self, name: str) -> Analyzer:
-        """`name` is one of VECTOR_SETS, or 'scaled_count', which is always fitted on the train letters alone."""
-        analyzer = getattr(self.config, name)
+        """`name` is one of VECTOR_SETS, a set of the user's own, or 'scaled_count', which only train letters fit."""
+        analyzer = self._own_sets[name].analyzer if name in self._own_sets else getattr(self.config, name)
         if name == "scaled_count":
             analyzer = replace(analyzer, stop_words=(*analyzer.stop_words, *self.stop_words))
-        if name != "count" and analyzer.max_terms is None:
+        if not self.holds_counts(name) and analyzer.max_terms is None:
             analyzer = replace(analyzer, max_terms=self.config.vocabulary_size)
         return analyzer
 
     def _fit_vectorizer(self, name: str, snapshot: Snapshot) -> None:
         analyzer, train = self.analyzer(name), self.texts().where("split = 'train'")
         texts = self.texts() if self.config.fit_on_test_texts else train
-        if name == "count":
+        if self.holds_counts(name):
             snapshot.write(vectorizers.full_vocabulary(texts, analyzer))
             snapshot.notes["width"] = snapshot.read().count()
             return
@@ -301,7 +337,7 @@ class Corpus:
 
     def vectorize(self, name: str, texts: DataFrame) -> DataFrame:
         """Vectors in place of any normalized texts, by the saved vectorizer."""
-        if name == "count":
+        if self.holds_counts(name):
             return vectorizers.count_vectors(texts, self.analyzer(name), self.save_vectorizer(name).read())
         return self.vectorizer(name).transform(texts).drop(NORMALIZED)
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from textlens.config import DEFAULTS, Config
 from textlens.operators import distributions, profiles
+from textlens.operators.archive import ArchivedFeature
 from textlens.operators.features import PHRASE_FLAGS, RAW_FEATURES, add_features
+from textlens.operators.profiles import ColumnPair
 from textlens.operators.ranking import first_in_each
 from textlens.plans.corpus import Corpus
 from textlens.session import checkpoint
@@ -23,6 +25,11 @@ CURVE_POINTS = 100
 PERCENTS = [25, 50, 75, 95, 99]
 PERCENTILE_ACCURACY = 10_000
 EXAMPLES = 5
+COLUMN_PAIRS = (
+    ColumnPair("master_tree", "file_type", zero_fill=True),
+    ColumnPair(ArchivedFeature("hand_signed", "v2", "boolean"), "category", zero_fill=True),
+    ColumnPair("response_presence", ArchivedFeature("page_count", "v2", "int")),
+)
 
 
 def category_distribution(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
@@ -62,6 +69,19 @@ def column_profile(
     return profiles.category_profile(Corpus(spark, data_dir, config).features(*names), names)
 
 
+def column_pair_profile(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULTS, pairs: Sequence[ColumnPair] = COLUMN_PAIRS
+) -> DataFrame:
+    """For any pairs of listing fields or saved features, spread the letters with each value of one over the other.
+
+    The result is saved as `reports/column_pair_profile`.
+    """
+    corpus = Corpus(spark, data_dir, config)
+    corpus.save_raw_features()
+    letters = corpus.features(*dict.fromkeys(column for pair in pairs for column in (pair.filter, pair.group)))
+    return corpus.store.save("reports/column_pair_profile", profiles.pair_profile(letters, pairs))
+
+
 def enumeration_count_profile(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Count each category's letters by their number of numbered paragraphs."""
     return profiles.value_profile(Corpus(spark, data_dir, config).features("enumeration_count"), "enumeration_count")

@@ -68,7 +68,7 @@ def custom_phrase_features(spark: SparkSession, data_dir: str, config: Config =
     return match_phrase_lists(readable_texts(tables.letter_files()), tables.phrase_lists())
 
 
-def _save_as_text(corpus: Corpus, features: Features, area: str) -> DataFrame:
+def save_as_text(corpus: Corpus, features: Features, area: str) -> DataFrame:
     """Compute features of every readable file in one pass, and save each as text, as an output of its own."""
     values = add_features(readable_texts(corpus.input.letter_files()).select(*KEY, "body"), features)
     texts = checkpoint(values.select(*KEY, *(F.col(quoted(name)).cast("string") for name in features)))
@@ -84,7 +84,7 @@ def user_defined_features(
     spark: SparkSession, data_dir: str, config: Config = DEFAULTS, features: Features = LAYOUT_FEATURES
 ) -> DataFrame:
     """Save the caller's own `features` of every readable file as text, and return one row per file and feature."""
-    saved = _save_as_text(Corpus(spark, data_dir, config), features, FEATURES)
+    saved = save_as_text(Corpus(spark, data_dir, config), features, FEATURES)
     return saved.unpivot(KEY, None, "feature", "feature_value")
 
 
@@ -94,7 +94,7 @@ def word_density_from_store(spark: SparkSession, data_dir: str, config: Config =
     All three go to `file_features`, apart from the typed features of the letters that have the same names.
     """
     corpus, names = Corpus(spark, data_dir, config), ["letter_length", "word_count"]
-    _save_as_text(corpus, {name: RAW_FEATURES[name] for name in names}, FILE_FEATURES)
+    save_as_text(corpus, {name: RAW_FEATURES[name] for name in names}, FILE_FEATURES)
     loaded = corpus.store.load_features(*names, area=FILE_FEATURES)
     sizes = loaded.withColumns({name: F.col(name).cast("int") for name in names})
     derived = sizes.withColumn("word_density", word_density(*map(F.col, names)))

@@ -1,11 +1,12 @@
 """Training runs and their history.
 
-A run is a snapshot `runs/<model>/<feature set>/<run id>` of the store. It holds the model, the test predictions and a
-readable report, and its manifest records parameters and measures. The history is those manifests, read as one table.
+A run is a snapshot `runs/<model>/<feature set>/<run id>` of the store. It holds the model, its vectorizer, the test
+predictions and a readable report, and its manifest records parameters and measures. The history is those manifests,
+read as one table.
 """
 
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import asdict, dataclass, fields
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -18,14 +19,17 @@ from textlens.models.training import Learner, Model
 from textlens.operators.bounded import MAX_CATEGORIES, collect_at_most
 from textlens.operators.evaluation import classification_report, format_report
 from textlens.operators.features import attach_features
-from textlens.operators.vectorizers import VectorSet
-from textlens.plans.corpus import Corpus
+from textlens.operators.labels import Labels
+from textlens.operators.normalization import NORMALIZED
+from textlens.operators.vectorizers import Analyzer, TermWeights, VectorSet, count_vectors
+from textlens.plans.corpus import FLAGS_COUNT, Corpus
 from textlens.session import concurrently
 from textlens.sources import files
 from textlens.sources.schemas import KEY
 from textlens.sources.store import MANIFEST, FeatureStore, Snapshot
 
 RUNS = "runs"
+VECTORIZER = "vectorizer"
 RECORD_SCHEMA = """
     run_id string, model string, feature_set string, finished_at timestamp, parameters map<string, string>,
     train_letters bigint, test_letters bigint, correct bigint,
@@ -50,11 +54,14 @@ def parameters(learner: Learner) -> dict:
     return {field.name: getattr(learner, field.name) for field in fields(learner) if field.repr}
 
 
+def _named(scored: DataFrame, labels: Labels) -> DataFrame:
+    code = F.col("prediction")
+    return scored.withColumns({"predicted": labels.name(code), "probability": F.get("scores", code)})
+
+
 def predict(corpus: Corpus, model: Model, rows: DataFrame) -> DataFrame:
     """`model.transform(rows)` with the name of the `predicted` category and that category's `probability`."""
-    code = F.col("prediction")
-    named = model.transform(rows).withColumn("predicted", corpus.labels.name(code))
-    return named.withColumn("probability", F.get("scores", code))
+    return _named(model.transform(rows), corpus.labels)
 
 
 def fit_and_predict(corpus: Corpus, learner: Learner, vectors: VectorSet) -> DataFrame:
@@ -94,9 +101,21 @@ def file_run(corpus: Corpus, name: str, predictions: DataFrame, categories: Sequ
     return run
 
 
-def train(corpus: Corpus, model_name: str, feature_set: str) -> Snapshot:
-    """Run the learner that the configuration has under `model_name` on saved vectors and the saved cleaned labels."""
-    learner, cleaned = getattr(corpus.config, model_name), corpus.save_cleaned()
+def _file_vectorizer(corpus: Corpus, run: Snapshot, feature_set: str) -> None:
+    """Copy into a run all that leads from a text to its model's input, so that no later rebuild can change it."""
+    if feature_set == FLAGS_COUNT:
+        return
+    if corpus.holds_counts(feature_set):
+        run.write(corpus.save_vectorizer(feature_set).read(), VECTORIZER)
+    else:
+        corpus.vectorizer(feature_set).save(run.part(VECTORIZER))
+    analyzer = asdict(corpus.analyzer(feature_set))
+    run.notes |= {"stop_words": corpus.stop_words, "analyzer": analyzer, "categories": corpus.labels.names}
+
+
+def train(corpus: Corpus, model_name: str, feature_set: str, learner: Learner | None = None) -> Snapshot:
+    """Run a learner on saved vectors and the saved cleaned labels; by default the one configured as `model_name`."""
+    learner, cleaned = learner or getattr(corpus.config, model_name), corpus.save_cleaned()
 
     def build(run: Snapshot) -> None:
         vectors = corpus.vectors(feature_set).labelled_by(cleaned.read())
@@ -106,7 +125,8 @@ def train(corpus: Corpus, model_name: str, feature_set: str) -> Snapshot:
         # A test letter that the set has no vector for still counts, as a mistake.
         tested = cleaned.read().where("split = 'test'").select(*KEY, "category")
         results = attach_features(tested, predicted)
-        concurrently(corpus.spark, [partial(run.write, results), partial(model.save, run.part("model"))])
+        saves = [partial(model.save, run.part("model")), partial(_file_vectorizer, corpus, run, feature_set)]
+        concurrently(corpus.spark, [partial(run.write, results), *saves])
         file_report(run, run.read(), corpus.labels.names, parameters=parameters(learner), train_letters=examples.size)
 
     basis = [corpus.save_vectors(feature_set), cleaned, learner]
@@ -120,6 +140,44 @@ def load_model(run: Snapshot) -> Model:
     return NaiveBayesModel.load(run.spark, run.part("model"))
 
 
+@dataclass(frozen=True)
+class FiledRun:
+    """A run that labels texts with nothing but what was filed with it."""
+
+    snapshot: Snapshot
+
+    @classmethod
+    def load(cls, store: FeatureStore, run_id: str) -> "FiledRun":
+        """Raise LookupError for an unknown id, and ValueError for a run that was filed without a vectorizer."""
+        for model in files.children(store.spark, store.folder(RUNS)):
+            for feature_set in files.children(store.spark, store.folder(f"{RUNS}/{model}")):
+                folder = store.folder(run_name(model, feature_set))
+                is_here = run_id in files.children(store.spark, folder)
+                if is_here and (run := Snapshot.open(store.spark, f"{folder}/{run_id}")):
+                    if "analyzer" not in run.notes:
+                        raise ValueError(f"run {run_id} of {model} on {feature_set} holds no vectorizer for texts")
+                    return cls(run)
+        raise LookupError(f"store version {store.version} has no run {run_id}")
+
+    @property
+    def notes(self) -> dict:
+        return self.snapshot.notes
+
+    def _vectorize(self, texts: DataFrame) -> DataFrame:
+        if VECTORIZER in self.snapshot.tables:
+            return count_vectors(texts, Analyzer(**self.notes["analyzer"]), self.snapshot.read(VECTORIZER))
+        return TermWeights.load(self.snapshot.part(VECTORIZER)).transform(texts).drop(NORMALIZED)
+
+    def label(self, texts: DataFrame) -> DataFrame:
+        """`predicted` and `probability` in place of each normalized text; null if the run had no train letters.
+
+        The other columns must identify the row.
+        """
+        scored = load_model(self.snapshot).transform(self._vectorize(texts))
+        named = _named(scored, Labels(self.notes["categories"]))
+        return named.select(*texts.drop(NORMALIZED).columns, "predicted", "probability")
+
+
 def train_all(corpus: Corpus, grid: dict[str, Sequence[str]]) -> list[Snapshot]:
     """Train each model of `grid` on each of its feature sets, side by side."""
     trainings = [partial(train, corpus, model, feature_set) for model, sets in grid.items() for feature_set in sets]

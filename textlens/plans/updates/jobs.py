@@ -1,21 +1,22 @@
 """Jobs that take in the table letter_arrivals as one batch."""
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import cache, partial, reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlens.config import DEFAULTS, Config
 from textlens.models.stages import CategoryName
 from textlens.models.topics import topic_shares
 from textlens.operators import merging
+from textlens.operators.evaluation import class_metrics
 from textlens.operators.features import add_features, attach_features
 from textlens.operators.frequencies import revise_word_counts
 from textlens.operators.normalization import normalizer
 from textlens.plans import runs
-from textlens.plans.corpus import LETTERS, RAW, WORD_FREQUENCIES, Corpus
+from textlens.plans.corpus import LETTERS, RAW, VECTOR_SETS, WORD_FREQUENCIES, Corpus
 from textlens.plans.stages import describe
 from textlens.session import checkpoint, concurrently
 from textlens.sources.schemas import KEY
@@ -27,6 +28,12 @@ def _quarantine(corpus: Corpus, store: FeatureStore, name: str, need_split: bool
     store.save(f"quarantine/{name}", rejected)
 
 
+def _save_for_arrivals(corpus: Corpus, name: str, results: Callable[[], DataFrame], quarantine: str) -> DataFrame:
+    """Save the results for the readable arrivals as a table, and those without a body under `quarantine`."""
+    set_aside = partial(_quarantine, corpus, corpus.store, quarantine, need_split=False)
+    return concurrently(corpus.spark, [lambda: corpus.store.save(name, results()), set_aside])[0]
+
+
 def _merge(corpus: Corpus, target: FeatureStore) -> Snapshot:
     """Save the merged letter table in `target`, as the changed letters. What was there stays current until then."""
     earlier = corpus.save_letters()
@@ -105,11 +112,49 @@ def score_arrivals(spark: SparkSession, data_dir: str, config: Config = DEFAULTS
     return scored.select("arrival_id", *KEY, "category", "predicted", "scores")
 
 
+def filed_run_scoring(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULTS, run_ids: Sequence[str] = ()
+) -> DataFrame:
+    """Label each readable arrival with each of some filed runs, fitting nothing again, and mark the `best` run.
+
+    Without `run_ids` these are the naive Bayes runs on the four vector sets, which are filed first if the store lacks
+    them. The best run had most test letters right; of equals, the first by vector set. A run without train letters
+    labels nothing. The labels are saved with their run ids as `filed_run_predictions`, and arrivals without a body go
+    to `quarantine/unscored_arrivals`.
+    """
+    corpus = Corpus(spark, data_dir, config)
+    run_ids = run_ids or [run.id for run in runs.train_all(corpus, {"naive_bayes": VECTOR_SETS})]
+    filed = [runs.FiledRun.load(corpus.store, run_id) for run_id in dict.fromkeys(run_ids)]
+    best = min(filed, key=lambda run: (-run.notes["correct"], run.notes["feature_set"]))
+
+    @cache
+    def normalized(stop_words: tuple[str, ...]) -> DataFrame:
+        arrivals = corpus.input.readable_arrivals().select("arrival_id", "category", "body")
+        return checkpoint(normalizer(list(stop_words)).transform(arrivals).drop("body"))
+
+    def label(run: runs.FiledRun) -> DataFrame:
+        labelled = run.label(normalized(tuple(run.notes["stop_words"]))).where(F.lit(bool(run.notes["categories"])))
+        names = F.lit(run.notes["run_id"]).alias("run_id"), F.lit(run.notes["feature_set"]).alias("vector_set")
+        return labelled.select(*names, "*", F.lit(run is best).alias("best"))
+
+    def label_with_all() -> DataFrame:
+        return reduce(DataFrame.unionByName, map(label, filed))
+
+    return _save_for_arrivals(corpus, "filed_run_predictions", label_with_all, "unscored_arrivals").drop("run_id")
+
+
 def arrival_topics(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
-    """Give each readable arrival its topic shares by the saved topic model."""
+    """Give each readable arrival its topic shares by the saved vectorizer and topic model.
+
+    The shares are saved as `arrival_topics`; arrivals without a body go to `quarantine/arrivals_without_topics`.
+    """
     corpus = Corpus(spark, data_dir, config)
-    corpus.save_topics()
-    return topic_shares(corpus.topic_model(), _arrival_vectors(corpus, "tfidf_ngram"), ["arrival_id", *KEY])
+
+    def shares() -> DataFrame:
+        corpus.save_topics()
+        return topic_shares(corpus.topic_model(), _arrival_vectors(corpus, "tfidf_ngram"), ["arrival_id"])
+
+    return _save_for_arrivals(corpus, "arrival_topics", shares, "arrivals_without_topics")
 
 
 def classify_arrivals(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
@@ -129,8 +174,34 @@ def classify_arrivals(spark: SparkSession, data_dir: str, config: Config = DEFAU
         basis = [corpus.save_vectors("tfidf_word"), config.random_forest]
         model = PipelineModel.load(corpus.stages.ensure("models/text_to_category", basis, build).part("model"))
         labelled = model.transform(corpus.input.readable_arrivals())
-        columns = ["arrival_id", *KEY, "category", "predicted", "array_max(scores) AS confidence"]
-        return corpus.store.save("arrival_predictions", labelled.selectExpr(columns))
+        return labelled.selectExpr("arrival_id", *KEY, "category", "predicted", "array_max(scores) AS confidence")
 
-    quarantine = partial(_quarantine, corpus, corpus.store, "unclassified_arrivals", need_split=False)
-    return concurrently(spark, [classify, quarantine])[0]
+    return _save_for_arrivals(corpus, "arrival_predictions", classify, "unclassified_arrivals")
+
+
+def retrain_after_merge(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
+    """Merge the arrivals into the next store version, train the chosen model there, and compare it with the old one.
+
+    Both label the same merged test letters; the new one has `improved` if it gets more of them right. The merge leaves
+    the present version as it is. `reports/retraining` of the next one holds both models' accuracy and recalls.
+    """
+    before = Corpus(spark, data_dir, config)
+    before.save_letters()
+    before.save_normalized()
+    after = before.at(config.next_version)
+    train = partial(runs.train, model_name=config.chosen_model, feature_set=config.chosen_vectors)
+
+    def retrain() -> Snapshot:
+        _merge(before, after.store)
+        after.save_normalized_after(before)
+        return train(after)
+
+    old, new = concurrently(spark, [partial(train, before), retrain])
+    by_old = runs.FiledRun.load(before.store, old.id).label(after.texts().where("split = 'test'"))
+    by_old = by_old.selectExpr(*KEY, "category", "predicted AS old_predicted")
+    both = checkpoint(attach_features(by_old, new.read().selectExpr(*KEY, "predicted AS new_predicted")).drop("split"))
+    stacked = both.selectExpr("category", "stack(2, 'old', old_predicted, 'new', new_predicted) AS (model, predicted)")
+    correct, letters = (F.sum(name).over(Window.partitionBy("model")) for name in ("correct", "support"))
+    after.store.save("reports/retraining", class_metrics(stacked, ["model"]).withColumn("accuracy", correct / letters))
+    improved = both.selectExpr("count_if(new_predicted = category) > count_if(old_predicted = category)")
+    return both.withColumn("improved", improved.scalar())
