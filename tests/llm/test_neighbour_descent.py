@@ -53,8 +53,7 @@ def test_the_descent_finds_what_its_seeds_miss_and_the_audit_tells(spark):
 
     seeded, descended = recall(replace(weak, max_iterations=0)), recall(weak)
     assert seeded < 0.8 and descended > seeded + 0.1
-    if descended <= 0.95:
-        pytest.xfail(f"from seeds this poor, and without reseeding, the descent reaches {descended:.2f}, not 0.95")
+    assert descended > 0.95
 
 
 def test_odd_vectors_link_with_nothing_and_equal_ones_with_each_other(spark):

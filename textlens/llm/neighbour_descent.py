@@ -36,7 +36,8 @@ class Descent:
     threshold: float = 0.93
     # The length of a list at first. A list that is full of links is doubled until there is room beyond them.
     list_size: int = 8
-    # How many of its neighbours a node visits, and how many it invites, in one iteration.
+    # How many of its neighbours a node visits, and how many it invites, in one iteration. While the audit misses
+    # links, a node with fewer links than this takes its whole list.
     visits: int = 3
     # The first lists come from so many partitions by random hyperplanes, into cells of about `seed_cell` nodes.
     seed_partitions: int = 12
@@ -71,11 +72,12 @@ def _seed_meetings(nodes: DataFrame, settings: Descent, seed: int) -> DataFrame:
     return coded.select(F.xxhash64("group", "partition", cell).alias("bucket"), "node")
 
 
-def _neighbour_meetings(graph: DataFrame, settings: Descent, iteration: int) -> DataFrame:
+def _neighbour_meetings(graph: DataFrame, settings: Descent, iteration: int, thorough: bool) -> DataFrame:
     """Each node's bucket holds itself, a sample of its neighbours, and the nodes whose sample it is in.
 
     All nodes sample by the same hash, links first. Nodes with similar lists thus choose the same hosts, and a dense
-    group gathers in a few buckets instead of each member's.
+    group gathers in a few buckets instead of each member's. A node with few links has no such group to lead it to the
+    others, so in a `thorough` iteration it takes its whole list.
     """
 
     def shuffled(neighbours: Column) -> Column:
@@ -83,7 +85,9 @@ def _neighbour_meetings(graph: DataFrame, settings: Descent, iteration: int) ->
         return F.sort_array(drawn)["node"]
 
     listed = F.concat(shuffled(F.col("links")), shuffled(F.col("near.node")))
-    pairs = graph.select("node", F.explode(F.slice(listed, 1, settings.visits)).alias("other"))
+    is_lonely = F.lit(thorough) & (F.size("links") < settings.visits)
+    visited = F.when(is_lonely, listed).otherwise(F.slice(listed, 1, settings.visits))
+    pairs = graph.select("node", F.explode(visited).alias("other"))
     seats = [("other", "node"), ("node", "other"), ("node", "node")]
     seats = [F.struct(F.col(host).alias("bucket"), F.col(guest).alias("node")) for host, guest in seats]
     return pairs.select(F.inline(F.array(*seats))).distinct()
@@ -177,7 +181,7 @@ def neighbour_graph(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, flo
     graph = _merged(_compare(_seed_meetings(nodes, settings, 0), nodes, settings), settings)
     (links, recall), stalled = _audit(graph, true_counts), False
     for iteration in range(1, settings.max_iterations + 1):
-        meetings = _neighbour_meetings(graph, settings, iteration)
+        meetings = _neighbour_meetings(graph, settings, iteration, thorough=recall < 1)
         if stalled:
             meetings = meetings.union(_seed_meetings(nodes, settings, iteration))
         graph = _merged(graph.union(_compare(meetings, nodes, settings)), settings)
