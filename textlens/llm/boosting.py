@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from textlens.functions.arrays import constant
+from textlens.functions.arrays import bind, constant
 from textlens.session import checkpoint
 
 # Trees are complete, in heap order: the root is 1, and node n leads to 2n + 1 if its feature exceeds its threshold.
@@ -44,11 +44,16 @@ class BoostedTrees:
     trees: list[dict]
 
     def log_odds(self, features: Column) -> Column:
-        return F.aggregate(
-            constant(self.trees, f"array<{TREE}>"),
-            F.lit(self.base),
-            lambda total, tree: total + tree["value"][_node_of(features, tree, self.depth)],
-        )
+        """The features are bound first, or Spark would work all of them out again at every node of every tree."""
+
+        def summed(values: Column) -> Column:
+            return F.aggregate(
+                constant(self.trees, f"array<{TREE}>"),
+                F.lit(self.base),
+                lambda total, tree: total + tree["value"][_node_of(values, tree, self.depth)],
+            )
+
+        return bind(features, summed)
 
     def probability(self, features: Column) -> Column:
         return _sigmoid(self.log_odds(features))
