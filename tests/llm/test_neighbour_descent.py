@@ -1,10 +1,12 @@
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.helpers import rows_of
 from tests.llm.corpus import EMBEDDINGS, smallest_reachable, with_clashing_columns
+from textlens.llm import neighbour_descent
 from textlens.llm.neighbour_descent import Descent, embedding_groups
 
 
@@ -21,6 +23,16 @@ def planted_vectors() -> list[tuple]:
     return [(at, row, 0) for at, row in enumerate(rows)] + [(2000 + at, row, 1) for at, row in enumerate(rows[570:600])]
 
 
+def isolated_pairs(pairs: int, strangers: int) -> list[tuple]:
+    """Pairs just above the threshold, which come first, among vectors that link with nothing."""
+    rows = np.random.default_rng(1).standard_normal((2 * pairs + strangers, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    own, aside = rows[:pairs], rows[pairs : 2 * pairs]
+    aside -= (aside * own).sum(axis=1, keepdims=True) * own
+    aside[:] = 0.931 * own + np.sqrt(1 - 0.931**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    return [(at, row, 0) for at, row in enumerate(rows.astype(np.float32).tolist())]
+
+
 def brute_force(rows: list[tuple]) -> list[tuple]:
     ids, vectors, labels = map(np.array, zip(*rows))
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -56,6 +68,27 @@ def test_the_descent_finds_what_its_seeds_miss_and_the_audit_tells(spark):
     assert descended > 0.95
 
 
+def test_seeds_alone_find_isolated_pairs_however_many_planes_part_them(spark):
+    vectors = spark.createDataFrame(isolated_pairs(1000, 0), EMBEDDINGS)
+    # Cells of one node take as many planes as the usual cells do in a label of 128,000.
+    found = groups_of(vectors, Descent(seed_cell=1, max_iterations=0))
+    assert np.mean([row[1] for row in found]) >= 0.995
+
+
+def test_the_audit_grows_until_it_sees_rare_links(spark):
+    vectors = spark.createDataFrame(isolated_pairs(10, 3000), EMBEDDINGS)
+    weak = Descent(seed_partitions=2, seed_cell=2, target_recall=0, max_iterations=0, audit_size=16)
+    counts, audited = np.array(rows_of(embedding_groups(vectors, weak), "n_links", "audited_recall")).T
+    assert 0 < counts.sum() < 20 and audited[0] == pytest.approx(counts.sum() / 20)
+
+
+def test_without_links_recall_is_unknown_and_fresh_seeds_are_still_tried(spark):
+    vectors = spark.createDataFrame(isolated_pairs(0, 50), EMBEDDINGS)
+    with patch.object(neighbour_descent, "_seed_meetings", wraps=neighbour_descent._seed_meetings) as seeding:
+        assert rows_of(embedding_groups(vectors), "n_links", "audited_recall") == [(0, None)] * 50
+    assert len({call.args[-1] for call in seeding.call_args_list}) == 2
+
+
 def test_odd_vectors_link_with_nothing_and_equal_ones_with_each_other(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(at, vector, 0) for at, vector in enumerate(odd * 2)] + [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None)]

@@ -6,6 +6,7 @@ are listed by, a node therefore meet in its bucket, compare themselves, and keep
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from textlens.functions.arrays import bind
 from textlens.llm.batches import bounded_runs, flat_values, list_array, offsets_of
 from textlens.llm.components import LINKS, stars, with_leaders
-from textlens.llm.sampling import bounded_sample
+from textlens.llm.sampling import uniform_draw
 from textlens.llm.tiling import tiles
 from textlens.llm.vectors import directions, has_direction
 from textlens.operators.joins import lookup
@@ -29,6 +30,7 @@ log = logging.getLogger(__name__)
 LISTS = "node bigint, links array<bigint>, near array<struct<distance: float, node: bigint>>"
 SIGN_BITS = 40
 PAIRS_AT_ONCE = 2**20
+AUDIT_VALUES_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
@@ -39,36 +41,59 @@ class Descent:
     # How many of its neighbours a node visits, and how many it invites, in one iteration. While the audit misses
     # links, a node with fewer links than this takes its whole list.
     visits: int = 3
-    # The first lists come from so many partitions by random hyperplanes, into cells of about `seed_cell` nodes.
+    # Seeds are partitions by random hyperplanes, into cells of about `seed_cell` nodes. So many are compared at once,
+    # and a group gets more if `target_recall` needs them.
     seed_partitions: int = 12
     seed_cell: int = 64
-    # The descent ends when an iteration adds at most this share of links and the audited recall is high enough.
+    # Once an iteration adds at most this share of links, the following ones are seeded afresh.
     tolerance: float = 1e-6
+    # The least probability that one seeding finds a pair at exactly the threshold, and the audited recall to reach.
     target_recall: float = 0.999
     max_iterations: int = 12
-    # How many nodes the audit compares with all others.
+    # The audit compares about `audit_size` nodes with all others, and then more until `audit_linked` have a link.
     audit_size: int = 512
+    audit_linked: int = 128
     # A task compares this many nodes with as many others at once.
     cell_size: int = 256
 
 
-def _seed_meetings(nodes: DataFrame, settings: Descent, seed: int) -> DataFrame:
-    """Nodes of a group meet if they lie on the same sides of some hyperplanes; the larger the group, the more."""
+def partitions_needed(planes: int, settings: Descent) -> int:
+    """With so many partitions, a pair at the threshold shares a cell with a probability of `target_recall` or more.
+
+    A random hyperplane parts two vectors with a probability of their angle over pi.
+    """
+    together = (1 - math.acos(np.clip(settings.threshold, -1, 1)) / math.pi) ** planes
+    if together == 1:
+        return 1
+    return max(settings.seed_partitions, math.ceil(math.log1p(-settings.target_recall) / math.log1p(-together)))
+
+
+def _planes(settings: Descent) -> Column:
+    """The hyperplanes per partition of a node's group. Only a group that stays in one cell is sure to lose no pair."""
+    if settings.target_recall >= 1 or settings.threshold <= -1:
+        return F.lit(0)
+    return F.greatest(F.round(F.log2(F.col("group_size") / settings.seed_cell)), F.lit(0)).cast("int")
+
+
+def _seed_meetings(nodes: DataFrame, partitions: range, seed: int) -> DataFrame:
+    """Nodes of a group meet if they lie on the same sides of its `planes`, in those partitions that are `needed`."""
 
     @F.arrow_udf("array<bigint>")
     def sides(vectors: pa.Array) -> pa.Array:
         widths = vectors.value_lengths().to_numpy()
-        codes = np.zeros((len(vectors), settings.seed_partitions), np.int64)
+        codes = np.zeros((len(vectors), len(partitions)), np.int64)
         for width in np.unique(widths):
-            rows, generator = directions(vectors.filter(widths == width)), np.random.default_rng(seed)
-            for partition in range(settings.seed_partitions):
+            rows = directions(vectors.filter(widths == width))
+            generator = np.random.default_rng([seed, partitions.start])
+            for partition in range(len(partitions)):
                 signs = rows @ generator.standard_normal((width, SIGN_BITS)) > 0
                 codes[widths == width, partition] = signs @ (1 << np.arange(SIGN_BITS))
-        return list_array(codes.ravel(), np.arange(len(codes) + 1) * settings.seed_partitions)
+        return list_array(codes.ravel(), np.arange(len(codes) + 1) * len(partitions))
 
-    planes = F.greatest(F.round(F.log2(F.col("group_size") / settings.seed_cell)), F.lit(0))
-    coded = nodes.select("node", "group", "group_size", F.posexplode(sides("vector")).alias("partition", "code"))
-    cell = F.col("code") % F.pow(F.lit(2), planes).cast("bigint")
+    coded = nodes.where(F.col("needed") > partitions.start)
+    coded = coded.select("node", "group", "planes", "needed", F.posexplode(sides("vector")).alias("partition", "code"))
+    coded = coded.where(F.col("partition") + partitions.start < F.col("needed"))
+    cell = F.col("code") % F.pow(F.lit(2), "planes").cast("bigint")
     return coded.select(F.xxhash64("group", "partition", cell).alias("bucket"), "node")
 
 
@@ -118,13 +143,23 @@ def _proposals(meetings: pa.ListArray, settings: Descent) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "links": links, "near": list_array(entries, offsets_of(found.sum(axis=1)))})
 
 
+def _without_estimate(rows: DataFrame) -> DataFrame:
+    """Checkpointed rows without Spark's estimate of their size.
+
+    Joins multiply estimates and checkpoints hand them on. The digits would triple with every iteration, until planning
+    takes longer than the search.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
+
+
 def _compare(meetings: DataFrame, nodes: DataFrame, settings: Descent) -> DataFrame:
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in bounded_runs(batch["members"].value_lengths().to_numpy() ** 2, PAIRS_AT_ONCE):
                 yield _proposals(batch["members"][run], settings)
 
-    dealt = tiles(checkpoint(meetings).withColumn("settled", F.lit(False)), settings.cell_size)
+    dealt = tiles(_without_estimate(checkpoint(meetings)).withColumn("settled", F.lit(False)), settings.cell_size)
     members = F.sort_array(F.collect_list(F.struct("node", "cell", "vector"))).alias("members")
     tiled = dealt.join(nodes.select("node", "vector"), "node").groupBy("bucket", "tile").agg(members)
     return tiled.select("members").mapInArrow(propose, LISTS)
@@ -145,10 +180,21 @@ def _merged(lists: DataFrame, settings: Descent) -> DataFrame:
     return checkpoint(merged.withColumn("near", F.slice("near", 1, F.least(room, F.lit(settings.list_size)))))
 
 
-def _true_link_counts(nodes: DataFrame, settings: Descent) -> dict[int, int]:
-    """The exact number of links of each audited node that has any."""
-    vectors = nodes.select("node", "group", "vector")
-    audited = nodes.sparkSession.sparkContext.broadcast(bounded_sample(vectors, settings.audit_size).toArrow())
+def _seeded(graph: DataFrame, nodes: DataFrame, settings: Descent, seed: int) -> DataFrame:
+    """The lists after all partitions that each group needs. They take turns, which bounds each shuffle."""
+    nodes = nodes.withColumn("planes", _planes(settings))
+    most_planes = nodes.agg(F.max("planes")).first()[0] or 0
+    needed = [partitions_needed(planes, settings) for planes in range(most_planes + 1)]
+    nodes, partitions = nodes.withColumn("needed", F.get(F.lit(needed), "planes")), range(max(needed))
+    for first in partitions[:: settings.seed_partitions]:
+        meetings = _seed_meetings(nodes, partitions[first : first + settings.seed_partitions], seed)
+        graph = _merged(graph.union(_compare(meetings, nodes, settings)), settings)
+    return graph
+
+
+def _exact_link_counts(sample: DataFrame, vectors: DataFrame, threshold: float) -> dict[int, int]:
+    """The number of links to all `vectors` of each node in a bounded `sample` that has any."""
+    audited = vectors.sparkSession.sparkContext.broadcast(sample.toArrow())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_nodes, own_groups = audited.value["node"].to_numpy(), audited.value["group"].to_numpy()
@@ -156,42 +202,63 @@ def _true_link_counts(nodes: DataFrame, settings: Descent) -> dict[int, int]:
         for batch in batches:
             groups = batch["group"].to_numpy()
             for group in np.intersect1d(own_groups, groups):
-                own, others = own_groups == group, batch.filter(groups == group)
-                close = directions(own_vectors.filter(own)) @ directions(others["vector"]).T >= settings.threshold
-                counts[own] += (close & (own_nodes[own, None] != others["node"].to_numpy())).sum(axis=1)
+                own, others = np.flatnonzero(own_groups == group), batch.filter(groups == group)
+                rows, columns = directions(own_vectors.take(own)), directions(others["vector"]).T
+                for run in bounded_runs(np.full(len(own), len(others)), PAIRS_AT_ONCE):
+                    is_other = own_nodes[own[run], None] != others["node"].to_numpy()
+                    counts[own[run]] += ((rows[run] @ columns >= threshold) & is_other).sum(axis=1)
         yield pa.record_batch({"node": own_nodes[counts > 0], "links": counts[counts > 0]})
 
-    return dict(vectors.mapInArrow(count, "node bigint, links bigint").groupBy("node").sum("links").collect())
+    counts = dict(vectors.mapInArrow(count, "node bigint, links bigint").groupBy("node").sum("links").collect())
+    audited.unpersist()
+    return counts
 
 
-def _audit(graph: DataFrame, true_counts: dict[int, int]) -> tuple[int, float]:
-    """The number of links in all lists, and the mean share of their true links that the audited nodes have found."""
+def _true_link_counts(nodes: DataFrame, settings: Descent) -> dict[int, int]:
+    """The exact number of links of each audited node that has any.
+
+    Nodes without links tell nothing about recall, so the sample grows until it holds enough others, or all nodes.
+    """
+    vectors, draw = nodes.select("node", "group", "vector"), uniform_draw("node")
+    total, values = vectors.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    counts, covered = {}, 0.0
+    while total and covered < 1 and len(counts) < settings.audit_linked:
+        share = min(max(max(settings.audit_size, 1) / total, 3 * covered), AUDIT_VALUES_AT_ONCE / values)
+        sample = vectors.where((draw >= covered) & (draw < covered + share))
+        counts |= _exact_link_counts(sample, vectors, settings.threshold)
+        covered += share
+    return counts
+
+
+def _audit(graph: DataFrame, true_counts: dict[int, int]) -> tuple[int, float | None]:
+    """The number of links in all lists, and the mean share of their true links, if any, that audited nodes found."""
     audited = F.when(F.col("node").isin(list(true_counts)), F.struct("node", F.size("links").alias("found")))
     links, found = graph.agg(F.sum(F.size("links")), F.collect_list(audited)).first()
     shares = sum(min(1, count / true_counts[node]) for node, count in found)
-    return links or 0, shares / len(true_counts) if true_counts else 1.0
+    return links or 0, shares / len(true_counts) if true_counts else None
 
 
-def neighbour_graph(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, float]:
-    """The lists of the `nodes` (`node`, `group`, `group_size`, `vector`), and their audited recall.
+def neighbour_graph(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, float | None]:
+    """The lists of the `nodes` (`node`, `group`, `group_size`, `vector`), and their audited recall, if it is known.
 
-    If the descent stalls while the audit still misses links, new random partitions bring strangers together.
+    No neighbour leads to an isolated pair, and the audit may hold none that is missing. When the descent stalls, new
+    random partitions therefore bring strangers together, until they add no link and the audit is content.
     """
     true_counts = _true_link_counts(nodes, settings)
-    graph = _merged(_compare(_seed_meetings(nodes, settings, 0), nodes, settings), settings)
+    graph = _seeded(nodes.sparkSession.createDataFrame([], LISTS).limit(0), nodes, settings, 0)
     (links, recall), stalled = _audit(graph, true_counts), False
     for iteration in range(1, settings.max_iterations + 1):
-        meetings = _neighbour_meetings(graph, settings, iteration, thorough=recall < 1)
-        if stalled:
-            meetings = meetings.union(_seed_meetings(nodes, settings, iteration))
+        meetings = _neighbour_meetings(graph, settings, iteration, thorough=recall is not None and recall < 1)
         graph = _merged(graph.union(_compare(meetings, nodes, settings)), settings)
+        if stalled:
+            graph = _seeded(graph, nodes, settings, iteration)
         before, (links, recall) = links, _audit(graph, true_counts)
-        log.info("iteration %d: %d links, audited recall %.4f", iteration, links // 2, recall)
-        stalled = links - before <= settings.tolerance * links
-        if stalled and recall >= settings.target_recall:
+        log.info("iteration %d: %d links, audited recall %s", iteration, links // 2, recall)
+        if stalled and links == before and (recall is None or recall >= settings.target_recall):
             break
+        stalled = stalled or links - before <= settings.tolerance * links
     else:
-        log.warning("the descent ran out of iterations at an audited recall of %.4f", recall)
+        log.warning("the descent ran out of iterations at an audited recall of %s", recall)
     return graph, recall
 
 
@@ -208,7 +275,8 @@ def embedding_groups(vectors: DataFrame, settings: Descent = Descent(), within:
 
     Rows link if their `within` values are equal and not null and the cosine of their `embedding`s, in double
     precision, reaches the threshold. `n_links` counts the other rows linked directly, `component_id` is the smallest
-    id that links lead to, and a row is kept if that is its own.
+    id that links lead to, and a row is kept if that is its own. `audited_recall` is null if no two different vectors
+    link, since there is nothing to measure it on.
 
     Vectors that are null, empty or zero or hold null or non-finite components link with nothing, nor do vectors of
     different lengths with each other. Equal vectors are searched for once; repeated rows link with each other and
@@ -238,5 +306,5 @@ def embedding_groups(vectors: DataFrame, settings: Descent = Descent(), within:
         F.expr("coalesce(copies - 1, 0) + coalesce(linked, 0)").alias("n_links"),
         component.cast("bigint").alias("component_id"),
         F.coalesce(component == F.col("vec_id"), F.lit(False)).alias("kept"),
-        F.lit(float(recall)).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
