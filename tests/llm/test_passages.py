@@ -66,6 +66,21 @@ def test_a_similar_paragraph_goes_whole_and_the_lines_around_it_stay(spark):
     assert cleaned == [rows[0], (2, "Before.\nAfter."), rows[2]]
 
 
+def test_similar_short_lines_go_where_they_add_up_to_a_passage(spark):
+    # The lines and their edits are made up for the test.
+    heading, lines, own = prose(0, 2), [prose(seed, 24) for seed in (1, 2, 3)], prose(4, 60)
+    one, two, three = (edited(line, 23) for line in lines)
+    texts = [
+        "\n".join([heading, *lines, "End"]),
+        f"Before.\n{one}\n\n{two}\n{three}\nAfter.",
+        f"{three}\n{heading}\n{one}",
+        f"{two}\nEnd\n{one}\nNew.\n{heading}",
+        f"{heading}\n{own}\n{one}\nBetween.\n{three}\n{two}",
+    ]
+    cleaned = rows_of(remove_repeated_passages(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert cleaned == list(enumerate([texts[0], "Before.\nAfter.", "", *texts[3:]]))
+
+
 def test_repeated_rows_null_ids_many_copies_and_other_columns(spark):
     text, other = prose(0, 60), prose(1, 60)
     rows = [(None, text), (1, text), (1, text), (2, text), (2, other)] + [(doc, text) for doc in range(3, 600)]

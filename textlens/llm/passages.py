@@ -1,7 +1,8 @@
 """Substring deduplication: cutting out what a document repeats from one with a smaller id.
 
 Paragraphs are sketched by MinHash and joined on their bands. Colliding ones are verified by the exact Jaccard
-similarity of their shingles, and of each connected component only the paragraphs of the first document stay.
+similarity of their shingles, and of each connected component only the paragraphs of the first document are no
+repeats. Every line is a paragraph. A short one is cut only if it adds up to a passage with the repeats next to it.
 
 A passage in the middle of a longer paragraph, or across short ones, leaves the paragraphs unlike. Texts are therefore
 also cut into overlapping stretches at places that their words decide. Stretches collide on their anchors as paragraphs
@@ -14,6 +15,7 @@ the number of copies doesn't matter, and only colliding units ever have their sh
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from textlens.llm.batches import flat_values, list_array, map_texts, offsets_of,
 from textlens.llm.components import LINKS, stars, with_leaders
 from textlens.llm.tiling import tiles
 from textlens.llm.word_hashes import HashedWords, tune_bands
-from textlens.operators.joins import lookup
+from textlens.operators.joins import KeySet, lookup
 from textlens.session import checkpoint
 
 DOCUMENT = ["doc", "version"]
@@ -35,11 +37,12 @@ CUT_TEXT = pa.struct({"text": pa.string(), "removed_words": pa.int32(), "removed
 WORD = re.compile(r"\S+", re.ASCII)
 LAST_ID = 2**63 - 1
 SHINGLES_AT_ONCE = 4096
+BUCKET_PORTIONS = 4
 
 
 @dataclass(frozen=True)
 class Passages:
-    # Shorter paragraphs and repeats, such as headings and stock phrases, are left alone.
+    # Shorter repeats that adjoin no others, such as lone headings and stock phrases, are left alone.
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
@@ -62,17 +65,21 @@ def _document() -> list[Column]:
 
 
 def _units(texts: DataFrame, settings: Passages) -> DataFrame:
-    """All long paragraphs and all stretches, by word position, with the buckets in which they may collide."""
+    """All paragraphs and all stretches, by word position, with the buckets in which they may collide."""
     bands, rows = tune_bands(settings.similarity, settings.recall, settings.max_hashes)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = HashedWords(batch["text"])
-            is_long = np.diff(words.line_offsets) >= settings.min_words
-            lines = words.line_offsets[:-1][is_long], words.line_offsets[1:][is_long]
-            paragraphs = *lines, words.band_keys(*lines, settings.shingle_words, bands, rows)
+            lines = np.stack([words.line_offsets[:-1], words.line_offsets[1:]])
+            has_shingles = np.diff(words.line_offsets) >= settings.shingle_words
+            sketched = lines[:, has_shingles]
+            paragraphs = *sketched, words.band_keys(*sketched, settings.shingle_words, bands, rows)
+            # A line without a shingle matches only its equals, and they share its node.
+            scraps = *lines[:, ~has_shingles], np.empty(0, np.uint64)
             stretches = words.stretches(settings.min_words, settings.anchor_words)
-            for is_paragraph, (start, stop, keys), keys_each in (True, paragraphs, bands), (False, stretches, 1):
+            kinds = (True, paragraphs, bands), (True, scraps, 0), (False, stretches, 1)
+            for is_paragraph, (start, stop, keys), keys_each in kinds:
                 row = np.searchsorted(words.text_offsets, start, "right") - 1
                 columns = {name: batch[name].take(row) for name in DOCUMENT} | {
                     "start": (start - words.text_offsets[row]).astype(np.int32),
@@ -86,12 +93,21 @@ def _units(texts: DataFrame, settings: Passages) -> DataFrame:
     return map_texts(texts, sketch, UNITS)
 
 
-def _collisions(nodes: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with another, with just those `buckets`."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = checkpoint(entries.groupBy("bucket").count().where("count > 1"))
-    colliding = lookup(entries, shared, "bucket", "count").groupBy("node")
-    return nodes.drop("buckets").join(colliding.agg(F.collect_list("bucket").alias("buckets")), "node")
+def _collisions(units: DataFrame) -> DataFrame:
+    """Each `node` that shares a bucket with another, with just those `buckets`.
+
+    The keys of a short line outweigh its text, so the buckets are shuffled one portion after the other.
+    """
+
+    def among(portion: int) -> DataFrame:
+        entries = units.select("node", F.explode("buckets").alias("bucket"))
+        entries = entries.where(F.pmod("bucket", F.lit(BUCKET_PORTIONS)) == portion)
+        shared = entries.groupBy("bucket").agg((F.min("node") < F.max("node")).alias("is_shared")).where("is_shared")
+        colliding = KeySet(checkpoint(shared.select("bucket"))).holders(entries)
+        return checkpoint(colliding.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
+
+    portions = reduce(DataFrame.union, map(among, range(BUCKET_PORTIONS)))
+    return portions.groupBy("node").agg(F.flatten(F.collect_list("buckets")).alias("buckets"))
 
 
 def _contents(colliding: DataFrame, texts: DataFrame, settings: Passages) -> DataFrame:
@@ -172,12 +188,13 @@ def _repeated_windows(stretches: DataFrame) -> DataFrame:
 
 
 def _removals(texts: DataFrame, settings: Passages) -> DataFrame:
-    """For each document that repeats something, the `cuts`: spans of word positions, which may overlap."""
+    """For each document that may repeat a passage, the `cuts`: spans of word positions, which may overlap."""
     units = checkpoint(_units(texts, settings))
-    first = F.min(F.struct(*DOCUMENT, "start", "stop", "is_paragraph", "buckets")).alias("first")
+    collisions = _collisions(units)
+    first = F.min(F.struct(*DOCUMENT, "start", "stop", "is_paragraph")).alias("first")
     nodes = units.groupBy("node").agg(first, F.count("*").alias("copies"))
     nodes = checkpoint(nodes.select("node", "copies", "first.*"))
-    colliding = checkpoint(_collisions(nodes))
+    colliding = checkpoint(nodes.join(collisions, "node"))
     contents = checkpoint(_contents(colliding, texts, settings))
 
     paragraphs = colliding.where("is_paragraph")
@@ -195,17 +212,23 @@ def _removals(texts: DataFrame, settings: Passages) -> DataFrame:
     whole = F.when(F.col("doc") > F.col("keeper"), F.array(F.struct("start", "stop")))
     cut = F.explode(F.coalesce(whole, F.transform("offsets", window))).alias("cut")
     cuts = lookup(units.select("node", *DOCUMENT, "start", "stop"), verdicts, "node", "copies").select(*DOCUMENT, cut)
-    return checkpoint(cuts.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("cut")).alias("cuts")))
+    words = F.sum(F.col("cut.stop") - F.col("cut.start")).alias("words")
+    cuts = cuts.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("cut")).alias("cuts"), words)
+    return checkpoint(cuts.where(F.col("words") >= settings.min_words).drop("words"))
+
 
+def _cut_out(text: str, cuts: list[tuple[int, int]], min_words: int) -> dict:
+    """Remove sorted spans of words with the white space after them, or that before them at the end of a line.
 
-def _cut_out(text: str, cuts: list[tuple[int, int]]) -> dict:
-    """Remove sorted spans of words with the white space after them, or that before them at the end of a line."""
+    Spans that touch or overlap count as one, which stays if it has fewer than `min_words` words.
+    """
     merged = []
     for start, stop in cuts:
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], stop)
         else:
             merged.append([start, stop])
+    merged = [(start, stop) for start, stop in merged if stop - start >= min_words]
     words = np.fromiter((word.span() for word in WORD.finditer(text)), (np.int32, 2))
     kept, spans, position = [], [], 0
     for first, after in merged:
@@ -223,9 +246,10 @@ def _cut_out(text: str, cuts: list[tuple[int, int]]) -> dict:
 def remove_repeated_passages(docs: DataFrame, settings: Passages = Passages()) -> DataFrame:
     """Every row with its `text` cleaned, the number of `removed_words`, and `removed_spans` in original characters.
 
-    Two things go. One is each line of `min_words` words or more from which a chain of similar lines leads to a
-    document with a smaller id. The other is every word within `min_words` consecutive ones that such a document holds
-    too. Words are runs without ASCII white space, compared by 64-bit hashes with A-Z lower-cased.
+    Two things are repeats. One is each line from which a chain of equal or similar lines leads to a document with a
+    smaller id. The other is every word within `min_words` consecutive ones that such a document holds too. Repeats go
+    wherever they cover `min_words` words in a row, so a passage in short lines goes and a lone heading stays. Words
+    are runs without ASCII white space, compared by 64-bit hashes with A-Z lower-cased.
 
     Null, empty and short texts come back unchanged; a later copy of a long text comes back empty. Texts of any length
     count whole. Rows with equal ids never cut each other, so repeated rows get equal results, and what a document
@@ -235,7 +259,7 @@ def remove_repeated_passages(docs: DataFrame, settings: Passages = Passages()) -
     @F.arrow_udf(from_arrow_type(CUT_TEXT))
     def cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         def one(text: pa.StringScalar, spans: pa.ListScalar) -> dict:
-            return _cut_out(text.as_py(), np.stack(spans.values.flatten(), axis=1).tolist())
+            return _cut_out(text.as_py(), np.stack(spans.values.flatten(), axis=1).tolist(), settings.min_words)
 
         return pa.array((one(text, spans) if spans.is_valid else None for text, spans in zip(texts, cuts)), CUT_TEXT)
 
