@@ -23,7 +23,7 @@ def count_vectors(spark: SparkSession, data_dir: str, config: Config = DEFAULTS)
     """Count each cleaned letter's stems and stem pairs over the unlimited vocabulary, one row per letter and term."""
     texts = Corpus(spark, data_dir, config).texts().drop("category")
     cells = count_cells(texts, config.count, full_vocabulary(texts, config.count))
-    return cells.where("term_index IS NOT NULL").select(*KEY, "term", "term_index", "occurrences")
+    return cells.select(*KEY, "term", "term_index", "occurrences")
 
 
 def _tfidf_cells(corpus: Corpus, vector_set: str) -> DataFrame:
