@@ -3,6 +3,8 @@
 import pytest
 
 from tests.helpers import plan_of, rows_of
+from textlens.models.naive_bayes import NaiveBayes
+from textlens.models.training import TrainingSet
 from textlens.operators import joins, vectorizers
 from textlens.operators.vectorizers import Analyzer
 
@@ -24,3 +26,12 @@ def test_count_vectors_are_not_gathered_from_cells(spark, any_size):
     assert "collect_list" not in plan_of(vectors)
     expected = [(0, [0, 2, 3], [2, 2, 2]), (1, [], []), (2, [], []), (3, [], [])]
     assert rows_of(vectors, "pk_id", "indices", "values") == expected
+
+
+def test_naive_bayes_scores_vectors_without_taking_them_apart(spark, any_size):
+    schema = "pk_id bigint, label int, indices array<bigint>, values array<double>"
+    train = spark.createDataFrame([(0, 0, [0, 1], [2.0, 1.0]), (1, 1, [1], [1.0])], schema)
+    test = spark.createDataFrame([(2, 0, [0, 2], [1.0, 1.0]), (3, 0, [], [])], schema)
+    scored = NaiveBayes().fit(TrainingSet(train, 3, 2)).transform(test)
+    assert "Aggregate" not in plan_of(scored)
+    assert [scores[0] for _, scores in rows_of(scored, "pk_id", "scores")] == pytest.approx([4 / 7, 1 / 2])
