@@ -7,6 +7,7 @@ from textlens.models.naive_bayes import NaiveBayes
 from textlens.models.training import TrainingSet
 from textlens.operators import joins, vectorizers
 from textlens.operators.vectorizers import Analyzer
+from textlens.plans.corpus import Corpus
 
 
 def texts_of(spark, *texts):
@@ -35,3 +36,10 @@ def test_naive_bayes_scores_vectors_without_taking_them_apart(spark, any_size):
     scored = NaiveBayes().fit(TrainingSet(train, 3, 2)).transform(test)
     assert "Aggregate" not in plan_of(scored)
     assert [scores[0] for _, scores in rows_of(scored, "pk_id", "scores")] == pytest.approx([4 / 7, 1 / 2])
+
+
+def test_weights_are_saved_as_counts_and_come_back_exactly(spark, odd_dir):
+    corpus, columns = Corpus(spark, odd_dir), ["split", "pk_id", "indices", "values"]
+    assert "array<double>" not in dict(corpus.save_vectors("tfidf_char").read().dtypes).values()
+    direct = corpus.vectorize("tfidf_char", corpus.texts())
+    assert rows_of(corpus.vectors("tfidf_char").rows, *columns) == rows_of(direct, *columns)

@@ -71,8 +71,8 @@ def vector_feature_extraction(spark: SparkSession, data_dir: str, config: Config
         return vectors.rows.groupBy(F.lit(name).alias("vector_set"), "split").agg(
             F.expr("count(*) AS letters"),
             F.expr(f"{vectors.width}L AS width"),
-            F.expr("sum(size(values)) AS nonzeros"),
-            F.expr("count_if(size(values) = 0) AS zero_vectors"),
+            F.expr("sum(size(indices)) AS nonzeros"),
+            F.expr("count_if(size(indices) = 0) AS zero_vectors"),
             F.sum(array_sum(F.col("values"))).alias("value_sum"),
         )
 
