@@ -1,5 +1,9 @@
 """Steps whose cost must not follow the number of cells. All texts and vectors are made up for the tests."""
 
+from collections import Counter
+from itertools import pairwise
+
+import numpy as np
 import pytest
 
 from tests.helpers import plan_of, rows_of
@@ -43,3 +47,19 @@ def test_weights_are_saved_as_counts_and_come_back_exactly(spark, odd_dir):
     assert "array<double>" not in dict(corpus.save_vectors("tfidf_char").read().dtypes).values()
     direct = corpus.vectorize("tfidf_char", corpus.texts())
     assert rows_of(corpus.vectors("tfidf_char").rows, *columns) == rows_of(direct, *columns)
+
+
+@pytest.mark.parametrize(("buckets", "most_counted"), [(2**19, 100), (32, 3000)])
+def test_the_commonest_pairs_are_exact_without_counting_the_rare_ones(spark, monkeypatch, buckets, most_counted):
+    words = [f"w{number}" for number in np.random.default_rng(0).zipf(1.3, 3000)]
+    counts, counted, collect_first = Counter(map(" ".join, pairwise(words))), [], vectorizers.collect_first
+
+    def recording(rows, *args):
+        counted.append(rows.count())
+        return collect_first(rows, *args)
+
+    monkeypatch.setattr(vectorizers, "TERM_BUCKETS", buckets)
+    monkeypatch.setattr(vectorizers, "collect_first", recording)
+    fitted = vectorizers.fit_tfidf(texts_of(spark, " ".join(words)), Analyzer(sizes=(2,)), 10)
+    assert fitted.terms == sorted(sorted(counts, key=lambda term: (-counts[term], term))[:10])
+    assert max(counted) < most_counted
