@@ -9,7 +9,7 @@ import pytest
 from tests.helpers import plan_of, rows_of
 from textlens.models.naive_bayes import NaiveBayes
 from textlens.models.training import TrainingSet
-from textlens.operators import joins, vectorizers
+from textlens.operators import joins, sequences, vectorizers
 from textlens.operators.vectorizers import Analyzer
 from textlens.plans.corpus import Corpus
 
@@ -63,3 +63,11 @@ def test_the_commonest_pairs_are_exact_without_counting_the_rare_ones(spark, mon
     fitted = vectorizers.fit_tfidf(texts_of(spark, " ".join(words)), Analyzer(sizes=(2,)), 10)
     assert fitted.terms == sorted(sorted(counts, key=lambda term: (-counts[term], term))[:10])
     assert max(counted) < most_counted
+
+
+def test_sequences_are_not_gathered_from_single_words(spark, any_size):
+    index = sequences.index_words(texts_of(spark, "b a b"))
+    encoded = sequences.encode(texts_of(spark, "a x b a", "", None), index)
+    assert "collect_list" not in plan_of(encoded)
+    expected = [(0, [2, 1, 2], ["a", "b", "a"]), (1, [], []), (2, [], [])]
+    assert rows_of(sequences.decode(encoded, index), "pk_id", "word_ids", "words") == expected
