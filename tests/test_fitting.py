@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
@@ -87,3 +88,19 @@ def test_sensitivity_trials_take_any_learner(spark):
     train, test = TrainingSet(rows.where("pk_id < 100"), 2, 2), rows.where("pk_id >= 100").drop("label")
     trials = prediction_trials(RandomForest(trees=3, depth=1), train, test, 3)
     assert rows_of(trials, "pk_id", "codes", "code_range") == [(n, [n % 2] * 3, 0) for n in range(100, 104)]
+
+
+@pytest.mark.parametrize("learner", [RandomForest(1, 2, 1), BoostedTrees(1, 2, 1)])
+def test_trees_find_every_rare_term_among_many_letters(spark, learner):
+    """Bins that are chosen on a sample of the letters leave most terms of a single letter without any."""
+    rows = letters(spark, 100_000, "if(id < 2, array(id, 2L), array(2L))", "id < 2")
+    model = learner.fit(TrainingSet(rows, 3, 2))
+    assert accuracy(model, rows.where("pk_id < 10")) == 1
+
+
+@pytest.mark.parametrize("learner", [RandomForest(3, 2, 1), BoostedTrees(2, 2, 1)])
+def test_trees_tell_zeros_from_values_on_both_sides_and_can_be_saved(spark, tmp_path, learner):
+    rows = letters(spark, 90, "if(id % 3 = 1, array(), array(1L))", "id % 3")
+    rows = rows.withColumn("values", F.expr("transform(values, one -> one * (label - 1))"))
+    learner.fit(TrainingSet(rows, 2, 3)).save(str(tmp_path / "model"))
+    assert accuracy(PipelineModel.load(str(tmp_path / "model")), rows) == 1
