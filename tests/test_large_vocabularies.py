@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from tests.helpers import plan_of, rows_of
+from textlens.models import embeddings
 from textlens.models.naive_bayes import NaiveBayes
 from textlens.models.training import TrainingSet
-from textlens.operators import joins, sequences, vectorizers
+from textlens.operators import factorization, joins, sequences, vectorizers
 from textlens.operators.vectorizers import Analyzer
 from textlens.plans.corpus import Corpus
 
@@ -71,3 +72,19 @@ def test_sequences_are_not_gathered_from_single_words(spark, any_size):
     assert "collect_list" not in plan_of(encoded)
     expected = [(0, [2, 1, 2], ["a", "b", "a"]), (1, [], []), (2, [], [])]
     assert rows_of(sequences.decode(encoded, index), "pk_id", "word_ids", "words") == expected
+
+
+def test_word_vectors_keep_no_table_with_a_row_per_pair_of_words(spark, monkeypatch):
+    text = " ".join(f"w{number}" for number in np.random.default_rng(0).integers(50, size=2000))
+    texts, sizes = texts_of(spark, text), []
+    index = sequences.index_words(texts)
+
+    def recording(rows):
+        kept = joins.checkpoint(rows)
+        sizes.append(kept.count())
+        return kept
+
+    for module in (embeddings, factorization):
+        monkeypatch.setattr(module, "checkpoint", recording)
+    assert embeddings.WordEmbedding(size=4).fit(sequences.encode(texts, index), index).count() == 50
+    assert max(sizes) == 50
