@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import plan_of, rows_of
@@ -88,3 +89,13 @@ def test_word_vectors_keep_no_table_with_a_row_per_pair_of_words(spark, monkeypa
         monkeypatch.setattr(module, "checkpoint", recording)
     assert embeddings.WordEmbedding(size=4).fit(sequences.encode(texts, index), index).count() == 50
     assert max(sizes) == 50
+
+
+def test_the_jobs_hand_python_a_few_megabytes_at_a_time(spark, odd_dir):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    Corpus(spark, odd_dir)
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('word ', 2000) || id AS text")
+    assert max(rows_of(texts.mapInArrow(sizes, "size bigint"), "size"))[0] < 5_000_000

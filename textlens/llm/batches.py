@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.session import use_small_batches
+
 Built = TypeVar("Built")
 
 # How much text a task works on at once. Its memory follows this figure, or the longest single text.
 TEXT_BYTES = 2 * 2**20
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -62,15 +63,6 @@ def _text_runs(texts: pa.Array) -> Iterator[slice]:
     return bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), TEXT_BYTES)
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """Spark's default suits narrow rows; with texts, JVM and worker would each hold several copies of 64 MB.
-
-    Queries run later, so the setting has to stay in the session. One that the user has made is respected.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-
-
 def _release_memory() -> None:
     """A worker outlives its task, and would keep its peak memory through the stages that run only in the JVM."""
     pa.default_memory_pool().release_unused()
@@ -84,7 +76,7 @@ def map_texts(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterat
         yield from task(batch[run] for batch in batches for run in _text_runs(batch["text"]))
         _release_memory()
 
-    _use_small_batches(rows.sparkSession)
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(bounded, schema)
 
 
@@ -96,7 +88,7 @@ def text_function(spark: SparkSession, values: Callable[[pa.Array], pa.Array], d
             yield pa.concat_arrays([values(texts[run]) for run in _text_runs(texts)])
         _release_memory()
 
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return F.arrow_udf(bounded, data_type)
 
 
