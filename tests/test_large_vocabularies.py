@@ -99,3 +99,14 @@ def test_the_jobs_hand_python_a_few_megabytes_at_a_time(spark, odd_dir):
     Corpus(spark, odd_dir)
     texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('word ', 2000) || id AS text")
     assert max(rows_of(texts.mapInArrow(sizes, "size bigint"), "size"))[0] < 5_000_000
+
+
+def test_a_large_table_is_looked_up_without_a_row_per_key(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ENTRIES_AT_A_TIME", 7)
+    index = spark.range(1, 200).selectExpr("'w' || id AS word", "int(id) AS word_id")
+    ids = np.random.default_rng(0).integers(1, 250, (20, 30)).tolist()
+    encoded = sequences.encode(texts_of(spark, *(" ".join(f"w{word}" for word in own) for own in ids)), index)
+    assert "Generate" not in plan_of(encoded) and "Join" not in plan_of(encoded)
+    known = [[word for word in own if word < 200] for own in ids]
+    assert dict(rows_of(encoded, "pk_id", "word_ids")) == dict(enumerate(known))
