@@ -8,7 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
-from textlens.models.classifiers import BoostedTrees, RandomForest
+from textlens.models import classifiers
+from textlens.models.classifiers import BoostedTrees, RandomForest, SupportVector
 from textlens.models.diagnostics import prediction_trials
 from textlens.models.networks import SelfNormalizing
 from textlens.models.stacking import BaseModel, stack
@@ -104,3 +105,11 @@ def test_trees_tell_zeros_from_values_on_both_sides_and_can_be_saved(spark, tmp_
     rows = rows.withColumn("values", F.expr("transform(values, one -> one * (label - 1))"))
     learner.fit(TrainingSet(rows, 2, 3)).save(str(tmp_path / "model"))
     assert accuracy(PipelineModel.load(str(tmp_path / "model")), rows) == 1
+
+
+def test_trials_write_no_copy_of_the_letters_each(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "lay_out", lambda *_: pytest.fail("a trial copied its letters"))
+    rows = letters(spark, 104, "array(id % 2)")
+    train, test = TrainingSet(rows.where("pk_id < 100"), 2, 2), rows.where("pk_id >= 100").drop("label")
+    trials = prediction_trials(SupportVector(iterations=3), train, test, 3)
+    assert rows_of(trials, "pk_id", "codes") == [(n, [n % 2] * 3) for n in range(100, 104)]
