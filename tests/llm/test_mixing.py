@@ -8,6 +8,7 @@ from tests.helpers import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from textlens.llm.domains import fit_domain_classifier
 from textlens.llm.mixing import Targets, fit_mixture
+from textlens.session import checkpoint
 
 LABELS = "doc_id bigint, domain string"
 DOMAINS = ["web"] * 4 + ["code", "law"]
@@ -85,3 +86,15 @@ def test_an_empty_table_and_a_negative_weight(spark, docs, classifier):
     assert fit_mixture(nothing, classifier).resample(nothing).collect() == []
     with pytest.raises(ValueError, match="negative"):
         fit_mixture(docs, classifier, Targets({"web": -1}))
+
+
+def test_the_classifier_is_not_spelled_out_in_any_plan(docs, classifier, monkeypatch):
+    sizes = []
+
+    def recording(rows):
+        sizes.append(len(plan_of(rows, "extended")))
+        return checkpoint(rows)
+
+    monkeypatch.setattr("textlens.llm.mixing.checkpoint", recording)
+    fit_mixture(docs, classifier, Targets(max_iterations=1))
+    assert max(sizes) < 100_000

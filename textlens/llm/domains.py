@@ -4,6 +4,7 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +35,22 @@ class DomainClassifier:
     # For each domain and hash bucket, the evidence that a word of that bucket gives.
     evidence: list[list[float]]
 
-    def posteriors(self, words: Column) -> Column:
-        """One probability per domain. Without words they are the domains' shares of the labelled documents."""
+    def with_posteriors(self, docs: DataFrame, words: Column) -> DataFrame:
+        """Add `posteriors`, one per domain. Without words they are the domains' shares of the labelled documents.
+
+        The evidence comes as a subquery. As a constant it would be spelled out in every description of the plan.
+        """
         if not self.domains:
-            return F.array().cast("array<double>")
+            return docs.withColumn("posteriors", F.array().cast("array<double>"))
+        table = docs.sparkSession.createDataFrame(pa.table({"evidence": [self.evidence]}))
+        informed = docs.withColumn("_evidence", table.scalar())
+        return informed.withColumn("posteriors", self._posteriors(words, F.col("_evidence"))).drop("_evidence")
 
+    def _posteriors(self, words: Column, of_domains: Column) -> Column:
         def log_odds(buckets: Column) -> Column:
             return F.zip_with(
                 constant(self.log_priors, "array<double>"),
-                constant(self.evidence, "array<array<double>>"),
+                of_domains,
                 lambda prior, evidence: F.aggregate(buckets, prior, lambda total, bucket: total + evidence[bucket]),
             )
 

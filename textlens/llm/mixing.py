@@ -88,7 +88,7 @@ def _members(docs: DataFrame, classifier: DomainClassifier, sources: list[str |
     position = F.array_position(constant(sources, "array<string>"), F.col("source").cast("string")) - 1
     number = F.coalesce(position, F.lit(0)).cast("int").alias("source_number")
     split = docs.select(*_member(), number, words_of(F.col("text")).alias("words"))
-    scored = split.withColumns({"tokens": F.size("words"), "posteriors": classifier.posteriors(F.col("words"))})
+    scored = classifier.with_posteriors(split.withColumn("tokens", F.size("words")), F.col("words"))
     return scored.groupBy(scored.drop("words").columns).agg(F.count("*").alias("rows"))
 
 
